@@ -1,0 +1,42 @@
+"""Read delivered files as numbered lines, the form that `sources.deliveries` validates."""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from roadledger.functions.measures import row_count
+from roadledger.operators.checkpoints import checkpoint
+from roadledger.operators.joins import lookup_join
+
+
+def read_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files at `path`, each with its file and the offset of its block."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(blocks: DataFrame, table: str) -> DataFrame:
+    """Give the lines from `read_blocks` their `line_nbr` and `table_name`.
+
+    A long file is read by many tasks. Lines are counted within each block, and only the sizes of
+    the blocks are added up per file.
+    """
+    # The ids depend on how blocks are packed into tasks, so they are fixed before further use.
+    lines = checkpoint(blocks.withColumn("row_id", F.monotonically_increasing_id())).frame
+    sizes = lines.groupBy("file_id", "block").agg(row_count("size"), F.max("row_id").alias("last"))
+    last_line_nbr = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    shifts = sizes.select("file_id", "block", (last_line_nbr - F.col("last")).alias("shift"))
+    return lookup_join(lines, checkpoint(shifts), ["file_id", "block"]).select(
+        "file_id",
+        (F.col("row_id") + F.col("shift")).alias("line_nbr"),
+        F.lit(table).alias("table_name"),
+        "line_text",
+    )
+
+
+def read_delivered_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The files at `path` in the shape of `csv_lines`, with each file's path as its `file_id`."""
+    return number_lines(read_blocks(spark.read, path), table)

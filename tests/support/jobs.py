@@ -1,0 +1,27 @@
+"""Find the library's batch jobs."""
+
+import importlib
+import inspect
+import pkgutil
+
+import roadledger
+
+
+def _takes_session_and_source(function) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "source"]
+
+
+def all_jobs() -> list:
+    """Every public function that needs only a session and a source."""
+    jobs = []
+    for found in pkgutil.walk_packages(roadledger.__path__, "roadledger."):
+        module = importlib.import_module(found.name)
+        jobs += [
+            function
+            for name, function in inspect.getmembers(module, inspect.isfunction)
+            if function.__module__ == found.name
+            and not name.startswith("_")
+            and _takes_session_and_source(function)
+        ]
+    return jobs
