@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from roadledger.schemas import RECORD_SCHEMAS, SCHEMAS, delivered_fields
+from roadledger.schemas import RECORD_SCHEMAS, SCHEMAS, TEXT, delivered_fields
 
 
 def write_table(path, table: str, rows) -> None:
@@ -129,6 +129,7 @@ def _messy_value(rng: random.Random, column: str):
 
 def _messy_file(rng: random.Random, table: str) -> list[str]:
     names = [field.name for field in delivered_fields(table)]
+    integers = [field.name for field in delivered_fields(table) if field.dataType != TEXT]
     names += rng.choice([[], [], [], ["note"], ["note", "note"], ["crash_id"]])
     rng.shuffle(names)
     quote_all, ending = rng.random() < 0.3, rng.choice(["", "\r"])
@@ -144,7 +145,7 @@ def _messy_file(rng: random.Random, table: str) -> list[str]:
         values = ["a, b" if name == "note" else _messy_value(rng, name) for name in names]
         if rng.random() < 0.15:
             odd = "+7|007|1.0| 1|1e2|-|٣|2147483648|-2147483648|9223372036854775808".split("|")
-            values[rng.randrange(len(values))] = rng.choice(odd)
+            values[names.index(rng.choice(integers))] = rng.choice(odd)
         text = render(values)
         broken = ["", text + ",", text[: len(text) // 2], text + '"', 'x"' + text, render(names)]
         return rng.choice(broken) if rng.random() < 0.15 else text
@@ -169,7 +170,9 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         for number, table in enumerate(names)
         for line in delivered(number // 2, table, *_messy_file(rng, table))
     ]
-    headless = delivered(900, "damages", "", "crash_id,damaged_property", "1,FENCE")[1:]
-    tables["csv_lines"] = [*lines, *headless, *delivered(901, "weather", "crash_id", "1")]
+    for table in RECORD_SCHEMAS:
+        # A file that has lost its first line, and so has a header as its second.
+        lines += delivered(900, table, "", *_messy_file(rng, table))[1:]
+    tables["csv_lines"] = [*lines, *delivered(901, "weather", "crash_id", "1")]
     rng.shuffle(tables["csv_lines"])
     return tables

@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 import roadledger
+from roadledger.jobs import batch_jobs
 from roadledger.plans.statements import statement_for
 from tests.support.compare import assert_matches_sql
-from tests.support.jobs import all_jobs
 
-STATED_JOBS = [job for job in all_jobs() if statement_for(job)]
+STATED_JOBS = [job for job in batch_jobs().values() if statement_for(job)]
 
 
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
