@@ -35,7 +35,9 @@ def strict_int_cast(text: Column, kind: DataType | str = "int") -> Column:
 
 def lenient_int_cast(text: Column) -> Column:
     """The value of a 32-bit integer with any white space around it; otherwise null. Never fails."""
-    return F.when(may_be_number(text) & text.rlike(r"^\s*[+-]?[0-9]+\s*\z"), text.try_cast("int"))
+    # A cast that fails costs an exception, so long serial numbers are kept away from it.
+    plausible = may_be_number(text) & text.rlike(r"^\s*[+-]?0*[0-9]{1,10}\s*\z")
+    return F.when(plausible, text.try_cast("int"))
 
 
 def floor_divide(value: Column, divisor: int) -> Column:
@@ -55,8 +57,10 @@ def utc_date(instant: str) -> Column:
 
 def damage_level(column: str) -> Column:
     """A damage label as a number from 0 upwards; null for labels that are not on the scale."""
-    digit = F.regexp_extract(column, "^DAMAGED ([0-9])", 1)
-    return F.when(F.col(column) == labels.NO_DAMAGE, 0).when(digit != "", digit.cast("int"))
+    label = F.col(column)
+    digit = F.ascii(F.substring(label, len(labels.DAMAGED) + 1, 1)) - ord("0")
+    on_scale = label.startswith(labels.DAMAGED) & digit.between(0, 9)
+    return F.when(on_scale, digit).when(label == labels.NO_DAMAGE, 0)
 
 
 def age_band() -> Column:

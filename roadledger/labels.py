@@ -32,8 +32,9 @@ INSURANCE_COVERS = (
     "PROOF OF LIABILITY INSURANCE",
 )
 
-# The damage scale: its lowest step, and the steps above 4.
+# The damage scale: its lowest step, what precedes the digit of the others, and the steps above 4.
 NO_DAMAGE = "NO DAMAGE"
+DAMAGED = "DAMAGED "
 SEVERE_DAMAGE = ("DAMAGED 5", "DAMAGED 6", "DAMAGED 7 HIGHEST")
 
 # The word that marks a charge as speeding, and the entry for "nothing to report".

@@ -33,23 +33,28 @@ def _with_usual_style(units: DataFrame) -> DataFrame:
 
 
 def _own_styles(units: DataFrame) -> Checkpoint:
-    """Each vehicle's commonest training style, and how far such styles beat the usual ones.
+    """The commonest training style of each vehicle that was seen more than once.
 
-    That is measured on the `trials`: the training units of vehicles seen more than once. `gain` is
-    how many more of them another sighting predicts correctly than the make does.
+    How far that beats the usual style is measured on the `trials`, the training units that have
+    another one of the same vehicle. `gain` is how many more of them it gets right.
     """
-    sightings = _training(units).dropna(subset=_VEHICLE)
-    count, seen = F.col("count"), F.sum("count")
-    own_hits = F.try_divide(F.sum(count * (count - 1.0)), seen - 1)
-    usual_hits = total(F.when(F.col("known_style") == F.col("usual_style"), count))
+    sightings = units.dropna(subset=_VEHICLE).withColumn(
+        "style", F.when(~F.col("held_out"), F.col("known_style"))
+    )
+    count = F.when(F.col("style").isNotNull(), F.col("count")).otherwise(0)
+    seen = F.sum(count)
+    own_hits = F.sum(count * (count - 1.0)) / (seen - 1)
+    usual_hits = total(F.when(F.col("style") == F.col("usual_style"), count))
     vehicles = (
-        group_count(sightings, *_VEHICLE, "usual_style", "known_style")
+        group_count(sightings, *_VEHICLE, "usual_style", "style")
         .groupBy(*_VEHICLE)
         .agg(
-            F.min(F.struct(-count, "known_style"))["known_style"].alias("own_style"),
+            F.sum("count").alias("sightings"),
+            F.min(F.struct(-count, "style"))["style"].alias("own_style"),
             F.when(seen > 1, seen).alias("trials"),
-            (own_hits - usual_hits).alias("gain"),
+            F.when(seen > 1, own_hits - usual_hits).alias("gain"),
         )
+        .where(F.col("sightings") > 1)
     )
     return checkpoint(vehicles, trials=total("trials"), gain=total("gain"))
 

@@ -11,8 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.aggregates import group_count, group_sum
+from roadledger.operators.aggregates import group_sum
 from roadledger.operators.checkpoints import Checkpoint, checkpoint
+from roadledger.operators.joins import lookup_join
 
 HOLD_OUT_ONE_IN = 5
 # Totals up to this size are fitted in memory; see `summed_over`.
@@ -32,9 +33,9 @@ def with_chance(
 ) -> DataFrame:
     """Add `held_out`, and as `name` the chance of `label` learned from the units not held out.
 
-    `encoder` turns the `inputs` into a `features` vector. Units with equal inputs are trained on as
-    one weighted row. The penalty is a standard normal prior on each coefficient, so it fades as the
-    data grows. Without examples of both outcomes every unit gets the smoothed base rate.
+    `encoder` turns the `inputs` into a `features` vector. Units with equal inputs are trained on
+    and scored as one row. The penalty is a standard normal prior on each coefficient, so it fades
+    as the data grows. Without examples of both outcomes every unit gets the smoothed base rate.
     """
     training = ~F.col("held_out")
     units = checkpoint(
@@ -46,13 +47,15 @@ def with_chance(
     if positives in (0, examples):
         return units.frame.withColumn(name, F.lit((positives + 0.5) / (examples + 1)))
 
-    outcome = F.col(label).cast("double").alias("label")
-    patterns = group_count(units.frame.where(training), outcome, *inputs)
-    regression = LogisticRegression(
+    counts = F.array(F.count_if(training & ~F.col(label)), F.count_if(training & F.col(label)))
+    patterns = checkpoint(units.frame.groupBy(*inputs).agg(counts.alias("counts")))
+    encoded = encoder.transform(patterns.frame)
+    weighted = encoded.select("features", F.posexplode("counts").alias("label", "count"))
+    model = LogisticRegression(
         weightCol="count", regParam=1 / examples, standardization=False, maxIter=40, tol=1e-4
-    )
-    scored = regression.fit(encoder.transform(patterns)).transform(encoder.transform(units.frame))
-    return scored.select(*units.frame.columns, vector_to_array("probability")[1].alias(name))
+    ).fit(weighted.where(F.col("count") > 0))
+    scores = model.transform(encoded).select(*inputs, vector_to_array("probability")[1].alias(name))
+    return lookup_join(units.frame, checkpoint(scores), inputs)
 
 
 def collect_parameters(rows: DataFrame, limit: int) -> pa.Table:

@@ -16,11 +16,12 @@ from roadledger.functions import predicates as P
 from roadledger.functions.measures import total
 from roadledger.functions.scalars import stated_factors
 from roadledger.functions.text import trigrams, words
-from roadledger.operators.aggregates import distinct_keys, group_count, group_sum
+from roadledger.operators.aggregates import distinct_keys, group_count, group_sum, stack
 from roadledger.operators.checkpoints import Checkpoint, checkpoint
-from roadledger.operators.joins import lookup_join
+from roadledger.operators.joins import lookup_join, merge_join
 from roadledger.operators.ranking import largest_first, top_per_group
 from roadledger.schemas import UNIT_KEY
+from roadledger.session import shuffle_partitions
 from roadledger.sources.tables import TableSource, read_table
 
 # A standard wording holds at least this share of the charges, so there are at most 2,000 of them.
@@ -33,7 +34,6 @@ MIN_CONTAINMENT = 0.6
 # by this share of the vehicles and by this many standard errors.
 MIN_EXCESS = 0.35
 MIN_STANDARD_ERRORS = 3
-_ANY = "any"
 
 
 def _texts(charges: DataFrame) -> Checkpoint:
@@ -58,9 +58,9 @@ def _trace_wordings(texts: Checkpoint) -> DataFrame:
     )
     # Digests stand in for the texts, which would otherwise be copied once per trigram.
     digest = F.md5("text").alias("digest")
-    found = distinct_keys(texts.frame, ["text"]).select(
-        digest, F.explode(trigrams("text")).alias("piece")
-    )
+    # Adaptive execution would size the tasks by the texts and not by their many trigrams.
+    spread = texts.frame.repartition(shuffle_partitions(texts.frame.sparkSession), "text")
+    found = distinct_keys(spread, ["text"]).select(digest, F.explode(trigrams("text")).alias("piece"))
     shared, missing = F.col("count"), F.col("pieces") - F.col("count")
     # The longest wording that is all there wins; frequency favours a wording over its common slips.
     fit = shared - 2 * missing + 2 * F.log("uses")
@@ -73,28 +73,31 @@ def _trace_wordings(texts: Checkpoint) -> DataFrame:
 
 
 def _circumstances(units: DataFrame) -> DataFrame:
-    """The distinct circumstances of each vehicle, and one more that every vehicle has."""
+    """The distinct circumstances of each vehicle."""
     factors = [
         F.when(factor.isin(*labels.ALCOHOL_FACTORS), "ALCOHOL").otherwise(factor)
         for factor in stated_factors()
     ]
     uncovered = F.coalesce("fin_resp_type_id", F.lit(labels.NOT_AVAILABLE)) == labels.NOT_AVAILABLE
-    others = [F.when(P.is_hit_and_run(), "HIT AND RUN"), F.when(uncovered, "NO COVER"), F.lit(_ANY)]
-    each = F.explode(F.array_compact(F.array(*factors, *others))).alias("circumstance")
-    return units.select(*UNIT_KEY, each).distinct()
+    others = [F.when(P.is_hit_and_run(), "HIT AND RUN"), F.when(uncovered, "NO COVER")]
+    each = F.explode(F.array(*factors, *others)).alias("circumstance")
+    return units.select(*UNIT_KEY, each).dropna().distinct()
 
 
 def _typical_circumstances(charges: DataFrame, traced: DataFrame, units: DataFrame) -> DataFrame:
     """The wordings that go with a circumstance, each with the one that stands out most."""
     wordings = checkpoint(traced.select("charge", "wording").dropna())
-    booked = lookup_join(distinct_keys(charges, [*UNIT_KEY, "charge"]), wordings, ["charge"])
-    together = distinct_keys(booked, [*UNIT_KEY, "wording"]).join(_circumstances(units), UNIT_KEY)
+    booked = lookup_join(charges.select(*UNIT_KEY, "charge"), wordings, ["charge"])
+    booked = distinct_keys(booked, [*UNIT_KEY, "wording"])
+    together = merge_join(booked, _circumstances(units), UNIT_KEY)
 
+    # Stacked in, the booked vehicles are counted under a null circumstance.
+    counts = group_count(stack(together, booked), "wording", "circumstance")
     count = F.col("count")
-    vehicles = F.sum(F.when(F.col("circumstance") == _ANY, count))
+    vehicles = F.sum(F.when(F.col("circumstance").isNull(), count))
     size = vehicles.over(Window.partitionBy("wording"))
     usual = F.sum(count).over(Window.partitionBy("circumstance")) / vehicles.over(Window.partitionBy())
-    shares = group_count(together, "wording", "circumstance").withColumns(
+    shares = counts.withColumns(
         {"excess": count / size - usual, "error": F.sqrt(usual * (1 - usual) / size)}
     )
     clear = F.col("excess") >= F.greatest(F.lit(MIN_EXCESS), MIN_STANDARD_ERRORS * F.col("error"))

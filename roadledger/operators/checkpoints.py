@@ -1,28 +1,21 @@
 """Reliable checkpoints that measure what they hold."""
 
 import json
-import re
 import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from roadledger.functions.measures import row_count, total
+from roadledger.session import broadcast_limit
 from roadledger.sources import storage
 
 _WORD_BYTES = 8
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
-
-
 def _width(value: Column, kind: DataType) -> Column:
     """Roughly the bytes that a value takes in a Spark row."""
     if isinstance(kind, StringType | BinaryType):

@@ -95,13 +95,15 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
     return lookup_join(labelled, checkpoint(names), ["root"]).drop("root")
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
+def nearest_sources(
+    memberships: DataFrame, bridges: DataFrame, sources: DataFrame, max_hops: int
+) -> DataFrame:
     """Each `member` within `max_hops` of a source, with `hops` and the least nearest `source`.
 
-    `memberships` holds distinct (member, group) pairs and `sources` holds members. Members of a
-    group are one hop apart. Distances travel from member to group and back, so a group costs as
-    many rows as it has members and never one per pair. Only members of several groups can carry a
-    distance onward, so the others take no part until the last step.
+    `memberships` holds (member, group) pairs and `sources` holds members. Members of a group are
+    one hop apart. Distances travel from member to group and back, so a group costs as many rows as
+    it has members and never one per pair. Only members of several groups can carry a distance
+    onward; `bridges` holds at least their pairs, and is all that the middle steps read.
     """
     sources = checkpoint(sources.distinct())
     origins = sources.frame.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
@@ -115,11 +117,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, max_hops: int) -
     def settle(groups: DataFrame, hops: int) -> Checkpoint:
         return checkpoint(nearest(groups, "group"), fresh=F.count_if(F.col("hops") == hops))
 
-    memberships = checkpoint(memberships).frame
-    carriers = memberships.groupBy("member").count().where(F.col("count") > 1).select("member")
-    bridges = lookup_join(memberships, checkpoint(carriers), ["member"], "left_semi")
-    bridges = checkpoint(bridges).frame
-
+    bridges = checkpoint(bridges.distinct()).frame
     # A group's `hops` is the distance that it offers to its members.
     first = lookup_join(memberships, sources, ["member"], "left_semi")
     reached = settle(first.withColumns({"hops": F.lit(1), "source": F.col("member")}), 1)

@@ -7,9 +7,10 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.aggregates import group_count
+from roadledger.operators.aggregates import group_count, group_sum
 from roadledger.operators.checkpoints import Checkpoint
 from roadledger.schemas import UNIT_KEY
+from roadledger.session import broadcast_limit, shuffle_partitions
 
 # A key is salted once it has more rows than this, into about one lane per this many rows.
 ROWS_PER_LANE = 10_000
@@ -18,6 +19,16 @@ ROWS_PER_LANE = 10_000
 MAX_SALTED_KEYS = 10_000
 
 
+def merge_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two frames that both have about a row per vehicle or crash, broadcasting neither.
+
+    Spark guesses sizes from compressed files, and would broadcast millions of narrow rows.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def counted_join(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     """The inner join of the frames, each different row once, with its multiplicity as `matches`.
 
@@ -27,7 +38,7 @@ def counted_join(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     """
     counts = [f"_rows_{side}" for side in range(len(frames))]
     sides = [group_count(frame, *frame.columns, name=name) for frame, name in zip(frames, counts)]
-    joined = reduce(lambda left, right: left.join(right, list(keys)), sides)
+    joined = reduce(lambda left, right: merge_join(left, right, keys), sides)
     return joined.withColumn("matches", reduce(mul, map(F.col, counts))).drop(*counts)
 
 
@@ -41,12 +52,41 @@ def join_on_crash(*frames: DataFrame) -> DataFrame:
     return counted_join(["crash_id"], *frames)
 
 
+def _spark_will_broadcast(few: DataFrame) -> bool:
+    """Spark's own size check. Its estimate ignores filters, so it overstates a selective frame."""
+    estimate = few._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= broadcast_limit(few.sparkSession)
+
+
+def narrow(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows that `few` cannot match if that takes no shuffle; otherwise keep them all.
+
+    This only saves work ahead of a join with `few`, and never changes that join's result.
+    """
+    wanted = few.select(*keys)
+    return rows.join(wanted, list(keys), "left_semi") if _spark_will_broadcast(wanted) else rows
+
+
+def count_matches(rows: DataFrame, few: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """For each `label` of `rows`: the `count` of pairs that its rows make with those of `few`.
+
+    While `few` is small the rows are not shuffled at all. Beyond that this is a `counted_join`.
+    """
+    rows, counted = rows.select(*keys, label), group_count(few, *keys, name="matches")
+    if _spark_will_broadcast(counted):
+        pairs = rows.join(counted, list(keys))
+    else:
+        pairs = counted_join(keys, rows, few.select(*keys))
+    return group_sum(pairs, label, of="matches")
+
+
 def semi_join_domain(frame: DataFrame, domain: DataFrame, column: str) -> DataFrame:
     """The rows whose `column` holds one of the values in the same column of `domain`.
 
-    Spark broadcasts the domain when it can prove it small, as it can for any top-k result.
+    `domain` is a top-k result, whose `k` bounds the broadcast. Shuffling by the label instead would
+    send the commonest value, often half of the rows, to one task.
     """
-    return frame.join(domain.select(column), column, "left_semi")
+    return frame.join(F.broadcast(domain.select(column)), column, "left_semi")
 
 
 def salted_join(
@@ -58,14 +98,15 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `facts` over many tasks.
 
-    Only the lookup rows of hot keys are replicated. A fact's lane is a hash of its content, so a
-    retried task sends it to the same place; count exact copies first if there can be many.
+    Only the lookup rows of hot keys are replicated. A fact's lane is a hash of its content and of
+    the partition it comes from: that spreads exact copies too, and a retried task picks the same
+    lanes. `facts` is read twice, so it should be a scan or a checkpoint.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_lanes = 4 * shuffle_partitions(facts.sparkSession)
     digest = F.xxhash64(*keys).alias("_digest")
-    lanes_needed = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(4 * partitions))
+    lanes_needed = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most_lanes))
     hot_keys = (
         group_count(facts, digest)
         .where(F.col("count") > rows_per_lane)
@@ -78,7 +119,7 @@ def salted_join(
         return frame.select("*", digest).join(F.broadcast(hot_keys), "_digest", "left")
 
     lanes = F.coalesce("_lanes", F.lit(1))
-    own_lane = F.pmod(F.xxhash64(*facts.columns), lanes)
+    own_lane = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), lanes)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     spread = with_lanes(facts).select(*facts.columns, own_lane.alias("_lane"))
     copied = with_lanes(lookup).select(*lookup.columns, every_lane.alias("_lane"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.scalars import lenient_int_cast
 from roadledger.operators.aggregates import group_count
+from roadledger.operators.checkpoints import checkpoint
 
 
 def largest_first(measure: str, *ties: str) -> list[Column]:
@@ -58,6 +59,7 @@ def with_standing(groups: DataFrame, measure: str) -> DataFrame:
     Only the different values of the measure are ordered in one task. Counts that add up to n take
     at most sqrt(2n) different values, so that stays small however many groups there are.
     """
+    groups = checkpoint(groups).frame
     ahead = Window.orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
     everything = ahead.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tier_total = F.col(measure) * F.col("_tied")

@@ -13,7 +13,7 @@ from roadledger.operators.aggregates import (
     group_sum,
     stack,
 )
-from roadledger.operators.joins import semi_join_domain
+from roadledger.operators.joins import merge_join, narrow, semi_join_domain
 from roadledger.operators.ranking import largest_first, most_frequent, top_k, with_standing
 from roadledger.plans.standard.analyses import (
     COMMON_COLOURS,
@@ -47,14 +47,10 @@ def multiple_fatality_crashes(
 
 def charged_two_wheelers(spark: SparkSession, source: TableSource) -> DataFrame:
     """For each motorcycle body style: its vehicles, and those of them that drew any charge."""
-    motorcycles = read_table(spark, source, "units").where(P.is_two_wheeler() & P.has_unit_key())
-    charged = per_unit(marked(read_table(spark, source, "charges"), "charged"))
-    return (
-        distinct_keys(motorcycles, [*UNIT_KEY, "veh_body_styl_id"])
-        .join(charged, UNIT_KEY, "left")
-        .groupBy("veh_body_styl_id")
-        .agg(row_count("unit_count"), F.count_if("charged").alias("charged_units"))
-    )
+    motorcycles = read_table(spark, source, "units").where(P.is_two_wheeler())
+    charges = narrow(read_table(spark, source, "charges"), motorcycles, UNIT_KEY)
+    units = per_unit(facts(motorcycles), marked(charges, "charged"))
+    return count_units_by("veh_body_styl_id", motorcycles, units)
 
 
 def fatal_crash_present_makes(spark: SparkSession, source: TableSource, k: int = 5) -> DataFrame:
@@ -62,10 +58,9 @@ def fatal_crash_present_makes(spark: SparkSession, source: TableSource, k: int =
     deaths = read_table(spark, source, "primary_person").where(P.died_at_wheel_without_airbag())
     units = read_table(spark, source, "units").where(P.has_unit_key() & P.has_known_make())
     # Counted per make before the join, so that a huge crash is a few rows in it.
-    vehicles = distinct_keys(units, [*UNIT_KEY, "veh_make_id"])
-    present = group_count(vehicles, "crash_id", "veh_make_id").join(
-        distinct_keys(deaths, ["crash_id"]), "crash_id"
-    )
+    vehicles = distinct_keys(narrow(units, deaths, ["crash_id"]), [*UNIT_KEY, "veh_make_id"])
+    counts = group_count(vehicles, "crash_id", "veh_make_id")
+    present = merge_join(counts, distinct_keys(deaths, ["crash_id"]), ["crash_id"])
     makes = group_sum(present, "veh_make_id", of="count", name="unit_count")
     return top_k(makes, largest_first("unit_count", "veh_make_id"), k)
 
@@ -168,7 +163,7 @@ def _is_named(column: str) -> Column:
 def _most_charged_states(units: DataFrame, charges: DataFrame, k: int) -> DataFrame:
     state = "veh_lic_state_id"
     plates = distinct_keys(units.where(_is_named(state)), [*UNIT_KEY, state])
-    offences = plates.join(group_count(charges, *UNIT_KEY), UNIT_KEY)
+    offences = merge_join(plates, group_count(charges, *UNIT_KEY), UNIT_KEY)
     states = offences.groupBy(state).agg(total("count").alias("offences"))
     return top_k(states, largest_first("offences", state), k)
 
@@ -186,17 +181,16 @@ def charged_speeder_makes(
     """
     units = read_table(spark, source, "units")
     charges = read_table(spark, source, "charges")
-    people = read_table(spark, source, "primary_person")
+    speeding = charges.where(P.is_speeding_charge())
+    people = narrow(read_table(spark, source, "primary_person"), speeding, UNIT_KEY)
 
     top_colours = most_frequent(units.where(_is_named("veh_color_id")), "veh_color_id", colours)
     top_states = _most_charged_states(units, charges, states)
-    admitted = units.where(F.col("veh_make_id").isNotNull())
+    admitted = narrow(units, speeding, UNIT_KEY).where(F.col("veh_make_id").isNotNull())
     admitted = semi_join_domain(admitted, top_colours, "veh_color_id")
     admitted = semi_join_domain(admitted, top_states, "veh_lic_state_id")
 
-    speeders = per_unit(
-        facts(charges.where(P.is_speeding_charge())),
-        marked(people.where(P.is_driving() & P.is_licensed()), "licensed"),
-    ).where("licensed")
-    vehicles = distinct_keys(admitted, [*UNIT_KEY, "veh_make_id"]).join(speeders, UNIT_KEY)
+    licensed = marked(people.where(P.is_driving() & P.is_licensed()), "licensed")
+    speeders = per_unit(facts(speeding), licensed).where("licensed")
+    vehicles = merge_join(distinct_keys(admitted, [*UNIT_KEY, "veh_make_id"]), speeders, UNIT_KEY)
     return most_frequent(vehicles, "veh_make_id", k, name="unit_count")

@@ -22,7 +22,7 @@ class CurrentUnits:
     batch of recent filings leave the older ranges untouched. Keep that number fixed for a table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, crashes_per_shard: int = 10_000_000):
+    def __init__(self, spark: SparkSession, folder: str, crashes_per_shard: int = 10**9):
         rest = [name for name in _SCHEMA.names if name not in (*UNIT_KEY, *_PRECEDENCE)]
         self._spark = spark
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", _SCHEMA)

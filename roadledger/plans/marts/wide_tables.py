@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from roadledger.functions import predicates as P
 from roadledger.functions.measures import any_row, injuries_and_deaths
 from roadledger.functions.scalars import casualties
-from roadledger.operators.aggregates import stack
-from roadledger.plans.unit_facts import marked
+from roadledger.operators.aggregates import distinct_keys, stack
+from roadledger.operators.joins import merge_join
 from roadledger.schemas import PERSON_KEY, UNIT_KEY
 from roadledger.sources import storage
 from roadledger.sources.tables import TableSource, read_table, replace_table
@@ -83,16 +83,9 @@ def unit_case_files(spark: SparkSession, source: TableSource) -> DataFrame:
 
     Repeats are dropped before the shuffle, so a vehicle's state is no larger than its result.
     """
-    entries = [
-        read_table(spark, source, table).select(*UNIT_KEY, F.col(column).alias(name))
-        for name, (table, column) in _CASE_LISTS.items()
-    ]
-    lists = [F.sort_array(F.collect_set(name)).alias(name) for name in _CASE_LISTS]
-    return (
-        stack(marked(read_table(spark, source, "units"), "listed"), *entries)
-        .where(P.has_unit_key())
-        .groupBy(*UNIT_KEY)
-        .agg(any_row("listed").alias("listed"), *lists)
-        .where("listed")
-        .drop("listed")
-    )
+    files = distinct_keys(read_table(spark, source, "units").where(P.has_unit_key()), UNIT_KEY)
+    for name, (table, column) in _CASE_LISTS.items():
+        values = F.sort_array(F.collect_set(column)).alias(name)
+        lists = read_table(spark, source, table).groupBy(*UNIT_KEY).agg(values)
+        files = merge_join(files, lists, UNIT_KEY, "left")
+    return files.withColumns({name: F.coalesce(name, F.array()) for name in _CASE_LISTS})

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from roadledger.functions import predicates as P
 from roadledger.functions.measures import any_row, row_count, total
 from roadledger.operators.aggregates import distinct_keys, group_count, stack
+from roadledger.operators.checkpoints import checkpoint
+from roadledger.operators.joins import lookup_join
 from roadledger.schemas import PERSON_KEY, RECORD_SCHEMAS, RECORD_TABLES, UNIT_KEY
 from roadledger.sources.tables import TableSource, read_table
 
@@ -78,8 +80,8 @@ def unit_key_conflicts(spark: SparkSession, source: TableSource) -> DataFrame:
     units = read_table(spark, source, "units").where(P.has_unit_key())
     repeated = group_count(units, *UNIT_KEY, name="row_count").where(F.col("row_count") > 1)
     return (
-        distinct_keys(units, [*UNIT_KEY, *compared])
-        .join(repeated, UNIT_KEY)
+        lookup_join(units.select(*UNIT_KEY, *compared), checkpoint(repeated), UNIT_KEY)
+        .distinct()
         .groupBy(*UNIT_KEY, "row_count")
         .agg(
             row_count("versions"),

@@ -15,62 +15,73 @@ from roadledger.schemas import BIGINT, INSTANT, INT, RECORD_TABLES, text_columns
 from roadledger.sources.tables import TableSource, read_table
 
 
-def _text_figures(name: str) -> Column:
-    text = F.col(name)
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        row_count("row_count"),
-        F.count_if(text.isNull()).alias("null_rows"),
-        F.count_if(text.isin(*labels.ALL_PLACEHOLDERS)).alias("placeholder_rows"),
-        F.count(lenient_int_cast(text)).alias("integer_rows"),
-        F.count_if(text.startswith(" ") | text.endswith(" ")).alias("padded_rows"),
-    )
-
-
-def placeholder_profile(spark: SparkSession, source: TableSource) -> DataFrame:
-    """For every text column: how much is missing, a placeholder, a numeric code or padded."""
-
-    def profile(table: str) -> DataFrame:
-        figures = F.array(*map(_text_figures, text_columns(table))).alias("figures")
-        rows = read_table(spark, source, table).agg(figures)
-        return rows.select(F.lit(table).alias("table_name"), F.inline("figures"))
-
-    return stack(*map(profile, RECORD_TABLES))
-
-
 def _as_text(field: StructField) -> Column:
     # Two instants can print alike in a time zone that turns its clocks back.
     value = F.unix_micros(field.name) if field.dataType == INSTANT else F.col(field.name)
     return value.cast("string")
 
 
-def column_inventory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For every column of the tables: its type and its exact numbers of values and distinct values.
+def _cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every value of the tables as `text`, with a `column_no` that runs on from table to table.
 
-    Comparing the inventories from before and after a load shows whether everything arrived intact.
+    One short expression over all cells compiles far better than one per column over wide rows.
     """
-    columns, cells = [], []
-    for name, table in tables.items():
+    cells, offset = [], 0
+    for table in tables.values():
         values = table.select(F.posexplode(F.array(*map(_as_text, table.schema))))
-        cells.append(values.select((F.col("pos") + len(columns)).alias("column_no"), "col"))
-        columns += [(name, field.name, field.dataType.simpleString()) for field in table.schema]
+        cells.append(values.select(F.col("pos") + offset, "col").toDF("column_no", "text"))
+        offset += len(table.columns)
+    return stack(*cells)
+
+
+def _described(tables: Mapping[str, DataFrame], figures: DataFrame) -> DataFrame:
+    """The figures per `column_no` under names and types; columns of empty tables get zeros."""
+    columns = [
+        (name, field.name, field.dataType.simpleString())
+        for name, table in tables.items()
+        for field in table.schema
+    ]
+    header = ["column_no", "table_name", "column_name", "data_type"]
+    names = pa.table([range(len(columns)), *zip(*columns)], header)
+    described = figures.sparkSession.createDataFrame(names).join(figures, "column_no", "left")
+    return described.drop("column_no").fillna(0)
 
+
+def placeholder_profile(spark: SparkSession, source: TableSource) -> DataFrame:
+    """For every text column: how much is missing, a placeholder, a numeric code or padded."""
+    tables = {
+        name: read_table(spark, source, name).select(text_columns(name)) for name in RECORD_TABLES
+    }
+    text = F.col("text")
     figures = (
-        group_count(stack(*cells), "column_no", "col")
+        _cells(tables)
         .groupBy("column_no")
         .agg(
-            total("count").alias("row_count"),
-            total(F.when(F.col("col").isNotNull(), F.col("count"))).alias("filled"),
-            F.count("col").alias("distinct_values"),
+            row_count("row_count"),
+            F.count_if(text.isNull()).alias("null_rows"),
+            F.count_if(text.isin(*labels.ALL_PLACEHOLDERS)).alias("placeholder_rows"),
+            F.count(lenient_int_cast(text)).alias("integer_rows"),
+            F.count_if(text.startswith(" ") | text.endswith(" ")).alias("padded_rows"),
         )
     )
-    described = spark.createDataFrame(
-        pa.table(
-            [range(len(columns)), *zip(*columns)],
-            ["column_no", "table_name", "column_name", "data_type"],
+    return _described(tables, figures).drop("data_type")
+
+
+def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every column of the tables: its type, and exact counts of values and distinct values.
+
+    Comparing the inventories from before and after a load shows whether everything arrived intact.
+    """
+    figures = (
+        group_count(_cells(tables), "column_no", "text")
+        .groupBy("column_no")
+        .agg(
+            total("count").alias("row_count"),
+            total(F.when(F.col("text").isNotNull(), F.col("count"))).alias("filled"),
+            F.count("text").alias("distinct_values"),
         )
     )
-    return described.join(figures, "column_no", "left").drop("column_no").fillna(0)
+    return _described(tables, figures)
 
 
 def inferred_layout(table: DataFrame) -> DataFrame:

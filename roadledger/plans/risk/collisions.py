@@ -7,6 +7,7 @@ from roadledger.functions import predicates as P
 from roadledger.functions.measures import any_row, row_count, total
 from roadledger.functions.scalars import damage_level, floor_divide, stated_factors
 from roadledger.operators.aggregates import group_count
+from roadledger.operators.joins import merge_join
 from roadledger.schemas import DAMAGE_COLUMNS, UNIT_KEY
 from roadledger.sources.tables import TableSource, read_table
 
@@ -28,9 +29,9 @@ def body_style_collision_matrix(spark: SparkSession, source: TableSource) -> Dat
     pairs = F.when(F.col("style_a") < F.col("style_b"), count_a * count_b).when(
         F.col("style_a") == F.col("style_b"), floor_divide(count_a * (count_a - 1), 2)
     )
+    sides = [mix.toDF("crash_id", f"style_{side}", f"count_{side}") for side in "ab"]
     return (
-        mix.toDF("crash_id", "style_a", "count_a")
-        .join(mix.toDF("crash_id", "style_b", "count_b"), "crash_id")
+        merge_join(*sides, ["crash_id"])
         .where(pairs > 0)
         .groupBy("style_a", "style_b")
         .agg(F.sum(pairs).alias("unit_pairs"), row_count("crashes"))

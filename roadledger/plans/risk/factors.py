@@ -32,8 +32,9 @@ def _factors_by_crash(units: DataFrame) -> DataFrame:
 
 def contributing_factor_ranking(spark: SparkSession, source: TableSource) -> DataFrame:
     """Every factor ranked by the distinct crashes it appears in, with how many of them were fatal."""
+    telling = F.coalesce(*stated_factors()).isNotNull() | P.has_deaths()
     factors = (
-        _factors_by_crash(read_table(spark, source, "units"))
+        _factors_by_crash(read_table(spark, source, "units").where(telling))
         .withColumn("fatal", F.bool_or("fatal").over(Window.partitionBy("crash_id")))
         .where(F.col("factor").isNotNull())
         .groupBy("factor")

@@ -9,6 +9,7 @@ from roadledger.functions.measures import row_count, total
 from roadledger.functions.scalars import age_band
 from roadledger.operators.aggregates import stack
 from roadledger.operators.checkpoints import checkpoint
+from roadledger.operators.joins import merge_join, narrow
 from roadledger.plans.unit_facts import count_units_by, facts, marked, per_unit
 from roadledger.schemas import UNIT_KEY
 from roadledger.sources.tables import TableSource, read_table
@@ -32,7 +33,7 @@ def age_risk_rates(spark: SparkSession, source: TableSource) -> DataFrame:
     }
     rates = [(total(rows) / F.sum("count")).alias(name) for name, rows in affected.items()]
     return (
-        motorists.join(conduct, UNIT_KEY, "left")
+        merge_join(motorists, conduct, UNIT_KEY, "left")
         .groupBy("age_band", "prsn_gndr_id")
         .agg(F.sum("count").alias("driver_rows"), *rates)
     )
@@ -56,17 +57,16 @@ def licence_restriction_outcomes(spark: SparkSession, source: TableSource) -> Da
 
 def unendorsed_motorcyclists(spark: SparkSession, source: TableSource) -> DataFrame:
     """The ridden two-wheelers whose rider has no motorcycle endorsement."""
-    riders = read_table(spark, source, "primary_person").where(P.is_driving())
-    motorcycles = per_unit(
-        facts(read_table(spark, source, "units").where(P.is_two_wheeler())),
-        facts(riders, ridden=F.lit(True), licensed=P.is_licensed()),
-        facts(
-            read_table(spark, source, "endorsements"),
-            endorsements_on_file=F.lit(True),
-            endorsed=F.col("drvr_lic_endors_id") == labels.MOTORCYCLE,
-        ),
+    motorcycles = read_table(spark, source, "units").where(P.is_two_wheeler())
+    people = narrow(read_table(spark, source, "primary_person"), motorcycles, UNIT_KEY)
+    endorsements = narrow(read_table(spark, source, "endorsements"), motorcycles, UNIT_KEY)
+    endorsed = F.col("drvr_lic_endors_id") == labels.MOTORCYCLE
+    units = per_unit(
+        facts(motorcycles),
+        facts(people.where(P.is_driving()), ridden=F.lit(True), licensed=P.is_licensed()),
+        facts(endorsements, endorsements_on_file=F.lit(True), endorsed=endorsed),
     )
-    return motorcycles.where(F.col("ridden") & ~F.col("endorsed")).drop("ridden", "endorsed")
+    return units.where(F.col("ridden") & ~F.col("endorsed")).drop("ridden", "endorsed")
 
 
 def zip_alcohol_smoothed_rates(spark: SparkSession, source: TableSource) -> DataFrame:

@@ -11,13 +11,14 @@ from roadledger import labels
 from roadledger.functions import predicates as P
 from roadledger.functions.measures import total
 from roadledger.functions.scalars import casualties
-from roadledger.operators.aggregates import (
-    count_groups_having,
-    count_rows,
-    distinct_keys,
-    group_sum,
+from roadledger.operators.aggregates import count_groups_having, count_rows, group_sum
+from roadledger.operators.joins import (
+    count_matches,
+    join_on_crash,
+    join_on_unit,
+    narrow,
+    semi_join_domain,
 )
-from roadledger.operators.joins import join_on_crash, join_on_unit, semi_join_domain
 from roadledger.operators.ranking import (
     largest_first,
     most_frequent,
@@ -26,6 +27,7 @@ from roadledger.operators.ranking import (
     top_k_domain,
     top_per_group,
 )
+from roadledger.plans.unit_facts import facts, marked, per_unit
 from roadledger.schemas import UNIT_KEY
 from roadledger.sources.tables import TableSource, read_table
 
@@ -33,10 +35,6 @@ COMMON_STATES = 25
 COMMON_COLOURS = 10
 
 
-def _most_matched(joined: DataFrame, column: str, k: int) -> DataFrame:
-    return top_k(group_sum(joined, column, of="matches"), largest_first("count", column), k)
-
-
 def male_fatality_crashes(
     spark: SparkSession, source: TableSource, more_than: int = 2
 ) -> DataFrame:
@@ -52,22 +50,18 @@ def two_wheelers(spark: SparkSession, source: TableSource) -> DataFrame:
 
 def no_airbag_fatal_makes(spark: SparkSession, source: TableSource, k: int = 5) -> DataFrame:
     """Analysis 3: the makes in which most drivers died with an airbag that did not deploy."""
-    people = read_table(spark, source, "primary_person")
-    units = read_table(spark, source, "units")
-    joined = join_on_unit(
-        people.where(P.died_at_wheel_without_airbag()).select(*UNIT_KEY),
-        units.where(P.has_known_make()).select(*UNIT_KEY, "veh_make_id"),
-    )
-    return _most_matched(joined, "veh_make_id", k)
+    deaths = read_table(spark, source, "primary_person").where(P.died_at_wheel_without_airbag())
+    units = read_table(spark, source, "units").where(P.has_known_make())
+    makes = count_matches(units, deaths, UNIT_KEY, "veh_make_id")
+    return top_k(makes, largest_first("count", "veh_make_id"), k)
 
 
 def licensed_hit_and_run(spark: SparkSession, source: TableSource) -> DataFrame:
     """Analysis 4: the number of distinct hit-and-run vehicles that carried a licensed person."""
     fled = read_table(spark, source, "units").where(P.is_hit_and_run())
     licensed = read_table(spark, source, "primary_person").where(P.is_licensed())
-    return count_rows(
-        distinct_keys(fled, UNIT_KEY).join(distinct_keys(licensed, UNIT_KEY), UNIT_KEY)
-    )
+    vehicles = per_unit(facts(fled), marked(narrow(licensed, fled, UNIT_KEY), "licensed"))
+    return count_rows(vehicles.where("licensed"))
 
 
 def top_non_female_state(spark: SparkSession, source: TableSource, k: int = 1) -> DataFrame:
@@ -113,11 +107,9 @@ def top_ethnicity_by_body_style(spark: SparkSession, source: TableSource, n: int
 def alcohol_zip_codes(spark: SparkSession, source: TableSource, k: int = 5) -> DataFrame:
     """Analysis 8: the home ZIPs most often found in vehicles with alcohol as a factor."""
     people = read_table(spark, source, "primary_person").where(F.col("drvr_zip").isNotNull())
-    joined = join_on_unit(
-        read_table(spark, source, "units").where(P.involves_alcohol()).select(*UNIT_KEY),
-        people.select(*UNIT_KEY, "drvr_zip"),
-    )
-    return _most_matched(joined, "drvr_zip", k)
+    drinking = read_table(spark, source, "units").where(P.involves_alcohol())
+    zips = count_matches(people, drinking, UNIT_KEY, "drvr_zip")
+    return top_k(zips, largest_first("count", "drvr_zip"), k)
 
 
 def insured_severe_damage(spark: SparkSession, source: TableSource) -> DataFrame:
@@ -159,4 +151,5 @@ def speeding_makes(
         read_table(spark, source, "primary_person").where(P.is_licensed()).select("crash_id"),
         ordinary_looking_units(spark, source, states, colours).select("crash_id", "veh_make_id"),
     )
-    return _most_matched(joined, "veh_make_id", k)
+    makes = group_sum(joined, "veh_make_id", of="matches")
+    return top_k(makes, largest_first("count", "veh_make_id"), k)

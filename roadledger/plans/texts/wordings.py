@@ -11,7 +11,7 @@ from roadledger.functions.measures import total
 from roadledger.functions.text import clean_text, words
 from roadledger.operators.aggregates import distinct_keys, group_count, group_sum
 from roadledger.operators.checkpoints import checkpoint
-from roadledger.operators.joins import lookup_join
+from roadledger.operators.joins import lookup_join, merge_join
 from roadledger.operators.ranking import largest_first, top_per_group
 from roadledger.schemas import PERSON_KEY
 from roadledger.sources.tables import TableSource, read_table
@@ -22,9 +22,8 @@ def top_charges_by_state(spark: SparkSession, source: TableSource, n: int = 3) -
     state = "drvr_lic_state_id"
     charges = read_table(spark, source, "charges").where(F.col("charge").isNotNull())
     people = read_table(spark, source, "primary_person").where(F.col(state).isNotNull())
-    booked = group_count(charges, *PERSON_KEY, "charge").join(
-        distinct_keys(people, [*PERSON_KEY, state]), PERSON_KEY
-    )
+    holders = distinct_keys(people, [*PERSON_KEY, state])
+    booked = merge_join(group_count(charges, *PERSON_KEY, "charge"), holders, PERSON_KEY)
     counts = group_sum(booked, state, "charge", of="count", name="charge_rows")
     leaders = top_per_group(counts, [state], largest_first("charge_rows", "charge"), n)
     return leaders.select(state, "place", "charge", "charge_rows")
@@ -65,15 +64,13 @@ def charge_spelling_map(
 def damaged_property_terms(spark: SparkSession, source: TableSource) -> DataFrame:
     """For each word of the property entries: its rows, its crashes and its fatal crashes."""
     entries = read_table(spark, source, "damages").where(~P.reports_no_property())
-    mentions = entries.select("crash_id", F.explode(words("damaged_property")).alias("term"))
     fatal = distinct_keys(read_table(spark, source, "units").where(P.has_deaths()), ["crash_id"])
+    fatal = checkpoint(fatal.withColumn("fatal", F.lit(True)))
+    mentions = lookup_join(entries, fatal, ["crash_id"], "left").withColumn(
+        "term", F.explode(words("damaged_property"))
+    )
     return (
-        lookup_join(
-            group_count(mentions, "crash_id", "term"),
-            checkpoint(fatal.withColumn("fatal", F.lit(True))),
-            ["crash_id"],
-            "left",
-        )
+        group_count(mentions, "term", "crash_id", "fatal")
         .groupBy("term")
         .agg(
             F.sum("count").alias("damage_rows"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import row_count
 from roadledger.operators.aggregates import distinct_keys, flags_by_key
+from roadledger.operators.joins import merge_join
 from roadledger.schemas import UNIT_KEY
 
 
@@ -30,8 +31,7 @@ def count_units_by(label: str, labelled_rows: DataFrame, units: DataFrame) -> Da
     """
     flags = [name for name in units.columns if name not in UNIT_KEY]
     return (
-        distinct_keys(labelled_rows, [*UNIT_KEY, label])
-        .join(units, UNIT_KEY)
+        merge_join(distinct_keys(labelled_rows, [*UNIT_KEY, label]), units, UNIT_KEY)
         .groupBy(label)
         .agg(row_count("unit_count"), *[F.count_if(name).alias(f"{name}_units") for name in flags])
     )

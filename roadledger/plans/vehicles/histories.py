@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.functions import predicates as P
 from roadledger.functions.scalars import MICROS_PER_DAY, MICROS_PER_SECOND, floor_divide
+from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.joins import salted_join
 from roadledger.operators.sequences import number_rows
+from roadledger.plans.vehicles.repeaters import rows_of_repeaters
 from roadledger.sources.tables import TableSource, read_table
 
 
 def _sightings(spark: SparkSession, source: TableSource) -> DataFrame:
-    units = read_table(spark, source, "units")
-    timed = units.where(P.has_crash() & P.has_full_vin() & F.col("crash_ts").isNotNull())
-    return timed.select("vin", "crash_id", F.unix_micros("crash_ts").alias("micros"))
+    timed = read_table(spark, source, "units").where(F.col("crash_ts").isNotNull())
+    return rows_of_repeaters(timed, F.unix_micros("crash_ts").alias("micros"))
 
 
 def repeat_crash_vehicles(spark: SparkSession, source: TableSource) -> DataFrame:
@@ -42,11 +42,12 @@ def duplicate_crash_reports(
     `within_seconds`, never the vehicle's whole history. The sightings of a crash within one second
     are first reduced to the earliest and the latest, which is all that a gap in seconds depends on.
     """
-    moments = (
+    moments = checkpoint(
         _sightings(spark, source)
-        .groupBy("vin", "crash_id", floor_divide(F.col("micros"), MICROS_PER_SECOND).alias("second"))
+        .withColumn("second", floor_divide(F.col("micros"), MICROS_PER_SECOND))
+        .groupBy("vin", "crash_id", "second")
         .agg(F.min("micros").alias("first"), F.max("micros").alias("last"))
-    )
+    ).frame
     stretch = floor_divide(F.col("second"), within_seconds)
     earlier = moments.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
     later = moments.select(

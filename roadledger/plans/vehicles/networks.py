@@ -5,43 +5,24 @@ from pyspark.sql import functions as F
 
 from roadledger.functions import predicates as P
 from roadledger.operators.aggregates import distinct_keys
-from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.graphs import connected_components, nearest_sources
-from roadledger.operators.joins import lookup_join
+from roadledger.operators.joins import merge_join
+from roadledger.plans.vehicles.repeaters import rows_of_repeaters
 from roadledger.sources.tables import TableSource, read_table
 
 
-def _involvements(units: DataFrame) -> DataFrame:
-    return distinct_keys(units.where(P.has_crash() & P.has_full_vin()), ["vin", "crash_id"])
-
-
 def vehicle_crash_networks(spark: SparkSession, source: TableSource) -> DataFrame:
     """Every crash with its network: all crashes it is linked to by shared vehicles, however far."""
     units = read_table(spark, source, "units")
-    involvements = _involvements(units)
     # Tying each crash to the vehicle's first one connects as much as tying all pairs would.
-    repeaters = (
-        units.where(P.has_full_vin())
-        .groupBy("vin")
-        .agg(F.min("crash_id").alias("first_crash"), F.max("crash_id").alias("last_crash"))
-        .where(F.col("first_crash") < F.col("last_crash"))
-        .drop("last_crash")
-    )
-    links = (
-        lookup_join(involvements, checkpoint(repeaters), ["vin"])
-        .where(F.col("crash_id") != F.col("first_crash"))
-        .select("first_crash", "crash_id")
-        .distinct()
-    )
+    later = rows_of_repeaters(units).where(F.col("crash_id") != F.col("first_crash"))
+    links = distinct_keys(later, ["first_crash", "crash_id"])
     networks = connected_components(links).withColumnRenamed("node", "crash_id")
-    return (
-        distinct_keys(units.where(P.has_crash()), ["crash_id"])
-        .join(networks, "crash_id", "left")
-        .select(
-            "crash_id",
-            F.coalesce("component", "crash_id").alias("network_id"),
-            F.coalesce("size", F.lit(1)).alias("network_crashes"),
-        )
+    crashes = distinct_keys(units.where(P.has_crash()), ["crash_id"])
+    return merge_join(crashes, networks, ["crash_id"], "left").select(
+        "crash_id",
+        F.coalesce("component", "crash_id").alias("network_id"),
+        F.coalesce("size", F.lit(1)).alias("network_crashes"),
     )
 
 
@@ -49,7 +30,12 @@ def hit_and_run_link_distance(
     spark: SparkSession, source: TableSource, max_hops: int = 5
 ) -> DataFrame:
     """The vehicles within `max_hops` shared crashes of a hit-and-run vehicle, with the nearest one."""
-    units = read_table(spark, source, "units")
-    fled = units.where(P.is_hit_and_run() & P.has_full_vin()).select(F.col("vin").alias("member"))
-    memberships = _involvements(units).toDF("member", "group")
-    return nearest_sources(memberships, fled, max_hops).toDF("vin", "hops", "source_vin")
+    units = read_table(spark, source, "units").where(P.has_full_vin())
+    member, group = F.col("vin").alias("member"), F.col("crash_id").alias("group")
+    found = nearest_sources(
+        memberships=units.where(P.has_crash()).select(member, group),
+        bridges=rows_of_repeaters(units).select(member, group),
+        sources=units.where(P.is_hit_and_run()).select(member),
+        max_hops=max_hops,
+    )
+    return found.toDF("vin", "hops", "source_vin")

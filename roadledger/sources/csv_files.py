@@ -86,12 +86,14 @@ def _kind_bit(text: Column) -> Column:
     def reads_as(pattern: str, kind: str) -> Column:
         return text.rlike(pattern) & text.try_cast(kind).isNotNull()
 
+    # Testing the range of the wider type avoids a failed cast, which costs an exception per value.
+    whole_number = strict_int_cast(text, "bigint")
     return (
         F.when(text.isNull(), 0)
         .when(text.isin("true", "false", "True", "False", "TRUE", "FALSE"), _KIND_BITS["boolean"])
         .when(~may_be_number(text), _KIND_BITS["string"])
-        .when(strict_int_cast(text, "int").isNotNull(), _KIND_BITS["int"])
-        .when(strict_int_cast(text, "bigint").isNotNull(), _KIND_BITS["bigint"])
+        .when(whole_number.between(-(2**31), 2**31 - 1), _KIND_BITS["int"])
+        .when(whole_number.isNotNull(), _KIND_BITS["bigint"])
         .when(reads_as(_FRACTION, "double"), _KIND_BITS["double"])
         .when(reads_as(_DAY + r"\z", "date"), _KIND_BITS["date"])
         .when(reads_as(_DAY + "[T ][0-9]", "timestamp"), _KIND_BITS["timestamp"])
@@ -99,8 +101,8 @@ def _kind_bit(text: Column) -> Column:
     )
 
 
-def _narrowest_type(kind_bits: int | None) -> str:
-    seen = {kind for kind, bit in _KIND_BITS.items() if bit & (kind_bits or 0)}
+def _narrowest_type(kind_bits: int) -> str:
+    seen = {kind for kind, bit in _KIND_BITS.items() if bit & kind_bits}
     fitting = (name for name, kinds in _INFERRED_TYPES.items() if seen and seen <= kinds)
     return next(fitting, "string")
 
@@ -112,11 +114,12 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     takes codes such as `1D` and digits of other scripts for numbers.
     """
     raw = read_text_columns(spark, path, multiline)
-    kinds = raw.agg(*[F.bit_or(_kind_bit(_column(name))) for name in raw.columns]).first()
+    cells = raw.select(F.posexplode(F.array(*map(_column, raw.columns))).alias("place", "text"))
+    kinds = dict(cells.groupBy("place").agg(F.bit_or(_kind_bit(F.col("text")))).collect())
     return raw.select(
         [
-            _column(name).cast(_narrowest_type(bits)).alias(name)
-            for name, bits in zip(raw.columns, kinds)
+            _column(name).cast(_narrowest_type(kinds.get(place, 0))).alias(name)
+            for place, name in enumerate(raw.columns)
         ]
     )
 

@@ -37,17 +37,17 @@ def _needed_names(tables: Sequence[str]) -> Column:
 
 
 def _layouts(headers: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """For each file with a usable header: its `width`, and the `positions` of the needed columns."""
+    """Each header's `width`, null if it is unusable, and the `positions` of the needed columns."""
     text = F.regexp_replace(without_carriage_return(F.col("line_text")), "^\N{BYTE ORDER MARK}", "")
     names = split_record(F.lower(text))
     found = F.transform("needed", lambda name: F.array_position("names", name).cast("int") - 1)
     named_once = F.forall(
         "needed", lambda name: F.size(F.filter("names", lambda other: other == name)) == 1
     )
+    width = F.when(named_once, F.size("names"))
     return (
         headers.select(*FILE_KEY, names.alias("names"), _needed_names(tables).alias("needed"))
-        .where(named_once)
-        .select(*FILE_KEY, F.size("names").alias("width"), found.alias("positions"))
+        .select(*FILE_KEY, width.alias("width"), found.alias("positions"))
         .distinct()
     )
 
@@ -73,6 +73,11 @@ def _has_bad_integer(tables: Sequence[str]) -> Column:
     return reduce(or_, faults)
 
 
+def _once(value: Column) -> Column:
+    """The value behind a generator, so that later filters cannot inline copies of its expression."""
+    return F.explode(F.array(value))
+
+
 def check_lines(lines: DataFrame, tables: Sequence[str] = RECORD_TABLES) -> DataFrame:
     """The data lines of the files for `tables`, each with its `outcome` and its split fields.
 
@@ -82,8 +87,7 @@ def check_lines(lines: DataFrame, tables: Sequence[str] = RECORD_TABLES) -> Data
     lines = lines.where(F.col("table_name").isin(*tables))
     is_header = F.col("line_nbr") == 1
     layouts = checkpoint(_layouts(lines.where(is_header), tables))
-    # Behind a generator the split runs once per line; later filters cannot inline copies of it.
-    fields = F.explode(F.array(split_record(without_carriage_return(F.col("line_text")))))
+    fields = split_record(without_carriage_return(F.col("line_text")))
     outcome = (
         F.when(F.col("line_text").isin("", "\r"), "blank")
         .when(F.col("width").isNull(), "bad_header")
@@ -93,20 +97,20 @@ def check_lines(lines: DataFrame, tables: Sequence[str] = RECORD_TABLES) -> Data
     )
     return (
         lookup_join(lines.where(~is_header), layouts, FILE_KEY, "left")
-        .withColumn("fields", fields)
-        .withColumn("outcome", outcome)
+        .withColumn("fields", _once(fields))
+        .withColumn("outcome", _once(outcome))
     )
 
 
 def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
     """The accepted lines for one table as typed rows, with their `file_id` and `line_nbr`."""
-    values = []
-    for index, field in enumerate(delivered_fields(table)):
-        text = _field(index)
-        value = field_value(text) if field.dataType == TEXT else text.try_cast(field.dataType)
-        values.append(value.alias(field.name))
     wanted = (F.col("table_name") == table) & (F.col("outcome") == ACCEPTED)
-    return checked.where(wanted).select("file_id", "line_nbr", *values)
+    texts = F.transform("positions", lambda position: field_value(F.get("fields", position)))
+    values = [
+        F.get("texts", index).try_cast(field.dataType).alias(field.name)
+        for index, field in enumerate(delivered_fields(table))
+    ]
+    return checked.where(wanted).withColumn("texts", texts).select("file_id", "line_nbr", *values)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadledger.operators.aggregates import stack
 from roadledger.operators.checkpoints import checkpoint
+from roadledger.operators.ranking import top_per_group
 from roadledger.sources import storage
 from roadledger.sources.tables import empty_table
 
@@ -76,14 +78,14 @@ class KeyedTable:
     Of two rows with the same key, the one that is greater in the `precedence` columns wins, and
     then the one merged later. `shard` is an integer expression over the keys that must stay the
     same for the life of the table. A merge rewrites only the shards that it touches, so choose one
-    that keeps rows together which tend to arrive together.
+    that puts the rows of a typical batch into a few of them.
     """
 
     versions: BatchTable
     keys: Sequence[str]
     shard: Column
     precedence: Sequence[str] = ()
-    max_shards: int = 4096
+    max_shards: int = 256
 
     def _shard_folders(self) -> list[tuple[int, str]]:
         """The shard and folder of everything that was fully written, oldest first."""
@@ -92,12 +94,6 @@ class KeyedTable:
         written = sorted((*_numbers(folder), folder) for folder in folders)
         return [(shard, folder) for version, shard, folder in written if version in finished]
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        rest = [name for name in self.versions.schema.names if name not in self.keys]
-        contest = dict.fromkeys([*self.precedence, "_incoming", *rest])
-        winner = F.max(F.struct(*contest)).alias("winner")
-        return rows.groupBy("shard", *self.keys).agg(winner).select("shard", *self.keys, "winner.*")
-
     def read(self) -> DataFrame:
         """The current rows: the newest finished copy of every shard."""
         return self.versions.read_folders(list(dict(self._shard_folders()).values()))
@@ -109,18 +105,18 @@ class KeyedTable:
         return [f"{self.versions.path}/{folder}" for _, folder in written if folder not in current]
 
     def upsert(self, changes: DataFrame) -> None:
-        """Merge `changes` in. Readers see either all of them or none."""
-
-        def tagged(rows: DataFrame, incoming: bool) -> DataFrame:
-            shard = F.pmod(self.shard, F.lit(self.max_shards)).cast("int")
-            return rows.withColumns({"shard": shard, "_incoming": F.lit(incoming)})
-
-        incoming = checkpoint(self._winners(tagged(changes, True)), shards=F.collect_set("shard"))
-        if not incoming.rows:
+        """Merge `changes` in, reading them twice. Readers see either all of them or none."""
+        shard = F.pmod(self.shard, F.lit(self.max_shards)).cast("int")
+        touched = changes.agg(F.collect_set(shard)).first()[0]
+        if not touched:
             return
         current = dict(self._shard_folders())
-        touched = [current[shard] for shard in incoming.metrics["shards"] if shard in current]
-        contenders = incoming.frame.unionByName(tagged(self.versions.read_folders(touched), False))
-        # Ranges split a large shard over many tasks, and keep each task to a few shards and files.
-        merged = self._winners(contenders.repartitionByRange("shard", *self.keys))
+        stored = self.versions.read_folders([current[each] for each in touched if each in current])
+        contenders = stack(stored, changes.withColumn("_incoming", F.lit(True)))
+        order = [F.desc_nulls_last(name) for name in (*self.precedence, "_incoming")]
+        merged = top_per_group(contenders, self.keys, order).withColumn("shard", shard)
         self.versions.write(merged, self.versions.next_batch(), ["shard"])
+
+    def upsert_batch(self, changes: DataFrame, _batch: int) -> None:
+        """`upsert` for `foreachBatch`, whose batches may be computed only once."""
+        self.upsert(checkpoint(changes).frame)

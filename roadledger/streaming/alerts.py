@@ -1,79 +1,53 @@
 """Alerts on crashes with many dead, over a stream of `primary_person` rows."""
 
-import heapq
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadledger.functions import predicates as P
 from roadledger.functions.scalars import floor_divide
+from roadledger.operators.aggregates import distinct_keys, group_count, stack
+from roadledger.operators.checkpoints import checkpoint
+from roadledger.operators.joins import lookup_join
+from roadledger.operators.ranking import top_per_group
+from roadledger.schemas import BIGINT, INSTANT, struct
 from roadledger.sources.stored_tables import BatchTable, KeyedTable
 from roadledger.streaming.jobs import StreamJob
 
-_CRASHES_PER_SHARD = 1_000_000_000
-
-
-def _combine(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle, reduce each crash's rows to their number and their earliest times."""
-    for batch in batches:
-        ordered = pa.table(batch).sort_by("micros")
-        crashes = ordered.group_by("crash_id", use_threads=False).aggregate([("micros", "list")])
-        times = crashes["micros_list"]
-        columns = [crashes["crash_id"], pc.list_value_length(times), pc.list_slice(times, 0, keep)]
-        yield from pa.table(columns, ["crash_id", "rows", "earliest"]).to_batches()
+_REPORT_SCHEMA = struct(crash_id=BIGINT, received_ts=INSTANT)
+_ALERT_SCHEMA = struct(crash_id=BIGINT, killed_male_rows=BIGINT, reached_ts=INSTANT)
+_CRASHES_PER_SHARD = 10**9
 
 
-def _advance(
-    key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState, keep: int
-) -> Iterator[pd.DataFrame]:
-    """Add new rows to a crash's tally, and report the crash if it has reached `keep` of them."""
-    rows, earliest = state.get if state.exists else (0, [])
-    for part in parts:
-        rows += int(part["rows"].sum())
-        earliest = heapq.nsmallest(keep, map(int, chain(earliest, *part["earliest"])))
-    state.update((rows, earliest))
-    if rows >= keep:
-        yield pd.DataFrame({"crash_id": key, "rows": [rows], "earliest": [earliest]})
+def _alerts(reports: DataFrame, more_than: int) -> DataFrame:
+    """The crashes with enough reports. Each task passes on only a count and a few times per crash."""
+    earliest = top_per_group(reports.dropna(), ["crash_id"], [F.asc("received_ts")], more_than + 1)
+    return (
+        stack(group_count(reports, "crash_id"), earliest.where(F.col("place") > more_than))
+        .groupBy("crash_id")
+        .agg(F.sum("count").alias("killed_male_rows"), F.max("received_ts").alias("reached_ts"))
+        .where(F.col("killed_male_rows") > more_than)
+    )
 
 
 def male_fatality_alerts(people: DataFrame, folder: str, more_than: int = 2) -> StreamJob:
     """Flag a crash in the batch that takes its killed males past `more_than`, and keep its toll.
 
     `reached_ts` is when the row that crossed the line was received, and moves back if earlier rows
-    turn up late. A crash's state is its count and that many earliest times, however large it is.
+    turn up late. The crash and arrival time of each killed male are kept in a table of their own,
+    from which the alerts of the crashes in a batch are worked out afresh.
     """
-    keep = more_than + 1
-    alerts = (
-        people.where(P.has_crash() & P.is_male() & P.is_killed())
-        .select("crash_id", F.unix_micros("received_ts").alias("micros"))
-        .mapInArrow(partial(_combine, keep=keep), "crash_id long, rows int, earliest array<long>")
-        .withColumn("earliest", F.array_compact("earliest"))
-        .groupBy("crash_id")
-        .applyInPandasWithState(
-            partial(_advance, keep=keep),
-            outputStructType="crash_id long, rows long, earliest array<long>",
-            stateStructType="rows long, earliest array<long>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .select(
-            "crash_id",
-            F.col("rows").alias("killed_male_rows"),
-            F.timestamp_micros(F.get("earliest", more_than)).alias("reached_ts"),
-        )
-    )
-    table = KeyedTable(
-        BatchTable(people.sparkSession, f"{folder}/alerts", alerts.schema),
+    reports = BatchTable(people.sparkSession, f"{folder}/reports", _REPORT_SCHEMA)
+    alerts = KeyedTable(
+        BatchTable(people.sparkSession, f"{folder}/alerts", _ALERT_SCHEMA),
         keys=["crash_id"],
         shard=floor_divide(F.col("crash_id"), _CRASHES_PER_SHARD),
     )
-    return StreamJob(
-        folder, alerts, "update", lambda new, _: table.upsert(new), table.read, large_state=True
-    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        reports.write_once(batch, number)
+        touched = checkpoint(distinct_keys(reports.read([number]), ["crash_id"]))
+        affected = lookup_join(reports.read(), touched, ["crash_id"], "left_semi")
+        alerts.upsert_batch(_alerts(affected, more_than), number)
+
+    killed = people.where(P.has_crash() & P.is_male() & P.is_killed())
+    return StreamJob(folder, killed.select(_REPORT_SCHEMA.names), "append", store, alerts.read)

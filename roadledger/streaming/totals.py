@@ -34,7 +34,7 @@ def daily_casualty_totals(units: DataFrame, folder: str, late_after_hours: int =
     )
     versions = BatchTable(units.sparkSession, f"{folder}/days", days.schema)
     table = KeyedTable(versions, keys=["crash_date"], shard=F.year("crash_date"))
-    return StreamJob(folder, days, "update", lambda changed, _: table.upsert(changed), table.read)
+    return StreamJob(folder, days, "update", table.upsert_batch, table.read)
 
 
 def alcohol_zip_counts(units: DataFrame, people: DataFrame, folder: str) -> StreamJob:

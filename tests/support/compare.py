@@ -37,7 +37,7 @@ def _same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple], ordered: bool = False) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable, ordered: bool = False) -> None:
     """The result has exactly the expected rows, each as often."""
     actual, expected = tuples(result), [tuple(row) for row in expected]
     if not ordered:
@@ -54,7 +54,6 @@ def _layout(schema: pa.Schema) -> list[tuple[str, str]]:
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """The result has the statement's columns, types and rows, and its order if it sets one."""
-    expected = run_sql(folder, statement)
-    actual_layout = _layout(result.limit(0).toArrow().schema)
-    assert actual_layout == _layout(expected.schema), f"{actual_layout} != {expected.schema}"
-    assert_rows(result, tuples(expected), ordered="\nORDER BY" in statement)
+    actual, expected = result.toArrow(), run_sql(folder, statement)
+    assert _layout(actual.schema) == _layout(expected.schema), f"{actual.schema} != {expected.schema}"
+    assert_rows(actual, tuples(expected), ordered="\nORDER BY" in statement)

@@ -151,7 +151,7 @@ def test_the_inventory_covers_empty_tables_and_repeated_clock_times(spark, tmp_p
         "damages": read_table(spark, folder, "damages").select("crash_id"),
     }
     assert_rows(
-        column_inventory(spark, tables),
+        column_inventory(tables),
         [
             ("charges", "charge", "string", 3, 3, 1),
             ("charges", "received_ts", "timestamp", 3, 2, 2),

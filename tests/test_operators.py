@@ -7,11 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.scalars import floor_divide, lenient_int_cast
-from roadledger.operators.checkpoints import broadcast_limit, checkpoint
+from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.graphs import connected_components
 from roadledger.operators.joins import counted_join, lookup_join, salted_join
 from roadledger.operators.ranking import largest_first, rank_slice, with_standing
 from roadledger.operators.sequences import global_row_number, number_rows
+from roadledger.session import broadcast_limit
 from tests.support.brute_force import components
 from tests.support.compare import assert_rows, tuples
 from tests.support.fixtures import AS_IF_LARGE

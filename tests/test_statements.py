@@ -1,5 +1,6 @@
 """Every job that has a SQL statement beside it returns what the statement returns."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,10 @@ STATED_JOBS = [job for job in batch_jobs().values() if statement_for(job)]
 
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement_for(job))
+    result = job(spark, data_dir)
+    assert_matches_sql(result, data_dir, statement_for(job))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 def test_every_statement_belongs_to_a_job():
