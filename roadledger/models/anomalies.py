@@ -79,16 +79,17 @@ def _surprise(figure: str) -> Column:
 def unusual_crash_records(spark: SparkSession, source: TableSource) -> DataFrame:
     """Every crash with its figures and a `score` for how implausible they are together.
 
-    The score is the crash's surprise in bits under a small Bayesian network learned from all crashes:
-    deaths are surprising without damage, or killed people without a death counter. `oddest_figure`
-    contributed most. `tail_share` is the share of crashes that score at least as high, so a filter
-    on it gives a review queue of a chosen length.
+    The score is the crash's surprise in bits under a small Bayesian network learned from all
+    crashes: deaths are surprising without damage, or killed people without a death counter.
+    `oddest_figure` contributed most. `tail_share` is the share of crashes that score at least as
+    high, so a filter on it gives a review queue of a chosen length.
     """
     bands = {f"{figure}_band": _band(figure) for figure in _FIGURES}
     crashes = checkpoint(crash_figures(spark, source).withColumns(bands)).frame
 
     # One row per combination of bands: at most 103,680, which bounds the windows and the broadcast.
-    profiles = group_count(crashes, *bands).withColumns({name: _surprise(name) for name in _FIGURES})
+    surprises = {name: _surprise(name) for name in _FIGURES}
+    profiles = group_count(crashes, *bands).withColumns(surprises)
     oddest = F.greatest(*[F.struct(F.col(name).alias("bits"), F.lit(name)) for name in _FIGURES])
     at_least_as_odd = F.sum("count").over(Window.orderBy(F.desc("score")))
     scores = profiles.withColumn("score", sum(map(F.col, _FIGURES))).select(

@@ -62,9 +62,9 @@ def _own_styles(units: DataFrame) -> Checkpoint:
 def body_style_imputation(spark: SparkSession, source: TableSource) -> DataFrame:
     """For each vehicle: its `known_style`, if any, and a `predicted_style` from the other columns.
 
-    The prediction is the style that the same vehicle has in the training crashes, else the usual one
-    for its make. A vehicle's own history is used only if the training data shows it to be clearly
-    the better guide, which it is not where serial numbers are carelessly filled in.
+    The prediction is the style that the same vehicle has in the training crashes, else the usual
+    one for its make. A vehicle's own history is used only if the training data shows it to be
+    clearly the better guide, which it is not where serial numbers are carelessly filled in.
     """
     units = checkpoint(
         read_table(spark, source, "units")

@@ -51,9 +51,9 @@ def _occupant_predictors() -> dict[str, Column]:
 def injury_risk_model(spark: SparkSession, source: TableSource) -> DataFrame:
     """For each occupied vehicle: the `risk` that someone in it was killed or seriously injured.
 
-    A logistic regression on damage, body style, alcohol, airbags, restraints and the occupants' roles
-    and ages. Each predictor is the greatest value over the vehicle's rows, so refiling a person with
-    a worse injury cannot give the outcome away, and the casualty counters are never read.
+    A logistic regression on damage, body style, alcohol, airbags, restraints and the occupants'
+    roles and ages. Each predictor is the greatest value over the vehicle's rows, so refiling a
+    person with a worse injury cannot give the outcome away. The casualty counters are never read.
     """
     vehicle, occupants = _vehicle_predictors(), _occupant_predictors()
     inputs = [*vehicle, *occupants]
@@ -81,15 +81,16 @@ def injury_risk_model(spark: SparkSession, source: TableSource) -> DataFrame:
 
 
 def alcohol_from_charges_model(spark: SparkSession, source: TableSource) -> DataFrame:
-    """For each charged vehicle: a `score` for alcohol being a factor, from its charges' words alone.
+    """For each charged vehicle: a `score` for alcohol being a factor, from its charge texts alone.
 
     A vehicle with a high score and no alcohol factor is one that analysis 8 probably misses.
     """
     charges = read_table(spark, source, "charges").where(F.col("charge").isNotNull())
     mentions = charges.select(*UNIT_KEY, F.explode_outer(words("charge", 2)).alias("word"))
+    vehicles = read_table(spark, source, "units")
     units = (
         stack(
-            facts(read_table(spark, source, "units"), listed=F.lit(True), alcohol=P.involves_alcohol()),
+            facts(vehicles, listed=F.lit(True), alcohol=P.involves_alcohol()),
             facts(mentions, slot=F.pmod(F.hash("word"), F.lit(_WORD_SLOTS))),
         )
         .where(P.has_unit_key())
@@ -101,6 +102,6 @@ def alcohol_from_charges_model(spark: SparkSession, source: TableSource) -> Data
         )
         .where(F.col("listed") & (F.size("slots") > 0))
     )
-    encoder = HashingTF(inputCol="slots", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
+    encoder = HashingTF(inputCol="slots", outputCol="features", numFeatures=_WORD_SLOTS)
     scored = with_chance(units, "alcohol", ["slots"], encoder, "score")
     return scored.select(*UNIT_KEY, "held_out", "alcohol", "score")

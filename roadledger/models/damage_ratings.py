@@ -37,7 +37,8 @@ def damage_contests(units: DataFrame) -> DataFrame:
             & (F.col("low.make") != F.col("high.make"))
         )
     )
-    return group_count(contests, F.col("low.make").alias("winner"), F.col("high.make").alias("loser"))
+    outcomes = contests.select("low.make", "high.make").toDF("winner", "loser")
+    return group_count(outcomes, "winner", "loser")
 
 
 def _real_exposure(makes: pa.ChunkedArray, contests: pa.Table) -> Statistic:

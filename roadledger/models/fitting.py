@@ -1,4 +1,4 @@
-"""What the models share: the hold-out rule, logistic regression, and fitting on tables of totals."""
+"""What the models share: the hold-out rule, logistic regression, and fitting on grouped totals."""
 
 from collections.abc import Callable, Iterator, Sequence
 

@@ -60,7 +60,8 @@ def _trace_wordings(texts: Checkpoint) -> DataFrame:
     digest = F.md5("text").alias("digest")
     # Adaptive execution would size the tasks by the texts and not by their many trigrams.
     spread = texts.frame.repartition(shuffle_partitions(texts.frame.sparkSession), "text")
-    found = distinct_keys(spread, ["text"]).select(digest, F.explode(trigrams("text")).alias("piece"))
+    piece = F.explode(trigrams("text")).alias("piece")
+    found = distinct_keys(spread, ["text"]).select(digest, piece)
     shared, missing = F.col("count"), F.col("pieces") - F.col("count")
     # The longest wording that is all there wins; frequency favours a wording over its common slips.
     fit = shared - 2 * missing + 2 * F.log("uses")
@@ -96,13 +97,14 @@ def _typical_circumstances(charges: DataFrame, traced: DataFrame, units: DataFra
     count = F.col("count")
     vehicles = F.sum(F.when(F.col("circumstance").isNull(), count))
     size = vehicles.over(Window.partitionBy("wording"))
-    usual = F.sum(count).over(Window.partitionBy("circumstance")) / vehicles.over(Window.partitionBy())
+    all_vehicles = vehicles.over(Window.partitionBy())
+    usual = F.sum(count).over(Window.partitionBy("circumstance")) / all_vehicles
     shares = counts.withColumns(
         {"excess": count / size - usual, "error": F.sqrt(usual * (1 - usual) / size)}
     )
     clear = F.col("excess") >= F.greatest(F.lit(MIN_EXCESS), MIN_STANDARD_ERRORS * F.col("error"))
-    typical = top_per_group(shares.where(clear), ["wording"], largest_first("excess", "circumstance"))
-    return typical.select("wording", "circumstance")
+    order = largest_first("excess", "circumstance")
+    return top_per_group(shares.where(clear), ["wording"], order).select("wording", "circumstance")
 
 
 def _key_words(wordings: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def nearest_sources(
     onward; `bridges` holds at least their pairs, and is all that the middle steps read.
     """
     sources = checkpoint(sources.distinct())
-    origins = sources.frame.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
+    origins = sources.frame.withColumns({"hops": F.lit(0), "source": F.col("member")})
     if max_hops < 1:
         return origins
 

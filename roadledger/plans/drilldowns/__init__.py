@@ -1 +1 @@
-"""The rows and intermediate figures behind the standard analyses, for explaining a reported number."""
+"""The rows and intermediate figures behind the standard analyses, to explain a reported number."""

@@ -1,5 +1,6 @@
 WITH counted AS (
-  SELECT 'veh_lic_state_id' AS column_name, veh_lic_state_id AS label, count(*) AS unit_rows, 25 AS k
+  SELECT 'veh_lic_state_id' AS column_name, veh_lic_state_id AS label, count(*) AS unit_rows,
+    25 AS k
   FROM units GROUP BY 2
   UNION ALL
   SELECT 'veh_color_id', veh_color_id, count(*), 10 FROM units GROUP BY 2

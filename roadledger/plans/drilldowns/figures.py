@@ -119,7 +119,8 @@ def zips_in_places(
     spark: SparkSession, source: TableSource, first: int = 3, last: int = 5
 ) -> DataFrame:
     """A stretch of the ZIP league table, found without numbering all of it."""
-    return rank_slice(_people_by_zip(spark, source), largest_first("count", "drvr_zip"), first, last)
+    order = largest_first("count", "drvr_zip")
+    return rank_slice(_people_by_zip(spark, source), order, first, last)
 
 
 def commonest_charges(spark: SparkSession, source: TableSource, k: int = 10) -> DataFrame:

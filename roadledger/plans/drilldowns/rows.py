@@ -51,7 +51,7 @@ def alcohol_units(spark: SparkSession, source: TableSource) -> DataFrame:
 
 
 def people_without_zip(spark: SparkSession, source: TableSource, missing: bool = True) -> DataFrame:
-    """The person rows that analysis 8 loses for want of a ZIP, or with `missing=False` the others."""
+    """The person rows that analysis 8 loses for want of a ZIP; with `missing=False`, the rest."""
     home = F.col("drvr_zip")
     people = read_table(spark, source, "primary_person")
     return people.where(home.isNull() if missing else home.isNotNull()).select(

@@ -1 +1 @@
-"""Approximate answers from mergeable sketches, which shuffle a few kilobytes instead of the rows."""
+"""Approximate answers from mergeable sketches, which shuffle kilobytes instead of the rows."""

@@ -70,7 +70,7 @@ def approx_yearly_vehicles(
 
 
 def approx_report_delay_quantiles(spark: SparkSession, source: TableSource) -> DataFrame:
-    """How many hours vehicle reports take to arrive, per plate state; shows when a period is whole."""
+    """The hours that vehicle reports take to arrive, per plate state: when is a period complete?"""
     delay = micros_between("crash_ts", "received_ts") / MICROS_PER_HOUR
     quantiles = F.percentile_approx(delay, list(_DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
@@ -89,9 +89,9 @@ def approx_frequent_charges(
 ) -> DataFrame:
     """Every charge text on at least `min_share` of the rows, with its estimated number of rows.
 
-    No text below `min_share - tolerance` is reported, and counts are off by less than `tolerance` of
-    all rows. Both are guarantees: a frequent-items sketch with m counters errs by at most 3.5 / m of
-    the rows, and it is sized for a quarter of the tolerance.
+    No text below `min_share - tolerance` is reported, and counts are off by less than `tolerance`
+    of all rows. Both are guarantees: a frequent-items sketch with m counters errs by at most
+    3.5 / m of the rows, and it is sized for a quarter of the tolerance.
     """
     if not 0 < tolerance < min_share:
         raise ValueError("tolerance must lie between 0 and min_share")

@@ -71,7 +71,8 @@ def crash_summary_table(
         ),
         read_table(spark, source, "damages").select("crash_id", present.alias("damage")),
     )
-    counts = [F.count(kind).alias(f"{kind}_rows") for kind in ("unit", "person", "charge", "damage")]
+    kinds = ("unit", "person", "charge", "damage")
+    counts = [F.count(kind).alias(f"{kind}_rows") for kind in kinds]
     flags = [any_row(flag).alias(flag) for flag in ("hit_and_run", "alcohol", "speeding")]
     crashes = rows.where(P.has_crash()).groupBy("crash_id")
     path = path or storage.session_folder(spark, "crash-summary")

@@ -1,6 +1,6 @@
 """Where, when and under what protection people are hurt."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger import labels
@@ -24,7 +24,7 @@ _SEVERITY_COLUMNS = {
 def casualty_rollup(spark: SparkSession, source: TableSource) -> DataFrame:
     """Casualties by plate state, make and body style, with subtotals.
 
-    `depth` is the number of labels that a row is grouped by, and tells a subtotal from a null label.
+    `depth` is the number of labels a row is grouped by, and tells a subtotal from a null label.
     """
     levels = ["veh_lic_state_id", "veh_make_id", "veh_body_styl_id"]
     measures = ["unit_rows", "injuries", "deaths"]
@@ -80,8 +80,8 @@ def injury_by_airbag_and_restraint(spark: SparkSession, source: TableSource) ->
 def airbag_fatality_odds(spark: SparkSession, source: TableSource) -> DataFrame:
     """For each make: the odds ratio of a driver dying when the airbag did not deploy.
 
-    Airbags deploy in the harder crashes, so the plain ratio would blame them for the deaths. This is
-    the Mantel-Haenszel estimate, which compares only vehicles with the same damage label.
+    Airbags deploy in the harder crashes, so the plain ratio would blame them for the deaths. This
+    is the Mantel-Haenszel estimate, which compares only vehicles with the same damage label.
     """
     deployed = F.col("prsn_airbag_id").startswith(labels.AIRBAG_DEPLOYED)
     motorists = read_table(spark, source, "primary_person").where(
@@ -95,7 +95,7 @@ def airbag_fatality_odds(spark: SparkSession, source: TableSource) -> DataFrame:
         vehicles.select(*UNIT_KEY, "veh_make_id", "veh_dmag_scl_1_id"),
     )
 
-    def cell(exposed: bool, killed: bool):
+    def cell(exposed: bool, killed: bool) -> Column:
         inside = (F.col("exposed") == exposed) & (F.col("killed") == killed)
         return total(F.when(inside, F.col("matches"))).cast("double")
 

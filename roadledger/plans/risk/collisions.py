@@ -41,7 +41,7 @@ def body_style_collision_matrix(spark: SparkSession, source: TableSource) -> Dat
 def make_fault_ratios(spark: SparkSession, source: TableSource) -> DataFrame:
     """How often each make is the blamed party of a two-vehicle crash, against the blameless one.
 
-    The blameless vehicles stand in for a make's share of the traffic, which corrects for popularity.
+    The blameless vehicles stand in for a make's share of traffic, which corrects for popularity.
     """
     blamed, make = F.col("blamed"), F.col("veh_make_id")
     vehicles = (

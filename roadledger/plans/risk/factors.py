@@ -31,7 +31,7 @@ def _factors_by_crash(units: DataFrame) -> DataFrame:
 
 
 def contributing_factor_ranking(spark: SparkSession, source: TableSource) -> DataFrame:
-    """Every factor ranked by the distinct crashes it appears in, with how many of them were fatal."""
+    """Every factor ranked by the distinct crashes it appears in, with how many were fatal."""
     telling = F.coalesce(*stated_factors()).isNotNull() | P.has_deaths()
     factors = (
         _factors_by_crash(read_table(spark, source, "units").where(telling))
@@ -47,7 +47,7 @@ def contributing_factor_ranking(spark: SparkSession, source: TableSource) -> Dat
 def frequent_factor_sets(
     spark: SparkSession, source: TableSource, min_share: float = 0.0002, min_crashes: int = 5
 ) -> DataFrame:
-    """Every set of factors found together in at least `min_share` and `min_crashes` of the crashes."""
+    """Every set of factors that at least `min_share` and `min_crashes` of the crashes have."""
     baskets = checkpoint(
         _factors_by_crash(read_table(spark, source, "units"))
         .groupBy("crash_id")

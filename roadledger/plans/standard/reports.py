@@ -101,7 +101,7 @@ def _parse_once_and_report(
     outputs: Outputs,
     chosen: Sequence[Analysis],
 ) -> dict[str, str]:
-    """Parsing text costs far more than the analyses, so the columns they read go to Parquet first."""
+    """Parsing costs far more than the analyses, so the columns they read go to Parquet first."""
     columns = columns_read(chosen)
     with storage.scratch_folder(spark, "parsed") as scratch:
 
@@ -146,7 +146,7 @@ def read_summary(spark: SparkSession, outputs: Outputs) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, outputs: Outputs) -> DataFrame:
-    """All published reports as one long table, with each row's place in its analysis as `row_no`."""
+    """All published reports as one table, with each row's place in its analysis as `row_no`."""
 
     def published(report: str) -> bool:
         path = _path(outputs, report)

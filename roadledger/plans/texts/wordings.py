@@ -1,4 +1,4 @@
-"""What officers write: the frequent charges, their misspellings, and the things that get damaged."""
+"""What officers write: the frequent charges, their misspellings, and what gets damaged."""
 
 import math
 from fractions import Fraction
@@ -50,9 +50,10 @@ def charge_spelling_map(
         F.col("charge_rows").alias("common_rows"),
         F.explode(F.sequence(length - max_edits, length + max_edits)).alias("length"),
     )
-    candidates = lookup_join(
-        texts.frame.where(filled).withColumn("length", length), checkpoint(common), ["length"], "left"
-    ).withColumn("edit_distance", F.levenshtein("charge_text", "common_text", max_edits))
+    measured = texts.frame.where(filled).withColumn("length", length)
+    candidates = lookup_join(measured, checkpoint(common), ["length"], "left").withColumn(
+        "edit_distance", F.levenshtein("charge_text", "common_text", max_edits)
+    )
     preference = F.struct("edit_distance", -F.col("common_rows"), "common_text")
     return (
         candidates.groupBy("charge_text", "charge_rows")

@@ -1,4 +1,4 @@
-"""The crashes of one vehicle in time: far apart they are a history, close together a double filing."""
+"""One vehicle's crashes in time: far apart they are a history, close together a double filing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ def _sightings(spark: SparkSession, source: TableSource) -> DataFrame:
 
 
 def repeat_crash_vehicles(spark: SparkSession, source: TableSource) -> DataFrame:
-    """Every crash of a vehicle after its first, with the crash before it and the days in between."""
+    """Every crash of a vehicle after its first, with the crash before and the days in between."""
     crashes = _sightings(spark, source).groupBy("vin", "crash_id").agg(F.min("micros").alias("at"))
     elapsed = F.col("at") - F.col("previous.at")
     return (

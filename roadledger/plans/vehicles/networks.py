@@ -29,7 +29,7 @@ def vehicle_crash_networks(spark: SparkSession, source: TableSource) -> DataFram
 def hit_and_run_link_distance(
     spark: SparkSession, source: TableSource, max_hops: int = 5
 ) -> DataFrame:
-    """The vehicles within `max_hops` shared crashes of a hit-and-run vehicle, with the nearest one."""
+    """The vehicles within `max_hops` shared crashes of one that fled, with the nearest such one."""
     units = read_table(spark, source, "units").where(P.has_full_vin())
     member, group = F.col("vin").alias("member"), F.col("crash_id").alias("group")
     found = nearest_sources(

@@ -1,4 +1,4 @@
-"""The vehicles that were in more than one crash: few of all, and the only ones that link crashes."""
+"""The vehicles that were in several crashes: few of all, and the only ones that link crashes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from roadledger.operators.joins import lookup_join
 
 
 def rows_of_repeaters(units: DataFrame, *columns: Column | str) -> DataFrame:
-    """`vin`, `crash_id` and `columns` of their rows, with each vehicle's least id as `first_crash`."""
+    """`vin`, `crash_id` and `columns` of their rows, with each one's least id as `first_crash`."""
     rows = units.where(P.has_crash() & P.has_full_vin()).select("vin", "crash_id", *columns)
     repeaters = (
         rows.groupBy("vin")

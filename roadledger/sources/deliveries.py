@@ -74,7 +74,7 @@ def _has_bad_integer(tables: Sequence[str]) -> Column:
 
 
 def _once(value: Column) -> Column:
-    """The value behind a generator, so that later filters cannot inline copies of its expression."""
+    """The value behind a generator, so that later filters cannot inline copies of its code."""
     return F.explode(F.array(value))
 
 

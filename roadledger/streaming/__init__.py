@@ -1,5 +1,5 @@
 """Jobs that keep a stored table current as records arrive.
 
-Reports can be months late, so no job sets a watermark and no row is dropped for lateness. Results do
-not depend on the order of arrival, the batch sizes or restarts.
+Reports can be months late, so no job sets a watermark and no row is dropped for lateness. Results
+do not depend on the order of arrival, the batch sizes or restarts.
 """

@@ -19,7 +19,7 @@ _CRASHES_PER_SHARD = 10**9
 
 
 def _alerts(reports: DataFrame, more_than: int) -> DataFrame:
-    """The crashes with enough reports. Each task passes on only a count and a few times per crash."""
+    """The crashes with enough reports. A task passes on only a count and a few times per crash."""
     earliest = top_per_group(reports.dropna(), ["crash_id"], [F.asc("received_ts")], more_than + 1)
     return (
         stack(group_count(reports, "crash_id"), earliest.where(F.col("place") > more_than))

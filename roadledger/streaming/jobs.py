@@ -52,8 +52,8 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 class StreamJob:
     """A stream and the table that it maintains, both kept under `folder`.
 
-    Spark replays the last batch after a stop, so `store` has to be safe to repeat. A job built again
-    on the same folder carries on where the last one stopped. `read` returns the table as it is now.
+    Spark replays the last batch after a stop, so `store` has to be safe to repeat. A job built
+    again on the same folder carries on where the last one stopped. `read` gives the current table.
     """
 
     folder: str
@@ -63,10 +63,12 @@ class StreamJob:
     read: Callable[[], DataFrame]
     large_state: bool = False
 
-    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Run at an interval such as "1 minute", or without one until all waiting input is done.
 
-        `state_partitions` defaults to the session's shuffle partitions, and is fixed by the first run.
+        `state_partitions` defaults to the session's shuffle partitions; the first run fixes it.
         """
         settings = dict(_LARGE_STATE_SETTINGS) if self.large_state else {}
         if state_partitions:

@@ -46,7 +46,7 @@ def distinct_charges(charges: DataFrame, folder: str) -> StreamJob:
 
 
 def hit_and_run_matches(units: DataFrame, people: DataFrame, folder: str) -> StreamJob:
-    """Store each hit-and-run vehicle with a licensed person once both are known, in either order."""
+    """Store each hit-and-run vehicle with a licensed person as soon as both have arrived."""
     reports = stack(
         marked(units.where(P.is_hit_and_run()), "fled"),
         marked(people.where(P.is_licensed()), "licensed"),

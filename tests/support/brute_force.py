@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from operator import itemgetter
 
 from roadledger.plans.standard.registry import ANALYSES
 from roadledger.plans.statements import statement_for
@@ -49,16 +50,13 @@ def _judge(table: str, header: str, line: str) -> tuple[str, dict | None]:
 
 def judge_lines(lines: list[dict]) -> list[dict]:
     """The data lines of the known tables, each with its `outcome` and, if accepted, its `row`."""
-    text = {
-        (line["table_name"], line["file_id"], line["line_nbr"]): line["line_text"].removesuffix("\r")
-        for line in lines
-    }
+    key = itemgetter("table_name", "file_id", "line_nbr")
+    text = {key(line): line["line_text"].removesuffix("\r") for line in lines}
     judged = []
     for line in lines:
-        table, file_id, number = line["table_name"], line["file_id"], line["line_nbr"]
+        table, file_id, number = key(line)
         if number != 1 and table in RECORD_TABLES:
-            header = text.get((table, file_id, 1), "")
-            outcome, row = _judge(table, header, text[table, file_id, number])
+            outcome, row = _judge(table, text.get((table, file_id, 1), ""), text[key(line)])
             judged.append({**line, "outcome": outcome, "row": row})
     return judged
 

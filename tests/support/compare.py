@@ -55,5 +55,5 @@ def _layout(schema: pa.Schema) -> list[tuple[str, str]]:
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """The result has the statement's columns, types and rows, and its order if it sets one."""
     actual, expected = result.toArrow(), run_sql(folder, statement)
-    assert _layout(actual.schema) == _layout(expected.schema), f"{actual.schema} != {expected.schema}"
+    assert _layout(actual.schema) == _layout(expected.schema), (actual.schema, expected.schema)
     assert_rows(actual, tuples(expected), ordered="\nORDER BY" in statement)

@@ -8,6 +8,9 @@ import pytest
 from roadledger.session import session_builder
 from tests.support.tables import messy_tables, write_tables
 
+# Hundreds of tiny queries never repay the optimizing compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +18,7 @@ def spark():
         session_builder("roadledger-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        # Hundreds of tiny queries never repay the optimizing compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         # Not UTC, so that anything that leans on the session's time zone shows up.
         .config("spark.sql.session.timeZone", "America/Chicago")

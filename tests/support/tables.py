@@ -150,13 +150,15 @@ def _messy_file(rng: random.Random, table: str) -> list[str]:
         broken = ["", text + ",", text[: len(text) // 2], text + '"', 'x"' + text, render(names)]
         return rng.choice(broken) if rng.random() < 0.15 else text
 
-    header = rng.choice(["", "\N{BYTE ORDER MARK}"]) + render(map(rng.choice([str.upper, str.lower]), names))
+    mark, case = rng.choice(["", "\N{BYTE ORDER MARK}"]), rng.choice([str.upper, str.lower])
+    header = mark + render(map(case, names))
     header = rng.choice([header] * 9 + ["", header + ',"', header.replace("_", "-", 1)])
-    return [text + ending for text in [header, *(line() for _ in range(rng.choice([0, 5, 90, 90])))]]
+    body = [line() for _ in range(rng.choice([0, 5, 90, 90]))]
+    return [text + ending for text in [header, *body]]
 
 
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """Tables full of nulls, repeats, ties, near-miss labels and awkward text, with one huge crash."""
+    """Tables full of nulls, repeats, ties, near-miss labels and awkward text, and a huge crash."""
     rng = random.Random(seed)
     tables = {}
     for table, schema in RECORD_SCHEMAS.items():

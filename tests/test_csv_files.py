@@ -73,7 +73,8 @@ def test_columns_bind_by_name_and_surplus_ones_are_ignored(spark, tmp_path):
 
 def test_short_table_names_are_understood(spark, tmp_path):
     manifest = {"endorse_data": written(tmp_path / "e.csv", "CRASH_ID\n1\n")}
-    assert_rows(load_catalog(spark, manifest, {"endorsements": ["crash_id"]})["endorsements"], [(1,)])
+    tables = load_catalog(spark, manifest, {"endorsements": ["crash_id"]})
+    assert_rows(tables["endorsements"], [(1,)])
 
 
 def test_a_large_file_without_line_breaks_in_fields_is_split(spark, tmp_path, settings):

@@ -54,9 +54,10 @@ def test_the_audit_accounts_for_every_line(spark, data_dir):
 def test_ingest_stores_good_rows_and_quarantines_the_rest(spark, data_dir, tmp_path, table):
     lines = read_rows(data_dir, "csv_lines")
     judged = [line for line in judge_lines(lines) if line["table_name"] == table]
+    accepted = [line for line in judged if line["row"]]
     assert_rows(
         ingest_deliveries(spark, data_dir, table, str(tmp_path)),
-        [(each["file_id"], each["line_nbr"], *each["row"].values()) for each in judged if each["row"]],
+        [(line["file_id"], line["line_nbr"], *line["row"].values()) for line in accepted],
     )
     assert_rows(spark.read.parquet(f"{tmp_path}/{table}_quarantine.parquet"), quarantined(judged))
 

@@ -41,7 +41,8 @@ def test_yearly_vehicles_come_from_small_stored_sketches(spark, data_dir, tmp_pa
 
 def test_delay_quantiles(spark, data_dir):
     exact = """
-        SELECT veh_lic_state_id, list_sort(list((epoch_us(received_ts) - epoch_us(crash_ts)) / 3.6e9))
+        SELECT veh_lic_state_id,
+          list_sort(list((epoch_us(received_ts) - epoch_us(crash_ts)) / 3.6e9))
         FROM units WHERE received_ts >= crash_ts GROUP BY 1
     """
     delays_by_state = dict(tuples(run_sql(data_dir, exact)))
@@ -70,7 +71,7 @@ def test_frequent_charges(spark, data_dir):
 
 def test_frequent_charges_among_more_texts_than_the_sketch_holds(spark):
     slot = F.col("id") % 10_000
-    charge = F.when(slot < 50, "AT THE LINE").when(slot < 89, "JUST UNDER").when(slot < 3000, "COMMON")
+    charge = F.when(slot < 50, "AT THE LINE").when(slot < 89, "UNDER").when(slot < 3000, "COMMON")
     charges = spark.range(0, 400_000, 1, 4).select(
         F.coalesce(charge, F.col("id").cast("string")).alias("charge")
     )

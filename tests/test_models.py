@@ -60,7 +60,7 @@ def predictions_with_rule(result, folder, statement) -> pd.DataFrame:
     [(injury_risk_model, OCCUPIED_UNITS), (alcohol_from_charges_model, CHARGED_UNITS)],
     ids=["injury", "alcohol"],
 )
-def test_classifiers_score_every_unit_and_beat_a_rule(spark, data_dir, sample_dir, model, statement):
+def test_classifiers_score_all_units_and_beat_a_rule(spark, data_dir, sample_dir, model, statement):
     result = model(spark, data_dir)
     outcome, chance = result.columns[-2:]
     units = predictions_with_rule(result, data_dir, statement)
@@ -80,7 +80,7 @@ def test_injury_risk_uses_neither_held_out_outcomes_nor_casualty_counters(spark,
         "units": tables["units"].drop("tot_injry_cnt", "death_cnt"),
     }
     before, after = (
-        injury_risk_model(spark, source).orderBy(*UNIT_KEY).toPandas() for source in (tables, altered)
+        injury_risk_model(spark, each).orderBy(*UNIT_KEY).toPandas() for each in (tables, altered)
     )
     assert np.allclose(before.risk, after.risk, atol=1e-3)
 
@@ -105,8 +105,8 @@ def test_imputed_styles_are_no_worse_than_the_usual_ones(spark, data_dir):
     assert units.empty or gain_over_make_rule(units) >= 0
 
 
-@pytest.mark.parametrize("serials_are_reliable", [True, False])
-def test_a_vehicles_history_is_used_only_if_it_helps(spark, tmp_path, serials_are_reliable):
+@pytest.mark.parametrize("reliable_vins", [True, False])
+def test_a_vehicles_history_is_used_only_if_it_helps(spark, tmp_path, reliable_vins):
     rng, styles = random.Random(5), ["VAN", "VAN", "COUPE", "LORRY"]
     units = [
         {
@@ -114,7 +114,7 @@ def test_a_vehicles_history_is_used_only_if_it_helps(spark, tmp_path, serials_ar
             "unit_nbr": 1,
             "vin": vin(crash % 301),
             "veh_make_id": "ALPHA",
-            "veh_body_styl_id": styles[crash % 301 % 4 if serials_are_reliable else rng.randrange(4)],
+            "veh_body_styl_id": styles[crash % 301 % 4 if reliable_vins else rng.randrange(4)],
         }
         for crash in range(900)
     ]
@@ -122,11 +122,12 @@ def test_a_vehicles_history_is_used_only_if_it_helps(spark, tmp_path, serials_ar
     gain = gain_over_make_rule(
         predictions_with_rule(body_style_imputation(spark, folder), folder, STYLED_UNITS)
     )
-    assert gain == pytest.approx(0.5 if serials_are_reliable else 0, abs=0.01)
+    assert gain == pytest.approx(0.5 if reliable_vins else 0, abs=0.01)
 
 
 def test_no_style_is_predicted_without_training_units(spark, tmp_path):
-    folder = write_tables(tmp_path, units=[{"crash_id": 5, "unit_nbr": 1, "veh_body_styl_id": "VAN"}])
+    held_out = {"crash_id": 5, "unit_nbr": 1, "veh_body_styl_id": "VAN"}
+    folder = write_tables(tmp_path, units=[held_out])
     assert_rows(body_style_imputation(spark, folder), [(5, 1, True, "VAN", None)])
 
 
@@ -163,12 +164,13 @@ def units_with_casualties(*cells):
 
 
 def test_casualty_rates_settle_when_the_optimum_is_at_infinity(spark, tmp_path):
-    units = units_with_casualties(("A", "VAN", 50), ("A", "BUS", 0), ("B", "BUS", 70), ("C", "X", 0))
-    assert_is_poisson_fit(casualty_rate_model(spark, write_tables(tmp_path, units=units)).toPandas())
+    units = units_with_casualties(("A", "X", 50), ("A", "Y", 0), ("B", "Y", 70), ("C", "Z", 0))
+    cells = casualty_rate_model(spark, write_tables(tmp_path, units=units))
+    assert_is_poisson_fit(cells.toPandas())
 
 
 def test_large_tables_of_totals_are_fitted_by_the_executors(spark, tmp_path, monkeypatch):
-    units = units_with_casualties(("A", "VAN", 1), ("A", None, 5), (None, "VAN", 2), (None, None, 4))
+    units = units_with_casualties(("A", "X", 1), ("A", None, 5), (None, "X", 2), (None, None, 4))
     folder = write_tables(tmp_path, units=units)
     in_memory = tuples(casualty_rate_model(spark, folder))
     monkeypatch.setattr(fitting, "LOCAL_CELL_BYTES", 0)
@@ -183,10 +185,12 @@ def test_too_many_parameters_fail_instead_of_being_fetched(spark):
 def test_damage_ratings_make_expected_wins_equal_actual_ones(spark, data_dir):
     contests = f"""
         WITH sides AS (
-          SELECT crash_id, veh_make_id AS make, CASE WHEN veh_dmag_scl_1_id = 'NO DAMAGE' THEN 0
-            ELSE TRY_CAST(regexp_extract(veh_dmag_scl_1_id, '^DAMAGED ([0-9])', 1) AS INT) END AS level
+          SELECT crash_id, veh_make_id AS make, veh_dmag_scl_1_id AS damage,
+            CASE WHEN damage = 'NO DAMAGE' THEN 0
+              ELSE TRY_CAST(regexp_extract(damage, '^DAMAGED ([0-9])', 1) AS INT) END AS level
           FROM units
-          QUALIFY count(*) OVER (PARTITION BY crash_id) = 2 AND make NOT IN {labels.MAKE_PLACEHOLDERS}
+          QUALIFY count(*) OVER (PARTITION BY crash_id) = 2
+            AND make NOT IN {labels.MAKE_PLACEHOLDERS}
         )
         SELECT a.make, b.make FROM sides a JOIN sides b USING (crash_id)
         WHERE a.level < b.level AND a.make <> b.make
@@ -243,10 +247,11 @@ def test_every_crash_gets_an_anomaly_score(spark, data_dir):
 
 def test_planted_entry_errors_head_the_review_queue(spark, sample_dir, tmp_path):
     key = {"unit_nbr": 1, "tot_injry_cnt": 0, "death_cnt": 0, "veh_dmag_scl_1_id": "DAMAGED 2"}
+    carnage = {"veh_dmag_scl_1_id": "NO DAMAGE", "tot_injry_cnt": 9, "death_cnt": 4}
     planted = write_tables(
         tmp_path,
         units=[
-            {**key, "crash_id": 1, "veh_dmag_scl_1_id": "NO DAMAGE", "tot_injry_cnt": 9, "death_cnt": 4},
+            {**key, "crash_id": 1, **carnage},
             {**key, "crash_id": 2},
             {**key, "crash_id": 3},
         ],
@@ -269,7 +274,7 @@ def test_planted_entry_errors_head_the_review_queue(spark, sample_dir, tmp_path)
 
 def test_every_charge_text_gets_one_family(spark, data_dir):
     families = charge_offence_families(spark, data_dir)
-    counts = "SELECT charge, count(*) AS charge_rows FROM charges WHERE charge IS NOT NULL GROUP BY 1"
+    counts = "SELECT charge, count(*) AS charge_rows FROM charges WHERE charge NOTNULL GROUP BY 1"
     assert_matches_sql(families.select("charge", "charge_rows"), data_dir, counts)
     assert families.where("family IS NULL OR speeding IS NULL").isEmpty()
 
@@ -277,7 +282,11 @@ def test_every_charge_text_gets_one_family(spark, data_dir):
 def test_families_join_synonyms_slips_and_remarks(spark, tmp_path):
     # Made-up offences: the factor that goes with each, its usual wordings, and one-off variants.
     offences = [
-        ("OVER POSTED SPEED", ["SPEEDING", "SPEEDING", "EXCESS VELOCITY"], ["excess velocty 80 in 50"]),
+        (
+            "OVER POSTED SPEED",
+            ["SPEEDING", "SPEEDING", "EXCESS VELOCITY"],
+            ["excess velocty 80 in 50"],
+        ),
         ("HAD BEEN DRINKING", ["OPEN BOTTLE", "DROVE WHILE DRUNK"], ["OPEN BOTLE, ON ELM RD"]),
         ("DRUG IMPAIRMENT", ["DROVE WHILE DRUGGED"], ["NOTE " * 900 + "DROVE WHILE DRUGGED"]),
         ("NONE", ["NO LICENCE HELD", "LICENCE OUT OF DATE"], [" No  Licence held"]),
@@ -290,7 +299,8 @@ def test_families_join_synonyms_slips_and_remarks(spark, tmp_path):
         for crash, (factor, text) in enumerate(booked)
     ]
     families = charge_offence_families(spark, write_tables(tmp_path, units=rows, charges=rows))
+    members = F.sort_array(F.collect_set("charge"))
     assert_rows(
-        families.groupBy("family", "speeding").agg(F.sort_array(F.collect_set("charge"))).drop("family"),
+        families.groupBy("family", "speeding").agg(members).drop("family"),
         [("SPEED" in factor, sorted({*usual, *rare})) for factor, usual, rare in offences],
     )

@@ -32,7 +32,8 @@ def skewed(spark):
 
 def test_lenient_casts_read_only_whole_numbers(spark):
     cases = {"07": 7, " +5\t": 5, "-2147483648": -(2**31), "0" * 30 + "1": 1, "12\n": 12}
-    cases |= dict.fromkeys(["2147483648", "1.5", "1e3", "9X", "NA", "", " ", "-", "٣", "\x011", None])
+    others = ["2147483648", "1.5", "1e3", "9X", "NA", "", " ", "-", "٣", "\x011", None]
+    cases |= dict.fromkeys(others)
     frame = spark.createDataFrame([(text,) for text in cases], "text string")
     assert_rows(frame.select("text", lenient_int_cast(F.col("text"))), cases.items())
 
@@ -50,7 +51,8 @@ def test_a_counted_join_does_not_list_the_pairs(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, how):
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (3, "c"), (None, "d")], "key long, x string")
+    notes = [(0, "a"), (0, "b"), (3, "c"), (None, "d")]
+    lookup = spark.createDataFrame(notes, "key long, note string")
     salted = salted_join(skewed, lookup, ["key"], how, rows_per_lane=100)
     assert_rows(salted, tuples(skewed.join(lookup, "key", how)))
 
@@ -67,7 +69,7 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(skewed):
 
 
 @pytest.mark.parametrize(("threshold", "salted"), [("1MB", False), ("10k", True), ("-1", True)])
-def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, settings, threshold, salted):
+def test_only_small_lookups_are_broadcast(spark, skewed, settings, threshold, salted):
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
     lookup = checkpoint(spark.range(100).toDF("key").withColumn("text", F.lit("x" * 1000)))
     assert (lookup.rows, lookup.size > broadcast_limit(spark)) == (100, salted)

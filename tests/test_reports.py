@@ -62,7 +62,7 @@ def test_a_full_run_writes_seven_files_and_repairs_a_stopped_one(spark, inputs,
 def test_a_partial_run_opens_and_replaces_only_what_it_needs(spark, inputs, expected, tmp_path):
     needed = {name: inputs[name] for name in ("units", "primary_person")}
     reports.run_reports(spark, needed, tmp_path, "4,6,7")
-    assert set(contents(tmp_path)) == {"analysis_6.csv", "analysis_7.csv", "single_value_answers.csv"}
+    assert set(contents(tmp_path)) == {"analysis_6.csv", "analysis_7.csv", f"{reports.SUMMARY}.csv"}
     assert_rows(reports.read_reports(spark, tmp_path), [r for r in expected if r[0] in (4, 6, 7)])
 
     reports.run_reports(spark, needed, tmp_path, "5")
@@ -73,7 +73,8 @@ def test_a_partial_run_opens_and_replaces_only_what_it_needs(spark, inputs, expe
 def test_empty_tables_give_zeros_and_bare_headers(spark, empty_dir, tmp_path):
     reports.write_reports(spark, empty_dir, tmp_path)
     assert contents(tmp_path)["analysis_7.csv"] == HEADERS["analysis_7.csv"] + "\n"
-    assert_rows(reports.read_reports(spark, tmp_path), [(n, 1, None, None, 0) for n in (1, 2, 4, 9)])
+    zeros = [(number, 1, None, None, 0) for number in (1, 2, 4, 9)]
+    assert_rows(reports.read_reports(spark, tmp_path), zeros)
 
 
 def test_a_failing_analysis_publishes_nothing(spark, messy_dir, tmp_path):
@@ -119,7 +120,7 @@ def test_reports_from_deliveries_cover_the_accepted_lines(spark, data_dir, tmp_p
 
 
 def test_the_report_command_takes_two_manifests(spark, inputs, expected, tmp_path, capsys):
-    outputs = {"single_value_answers": f"{tmp_path}/a.csv", "analysis_result_8": f"{tmp_path}/b.csv"}
+    outputs = {"single_value_answers": f"{tmp_path}/one", "analysis_result_8": f"{tmp_path}/two"}
     (tmp_path / "in.json").write_text(json.dumps(inputs))
     (tmp_path / "out.json").write_text(json.dumps(outputs))
     main(f"report --inputs {tmp_path}/in.json --outputs {tmp_path}/out.json -n 2,8".split())

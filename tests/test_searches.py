@@ -55,7 +55,8 @@ def test_a_crash_with_very_many_factors_is_not_expanded(spark, tmp_path):
 def test_spelling_counts_code_points_and_breaks_ties_by_rows(spark, tmp_path):
     # Made-up wordings and deliberate slips.
     texts = ["SIN PÓLIZA"] * 600 + ["BAD LAMP"] * 300 + ["BAD RAMP", "BAD CAMP"] * 400
-    texts += ["sin \t poliza ", "SIN P𝒪LIZÁ", "BAD DAMP", "BAD LAMPS!", "BAD LAMPS!!", "straße", " \n"]
+    texts += ["sin \t poliza ", "SIN P𝒪LIZÁ", "BAD DAMP", "BAD LAMPS!", "BAD LAMPS!!"]
+    texts += ["straße", " \n"]
     folder = write_tables(tmp_path, charges=[{"charge": text} for text in texts])
     assert_rows(
         charge_spelling_map(spark, folder).where("charge_rows = 1").drop("charge_rows"),

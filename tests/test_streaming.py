@@ -49,8 +49,9 @@ def check_in_waves(spark, messy_dir, tmp_path):
         for wave in ([0], [1, 2], [3]):
             for table in tables:
                 for part in wave:
-                    write_table(tmp_path / table / f"{part}.parquet", table, shuffled[table][part::4])
-                    arrived[table] += shuffled[table][part::4]
+                    rows = shuffled[table][part::4]
+                    write_table(tmp_path / table / f"{part}.parquet", table, rows)
+                    arrived[table] += rows
             streams = [read_arrivals(spark, f"{tmp_path}/{table}", table, 1) for table in tables]
             stored = build_job(*streams, folder).catch_up(state_partitions=2)
             assert_rows(stored, expected(*arrived.values()))
@@ -78,7 +79,8 @@ def test_daily_totals(check_in_waves):
         return bool(row["received_ts"]) and row["received_ts"] - row["crash_ts"] > timedelta(days=7)
 
     def expected(units):
-        days = grouped([row for row in units if row["crash_ts"]], lambda row: row["crash_ts"].date())
+        dated = [row for row in units if row["crash_ts"]]
+        days = grouped(dated, lambda row: row["crash_ts"].date())
         return [
             (
                 day,
@@ -117,7 +119,8 @@ def test_alcohol_zip_counts(spark, messy_dir, check_in_waves, settings, changed)
 
 def test_charges_are_stored_once(check_in_waves):
     def expected(charges):
-        return {tuple(value for name, value in row.items() if name != "received_ts") for row in charges}
+        identity = ("crash_id", "unit_nbr", "prsn_nbr", "charge", "citation_nbr")
+        return {tuple(map(row.get, identity)) for row in charges}
 
     check_in_waves(sightings.distinct_charges, expected, "charges")
 
@@ -150,7 +153,8 @@ def test_fatality_alerts_are_raised_and_revised(check_in_waves):
 
 def test_delivered_files_are_validated_as_they_land(spark, messy_dir, tmp_path):
     lines = [row for row in read_rows(messy_dir, "csv_lines") if row["table_name"] == "charges"]
-    files = list(grouped(sorted(lines, key=lambda row: row["line_nbr"]), lambda row: row["file_id"]))
+    lines.sort(key=lambda row: row["line_nbr"])
+    files = list(grouped(lines, lambda row: row["file_id"]))
     landing, folder, arrived = tmp_path / "landing", f"{tmp_path}/job", []
     landing.mkdir()
     for wave in (files[:2], files[2:]):
