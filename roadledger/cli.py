@@ -12,9 +12,9 @@ from roadledger.plans.standard.reports import run_reports
 from roadledger.schemas import RECORD_TABLES
 from roadledger.session import session_builder
 from roadledger.sources.catalog import load_catalog
-from roadledger.sources.delivery_files import read_delivered_files
 from roadledger.sources.record_store import RecordStore
 from roadledger.sources.tables import replace_table
+from roadledger.sources.text_files import read_delivered_files
 
 
 def _manifest(path: str) -> dict:

@@ -28,6 +28,11 @@ def field_value(field: Column) -> Column:
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """The line opens a quoted field without closing it, or closes one from an earlier line."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def without_carriage_return(line: Column) -> Column:
     """The line less one trailing carriage return."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -1,4 +1,7 @@
-"""Aggregate expressions that never return null."""
+"""Aggregate expressions that never return null, and thresholds to hold them against."""
+
+import math
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +25,8 @@ def row_count(name: str = "count") -> Column:
 def injuries_and_deaths() -> list[Column]:
     """The totals of a group of units rows, as `injuries` and `deaths`."""
     return [total("tot_injry_cnt").alias("injuries"), total("death_cnt").alias("deaths")]
+
+
+def least_count(share: float, whole: int) -> int:
+    """The smallest count that is at least the decimal `share` of `whole`, free of float error."""
+    return math.ceil(Fraction(str(share)) * whole)

@@ -6,14 +6,12 @@ Each text is traced to a standard wording that it contains, give or take typing
 remarks. Wordings then form a family if they go with the same circumstance of the charged vehicle.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger import labels
 from roadledger.functions import predicates as P
-from roadledger.functions.measures import total
+from roadledger.functions.measures import least_count, total
 from roadledger.functions.scalars import stated_factors
 from roadledger.functions.text import trigrams, words
 from roadledger.operators.aggregates import distinct_keys, group_count, group_sum, stack
@@ -28,8 +26,10 @@ from roadledger.sources.tables import TableSource, read_table
 # That bounds the windows over wordings below.
 STANDARD_SHARE = 0.0005
 STANDARD_ROWS = 3
-# A text contains a wording if it has this share of the wording's trigrams.
+# A text contains a wording if it has this share of the wording's trigrams. Of a short wording it
+# may lack up to half, as long as two swapped letters can account for that.
 MIN_CONTAINMENT = 0.6
+TRIGRAMS_PER_SWAP = 4
 # A circumstance goes with a wording if it is more frequent there than among all charged vehicles,
 # by this share of the vehicles and by this many standard errors.
 MIN_EXCESS = 0.35
@@ -45,7 +45,7 @@ def _texts(charges: DataFrame) -> Checkpoint:
 
 def _trace_wordings(texts: Checkpoint) -> DataFrame:
     """Each charge with the standard `wording` that it most resembles, or null."""
-    least_rows = max(STANDARD_ROWS, math.ceil(STANDARD_SHARE * texts.metrics["charge_rows"]))
+    least_rows = max(STANDARD_ROWS, least_count(STANDARD_SHARE, texts.metrics["charge_rows"]))
     pieces = (
         group_sum(texts.frame, "text", of="charge_rows", name="uses")
         .where(F.col("uses") >= least_rows)
@@ -65,9 +65,10 @@ def _trace_wordings(texts: Checkpoint) -> DataFrame:
     shared, missing = F.col("count"), F.col("pieces") - F.col("count")
     # The longest wording that is all there wins; frequency favours a wording over its common slips.
     fit = shared - 2 * missing + 2 * F.log("uses")
+    one_swap = missing <= F.least(shared, F.lit(TRIGRAMS_PER_SWAP))
     candidates = group_count(
         lookup_join(found, checkpoint(pieces), ["piece"]), "digest", "wording", "uses", "pieces"
-    ).where(shared >= MIN_CONTAINMENT * F.col("pieces"))
+    ).where((shared >= MIN_CONTAINMENT * F.col("pieces")) | one_swap)
     best = top_per_group(candidates, ["digest"], [fit.desc(), F.asc("wording")])
     traced = checkpoint(best.select("digest", "wording"))
     return lookup_join(texts.frame.select("*", digest), traced, ["digest"], "left").drop("digest")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadledger.operators.aggregates import group_count, group_sum
 from roadledger.operators.checkpoints import Checkpoint
 from roadledger.schemas import UNIT_KEY
-from roadledger.session import broadcast_limit, shuffle_partitions
+from roadledger.session import broadcast_limit, estimated_size, shuffle_partitions
 
 # A key is salted once it has more rows than this, into about one lane per this many rows.
 ROWS_PER_LANE = 10_000
@@ -53,9 +53,8 @@ def join_on_crash(*frames: DataFrame) -> DataFrame:
 
 
 def _spark_will_broadcast(few: DataFrame) -> bool:
-    """Spark's own size check. Its estimate ignores filters, so it overstates a selective frame."""
-    estimate = few._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= broadcast_limit(few.sparkSession)
+    """Spark's own size check, which overstates a frame behind a selective filter."""
+    return estimated_size(few) <= broadcast_limit(few.sparkSession)
 
 
 def narrow(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:

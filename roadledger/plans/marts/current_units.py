@@ -10,8 +10,9 @@ from roadledger.session import run_concurrently
 from roadledger.sources.stored_tables import BatchTable, KeyedTable
 
 _SCHEMA = RECORD_SCHEMAS["units"]
-# The latest filing wins, and among simultaneous ones the gravest.
-_PRECEDENCE = ["received_ts", "death_cnt", "tot_injry_cnt", "veh_make_id", "veh_dmag_scl_1_id"]
+# The latest filing wins, and among simultaneous ones the gravest. Other columns settle the rest.
+_DECIDING = ["received_ts", "death_cnt", "tot_injry_cnt", "veh_make_id", "veh_dmag_scl_1_id"]
+UNIT_PRECEDENCE = _DECIDING + [name for name in _SCHEMA.names if name not in UNIT_KEY + _DECIDING]
 
 
 class CurrentUnits:
@@ -23,14 +24,13 @@ class CurrentUnits:
     """
 
     def __init__(self, spark: SparkSession, folder: str, crashes_per_shard: int = 10**9):
-        rest = [name for name in _SCHEMA.names if name not in (*UNIT_KEY, *_PRECEDENCE)]
         self._spark = spark
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", _SCHEMA)
         self._table = KeyedTable(
             BatchTable(spark, f"{folder}/units", _SCHEMA),
             keys=UNIT_KEY,
             shard=floor_divide(F.col("crash_id"), crashes_per_shard),
-            precedence=[*_PRECEDENCE, *rest],
+            precedence=UNIT_PRECEDENCE,
         )
 
     def merge(self, filings: DataFrame, batch: int) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -11,6 +11,7 @@ from roadledger import labels
 from roadledger.functions.measures import row_count, total
 from roadledger.functions.scalars import lenient_int_cast
 from roadledger.operators.aggregates import group_count, stack
+from roadledger.operators.ranking import largest_first
 from roadledger.schemas import BIGINT, INSTANT, INT, RECORD_TABLES, text_columns
 from roadledger.sources.tables import TableSource, read_table
 
@@ -67,6 +68,29 @@ def placeholder_profile(spark: SparkSession, source: TableSource) -> DataFrame:
     return _described(tables, figures).drop("data_type")
 
 
+def label_twins(spark: SparkSession, source: TableSource) -> DataFrame:
+    """The labels that differ from a more frequent one only in case, spacing or punctuation.
+
+    The analyses match labels exactly, so they miss these rows or count them as a group apart.
+    """
+    coded = {name: [c for c in text_columns(name) if c.endswith("_id")] for name in RECORD_TABLES}
+    tables = {
+        name: read_table(spark, source, name).select(columns)
+        for name, columns in coded.items()
+        if columns
+    }
+    cells = _cells(tables).dropna().toDF("column_no", "label")
+    letters_and_digits = F.regexp_replace(F.upper("label"), r"[^\p{L}\p{N}]", "")
+    order = largest_first("label_rows", "label")
+    alike = Window.partitionBy("column_no", letters_and_digits).orderBy(*order)
+    twins = (
+        group_count(cells, "column_no", "label", name="label_rows")
+        .withColumn("usual_label", F.first("label").over(alike))
+        .withColumn("usual_rows", F.first("label_rows").over(alike))
+    )
+    return _described(tables, twins).where(F.col("label") != F.col("usual_label")).drop("data_type")
+
+
 def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of the tables: its type, and exact counts of values and distinct values.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadledger import labels
 from roadledger.functions import predicates as P
 from roadledger.functions.measures import injuries_and_deaths, row_count, total
-from roadledger.functions.scalars import utc_date
+from roadledger.functions.scalars import strict_int_cast, utc_date
 from roadledger.operators.joins import join_on_unit
 from roadledger.plans.unit_facts import facts
 from roadledger.schemas import UNIT_KEY
@@ -63,6 +63,21 @@ def monthly_casualty_trend(spark: SparkSession, source: TableSource) -> DataFram
     )
 
 
+def vehicle_age_casualty_rates(
+    spark: SparkSession, source: TableSource, years_per_band: int = 5
+) -> DataFrame:
+    """Casualties per vehicle row by the vehicle's age at the crash; null for an implausible age."""
+    age = F.year(utc_date("crash_ts")).cast("long") - strict_int_cast(F.col("veh_mod_year"))
+    # Next year's models are already on the road.
+    years = F.when(age.between(-1, 99), F.greatest(age, F.lit(0)).cast("int"))
+    return (
+        read_table(spark, source, "units")
+        .groupBy((years - years % years_per_band).alias("age_band"))
+        .agg(row_count("unit_rows"), *injuries_and_deaths())
+        .withColumn("casualty_rate", (F.col("injuries") + F.col("deaths")) / F.col("unit_rows"))
+    )
+
+
 def injury_by_airbag_and_restraint(spark: SparkSession, source: TableSource) -> DataFrame:
     """Person rows by airbag state and restraint, with a column for each injury severity."""
     cells = {

@@ -1,40 +1,37 @@
 """The contributing factors of crashes, alone and in combination."""
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions import predicates as P
-from roadledger.functions.measures import any_row, row_count, total
+from roadledger.functions.measures import any_row, least_count, row_count
 from roadledger.functions.scalars import stated_factors
+from roadledger.operators.aggregates import distinct_keys, group_count
 from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.itemsets import frequent_itemsets
+from roadledger.operators.joins import lookup_join
 from roadledger.operators.ranking import with_standing
 from roadledger.sources.tables import TableSource, read_table
 
 
-def _factors_by_crash(units: DataFrame) -> DataFrame:
-    """Each crash's different factors, with whether a vehicle that has the factor had a death.
-
-    Vehicles without a factor are kept under a null one. However many vehicles a crash has, it
-    leaves here with at most one row per label of the factor list.
-    """
-    factor = F.explode_outer(F.array_compact(F.array(*stated_factors())))
+def _mentions(spark: SparkSession, source: TableSource) -> DataFrame:
+    """One row per stated factor of a vehicle. One without any is kept only if it had a death."""
+    factor = F.explode(F.array(*stated_factors())).alias("factor")
     return (
-        units.where(P.has_crash())
-        .select("crash_id", "death_cnt", factor.alias("factor"))
-        .groupBy("crash_id", "factor")
-        .agg(any_row(P.has_deaths()).alias("fatal"))
+        read_table(spark, source, "units")
+        .where(P.has_crash())
+        .select("crash_id", P.has_deaths().alias("fatal"), factor)
+        .where(F.col("factor").isNotNull() | F.col("fatal"))
     )
 
 
 def contributing_factor_ranking(spark: SparkSession, source: TableSource) -> DataFrame:
     """Every factor ranked by the distinct crashes it appears in, with how many were fatal."""
-    telling = F.coalesce(*stated_factors()).isNotNull() | P.has_deaths()
     factors = (
-        _factors_by_crash(read_table(spark, source, "units").where(telling))
+        _mentions(spark, source)
+        .groupBy("crash_id", "factor")
+        .agg(any_row("fatal").alias("fatal"))
+        # However many vehicles a crash has, the window sees one row per factor.
         .withColumn("fatal", F.bool_or("fatal").over(Window.partitionBy("crash_id")))
         .where(F.col("factor").isNotNull())
         .groupBy("factor")
@@ -47,16 +44,22 @@ def contributing_factor_ranking(spark: SparkSession, source: TableSource) -> Dat
 def frequent_factor_sets(
     spark: SparkSession, source: TableSource, min_share: float = 0.0002, min_crashes: int = 5
 ) -> DataFrame:
-    """Every set of factors that at least `min_share` and `min_crashes` of the crashes have."""
-    baskets = checkpoint(
-        _factors_by_crash(read_table(spark, source, "units"))
+    """Every set of factors that at least `min_share` and `min_crashes` of the crashes have.
+
+    A factor with too few mentions can be in no such set. Leaving those out first keeps the factor
+    list of even the largest crash short.
+    """
+    crashes = distinct_keys(read_table(spark, source, "units").where(P.has_crash()), ["crash_id"])
+    support = max(min_crashes, least_count(min_share, crashes.count()))
+    mentions = _mentions(spark, source)
+    eligible = group_count(mentions, "factor").where(F.col("count") >= support)
+    item = F.when(F.col("count").isNotNull(), F.col("factor"))
+    baskets = (
+        lookup_join(mentions, checkpoint(eligible), ["factor"], "left")
         .groupBy("crash_id")
-        .agg(F.sort_array(F.collect_set("factor")).alias("items"), any_row("fatal").alias("fatal"))
+        .agg(F.sort_array(F.collect_set(item)).alias("items"), any_row("fatal").alias("fatal"))
         .groupBy("items")
-        .agg(row_count("crashes"), F.count_if("fatal").alias("fatal_crashes")),
-        crashes=total("crashes"),
+        .agg(row_count("crashes"), F.count_if("fatal").alias("fatal_crashes"))
     )
-    share_of_all = math.ceil(Fraction(str(min_share)) * baskets.metrics["crashes"])
-    support = max(min_crashes, share_of_all)
-    sets = frequent_itemsets(baskets.frame, ["crashes", "fatal_crashes"], support)
+    sets = frequent_itemsets(baskets, ["crashes", "fatal_crashes"], support)
     return sets.withColumnRenamed("items", "factors")

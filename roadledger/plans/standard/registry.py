@@ -35,6 +35,11 @@ class Analysis:
     def header(self) -> list[str]:
         return [name if name == "count" else name.upper() for name in (*self.labels, self.measure)]
 
+    @property
+    def label_columns(self) -> list[str]:
+        """What the labels are called in a table that holds several analyses."""
+        return ["label", "ethnicity"][: len(self.labels)]
+
     @property
     def order(self) -> list[Column]:
         if self.ranked:

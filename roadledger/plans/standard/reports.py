@@ -22,7 +22,7 @@ from roadledger.schemas import BIGINT, INT, TEXT, struct
 from roadledger.session import map_concurrently, run_concurrently
 from roadledger.sources import storage
 from roadledger.sources.catalog import Manifest, load_catalog
-from roadledger.sources.csv_files import read_text_columns, write_csv_file
+from roadledger.sources.csv_files import read_csv_file, write_csv_file
 from roadledger.sources.deliveries import accepted_rows, check_lines, rejected_lines
 from roadledger.sources.tables import TableSource, empty_table, read_table, replace_table
 
@@ -127,8 +127,7 @@ def run_reports(
 
 
 def _read_report(spark: SparkSession, path: str, header: Sequence[str], *names: str) -> DataFrame:
-    # One unsplit file is read by one task, so the ids follow the order of its lines.
-    rows = read_text_columns(spark, path, header=header).toDF(*names)
+    rows = read_csv_file(spark, path, header).toDF(*names)
     return rows.withColumns(
         {"value": F.col("value").cast("long"), "line": F.monotonically_increasing_id()}
     )
@@ -157,9 +156,8 @@ def read_reports(spark: SparkSession, outputs: Outputs) -> DataFrame:
         reports.append(read_summary(spark, outputs).select("analysis_no", "value"))
     for analysis in ANALYSES:
         if analysis.labels and published(analysis.report):
-            names = ["label", "ethnicity"][: len(analysis.labels)]
             path = str(_path(outputs, analysis.report))
-            rows = _read_report(spark, path, analysis.header, *names, "value")
+            rows = _read_report(spark, path, analysis.header, *analysis.label_columns, "value")
             reports.append(rows.withColumn("analysis_no", F.lit(analysis.number)))
     row_no = F.row_number().over(Window.partitionBy("analysis_no").orderBy("line"))
     return stack(*reports).withColumn("row_no", row_no).select(_REPORT_ROWS_SCHEMA.names)

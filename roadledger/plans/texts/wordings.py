@@ -1,13 +1,10 @@
 """What officers write: the frequent charges, their misspellings, and what gets damaged."""
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions import predicates as P
-from roadledger.functions.measures import total
+from roadledger.functions.measures import least_count, total
 from roadledger.functions.text import clean_text, words
 from roadledger.operators.aggregates import distinct_keys, group_count, group_sum
 from roadledger.operators.checkpoints import checkpoint
@@ -43,7 +40,7 @@ def charge_spelling_map(
     filled = F.col("charge_text") != ""
     texts = checkpoint(counts, charge_rows=total(F.when(filled, F.col("charge_rows"))))
 
-    least_rows = math.ceil(Fraction(str(common_share)) * texts.metrics["charge_rows"])
+    least_rows = least_count(common_share, texts.metrics["charge_rows"])
     length = F.length("charge_text")
     common = texts.frame.where(filled & (F.col("charge_rows") >= least_rows)).select(
         F.col("charge_text").alias("common_text"),

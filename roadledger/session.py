@@ -1,4 +1,4 @@
-"""Session settings, and a way to run independent Spark actions side by side."""
+"""Session settings and size limits, and a way to run independent Spark actions side by side."""
 
 import re
 from collections.abc import Callable, Iterable
@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,13 +34,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    setting = spark.conf.get(name).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative when broadcasting is turned off."""
+    return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def block_size(spark: SparkSession) -> int:
+    """The most bytes of a splittable file that one task reads."""
+    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def estimated_size(frame: DataFrame) -> int:
+    """The size in bytes that Spark plans with. It comes from file sizes and ignores filters."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -1,11 +1,7 @@
-"""Bind table names to typed tables through a manifest of CSV inputs.
-
-A manifest maps each table name to the path of a file or folder. An entry may also be
-`{"path": ..., "multiline": false}`, which lets Spark split files that have no line breaks inside
-their fields.
-"""
+"""Bind table names to typed tables through a manifest of their CSV files or folders."""
 
 from collections.abc import Collection, Mapping
+from os import PathLike
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +11,16 @@ from roadledger.schemas import RECORD_SCHEMAS
 from roadledger.session import map_concurrently
 from roadledger.sources.csv_files import read_csv
 
-Manifest = Mapping[str, str | Mapping]
+Manifest = Mapping[str, str | PathLike]
 
 # Shorter names that a manifest may use. Any name may also carry the suffix `_data`.
 SHORT_NAMES = {"endorsements": "endorse", "restrictions": "restrict"}
 
 
-def _entry(manifest: Manifest, table: str) -> Mapping:
-    for key, entry in manifest.items():
+def _path(manifest: Manifest, table: str) -> str:
+    for key, path in manifest.items():
         if key.removesuffix("_data") in (table, SHORT_NAMES.get(table)):
-            return entry if isinstance(entry, Mapping) else {"path": entry}
+            return str(path)
     raise ValueError(f"the input manifest has no entry for table {table}")
 
 
@@ -38,16 +34,15 @@ def load_catalog(
     """
     if columns is None:
         columns = {table: schema.names for table, schema in RECORD_SCHEMAS.items()}
-    entries = {table: _entry(manifest, table) for table in columns}
+    paths = {table: _path(manifest, table) for table in columns}
 
     def load(table: str) -> DataFrame:
-        path, multiline = str(entries[table]["path"]), entries[table].get("multiline", True)
         fields = [field for field in RECORD_SCHEMAS[table] if field.name in columns[table]]
         try:
-            return read_csv(spark, path, StructType(fields), multiline)
+            return read_csv(spark, paths[table], StructType(fields))
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
-            raise FileNotFoundError(f"no input for table {table} at {path}") from error
+            raise FileNotFoundError(f"no input for table {table} at {paths[table]}") from error
 
-    return map_concurrently(spark, load, entries)
+    return map_concurrently(spark, load, paths)

@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from roadledger.functions.csv_fields import has_odd_quotes, split_record, without_carriage_return
 from roadledger.functions.scalars import may_be_number, strict_int_cast
 from roadledger.schemas import TEXT
+from roadledger.session import block_size, estimated_size
 from roadledger.sources import storage
+from roadledger.sources.text_files import join_broken_records, number_lines, read_blocks
 
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {**_QUOTING, "header": True, "encoding": "UTF-8"}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "emptyValue": "",
@@ -39,19 +43,55 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def read_text_columns(
-    spark: SparkSession, path: str, multiline: bool = True, header: Sequence[str] | None = None
-) -> DataFrame:
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    """A reader of text columns that fails on any file whose header is not the expected one."""
+    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+
+
+def _all_text(header: Sequence[str]) -> StructType:
+    return StructType([StructField(name, TEXT) for name in header])
+
+
+def _has_outsized_file(whole_files: DataFrame, path: str) -> bool:
+    """Whether one task per file would leave most of the cluster waiting for a single file."""
+    spark = whole_files.sparkSession
+    total_size, tasks = estimated_size(whole_files), max(spark.sparkContext.defaultParallelism, 8)
+    tolerable = max(block_size(spark), 2 * total_size // tasks)
+    if total_size <= tolerable:
+        return False
+    files = spark.read.format("binaryFile").load(path).select("length")
+    return not files.where(F.col("length") > tolerable).isEmpty()
+
+
+def _parse_records(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The columns of numbered records, of which each file's first must be the given header."""
+    text, is_header = without_carriage_return(F.col("line_text")), F.col("line_nbr") == 1
+    as_expected = split_record(F.lower(text)).eqNullSafe(F.lit([name.lower() for name in header]))
+    if other := records.where(is_header & ~as_expected).first():
+        raise ValueError(f"{other.file_id}: the header differs from that of the other files")
+    rows = records.where(~is_header & (text != ""))
+    return rows.select(F.inline(F.array(F.from_csv(text, _all_text(header).toDDL(), _QUOTING))))
+
+
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or a folder of files with one header, with every column as text.
 
-    Spark cannot split a file whose fields may hold line breaks, so each file is one task. For very
-    large files without such fields, pass `multiline=False` to have them split. A known `header`
-    saves looking it up. Either way a file whose header differs fails the read.
+    Fields may hold line breaks, and Spark reads such files with one task each. That is left to it
+    while the files are small or many. An outsized file is split instead: by Spark if a first pass
+    finds no line break inside a field, and otherwise by putting the broken records together again.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    if header is not None:
-        reader = reader.schema(StructType([StructField(name, TEXT) for name in header]))
-    return reader.csv(path)
+    whole_files = _reader(spark, multiline=True).csv(path)
+    if not _has_outsized_file(whole_files, path):
+        return whole_files
+    blocks = read_blocks(spark.read, path)
+    if not blocks.where(has_odd_quotes(F.col("line_text"))).count():
+        return _reader(spark, multiline=False).schema(whole_files.schema).csv(path)
+    return _parse_records(join_broken_records(number_lines(blocks)), whole_files.columns)
+
+
+def read_csv_file(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """A report-sized file with a known header, as text. One task reads it, in the file's order."""
+    return _reader(spark, multiline=True).schema(_all_text(header)).csv(path)
 
 
 def _parsed(text: Column, field: StructField, path: str) -> Column:
@@ -62,14 +102,12 @@ def _parsed(text: Column, field: StructField, path: str) -> Column:
     return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), failure))
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns of `schema`, found by header name in any order or case; others are ignored.
 
     A missing column fails here. A value that does not fit its type fails when it is read.
     """
-    raw = read_text_columns(spark, path, multiline)
+    raw = read_text_columns(spark, path)
     header = {name.lower(): name for name in raw.columns}
     missing = [name for name in schema.names if name.lower() not in header]
     if missing:
@@ -107,13 +145,13 @@ def _narrowest_type(kind_bits: int) -> str:
     return next(fitting, "string")
 
 
-def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV of unknown layout, with names from its header and types from all of its values.
 
     One aggregation finds the types. Spark's `inferSchema` is not used because it loses text: it
     takes codes such as `1D` and digits of other scripts for numbers.
     """
-    raw = read_text_columns(spark, path, multiline)
+    raw = read_text_columns(spark, path)
     cells = raw.select(F.posexplode(F.array(*map(_column, raw.columns))).alias("place", "text"))
     kinds = dict(cells.groupBy("place").agg(F.bit_or(_kind_bit(F.col("text")))).collect())
     return raw.select(

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 from roadledger.schemas import delivered_fields
 from roadledger.session import run_concurrently
 from roadledger.sources.deliveries import accepted_rows, check_lines, rejected_lines
-from roadledger.sources.delivery_files import number_lines, read_blocks
 from roadledger.sources.record_store import QUARANTINE_SCHEMA
 from roadledger.sources.stored_tables import BatchTable
+from roadledger.sources.text_files import as_delivery, read_blocks
 from roadledger.streaming.jobs import StreamJob, file_stream
 
 
@@ -32,7 +32,7 @@ def delivery_ingest(
     rejected = quarantine(spark, folder)
 
     def store(blocks: DataFrame, batch: int) -> None:
-        checked = check_lines(number_lines(blocks, table), [table])
+        checked = check_lines(as_delivery(blocks, table), [table])
         run_concurrently(
             blocks.sparkSession,
             lambda: accepted.write_once(accepted_rows(checked, table), batch),

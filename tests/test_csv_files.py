@@ -77,13 +77,39 @@ def test_short_table_names_are_understood(spark, tmp_path):
     assert_rows(tables["endorsements"], [(1,)])
 
 
-def test_a_large_file_without_line_breaks_in_fields_is_split(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "4096"})
-    text = "CRASH_ID,DAMAGED_PROPERTY\n" + "".join(f'{n},"A, B"\n' for n in range(3000))
-    manifest = {"damages": {"path": written(tmp_path / "d.csv", text), "multiline": False}}
-    table = load_catalog(spark, manifest, DAMAGES)["damages"]
+@pytest.fixture
+def small_blocks(settings):
+    settings({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"})
+
+
+@pytest.mark.parametrize(
+    ("alphabet", "ending"), [('a ",\\é', "\n"), ('a ",\\\n\r', "\n"), ('a ",\\\n\r', "\r\n")]
+)
+def test_an_outsized_file_is_read_by_many_tasks(spark, tmp_path, small_blocks, alphabet, ending):
+    texts = ["".join(chars) for chars in product(alphabet, repeat=4)] + [alphabet * 4000]
+    rows = [*enumerate(texts), (None, None)]
+    with open(tmp_path / "d.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=ending).writerows([DAMAGES["damages"], *rows, []])
+    table = load_catalog(spark, {"damages": tmp_path / "d.csv"}, DAMAGES)["damages"]
     assert table.rdd.getNumPartitions() > 4
-    assert_rows(table, [(n, "A, B") for n in range(3000)])
+    assert_rows(table, rows)
+
+
+@pytest.mark.parametrize(
+    ("last_lines", "other_file", "complaint"),
+    [
+        ('1,6" PIPE\n2,"A\nB"\n', "", "stray quote in line 3002"),
+        ('1,"OPEN\n', "", "ends inside a quoted field"),
+        ('1,"A\nB"\n', "DAMAGED_PROPERTY,CRASH_ID\n", "header differs"),
+    ],
+)
+def test_an_outsized_file_that_cannot_be_split_safely_fails(
+    spark, tmp_path, small_blocks, last_lines, other_file, complaint
+):
+    written(tmp_path / "a.csv", "CRASH_ID,DAMAGED_PROPERTY\n" + "1,FENCE\n" * 3000 + last_lines)
+    written(tmp_path / "b.csv", other_file)
+    with pytest.raises(ValueError, match=complaint):
+        load_catalog(spark, {"damages": tmp_path}, DAMAGES)
 
 
 def test_what_is_missing_is_named(spark, tmp_path):

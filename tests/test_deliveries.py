@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from roadledger.functions.csv_fields import field_value, split_record
 from roadledger.schemas import RECORD_TABLES
 from roadledger.sources.deliveries import delivery_audit, ingest_deliveries
-from roadledger.sources.delivery_files import read_delivered_files
 from roadledger.sources.record_store import RecordStore
 from roadledger.sources.stored_tables import BatchTable
 from roadledger.sources.tables import read_table
+from roadledger.sources.text_files import read_delivered_files
 from tests.support.brute_force import accepted_tables, judge_lines, parse_record
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows

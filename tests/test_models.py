@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from roadledger.models.body_styles import body_style_imputation
 from roadledger.models.casualty_rates import casualty_rate_model
 from roadledger.models.classifiers import alcohol_from_charges_model, injury_risk_model
 from roadledger.models.damage_ratings import make_damage_ratings
+from roadledger.models.nowcast import reporting_nowcast
 from roadledger.models.offence_families import charge_offence_families
 from roadledger.models.zip_segments import zip_risk_segments, zip_risk_shares
 from roadledger.schemas import FACTOR_COLUMNS, RECORD_TABLES, UNIT_KEY
@@ -236,6 +238,18 @@ def test_few_kinds_of_zip_each_get_their_own_segment(spark, tmp_path, kinds):
     assert_rows(found, [(segment,) for segment in range(kinds)])
 
 
+def test_the_nowcast_foresees_the_reports_that_came_later(spark, sample_dir):
+    days = reporting_nowcast(spark, sample_dir, as_of=date(2024, 6, 30))
+    recent = days.where("crash_date BETWEEN '2024-04-01' AND '2024-06-27'")
+    reported, expected = recent.agg(F.sum("reported_crashes"), F.sum("expected_crashes")).first()
+    in_the_end = """
+        SELECT count(DISTINCT crash_id) FROM units WHERE received_ts >= crash_ts
+          AND make_timestamp(epoch_us(crash_ts))::DATE BETWEEN '2024-04-01' AND '2024-06-27'
+    """
+    ((final,),) = tuples(run_sql(sample_dir, in_the_end))
+    assert abs(expected - final) < (final - reported) / 2
+
+
 def test_every_crash_gets_an_anomaly_score(spark, data_dir):
     crashes = unusual_crash_records(spark, data_dir).toPandas().sort_values("score")
     ids = " UNION ".join(f"SELECT crash_id FROM {table}" for table in RECORD_TABLES[:4])
@@ -285,7 +299,7 @@ def test_families_join_synonyms_slips_and_remarks(spark, tmp_path):
         (
             "OVER POSTED SPEED",
             ["SPEEDING", "SPEEDING", "EXCESS VELOCITY"],
-            ["excess velocty 80 in 50"],
+            ["excess velocty 80 in 50", "SPEEIDNG"],
         ),
         ("HAD BEEN DRINKING", ["OPEN BOTTLE", "DROVE WHILE DRUNK"], ["OPEN BOTLE, ON ELM RD"]),
         ("DRUG IMPAIRMENT", ["DROVE WHILE DRUGGED"], ["NOTE " * 900 + "DROVE WHILE DRUGGED"]),
