@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -54,14 +55,15 @@ def publish_file(spark: SparkSession, source: str, target: str) -> None:
     source_system, source_path = _locate(spark, source)
     target_system, target_path = _locate(spark, target)
     target_path = target_system.makeQualified(target_path)
-    if target_system.getScheme() == "file":
-        # The checksummed local file system would leave a .crc file beside every report.
+    gateway = spark.sparkContext._gateway
+    if is_instance_of(gateway, target_system, hadoop.ChecksumFileSystem):
+        # The local file system would otherwise leave a .crc file beside every report.
         target_system = target_system.getRawFileSystem()
     # A fixed name, so that the next run takes over whatever a stopped run left behind.
     incoming = hadoop.Path(target_path.getParent(), f".{target_path.getName()}.incoming")
     hadoop.FileUtil.copy(source_system, source_path, target_system, incoming, False, True, settings)
 
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite = gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(target_path.toUri(), settings)
     context.rename(incoming, target_path, overwrite)

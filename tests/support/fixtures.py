@@ -22,7 +22,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         # Not UTC, so that anything that leans on the session's time zone shows up.
         .config("spark.sql.session.timeZone", "America/Chicago")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -66,6 +65,7 @@ def empty_dir(tmp_path_factory):
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
 }
 
 

@@ -20,7 +20,7 @@ from tests.support.fixtures import AS_IF_LARGE
 
 @pytest.fixture(autouse=True)
 def as_if_large(settings):
-    settings(AS_IF_LARGE)
+    settings({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"})
 
 
 @pytest.fixture
