@@ -93,13 +93,16 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    spread_by: Sequence[str] = (),
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `facts` over many tasks.
 
-    Only the lookup rows of hot keys are replicated. A fact's lane is a hash of its content and of
-    the partition it comes from: that spreads exact copies too, and a retried task picks the same
-    lanes. `facts` is read twice, so it should be a scan or a checkpoint.
+    Only the lookup rows of hot keys are replicated. A fact's lane is a hash of `spread_by`, the
+    columns that tell a key's rows apart. Without such columns it is a hash of the whole row and the
+    partition it comes from, which spreads exact copies too but stops later filters from moving
+    below the join. Either way a retried task picks the same lanes. `facts` is read twice, so it
+    should be a scan or a checkpoint.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -118,7 +121,7 @@ def salted_join(
         return frame.select("*", digest).join(F.broadcast(hot_keys), "_digest", "left")
 
     lanes = F.coalesce("_lanes", F.lit(1))
-    own_lane = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), lanes)
+    own_lane = F.pmod(F.xxhash64(*(spread_by or [F.spark_partition_id(), *facts.columns])), lanes)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     spread = with_lanes(facts).select(*facts.columns, own_lane.alias("_lane"))
     copied = with_lanes(lookup).select(*lookup.columns, every_lane.alias("_lane"))
@@ -126,9 +129,13 @@ def salted_join(
 
 
 def lookup_join(
-    facts: DataFrame, lookup: Checkpoint, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: Checkpoint,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Broadcast `lookup` if its measured size allows; otherwise fall back to `salted_join`."""
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.frame), list(keys), how)
-    return salted_join(facts, lookup.frame, keys, how)
+    return salted_join(facts, lookup.frame, keys, how, spread_by)

@@ -10,6 +10,9 @@ from roadledger.operators.sequences import number_rows
 from roadledger.plans.vehicles.repeaters import rows_of_repeaters
 from roadledger.sources.tables import TableSource, read_table
 
+# Each sighting in a lane meets all others of its stretch, so lanes are kept short.
+_LANE_ROWS = 100
+
 
 def _sightings(spark: SparkSession, source: TableSource) -> DataFrame:
     timed = read_table(spark, source, "units").where(F.col("crash_ts").isNotNull())
@@ -55,7 +58,7 @@ def duplicate_crash_reports(
     )
     gap = F.greatest(F.col("later.first") - F.col("last"), F.lit(0))
     return (
-        salted_join(earlier, later, ["vin", "stretch"], rows_per_lane=100)
+        salted_join(earlier, later, ["vin", "stretch"], "inner", ["crash_id", "second"], _LANE_ROWS)
         .where(
             (F.col("crash_id") != F.col("later.crash_id"))
             & (F.col("second") <= F.col("later.second"))

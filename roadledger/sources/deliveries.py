@@ -96,7 +96,7 @@ def check_lines(lines: DataFrame, tables: Sequence[str] = RECORD_TABLES) -> Data
         .otherwise(ACCEPTED)
     )
     return (
-        lookup_join(lines.where(~is_header), layouts, FILE_KEY, "left")
+        lookup_join(lines.where(~is_header), layouts, FILE_KEY, "left", spread_by=["line_nbr"])
         .withColumn("fields", _once(fields))
         .withColumn("outcome", _once(outcome))
     )

@@ -63,7 +63,8 @@ class RecordStore:
         offered = distinct_keys(lines.where(F.col("table_name").isin(*RECORD_TABLES)), FILE_KEY)
         new_files = checkpoint(offered.join(self.loaded_files(), FILE_KEY, "left_anti"))
         if new_files.rows:
-            checked = check_lines(lookup_join(lines, new_files, FILE_KEY, "left_semi"))
+            new_lines = lookup_join(lines, new_files, FILE_KEY, "left_semi", spread_by=["line_nbr"])
+            checked = check_lines(new_lines)
             rows = {name: accepted_rows(checked, name) for name in RECORD_TABLES}
             self._load({**rows, "quarantine": rejected_lines(checked)}, new_files.frame)
         return new_files.rows

@@ -32,9 +32,9 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     sizes = lines.groupBy("file_id", "block").agg(row_count("size"), F.max("row_id").alias("last"))
     last_line_nbr = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
     shifts = sizes.select("file_id", "block", (last_line_nbr - F.col("last")).alias("shift"))
-    return lookup_join(lines, checkpoint(shifts), ["file_id", "block"]).select(
-        "file_id", (F.col("row_id") + F.col("shift")).alias("line_nbr"), "line_text"
-    )
+    shifted = lookup_join(lines, checkpoint(shifts), ["file_id", "block"], spread_by=["row_id"])
+    line_nbr = F.col("row_id") + F.col("shift")
+    return shifted.select("file_id", line_nbr.alias("line_nbr"), "line_text")
 
 
 def as_delivery(blocks: DataFrame, table: str) -> DataFrame:

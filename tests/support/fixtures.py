@@ -17,7 +17,8 @@ def spark():
     session = (
         session_builder("roadledger-tests")
         .master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         # Not UTC, so that anything that leans on the session's time zone shows up.

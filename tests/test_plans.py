@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.plans.marts import wide_tables
 from roadledger.plans.standard import analyses
 from roadledger.plans.standard.registry import ANALYSES
+from roadledger.sources.deliveries import accepted_rows, check_lines
 from roadledger.sources.tables import read_table
 from tests.support.fixtures import AS_IF_LARGE
 
@@ -68,3 +69,10 @@ def test_a_hot_key_in_the_person_vehicle_join_is_split(spark, sample_dir, settin
     joined = wide_tables.person_vehicle_table(spark, tables, "unused")
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_one_tables_deliveries_are_picked_out_at_the_scan(spark, sample_dir, settings):
+    settings({**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "10000"})
+    checked = check_lines(read_table(spark, sample_dir, "csv_lines"))
+    (scan,) = re.findall("FileScan.*line_text:string", plan_of(accepted_rows(checked, "damages")))
+    assert "EqualTo(table_name,damages)" in scan
