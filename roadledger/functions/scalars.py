@@ -42,7 +42,7 @@ def lenient_int_cast(text: Column) -> Column:
 
 def floor_divide(value: Column, divisor: int) -> Column:
     """Integer division rounding down, exact for every bigint."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
 def micros_between(start: str, end: str) -> Column:

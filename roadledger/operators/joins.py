@@ -107,7 +107,9 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     most_lanes = 4 * shuffle_partitions(facts.sparkSession)
-    digest = F.xxhash64(*keys).alias("_digest")
+    # Equal keys must hash alike even if one side holds them in a wider type.
+    alike = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+    digest = F.xxhash64(*alike).alias("_digest")
     lanes_needed = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most_lanes))
     hot_keys = (
         group_count(facts, digest)

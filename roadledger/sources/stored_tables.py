@@ -7,6 +7,7 @@ Finished folders are never changed or removed. A table has one writer at a time.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,17 @@ class BatchTable:
         batches = self.batches() if batches is None else batches
         return self.read_folders([f"batch={batch}" for batch in batches])
 
-    def read_latest(self) -> DataFrame:
-        """The last finished batch, for tables in which each batch is a whole snapshot."""
-        return self.read(self.batches()[-1:])
+
+class SnapshotTable(BatchTable):
+    """A table in which every batch replaces the one before it."""
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given snapshots; by default of the last finished one."""
+        return super().read(self.batches()[-1:] if batches is None else batches)
+
+    def superseded(self) -> list[str]:
+        """Paths that no new reader will open, for a retention policy to remove."""
+        return [f"{self.path}/batch={batch}" for batch in self.batches()[:-1]]
 
 
 @dataclass(frozen=True)
@@ -102,7 +111,10 @@ class KeyedTable:
         """Paths that no new reader will open, for a retention policy to remove."""
         written = self._shard_folders()
         current = set(dict(written).values())
-        return [f"{self.versions.path}/{folder}" for _, folder in written if folder not in current]
+        in_use = set(map(dirname, current))
+        replaced = [folder for _, folder in written if folder not in current]
+        unused = {folder if dirname(folder) in in_use else dirname(folder) for folder in replaced}
+        return [f"{self.versions.path}/{folder}" for folder in sorted(unused)]
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge `changes` in, reading them twice. Readers see either all of them or none."""

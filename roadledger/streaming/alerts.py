@@ -50,4 +50,4 @@ def male_fatality_alerts(people: DataFrame, folder: str, more_than: int = 2) ->
         alerts.upsert_batch(_alerts(affected, more_than), number)
 
     killed = people.where(P.has_crash() & P.is_male() & P.is_killed())
-    return StreamJob(folder, killed.select(_REPORT_SCHEMA.names), "append", store, alerts.read)
+    return StreamJob(folder, killed.select(_REPORT_SCHEMA.names), "append", store, alerts)

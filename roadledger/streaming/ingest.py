@@ -40,4 +40,4 @@ def delivery_ingest(
         )
 
     blocks = read_blocks(file_stream(spark, files_per_batch), landing_folder)
-    return StreamJob(folder, blocks, "append", store, accepted.read)
+    return StreamJob(folder, blocks, "append", store, accepted)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from roadledger.schemas import RECORD_SCHEMAS
+from roadledger.sources.stored_tables import BatchTable, KeyedTable
 
 # State that grows with the data is kept on disk, and only its changes are saved after a batch.
 _LARGE_STATE_SETTINGS = {
@@ -53,14 +54,14 @@ class StreamJob:
     """A stream and the table that it maintains, both kept under `folder`.
 
     Spark replays the last batch after a stop, so `store` has to be safe to repeat. A job built
-    again on the same folder carries on where the last one stopped. `read` gives the current table.
+    again on the same folder carries on where the last one stopped.
     """
 
     folder: str
     changes: DataFrame
     output_mode: str
     store: Callable[[DataFrame, int], None]
-    read: Callable[[], DataFrame]
+    table: BatchTable | KeyedTable
     large_state: bool = False
 
     def start(
@@ -86,4 +87,4 @@ class StreamJob:
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all waiting input, stop, and return the stored table."""
         self.start(state_partitions=state_partitions).awaitTermination()
-        return self.read()
+        return self.table.read()

@@ -36,7 +36,7 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], *conditions: Column)
 
 def _append_job(sightings: DataFrame, folder: str, name: str) -> StreamJob:
     table = BatchTable(sightings.sparkSession, f"{folder}/{name}", sightings.schema)
-    return StreamJob(folder, sightings, "update", table.write_once, table.read, large_state=True)
+    return StreamJob(folder, sightings, "update", table.write_once, table, large_state=True)
 
 
 def distinct_charges(charges: DataFrame, folder: str) -> StreamJob:

@@ -9,9 +9,11 @@ from roadledger.functions.scalars import MICROS_PER_HOUR, casualties, micros_bet
 from roadledger.operators.aggregates import group_count, group_sum, stack
 from roadledger.operators.checkpoints import checkpoint
 from roadledger.schemas import BIGINT, TEXT, UNIT_KEY, struct
-from roadledger.sources.stored_tables import BatchTable, KeyedTable
+from roadledger.sources.stored_tables import BatchTable, KeyedTable, SnapshotTable
 from roadledger.streaming.jobs import StreamJob
 
+_ZIP_COUNT_SCHEMA = struct(drvr_zip=TEXT, count=BIGINT)
+
 
 def make_casualty_totals(units: DataFrame, folder: str) -> StreamJob:
     """Keep the casualty totals of analysis 6 current for every known make."""
@@ -20,8 +22,8 @@ def make_casualty_totals(units: DataFrame, folder: str) -> StreamJob:
         .groupBy("veh_make_id")
         .agg(row_count("unit_rows"), F.sum(casualties()).alias("total_injry_and_death_sum"))
     )
-    table = BatchTable(units.sparkSession, f"{folder}/totals", totals.schema)
-    return StreamJob(folder, totals, "complete", table.write_once, table.read_latest)
+    table = SnapshotTable(units.sparkSession, f"{folder}/totals", totals.schema)
+    return StreamJob(folder, totals, "complete", table.write_once, table)
 
 
 def daily_casualty_totals(units: DataFrame, folder: str, late_after_hours: int = 168) -> StreamJob:
@@ -34,7 +36,7 @@ def daily_casualty_totals(units: DataFrame, folder: str, late_after_hours: int =
     )
     versions = BatchTable(units.sparkSession, f"{folder}/days", days.schema)
     table = KeyedTable(versions, keys=["crash_date"], shard=F.year("crash_date"))
-    return StreamJob(folder, days, "update", table.upsert_batch, table.read)
+    return StreamJob(folder, days, "update", table.upsert_batch, table)
 
 
 def alcohol_zip_counts(units: DataFrame, people: DataFrame, folder: str) -> StreamJob:
@@ -44,7 +46,7 @@ def alcohol_zip_counts(units: DataFrame, people: DataFrame, folder: str) -> Stre
     So each batch is joined as a batch, and its counts are added to the snapshot before it.
     """
     homes = people.where(F.col("drvr_zip").isNotNull()).select(*UNIT_KEY, "drvr_zip")
-    table = BatchTable(units.sparkSession, f"{folder}/counts", struct(drvr_zip=TEXT, count=BIGINT))
+    table = SnapshotTable(units.sparkSession, f"{folder}/counts", _ZIP_COUNT_SCHEMA)
 
     def add_batch(batch: DataFrame, number: int) -> None:
         if number < table.next_batch():
@@ -56,7 +58,7 @@ def alcohol_zip_counts(units: DataFrame, people: DataFrame, folder: str) -> Stre
             occupants = homes.join(F.broadcast(arrived.frame), UNIT_KEY, "left_semi")
         pairs = arrived.frame.join(group_count(occupants, *homes.columns), UNIT_KEY)
         added = pairs.select("drvr_zip", (F.col("filings") * F.col("count")).alias("count"))
-        table.write(group_sum(stack(added, table.read_latest()), "drvr_zip", of="count"), number)
+        table.write(group_sum(stack(added, table.read()), "drvr_zip", of="count"), number)
 
     drinking = units.where(P.involves_alcohol()).select(*UNIT_KEY)
-    return StreamJob(folder, drinking, "append", add_batch, table.read_latest)
+    return StreamJob(folder, drinking, "append", add_batch, table)

@@ -13,7 +13,7 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("roadledger-tests")
         .master("local[*]")
@@ -24,6 +24,7 @@ def spark():
         # Not UTC, so that anything that leans on the session's time zone shows up.
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

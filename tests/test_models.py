@@ -171,12 +171,18 @@ def test_casualty_rates_settle_when_the_optimum_is_at_infinity(spark, tmp_path):
     assert_is_poisson_fit(cells.toPandas())
 
 
-def test_large_tables_of_totals_are_fitted_by_the_executors(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("model", [casualty_rate_model, make_damage_ratings])
+def test_large_tables_of_totals_are_fitted_by_the_executors(spark, tmp_path, monkeypatch, model):
     units = units_with_casualties(("A", "X", 1), ("A", None, 5), (None, "X", 2), (None, None, 4))
+    units += [
+        {"crash_id": crash, "veh_make_id": make, "veh_dmag_scl_1_id": f"DAMAGED {level}"}
+        for crash, makes in enumerate(["AB", "AB", "BA"])
+        for level, make in enumerate(makes, 1)
+    ]
     folder = write_tables(tmp_path, units=units)
-    in_memory = tuples(casualty_rate_model(spark, folder))
+    in_memory = tuples(model(spark, folder))
     monkeypatch.setattr(fitting, "LOCAL_CELL_BYTES", 0)
-    assert_rows(casualty_rate_model(spark, folder), in_memory)
+    assert_rows(model(spark, folder), in_memory)
 
 
 def test_too_many_parameters_fail_instead_of_being_fetched(spark):

@@ -39,7 +39,7 @@ def test_lenient_casts_read_only_whole_numbers(spark):
 
 
 def test_floor_division_is_exact(spark):
-    values = [-11, -10, -1, 0, 9, 2**62 + 5]
+    values = [-(2**63), -11, -10, -1, 0, 9, 2**62 + 5, 2**63 - 1]
     frame = spark.createDataFrame([(value,) for value in values], "n long")
     assert_rows(frame.select(floor_divide(F.col("n"), 10)), [(value // 10,) for value in values])
 
@@ -52,7 +52,7 @@ def test_a_counted_join_does_not_list_the_pairs(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, how):
     notes = [(0, "a"), (0, "b"), (3, "c"), (None, "d")]
-    lookup = spark.createDataFrame(notes, "key long, note string")
+    lookup = spark.createDataFrame(notes, "key int, note string")
     salted = salted_join(skewed, lookup, ["key"], how, rows_per_lane=100)
     assert_rows(salted, tuples(skewed.join(lookup, "key", how)))
 

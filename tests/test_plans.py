@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from roadledger.plans.followups import questions
 from roadledger.plans.marts import wide_tables
 from roadledger.plans.standard import analyses
 from roadledger.plans.standard.registry import ANALYSES
+from roadledger.plans.statements import statement_for
+from roadledger.schemas import UNIT_KEY
 from roadledger.sources.deliveries import accepted_rows, check_lines
 from roadledger.sources.tables import read_table
+from tests.support.compare import assert_matches_sql
 from tests.support.fixtures import AS_IF_LARGE
 
 each_analysis = pytest.mark.parametrize("analysis", ANALYSES, ids=lambda each: each.run.__name__)
@@ -47,6 +51,18 @@ def test_large_tables_are_aggregated_before_every_shuffle(spark, sample_dir, set
             assert re.search("HashAggregate|WindowGroupLimit", step_below), step
 
 
+def test_bucketed_tables_are_joined_without_a_shuffle(spark, messy_dir, settings, tmp_path):
+    settings(AS_IF_LARGE)
+    tables = {}
+    for name in ("units", "primary_person"):
+        writer = read_table(spark, messy_dir, name).write.bucketBy(4, *UNIT_KEY)
+        writer.saveAsTable(f"bucketed_{name}", path=str(tmp_path / name))
+        tables[name] = spark.table(f"bucketed_{name}")
+    for job in (analyses.top_ethnicity_by_body_style, questions.hit_and_run_by_licence_type):
+        assert "hashpartitioning(crash_id" not in plan_of(job(spark, tables))
+        assert_matches_sql(job(spark, tables), messy_dir, statement_for(job))
+
+
 def test_filters_reach_the_scans(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
     plan = plan_of(analyses.speeding_makes(spark, sample_dir))

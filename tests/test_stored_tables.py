@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadledger.plans.marts.current_units import CurrentUnits
 from roadledger.schemas import BIGINT, RECORD_SCHEMAS, TEXT, struct
 from roadledger.sources import storage
-from roadledger.sources.stored_tables import BatchTable, KeyedTable
+from roadledger.sources.stored_tables import BatchTable, KeyedTable, SnapshotTable
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows, write_table
 
@@ -32,7 +32,10 @@ def test_a_finished_batch_is_not_written_again(spark, tmp_path):
     for batch, note in ((9, "first"), (10, "second"), (10, "replayed")):
         table.write_once(rows(spark, (batch, note)), batch)
     assert_rows(table.read(), [(9, "first"), (10, "second")])
-    assert_rows(table.read_latest(), [(10, "second")])
+
+    snapshots = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    assert_rows(snapshots.read(), [(10, "second")])
+    assert snapshots.superseded() == [f"{tmp_path}/batch=9"]
 
 
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
@@ -52,6 +55,7 @@ def test_an_unfinished_merge_leaves_the_last_table_readable(spark, tmp_path):
     assert_rows(table.read(), [(1, "old")])
     table.upsert(rows(spark, (2, "new")))
     assert_rows(table.read(), [(1, "old"), (2, "new")])
+    assert table.superseded() == [f"{tmp_path}/batch=0"]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 2, 1, 0)])
