@@ -146,10 +146,13 @@ def speeding_makes(
     A vehicle of a common colour and plate state counts once for every combination of a speeding
     charge and a licensed person in its crash, whichever vehicle they belong to.
     """
+    speeding = read_table(spark, source, "charges").where(P.is_speeding_charge()).select("crash_id")
+    licensed = read_table(spark, source, "primary_person").where(P.is_licensed())
+    units = ordinary_looking_units(spark, source, states, colours)
     joined = join_on_crash(
-        read_table(spark, source, "charges").where(P.is_speeding_charge()).select("crash_id"),
-        read_table(spark, source, "primary_person").where(P.is_licensed()).select("crash_id"),
-        ordinary_looking_units(spark, source, states, colours).select("crash_id", "veh_make_id"),
+        speeding,
+        narrow(licensed, speeding, ["crash_id"]).select("crash_id"),
+        narrow(units, speeding, ["crash_id"]).select("crash_id", "veh_make_id"),
     )
     makes = group_sum(joined, "veh_make_id", of="matches")
     return top_k(makes, largest_first("count", "veh_make_id"), k)

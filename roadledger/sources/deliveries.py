@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def _needed_names(tables: Sequence[str]) -> Column:
 def _layouts(headers: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Each header's `width`, null if it is unusable, and the `positions` of the needed columns."""
     text = F.regexp_replace(without_carriage_return(F.col("line_text")), "^\N{BYTE ORDER MARK}", "")
-    names = split_record(F.lower(text))
+    # Column names are ASCII, and `lower` would first spend seconds loading Unicode case tables.
+    names = split_record(F.translate(text, ascii_uppercase, ascii_lowercase))
     found = F.transform("needed", lambda name: F.array_position("names", name).cast("int") - 1)
     named_once = F.forall(
         "needed", lambda name: F.size(F.filter("names", lambda other: other == name)) == 1
