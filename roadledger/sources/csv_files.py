@@ -52,15 +52,15 @@ def _all_text(header: Sequence[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in header])
 
 
-def _has_outsized_file(whole_files: DataFrame, path: str) -> bool:
-    """Whether one task per file would leave most of the cluster waiting for a single file."""
+def _outsized_bytes(whole_files: DataFrame, path: str) -> int:
+    """The size of the largest file, if one task for it would keep the others waiting; else 0."""
     spark = whole_files.sparkSession
     total_size, tasks = estimated_size(whole_files), max(spark.sparkContext.defaultParallelism, 8)
-    tolerable = max(block_size(spark), 2 * total_size // tasks)
+    tolerable = max(block_size(spark) // 8, 2 * total_size // tasks)
     if total_size <= tolerable:
-        return False
-    files = spark.read.format("binaryFile").load(path).select("length")
-    return not files.where(F.col("length") > tolerable).isEmpty()
+        return 0
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    return largest if largest > tolerable else 0
 
 
 def _parse_records(records: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -78,15 +78,17 @@ def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
 
     Fields may hold line breaks, and Spark reads such files with one task each. That is left to it
     while the files are small or many. An outsized file is split instead: by Spark if a first pass
-    finds no line break inside a field, and otherwise by putting the broken records together again.
+    finds no line break inside a field, and otherwise, once it exceeds a block, by reading it as
+    lines and putting the broken records together again.
     """
     whole_files = _reader(spark, multiline=True).csv(path)
-    if not _has_outsized_file(whole_files, path):
-        return whole_files
-    blocks = read_blocks(spark.read, path)
-    if not blocks.where(has_odd_quotes(F.col("line_text"))).count():
+    outsized = _outsized_bytes(whole_files, path)
+    if outsized and not spark.read.text(path).where(has_odd_quotes(F.col("value"))).count():
         return _reader(spark, multiline=False).schema(whole_files.schema).csv(path)
-    return _parse_records(join_broken_records(number_lines(blocks)), whole_files.columns)
+    if outsized <= block_size(spark):
+        return whole_files
+    records = join_broken_records(number_lines(read_blocks(spark.read, path)))
+    return _parse_records(records, whole_files.columns)
 
 
 def read_csv_file(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:

@@ -83,9 +83,10 @@ def small_blocks(settings):
 
 
 @pytest.mark.parametrize(
-    ("alphabet", "ending"), [('a ",\\é', "\n"), ('a ",\\\n\r', "\n"), ('a ",\\\n\r', "\r\n")]
+    ("breaks", "ending"), [("", "\r\n"), ("\r", "\n"), ("\n\r", "\n"), ("\n\r", "\r\n")]
 )
-def test_an_outsized_file_is_read_by_many_tasks(spark, tmp_path, small_blocks, alphabet, ending):
+def test_an_outsized_file_is_read_by_many_tasks(spark, tmp_path, small_blocks, breaks, ending):
+    alphabet = 'é ",\\#\0\N{BYTE ORDER MARK}' + breaks
     texts = ["".join(chars) for chars in product(alphabet, repeat=4)] + [alphabet * 4000]
     rows = [*enumerate(texts), (None, None)]
     with open(tmp_path / "d.csv", "w", newline="", encoding="utf-8-sig") as file:
