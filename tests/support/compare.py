@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from roadledger.schemas import SCHEMAS
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result, with timestamps as aware datetimes."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
@@ -52,8 +55,8 @@ def _layout(schema: pa.Schema) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in schema]
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
     """The result has the statement's columns, types and rows, and its order if it sets one."""
-    actual, expected = result.toArrow(), run_sql(folder, statement)
+    actual, expected = _as_arrow(result), run_sql(folder, statement)
     assert _layout(actual.schema) == _layout(expected.schema), (actual.schema, expected.schema)
     assert_rows(actual, tuples(expected), ordered="\nORDER BY" in statement)

@@ -1,6 +1,9 @@
 """The Spark session and the folders of tables that the tests run on."""
 
 import os
+import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -77,3 +80,26 @@ def data_dir(request, settings):
     if request.param == "messy":
         settings(AS_IF_LARGE)
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+def _run(spark, folder, job):
+    result = job(spark, folder)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
+    return result.toArrow()
+
+
+@cache
+def _run_side_by_side(spark, folder, jobs):
+    with ThreadPoolExecutor(7) as pool:
+        return {job: pool.submit(_run, spark, folder, job) for job in jobs}
+
+
+@pytest.fixture
+def result_of(request, spark, data_dir):
+    """The result on `data_dir`, as an Arrow table, of any job in the test module's `JOBS`.
+
+    On small tables a job keeps only one core busy, so a module's jobs are run together, once.
+    """
+    results = _run_side_by_side(spark, data_dir, tuple(request.module.JOBS))
+    return lambda job: results[job].result()

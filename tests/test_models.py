@@ -6,6 +6,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,18 @@ from roadledger.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.support.tables import vin, write_tables
 
+JOBS = [
+    injury_risk_model,
+    alcohol_from_charges_model,
+    charge_offence_families,
+    body_style_imputation,
+    unusual_crash_records,
+    zip_risk_segments,
+    zip_risk_shares,
+    casualty_rate_model,
+    make_damage_ratings,
+]
+
 ALCOHOL = f"list_has_any([{', '.join(FACTOR_COLUMNS)}], {list(labels.ALCOHOL_FACTORS)})"
 OCCUPIED_UNITS = """
     SELECT crash_id, unit_nbr, crash_id % 5 = 0 AS held_out,
@@ -50,11 +63,11 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
-def predictions_with_rule(result, folder, statement) -> pd.DataFrame:
+def predictions_with_rule(result: pa.Table, folder, statement) -> pd.DataFrame:
     """Check all but the last column against SQL, and add what the simple rule goes by."""
-    fixed = result.drop(result.columns[-1])
+    fixed = result.drop_columns(result.column_names[-1])
     assert_matches_sql(fixed, folder, f"SELECT * EXCLUDE (rule) FROM ({statement})")
-    return result.toPandas().merge(run_sql(folder, statement).to_pandas()[[*UNIT_KEY, "rule"]])
+    return result.to_pandas().merge(run_sql(folder, statement).to_pandas()[[*UNIT_KEY, "rule"]])
 
 
 @pytest.mark.parametrize(
@@ -62,9 +75,11 @@ def predictions_with_rule(result, folder, statement) -> pd.DataFrame:
     [(injury_risk_model, OCCUPIED_UNITS), (alcohol_from_charges_model, CHARGED_UNITS)],
     ids=["injury", "alcohol"],
 )
-def test_classifiers_score_all_units_and_beat_a_rule(spark, data_dir, sample_dir, model, statement):
-    result = model(spark, data_dir)
-    outcome, chance = result.columns[-2:]
+def test_classifiers_score_all_units_and_beat_a_rule(
+    result_of, data_dir, sample_dir, model, statement
+):
+    result = result_of(model)
+    outcome, chance = result.column_names[-2:]
     units = predictions_with_rule(result, data_dir, statement)
     assert units[chance].between(0, 1).all()
     if data_dir == sample_dir:
@@ -102,8 +117,8 @@ def gain_over_make_rule(units: pd.DataFrame) -> float:
     return (held.predicted_style == held.known_style).mean() - (by_rule == held.known_style).mean()
 
 
-def test_imputed_styles_are_no_worse_than_the_usual_ones(spark, data_dir):
-    units = predictions_with_rule(body_style_imputation(spark, data_dir), data_dir, STYLED_UNITS)
+def test_imputed_styles_are_no_worse_than_the_usual_ones(result_of, data_dir):
+    units = predictions_with_rule(result_of(body_style_imputation), data_dir, STYLED_UNITS)
     assert units.empty or gain_over_make_rule(units) >= 0
 
 
@@ -122,7 +137,7 @@ def test_a_vehicles_history_is_used_only_if_it_helps(spark, tmp_path, reliable_v
     ]
     folder = write_tables(tmp_path, units=units)
     gain = gain_over_make_rule(
-        predictions_with_rule(body_style_imputation(spark, folder), folder, STYLED_UNITS)
+        predictions_with_rule(body_style_imputation(spark, folder).toArrow(), folder, STYLED_UNITS)
     )
     assert gain == pytest.approx(0.5 if reliable_vins else 0, abs=0.01)
 
@@ -147,15 +162,15 @@ def assert_is_poisson_fit(cells: pd.DataFrame):
         assert np.allclose(design @ np.linalg.lstsq(design, logs)[0], logs, atol=1e-6)
 
 
-def test_casualty_rates_are_products_that_reproduce_every_margin(spark, data_dir):
+def test_casualty_rates_are_products_that_reproduce_every_margin(result_of, data_dir):
     cells = f"""
         SELECT veh_make_id, veh_body_styl_id, {ALCOHOL} AS alcohol, count(*) AS unit_rows,
           sum(tot_injry_cnt::BIGINT + death_cnt)::BIGINT AS casualties
         FROM units WHERE tot_injry_cnt >= 0 AND death_cnt >= 0 GROUP BY ALL
     """
-    result = casualty_rate_model(spark, data_dir)
-    assert_matches_sql(result.drop("fitted_rate"), data_dir, cells)
-    assert_is_poisson_fit(result.toPandas())
+    result = result_of(casualty_rate_model)
+    assert_matches_sql(result.drop_columns("fitted_rate"), data_dir, cells)
+    assert_is_poisson_fit(result.to_pandas())
 
 
 def units_with_casualties(*cells):
@@ -190,7 +205,7 @@ def test_too_many_parameters_fail_instead_of_being_fetched(spark):
         fitting.collect_parameters(spark.range(11), 10)
 
 
-def test_damage_ratings_make_expected_wins_equal_actual_ones(spark, data_dir):
+def test_damage_ratings_make_expected_wins_equal_actual_ones(result_of, data_dir):
     contests = f"""
         WITH sides AS (
           SELECT crash_id, veh_make_id AS make, veh_dmag_scl_1_id AS damage,
@@ -204,7 +219,7 @@ def test_damage_ratings_make_expected_wins_equal_actual_ones(spark, data_dir):
         WHERE a.level < b.level AND a.make <> b.make
     """
     beat = Counter(tuples(run_sql(data_dir, contests)))
-    ratings = tuples(make_damage_ratings(spark, data_dir))
+    ratings = tuples(result_of(make_damage_ratings))
     strengths = {make: strength for make, _, _, strength in ratings}
     assert set(strengths) == {make for pair in beat for make in pair}
     assert sum(strengths.values()) == pytest.approx(1 if beat else 0)
@@ -215,10 +230,10 @@ def test_damage_ratings_make_expected_wins_equal_actual_ones(spark, data_dir):
         assert expected == pytest.approx(wins + len(met) / 2, rel=1e-9)
 
 
-def test_every_zip_is_nearest_to_the_mean_of_its_segment(spark, data_dir):
-    result = zip_risk_segments(spark, data_dir)
-    assert_rows(result.drop("segment"), tuples(zip_risk_shares(spark, data_dir)))
-    zips = result.toPandas()
+def test_every_zip_is_nearest_to_the_mean_of_its_segment(result_of, data_dir):
+    result = result_of(zip_risk_segments)
+    assert_rows(result.drop_columns("segment"), tuples(result_of(zip_risk_shares)))
+    zips = result.to_pandas()
     if len(zips):
         shares = zips.filter(like="_share")
         means = shares.groupby(zips.segment).mean()
@@ -256,8 +271,8 @@ def test_the_nowcast_foresees_the_reports_that_came_later(spark, sample_dir):
     assert abs(expected - final) < (final - reported) / 2
 
 
-def test_every_crash_gets_an_anomaly_score(spark, data_dir):
-    crashes = unusual_crash_records(spark, data_dir).toPandas().sort_values("score")
+def test_every_crash_gets_an_anomaly_score(result_of, data_dir):
+    crashes = result_of(unusual_crash_records).to_pandas().sort_values("score")
     ids = " UNION ".join(f"SELECT crash_id FROM {table}" for table in RECORD_TABLES[:4])
     expected = run_sql(data_dir, f"FROM ({ids}) WHERE crash_id IS NOT NULL")["crash_id"]
     assert sorted(crashes.crash_id) == sorted(expected.to_pylist())
@@ -292,11 +307,11 @@ def test_planted_entry_errors_head_the_review_queue(spark, sample_dir, tmp_path)
     assert ordinary.tail_share > 0.1
 
 
-def test_every_charge_text_gets_one_family(spark, data_dir):
-    families = charge_offence_families(spark, data_dir)
+def test_every_charge_text_gets_one_family(result_of, data_dir):
+    families = result_of(charge_offence_families)
     counts = "SELECT charge, count(*) AS charge_rows FROM charges WHERE charge NOTNULL GROUP BY 1"
-    assert_matches_sql(families.select("charge", "charge_rows"), data_dir, counts)
-    assert families.where("family IS NULL OR speeding IS NULL").isEmpty()
+    assert_matches_sql(families.select(["charge", "charge_rows"]), data_dir, counts)
+    assert families["family"].null_count == families["speeding"].null_count == 0
 
 
 def test_families_join_synonyms_slips_and_remarks(spark, tmp_path):

@@ -9,18 +9,19 @@ from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows, vin, write_tables
 
+# Each job with the table that it reads and its exhaustive version.
+JOBS = {
+    vehicle_crash_networks: ("units", brute_force.crash_networks),
+    hit_and_run_link_distance: ("units", brute_force.link_distances),
+    frequent_factor_sets: ("units", brute_force.factor_sets),
+    charge_spelling_map: ("charges", brute_force.spelling_map),
+}
 
-@pytest.mark.parametrize(
-    ("job", "table", "exhaustive"),
-    [
-        (vehicle_crash_networks, "units", brute_force.crash_networks),
-        (hit_and_run_link_distance, "units", brute_force.link_distances),
-        (frequent_factor_sets, "units", brute_force.factor_sets),
-        (charge_spelling_map, "charges", brute_force.spelling_map),
-    ],
-)
-def test_job_matches_an_exhaustive_search(spark, data_dir, job, table, exhaustive):
-    assert_rows(job(spark, data_dir), exhaustive(read_rows(data_dir, table)))
+
+@pytest.mark.parametrize("job", JOBS)
+def test_job_matches_an_exhaustive_search(result_of, data_dir, job):
+    table, exhaustive = JOBS[job]
+    assert_rows(result_of(job), exhaustive(read_rows(data_dir, table)))
 
 
 @pytest.mark.parametrize("max_hops", [0, 1, 5])

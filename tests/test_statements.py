@@ -1,7 +1,5 @@
 """Every job that has a SQL statement beside it returns what the statement returns."""
 
-import re
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,34 +8,15 @@ import roadledger
 from roadledger.jobs import batch_jobs
 from roadledger.plans.statements import statement_for
 from tests.support.compare import assert_matches_sql
-from tests.support.fixtures import AS_IF_LARGE
 
-STATED_JOBS = {name: job for name, job in batch_jobs().items() if statement_for(job)}
+JOBS = [job for job in batch_jobs().values() if statement_for(job)]
 
 
-def check(spark, folder, job):
-    result = job(spark, folder)
-    assert_matches_sql(result, folder, statement_for(job))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-
-
-@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def checks(request, spark):
-    """The finished checks of all jobs on one folder. They mostly wait, so they run side by side."""
-    session, folder = spark.newSession(), request.getfixturevalue(f"{request.param}_dir")
-    if request.param == "messy":
-        for name, value in AS_IF_LARGE.items():
-            session.conf.set(name, value)
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, session, folder, job) for name, job in STATED_JOBS.items()}
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(checks, name):
-    checks[name].result()
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(result_of, data_dir, job):
+    assert_matches_sql(result_of(job), data_dir, statement_for(job))
 
 
 def test_every_statement_belongs_to_a_job():
     files = Path(roadledger.__file__).parent.rglob("*.sql")
-    assert sorted(path.stem for path in files) == sorted(STATED_JOBS)
+    assert sorted(path.stem for path in files) == sorted(job.__name__ for job in JOBS)

@@ -191,5 +191,5 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(job.read().select("charge"), [("A",), ("B",)])
+    assert_rows(job.table.read().select("charge"), [("A",), ("B",)])
     assert spark.conf.getAll == before
