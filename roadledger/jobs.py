@@ -7,11 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import roadledger
 from roadledger.sources.tables import TableSource
 
 Job = Callable[[SparkSession, TableSource], DataFrame]
 
+_JOB_PACKAGES = ["roadledger.models", "roadledger.plans", "roadledger.sources"]
+
 
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
@@ -20,10 +21,15 @@ def _is_job(function: Callable) -> bool:
 
 
 def batch_jobs() -> dict[str, Job]:
-    """All batch jobs of the package, module by module."""
-    jobs = {}
-    for found in pkgutil.walk_packages(roadledger.__path__, "roadledger."):
-        for name, member in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                jobs[name] = member
-    return jobs
+    """All batch jobs on crash records, module by module."""
+    modules = [
+        found.name
+        for package in _JOB_PACKAGES
+        for found in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}.")
+    ]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(importlib.import_module(module)).items()
+        if inspect.isfunction(member) and member.__module__ == module and _is_job(member)
+    }

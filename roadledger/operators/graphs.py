@@ -24,21 +24,25 @@ def _priorities(nodes: np.ndarray, seed: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def merge_groups(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Unite the groups of each `left` and `right` item. `roots` has each item's least fellow."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right, roots = roots[left[apart]], roots[right[apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots
+
+
 def _roots_of_chunk(edges: pa.Table, seed: int) -> pa.RecordBatch:
     """Each node of `edges`, with the node of least priority that these edges connect it to."""
     ends = np.concatenate([column.to_numpy() for column in edges.columns])
     _, first_seen, ranks = np.unique(
         _priorities(ends, seed), return_index=True, return_inverse=True
     )
-    nodes, parent = ends[first_seen], np.arange(len(first_seen))
-    left, right = np.split(ranks, 2)
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
-    return pa.record_batch({"node": nodes, "root": nodes[parent]})
+    nodes = ends[first_seen]
+    roots = merge_groups(np.arange(len(nodes)), *np.split(ranks, 2))
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})
 
 
 def _local_roots(
