@@ -24,18 +24,35 @@ def valid_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(whole_text(column))
 
 
+def _lengths(values: pa.Array) -> pa.Array:
+    if pa.types.is_struct(values.type):
+        return _lengths(values.field(0))
+    return (pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length)(values)
+
+
 def cut_into_blocks(arrays: Iterable[pa.Array], limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `limit` bytes or list items. No value is ever cut."""
     for values in arrays:
-        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(_lengths(values).fill_null(0).to_numpy(), dtype=np.int64)
         starts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(values)]):
             yield values[start:stop]
 
 
 def map_blocks(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
-    """The column that `function` computes from `values`, a block at a time."""
+    """The column that `function` computes from `values`, a block at a time.
+
+    Several such columns of one frame share a Python worker and one transfer of their input.
+    """
+
+    def over_blocks(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(block) for block in cut_into_blocks([batch])])
+
+    return F.arrow_udf(over_blocks, returns)(values)
+
+
+def stream_blocks(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
+    """`map_blocks` for results far larger than their input: each block's is handed on at once."""
 
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, cut_into_blocks(batches))

@@ -16,16 +16,16 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from roadledger.llm.blocks import (
     bounds_of,
     joined_bytes,
-    map_blocks,
     split_bytes,
     split_list,
+    stream_blocks,
     valid_text,
 )
 
 # The bytes that stand for themselves in a vocabulary. The others borrow characters from U+0100 on.
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 # A worker remembers the ids of this many words at most, none longer than this many bytes.
-CACHED_WORDS, CACHED_WORD_BYTES = 1_000_000, 32
+CACHED_WORDS, CACHED_WORD_BYTES = 500_000, 32
 # The library is fastest on inputs of about this many words.
 _WORDS_PER_INPUT = 200
 
@@ -175,19 +175,24 @@ class ByteBpe:
                 shared.value["codec"] = Codec(*shared.value["setup"])
             return function(shared.value["codec"], block)
 
-        return map_blocks(with_codec, values, returns)
+        return stream_blocks(with_codec, values, returns)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Every row of `docs` with `tokens`: the `ids` of its text, and their `starts` and `ends`.
+    def tokens(self, text: Column | str = "text") -> Column:
+        """A text's token `ids`, with their `starts` and `ends` in code points.
 
-        Offsets count code points, and the tokens that share a character all cover it. A null or
-        empty text has no tokens, and long texts are encoded whole. Rows are handled on their own,
-        so ids, ties and repeats do not matter, and an empty table stays empty. An existing
-        `tokens` column is replaced.
+        The tokens that share a character all cover it.
         """
         returns = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
-        tokens = self.apply(Codec.encode_with_offsets, valid_text(), returns)
-        return docs.withColumn("tokens", tokens)
+        return self.apply(Codec.encode_with_offsets, valid_text(text), returns)
+
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Every row of `docs` with the `tokens` of its text.
+
+        A null or empty text has no tokens, and long texts are encoded whole. Rows are handled on
+        their own, so ids, ties and repeats do not matter, and an empty table stays empty. An
+        existing `tokens` column is replaced.
+        """
+        return docs.withColumn("tokens", self.tokens())
 
     def decode_bytes(self, ids: Column) -> Column:
         """The bytes that a list of ids spells. Nulls spell nothing; an unknown id is an error."""
@@ -200,13 +205,3 @@ class ByteBpe:
         Where the list itself cuts a character, U+FFFD stands in for the fragment.
         """
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
-
-
-def _packed(lists: pa.Array) -> pa.Array:
-    ids, bounds = _flat_ids(lists)
-    return split_bytes(ids.astype("<u4"), bounds)
-
-
-def packed_ids(ids: Column) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
-    return map_blocks(_packed, ids, "binary")

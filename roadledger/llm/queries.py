@@ -1,13 +1,15 @@
 """Each operator with its production settings, applied to a whole table in a folder of tables."""
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm import exact_dedup, packing, secret_scan, sharding, simhash, url_filter
-from roadledger.llm.byte_bpe import ByteBpe, packed_ids
+from roadledger.llm.byte_bpe import ByteBpe, Codec
 from roadledger.llm.corpus import in_fold, read_corpus
 from roadledger.llm.language_model import BloomLanguageModel
 from roadledger.llm.toxicity import ToxicityModel
@@ -105,17 +107,24 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     return packing.place_pieces(pieces.drop("ids"))
 
 
+def _digests(codec: Codec, tokens: pa.StructArray) -> pa.Array:
+    ids, ends = tokens.field("ids"), tokens.field("ends")
+    fields = {
+        "n_tokens": ids.value_lengths().cast(pa.int64()),
+        "ids_sha256": [sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids],
+        "decoded_sha256": [sha256(text).hexdigest() for text in codec.decode(ids).to_pylist()],
+        "last_offset": [own[-1].as_py() if len(own) else 0 for own in ends],
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what those decode to."""
     tokenizer = ByteBpe.from_ranks(spark, _vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    ids = F.col("tokens.ids")
-    return tokenizer.encode(read_corpus(spark, sf_dir)).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode_bytes(ids), 256).alias("decoded_sha256"),
-        F.zeroifnull(F.try_element_at("tokens.ends", F.lit(-1))).alias("last_offset"),
-    )
+    returns = "n_tokens long, ids_sha256 string, decoded_sha256 string, last_offset long"
+    # Spark runs the two nested functions in one worker, so the tokens never leave it.
+    digests = tokenizer.apply(_digests, tokenizer.tokens(), returns).alias("digests")
+    return read_corpus(spark, sf_dir).select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def fit_toxicity(docs: DataFrame, sf_dir: str) -> ToxicityModel:
