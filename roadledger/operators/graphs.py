@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.measures import row_count
+from roadledger.functions.measures import row_count, total
 from roadledger.operators.checkpoints import Checkpoint, checkpoint
 from roadledger.operators.joins import lookup_join
 
@@ -59,16 +59,22 @@ def _local_roots(
         yield _roots_of_chunk(pa.Table.from_batches(held), seed)
 
 
-def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> Checkpoint:
-    """Each node with its `roots`: at most one for every chunk that holds one of its edges."""
+def _contract(edges: DataFrame, seed: int, chunk_edges: int, at_most: int | None) -> Checkpoint:
+    """Each node with its `roots`: at most one for every chunk that holds one of its edges.
+
+    Where a bound on the edges is known, they are not spread over more tasks than they fill, since
+    full chunks shrink the graph fastest.
+    """
     # Ranges over both ends split a hub's edges. Sorting gives a retried task the same chunks.
-    chunks = edges.repartitionByRange(*edges.columns).sortWithinPartitions(*edges.columns)
-    roots = chunks.mapInArrow(
+    chunks = edges.repartitionByRange(*edges.columns)
+    if at_most is not None:
+        chunks = chunks.coalesce(at_most // chunk_edges + 1)
+    roots = chunks.sortWithinPartitions(*edges.columns).mapInArrow(
         partial(_local_roots, seed=seed, chunk_edges=chunk_edges), "node long, root long"
     )
     return checkpoint(
         roots.groupBy("node").agg(F.collect_set("root").alias("roots")),
-        undecided=F.count_if(F.size("roots") > 1),
+        links=total(F.size("roots") - 1),
     )
 
 
@@ -80,11 +86,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
     Choosing roots at random removes at least a quarter of the nodes per pass on average, whatever
     the diameter (Bögeholz, Brand and Todor, ICDE 2020), and the edges never grow in number.
     """
-    passes = [_contract(edges, 0, chunk_edges)]
-    while passes[-1].metrics["undecided"]:
+    passes = [_contract(edges, 0, chunk_edges, None)]
+    while link_count := passes[-1].metrics["links"]:
         links = passes[-1].frame.select(F.array_min("roots").alias("hub"), F.explode("roots"))
         links = links.where(F.col("hub") != F.col("col")).distinct()
-        passes.append(_contract(links, len(passes), chunk_edges))
+        passes.append(_contract(links, len(passes), chunk_edges, link_count))
 
     parents = [each.frame.select("node", F.array_min("roots").alias("root")) for each in passes]
     labelled = parents.pop()
