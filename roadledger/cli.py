@@ -42,12 +42,17 @@ def _run(args: argparse.Namespace) -> None:
     job = batch_jobs().get(args.job)
     if job is None:
         raise ValueError(f"no job {args.job!r}; the list command names them all")
+    # Some jobs also write reports or a quarantine, which must outlast the session.
+    takes_folder = {"folder", "outputs"} & inspect.signature(job).parameters.keys()
+    folder = args.folder or (args.output and f"{args.output.rstrip('/')}-files")
+    if takes_folder and not folder:
+        raise ValueError(f"no place for the files that {args.job} writes; give --folder or --output")
     spark = session_builder().getOrCreate()
     if args.store:
         source = RecordStore(spark, args.store).tables()
     else:
         source = args.tables or load_catalog(spark, _manifest(args.inputs))
-    result = job(spark, source)
+    result = job(spark, source, **dict.fromkeys(takes_folder, folder))
     if args.output:
         replace_table(result, args.output)
     else:
@@ -86,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--inputs", help="JSON manifest of the CSV tables")
     source.add_argument("--store", help="folder of a record store")
     run.add_argument("--output", help="where to write the result as Parquet")
+    run.add_argument("--folder", help="for a job's reports or quarantine; default: OUTPUT-files")
 
     command("list", _list)
     return parser

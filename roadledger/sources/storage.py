@@ -69,6 +69,32 @@ def publish_file(spark: SparkSession, source: str, target: str) -> None:
     context.rename(incoming, target_path, overwrite)
 
 
+@contextmanager
+def replacement_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write a new version of the folder `path`; it moves in if the block succeeds.
+
+    The old version is untouched until then. Afterwards it lies beside the new one under a hidden
+    name that ends in `.superseded`, for a retention policy to remove.
+    """
+    require_replaceable(spark, path)
+    file_system, target = _locate(spark, path)
+    target = file_system.makeQualified(target)
+    aside = f"{target.getParent()}/.{target.getName()}.{uuid.uuid4().hex}"
+    incoming, superseded = (_locate(spark, f"{aside}.{end}")[1] for end in ("new", "superseded"))
+    try:
+        yield incoming.toString()
+        cleared = not file_system.exists(target) or file_system.rename(target, superseded)
+        if not (cleared and file_system.rename(incoming, target)):
+            raise OSError(f"the new version of {path} could not be moved into place")
+    finally:
+        file_system.delete(incoming, True)
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives each of them.
 

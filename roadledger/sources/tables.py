@@ -28,8 +28,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as Parquet in place of an earlier version, and return the stored table."""
+    """Write `rows` as Parquet and return the stored table. A failure leaves the earlier version."""
     spark = rows.sparkSession
-    storage.require_replaceable(spark, path)
-    rows.write.mode("overwrite").parquet(path)
+    with storage.replacement_folder(spark, path) as incoming:
+        rows.write.parquet(incoming)
     return spark.read.schema(rows.schema).parquet(path)
