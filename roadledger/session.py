@@ -47,11 +47,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def block_size(spark: SparkSession) -> int:
-    """The most bytes of a splittable file that one task reads."""
-    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
-
-
 def estimated_size(frame: DataFrame) -> int:
     """The size in bytes that Spark plans with. It comes from file sizes and ignores filters."""
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -30,7 +30,7 @@ def load_catalog(
     """The six record tables by name, ready to pass to any job as its source.
 
     With `columns`, only those tables and columns are opened, and only they need to exist. A missing
-    entry, input or column fails before any data is read.
+    entry, input or column fails here, before any job runs on the tables.
     """
     if columns is None:
         columns = {table: schema.names for table, schema in RECORD_SCHEMAS.items()}
@@ -40,8 +40,8 @@ def load_catalog(
         fields = [field for field in RECORD_SCHEMAS[table] if field.name in columns[table]]
         try:
             return read_csv(spark, paths[table], StructType(fields))
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        except (AnalysisException, FileNotFoundError) as error:
+            if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
                 raise
             raise FileNotFoundError(f"no input for table {table} at {paths[table]}") from error
 

@@ -1,20 +1,20 @@
 """Headed CSV in one dialect: UTF-8, commas, doubled quotes, and an empty field for null."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from roadledger.functions.csv_fields import has_odd_quotes, split_record, without_carriage_return
+from roadledger.functions.csv_fields import field_value, split_record, without_carriage_return
 from roadledger.functions.scalars import may_be_number, strict_int_cast
 from roadledger.schemas import TEXT
-from roadledger.session import block_size, estimated_size
 from roadledger.sources import storage
-from roadledger.sources.text_files import join_broken_records, number_lines, read_blocks
+from roadledger.sources.csv_records import read_records
 
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_DIALECT = {**_QUOTING, "header": True, "encoding": "UTF-8"}
+_QUOTED_IN_ERRORS = 200
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "header": True, "encoding": "UTF-8"}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "emptyValue": "",
@@ -43,57 +43,55 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    """A reader of text columns that fails on any file whose header is not the expected one."""
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-
-
-def _all_text(header: Sequence[str]) -> StructType:
-    return StructType([StructField(name, TEXT) for name in header])
-
-
-def _outsized_bytes(whole_files: DataFrame, path: str) -> int:
-    """The size of the largest file, if one task for it would keep the others waiting; else 0."""
-    spark = whole_files.sparkSession
-    total_size, tasks = estimated_size(whole_files), max(spark.sparkContext.defaultParallelism, 8)
-    tolerable = max(block_size(spark) // 8, 2 * total_size // tasks)
-    if total_size <= tolerable:
-        return 0
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-    return largest if largest > tolerable else 0
-
-
-def _parse_records(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    """The columns of numbered records, of which each file's first must be the given header."""
-    text, is_header = without_carriage_return(F.col("line_text")), F.col("line_nbr") == 1
-    as_expected = split_record(F.lower(text)).eqNullSafe(F.lit([name.lower() for name in header]))
-    if other := records.where(is_header & ~as_expected).first():
-        raise ValueError(f"{other.file_id}: the header differs from that of the other files")
-    rows = records.where(~is_header & (text != ""))
-    return rows.select(F.inline(F.array(F.from_csv(text, _all_text(header).toDDL(), _QUOTING))))
+def _column_names(header: Sequence[str]) -> list[str]:
+    """The header's names; one that is empty or repeated gets its position added."""
+    uses = Counter(name.lower() for name in header)
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}"
+        for place, name in enumerate(header)
+    ]
 
 
 def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or a folder of files with one header, with every column as text.
 
-    Fields may hold line breaks, and Spark reads such files with one task each. That is left to it
-    while the files are small or many. An outsized file is split instead: by Spark if a first pass
-    finds no line break inside a field, and otherwise, once it exceeds a block, by reading it as
-    lines and putting the broken records together again.
+    The grammar is that of RFC 4180, at any size: quoted fields keep all their characters, including
+    CR and LF, and blank lines are skipped. Broken quoting, a record with too many or too few fields
+    and a file with another header are errors that name the file.
     """
-    whole_files = _reader(spark, multiline=True).csv(path)
-    outsized = _outsized_bytes(whole_files, path)
-    if outsized and not spark.read.text(path).where(has_odd_quotes(F.col("value"))).count():
-        return _reader(spark, multiline=False).schema(whole_files.schema).csv(path)
-    if outsized <= block_size(spark):
-        return whole_files
-    records = join_broken_records(number_lines(read_blocks(spark.read, path)))
-    return _parse_records(records, whole_files.columns)
+    text, fields = without_carriage_return(F.col("record")), F.col("fields")
+    # The generator keeps Spark from splitting a record again for the check and for every column.
+    split = F.explode(F.array(split_record(text))).alias("fields")
+    records = read_records(spark, path).where(F.col("is_first") | (text != "")).select("*", split)
+    first = records.where("is_first").first()
+    if first is None:
+        raise FileNotFoundError(f"no CSV file at {path}")
+    if first.fields is None:
+        raise ValueError(f"{first.file_id}: a quote is stray or never closed in the header")
+
+    def fail(problem: str) -> Column:
+        excerpt = F.left("record", F.lit(_QUOTED_IN_ERRORS))
+        return F.raise_error(F.concat("file_id", F.lit(f": {problem}: "), excerpt))
+
+    def spelled(names: Column) -> Column:
+        return F.lower(F.array_join(names, '","'))
+
+    is_data = (
+        F.when(fields.isNull(), fail("a quote is stray or never closed"))
+        .when(~F.col("is_first") & (F.size(fields) == len(first.fields)), True)
+        .when(~F.col("is_first"), fail(f"a record does not have {len(first.fields)} fields"))
+        .when(spelled(fields) != spelled(F.lit(first.fields)), fail("the header differs"))
+        .otherwise(False)
+    )
+    names = _column_names([name.replace('""', '"') for name in first.fields])
+    values = [field_value(F.get(fields, place)).alias(name) for place, name in enumerate(names)]
+    return records.where(is_data).select(values)
 
 
 def read_csv_file(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """A report-sized file with a known header, as text. One task reads it, in the file's order."""
-    return _reader(spark, multiline=True).schema(_all_text(header)).csv(path)
+    """A report from `write_csv_file`, as text. One task reads it, in the file's order."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.schema(StructType([StructField(name, TEXT) for name in header])).csv(path)
 
 
 def _parsed(text: Column, field: StructField, path: str) -> Column:
@@ -169,9 +167,9 @@ def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -
 
     No text is trimmed or changed. The header defaults to the column names in upper case.
     """
-    storage.require_replaceable(rows.sparkSession, path)
     named = rows.toDF(*(header or [name.upper() for name in rows.columns]))
-    named.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    with storage.replacement_folder(rows.sparkSession, path) as incoming:
+        named.write.options(**_WRITE_OPTIONS).csv(incoming)
 
 
 def write_csv_file(

@@ -1,16 +1,12 @@
-"""Read text files as numbered lines or CSV records, with many tasks to a file."""
+"""Read text files as numbered lines, with many tasks to a file."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from roadledger.functions.csv_fields import has_odd_quotes, split_record
 from roadledger.functions.measures import row_count
 from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.joins import lookup_join
-from roadledger.operators.sequences import number_rows
-
-_LINE_KEY = ["file_id", "line_nbr"]
 
 
 def read_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -45,35 +41,3 @@ def as_delivery(blocks: DataFrame, table: str) -> DataFrame:
 def read_delivered_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The files at `path` in the shape of `csv_lines`, with each file's path as its `file_id`."""
     return as_delivery(read_blocks(spark.read, path), table)
-
-
-def join_broken_records(lines: DataFrame) -> DataFrame:
-    """Merge the numbered lines of each CSV record that has line breaks inside its fields.
-
-    Such a record begins and ends on a line with an odd number of quotes, so those lines pair up in
-    file order. Only they are sorted, and only the lines between a pair are brought together. A
-    stray quote would shift all later pairs, and raises an error instead.
-    """
-    odd = lines.where(has_odd_quotes(F.col("line_text")))
-    can_open = split_record(F.concat("line_text", F.lit('"'))).isNotNull().alias("can_open")
-    edges = number_rows(odd.select(*_LINE_KEY, can_open), ["file_id"], ["line_nbr"])
-    closing = F.col("place") % 2 == 0
-    edges = checkpoint(
-        edges,
-        closed=F.count_if(closing),
-        stray=F.min(F.when(~closing & ~F.col("can_open"), F.struct(*_LINE_KEY))),
-    )
-    if stray := edges.metrics["stray"]:
-        raise ValueError(f"{stray['file_id']}: stray quote in line {stray['line_nbr']}")
-    if edges.rows != 2 * edges.metrics["closed"]:
-        raise ValueError("a CSV file ends inside a quoted field")
-
-    start = F.col("previous.line_nbr")
-    members = edges.frame.where(closing).select(
-        "file_id", start.alias("start"), F.explode(F.sequence(start, "line_nbr")).alias("line_nbr")
-    )
-    marked = lookup_join(lines, checkpoint(members), _LINE_KEY, "left")
-    pieces = F.sort_array(F.collect_list(F.struct("line_nbr", "line_text")))["line_text"]
-    merged = marked.dropna(subset="start").groupBy("file_id", F.col("start").alias("line_nbr"))
-    whole = marked.where(F.col("start").isNull()).drop("start")
-    return whole.unionByName(merged.agg(F.array_join(pieces, "\n").alias("line_text")))

@@ -96,21 +96,30 @@ def test_an_outsized_file_is_read_by_many_tasks(spark, tmp_path, small_blocks, b
     assert_rows(table, rows)
 
 
+@pytest.mark.parametrize("block_size", ["128m", "40k", "2k"])
 @pytest.mark.parametrize(
-    ("last_lines", "other_file", "complaint"),
+    ("lines", "outcome"),
     [
-        ('1,6" PIPE\n2,"A\nB"\n', "", "stray quote in line 3002"),
-        ('1,"OPEN\n', "", "ends inside a quoted field"),
-        ('1,"A\nB"\n', "DAMAGED_PROPERTY,CRASH_ID\n", "header differs"),
+        ('7,"A\r\nB"\r\n8,"C\rD"\r\n\r\n', [(7, "A\r\nB"), (8, "C\rD")]),
+        ('7,6" PIPE\r\n', "quote is stray or never closed"),
+        ('7,6" PIPE\r\n8,9" PIPE\r\n', "quote is stray or never closed"),
+        ('7,"OPEN\r\n', "quote is stray or never closed"),
+        ("7,FENCE, GATE\r\n", "does not have 2 fields: 7,FENCE, GATE"),
+        ("7\r\n", "does not have 2 fields: 7"),
     ],
 )
-def test_an_outsized_file_that_cannot_be_split_safely_fails(
-    spark, tmp_path, small_blocks, last_lines, other_file, complaint
+def test_the_outcome_does_not_depend_on_how_a_file_is_split(
+    spark, tmp_path, settings, block_size, lines, outcome
 ):
-    written(tmp_path / "a.csv", "CRASH_ID,DAMAGED_PROPERTY\n" + "1,FENCE\n" * 3000 + last_lines)
-    written(tmp_path / "b.csv", other_file)
-    with pytest.raises(ValueError, match=complaint):
-        load_catalog(spark, {"damages": tmp_path}, DAMAGES)
+    settings({"spark.sql.files.maxPartitionBytes": block_size})
+    filler = "1,FENCE\r\n" * 2500
+    path = written(tmp_path / "d.csv", f"CRASH_ID,DAMAGED_PROPERTY\r\n{filler}{lines}{filler}")
+    if isinstance(outcome, str):
+        with pytest.raises((ValueError, PySparkException), match=f"d.csv: .*{outcome}"):
+            load_catalog(spark, {"damages": path}, DAMAGES)["damages"].count()
+    else:
+        table = load_catalog(spark, {"damages": path}, DAMAGES)["damages"]
+        assert_rows(table, outcome + [(1, "FENCE")] * 5000)
 
 
 def test_what_is_missing_is_named(spark, tmp_path):
@@ -133,7 +142,7 @@ def test_an_unreadable_number_fails_even_without_ansi_mode(spark, tmp_path, sett
 def test_files_with_different_headers_are_not_mislabelled(spark, tmp_path):
     written(tmp_path / "a.csv", "CRASH_ID,DAMAGED_PROPERTY\n1,2\n")
     written(tmp_path / "b.csv", "DAMAGED_PROPERTY,CRASH_ID\n3,4\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    with pytest.raises(PySparkException, match="the header differs"):
         load_catalog(spark, {"damages": str(tmp_path)}, DAMAGES)["damages"].collect()
 
 
