@@ -18,7 +18,7 @@ from roadledger.plans.standard.registry import (
     columns_read,
     requested_analyses,
 )
-from roadledger.schemas import BIGINT, INT, TEXT, struct
+from roadledger.schemas import BIGINT, INT, RECORD_SCHEMAS, TEXT, struct
 from roadledger.session import map_concurrently, run_concurrently
 from roadledger.sources import storage
 from roadledger.sources.catalog import Manifest, load_catalog
@@ -117,12 +117,15 @@ def run_reports(
 ) -> dict[str, str]:
     """The whole job: CSV inputs named by a manifest in, CSV reports out.
 
-    The request and both manifests are checked before any data is read. Inputs that the requested
-    analyses do not need are not opened.
+    The request and both manifests are checked before any data is read. A full run needs all six
+    inputs, so that an incomplete delivery is noticed. A partial one opens only what it reads.
     """
     chosen = requested_analyses(request)
     targets = _targets(outputs, chosen)
-    tables = load_catalog(spark, inputs, columns_read(chosen))
+    columns = columns_read(chosen)
+    if len(chosen) == len(ANALYSES):
+        columns = {name: schema.names for name, schema in RECORD_SCHEMAS.items()} | columns
+    tables = load_catalog(spark, inputs, columns)
     return _parse_once_and_report(spark, tables, targets, chosen)
 
 

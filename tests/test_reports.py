@@ -70,6 +70,23 @@ def test_a_partial_run_opens_and_replaces_only_what_it_needs(spark, inputs, expe
     assert_rows(reports.read_reports(spark, tmp_path), [r for r in expected if r[0] in (5, 6, 7)])
 
 
+def test_a_full_run_needs_the_licence_tables_too(spark, inputs, tmp_path):
+    without = {name: path for name, path in inputs.items() if name != "endorsements"}
+    for manifest, complaint in (
+        (without, "no entry for table endorsements"),
+        (inputs | {"restrictions": f"{tmp_path}/absent"}, "no input for table restrictions"),
+        (inputs | {"restrictions": inputs["endorsements"]}, "drvr_lic_restric_id"),
+    ):
+        with pytest.raises((ValueError, FileNotFoundError), match=complaint):
+            reports.run_reports(spark, manifest, tmp_path)
+    assert contents(tmp_path) == {}
+
+
+def test_the_command_line_keeps_a_jobs_quarantine(spark, messy_dir, tmp_path):
+    main(f"run ingest_deliveries --tables {messy_dir} --output {tmp_path}/out".split())
+    assert spark.read.parquet(f"{tmp_path}/out-files/units_quarantine.parquet").count() > 0
+
+
 def test_empty_tables_give_zeros_and_bare_headers(spark, empty_dir, tmp_path):
     reports.write_reports(spark, empty_dir, tmp_path)
     assert contents(tmp_path)["analysis_7.csv"] == HEADERS["analysis_7.csv"] + "\n"
