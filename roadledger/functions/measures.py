@@ -12,6 +12,16 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def or_overflow(count: Column) -> Column:
+    """The result of a `try_` function on counts, failing on overflow with or without ANSI mode."""
+    return F.coalesce(count, F.raise_error("a count has overflowed the range of bigint"))
+
+
+def exact_total(count: Column | str) -> Column:
+    """`total` for counts that are never null and may be astronomical."""
+    return F.when(F.count("*") > 0, or_overflow(F.try_sum(count))).otherwise(0)
+
+
 def any_row(condition: Column | str) -> Column:
     """Whether the condition is true for at least one row."""
     return F.coalesce(F.bool_or(condition), F.lit(False))

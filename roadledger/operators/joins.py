@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.aggregates import group_count, group_sum
+from roadledger.functions.measures import exact_total, or_overflow
+from roadledger.operators.aggregates import group_count
 from roadledger.operators.checkpoints import Checkpoint
 from roadledger.schemas import UNIT_KEY
 from roadledger.session import broadcast_limit, estimated_size, shuffle_partitions
@@ -39,7 +39,22 @@ def counted_join(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     counts = [f"_rows_{side}" for side in range(len(frames))]
     sides = [group_count(frame, *frame.columns, name=name) for frame, name in zip(frames, counts)]
     joined = reduce(lambda left, right: merge_join(left, right, keys), sides)
-    return joined.withColumn("matches", reduce(mul, map(F.col, counts))).drop(*counts)
+    matches = or_overflow(reduce(F.try_multiply, map(F.col, counts)))
+    return joined.withColumn("matches", matches).drop(*counts)
+
+
+def weighted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each of `rows` with each different matching row of `other`, and that one's count as `matches`.
+
+    Counting one side is enough to keep repeats from multiplying. `rows` is shuffled once at most:
+    adaptive execution broadcasts the counts if they measure small, and otherwise splits a hot key.
+    """
+    if set(other.columns) != set(keys):
+        return rows.join(group_count(other, *other.columns, name="matches"), list(keys))
+    # Spark splits a hot key only if both sides come straight from a shuffle. Counts grouped by the
+    # bare keys would stay where they are.
+    counted = group_count(other, F.struct(*keys).alias("key"), name="matches")
+    return rows.join(counted.select("key.*", "matches"), list(keys))
 
 
 def join_on_unit(*frames: DataFrame) -> DataFrame:
@@ -67,16 +82,9 @@ def narrow(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def count_matches(rows: DataFrame, few: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """For each `label` of `rows`: the `count` of pairs that its rows make with those of `few`.
-
-    While `few` is small the rows are not shuffled at all. Beyond that this is a `counted_join`.
-    """
-    rows, counted = rows.select(*keys, label), group_count(few, *keys, name="matches")
-    if _spark_will_broadcast(counted):
-        pairs = rows.join(counted, list(keys))
-    else:
-        pairs = counted_join(keys, rows, few.select(*keys))
-    return group_sum(pairs, label, of="matches")
+    """For each `label` of `rows`: the `count` of pairs that its rows make with those of `few`."""
+    pairs = weighted_join(rows.select(*keys, label), few.select(*keys), keys)
+    return pairs.groupBy(label).agg(exact_total("matches").alias("count"))
 
 
 def semi_join_domain(frame: DataFrame, domain: DataFrame, column: str) -> DataFrame:

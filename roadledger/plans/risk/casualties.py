@@ -7,7 +7,7 @@ from roadledger import labels
 from roadledger.functions import predicates as P
 from roadledger.functions.measures import injuries_and_deaths, row_count, total
 from roadledger.functions.scalars import strict_int_cast, utc_date
-from roadledger.operators.joins import join_on_unit
+from roadledger.operators.joins import weighted_join
 from roadledger.plans.unit_facts import facts
 from roadledger.schemas import UNIT_KEY
 from roadledger.sources.tables import TableSource, read_table
@@ -105,9 +105,10 @@ def airbag_fatality_odds(spark: SparkSession, source: TableSource) -> DataFrame:
         & (P.airbag_not_deployed() | deployed)
     )
     vehicles = read_table(spark, source, "units").where(F.col("veh_make_id").isNotNull())
-    pairs = join_on_unit(
-        facts(motorists, exposed=P.airbag_not_deployed(), killed=P.is_killed()),
+    pairs = weighted_join(
         vehicles.select(*UNIT_KEY, "veh_make_id", "veh_dmag_scl_1_id"),
+        facts(motorists, exposed=P.airbag_not_deployed(), killed=P.is_killed()),
+        UNIT_KEY,
     )
 
     def cell(exposed: bool, killed: bool) -> Column:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from roadledger import labels
 from roadledger.functions import predicates as P
-from roadledger.functions.measures import total
+from roadledger.functions.measures import exact_total
 from roadledger.functions.scalars import casualties
 from roadledger.operators.aggregates import count_groups_having, count_rows, group_sum
 from roadledger.operators.joins import (
     count_matches,
     join_on_crash,
-    join_on_unit,
     narrow,
     semi_join_domain,
+    weighted_join,
 )
 from roadledger.operators.ranking import (
     largest_first,
@@ -90,11 +90,10 @@ def casualty_make_ranks(
 def ethnicity_by_body_style(spark: SparkSession, source: TableSource) -> DataFrame:
     """Person and vehicle pairs for each body style, placeholders included, and known ethnicity."""
     people = read_table(spark, source, "primary_person").where(P.has_known_ethnicity())
-    joined = join_on_unit(
-        people.select(*UNIT_KEY, "prsn_ethnicity_id"),
-        read_table(spark, source, "units").select(*UNIT_KEY, "veh_body_styl_id"),
-    )
-    return group_sum(joined, "veh_body_styl_id", "prsn_ethnicity_id", of="matches")
+    units = read_table(spark, source, "units").select(*UNIT_KEY, "veh_body_styl_id")
+    pairs = weighted_join(units, people.select(*UNIT_KEY, "prsn_ethnicity_id"), UNIT_KEY)
+    groups = pairs.groupBy("veh_body_styl_id", "prsn_ethnicity_id")
+    return groups.agg(exact_total("matches").alias("count"))
 
 
 def top_ethnicity_by_body_style(spark: SparkSession, source: TableSource, n: int = 1) -> DataFrame:
@@ -117,7 +116,7 @@ def insured_severe_damage(spark: SparkSession, source: TableSource) -> DataFrame
     units = read_table(spark, source, "units").where(P.is_insured() & P.is_severely_damaged())
     entries = read_table(spark, source, "damages").where(P.reports_no_property())
     joined = join_on_crash(units.select("crash_id"), entries.select("crash_id"))
-    return joined.agg(total("matches").alias("value"))
+    return joined.agg(exact_total("matches").alias("value"))
 
 
 def ordinary_looking_units(
@@ -154,5 +153,5 @@ def speeding_makes(
         narrow(licensed, speeding, ["crash_id"]).select("crash_id"),
         narrow(units, speeding, ["crash_id"]).select("crash_id", "veh_make_id"),
     )
-    makes = group_sum(joined, "veh_make_id", of="matches")
+    makes = joined.groupBy("veh_make_id").agg(exact_total("matches").alias("count"))
     return top_k(makes, largest_first("count", "veh_make_id"), k)

@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadledger.functions.measures import exact_total
 from roadledger.functions.scalars import floor_divide, lenient_int_cast
 from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.graphs import connected_components
@@ -49,6 +51,15 @@ def test_a_counted_join_does_not_list_the_pairs(spark):
     assert_rows(counted_join(["key"], side, side, side), [(1, 10**18)])
 
 
+def test_overflowing_counts_fail_even_without_ansi_mode(spark, settings):
+    settings({"spark.sql.ansi.enabled": "false"})
+    side = spark.range(2_200_000).select(F.lit(1).alias("key"))
+    halves = spark.range(2).select(F.lit(2**62).alias("matches"))
+    for frame in (counted_join(["key"], side, side, side), halves.agg(exact_total("matches"))):
+        with pytest.raises(PySparkException, match="overflowed"):
+            frame.collect()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, how):
     notes = [(0, "a"), (0, "b"), (3, "c"), (None, "d")]

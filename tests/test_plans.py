@@ -16,6 +16,18 @@ from roadledger.sources.tables import read_table
 from tests.support.compare import assert_matches_sql
 from tests.support.fixtures import AS_IF_LARGE
 
+# The analyses that join people to vehicles, each with the table that is not counted first.
+UNIT_JOINS = {
+    analyses.no_airbag_fatal_makes: "units",
+    analyses.top_ethnicity_by_body_style: "units",
+    analyses.alcohol_zip_codes: "primary_person",
+}
+SKEW_SHOWS = AS_IF_LARGE | {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 each_analysis = pytest.mark.parametrize("analysis", ANALYSES, ids=lambda each: each.run.__name__)
 
 
@@ -43,12 +55,31 @@ def test_scans_read_only_the_declared_columns(spark, sample_dir, settings, analy
 
 
 @each_analysis
-def test_large_tables_are_aggregated_before_every_shuffle(spark, sample_dir, settings, analysis):
+def test_only_a_unit_joins_large_side_is_shuffled_raw(spark, sample_dir, settings, analysis):
     settings(AS_IF_LARGE)
     steps = plan_of(analysis.run(spark, sample_dir)).splitlines()
-    for step, step_below in zip(steps, steps[1:]):
-        if "- Exchange " in step:
-            assert re.search("HashAggregate|WindowGroupLimit", step_below), step
+    below = [step_below for step, step_below in zip(steps, steps[1:]) if "- Exchange " in step]
+    raw = [step for step in below if not re.search("HashAggregate|WindowGroupLimit", step)]
+    assert len(raw) == (analysis.run in UNIT_JOINS), raw
+
+
+@pytest.mark.parametrize("job", UNIT_JOINS)
+def test_a_unit_join_shuffles_its_large_side_once_and_splits_a_hot_key(
+    spark, sample_dir, settings, job
+):
+    settings(SKEW_SHOWS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    tables = {name: read_table(spark, sample_dir, name) for name in ("primary_person", "units")}
+    steps = plan_of(job(spark, tables)).split("SortMergeJoin")[1].splitlines()
+    large_side = [step for step in steps if step.lstrip().startswith(":")]
+    assert sum("Exchange" in step for step in large_side) == 1
+    assert sum("Exchange" in step for step in steps) == 3
+
+    large = tables[UNIT_JOINS[job]]
+    hot = large.withColumns({"crash_id": F.lit(1).cast("long"), "unit_nbr": F.lit(1)})
+    copies = hot.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5)))).drop("copy")
+    result = job(spark, tables | {UNIT_JOINS[job]: large.union(copies)})
+    result.collect()
+    assert "skew=true" in plan_of(result)
 
 
 def test_bucketed_tables_are_joined_without_a_shuffle(spark, messy_dir, settings, tmp_path):
@@ -70,14 +101,7 @@ def test_filters_reach_the_scans(spark, sample_dir, settings):
 
 
 def test_a_hot_key_in_the_person_vehicle_join_is_split(spark, sample_dir, settings, monkeypatch):
-    settings(
-        {
-            **AS_IF_LARGE,
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    settings(SKEW_SHOWS)
     people, units = (read_table(spark, sample_dir, name) for name in ("primary_person", "units"))
     hot = units.withColumns({"crash_id": F.lit(1).cast("long"), "unit_nbr": F.lit(1)})
     monkeypatch.setattr(wide_tables, "replace_table", lambda rows, path: rows)
