@@ -1,10 +1,8 @@
 """A stored table with the one current filing of every vehicle."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadledger.functions import predicates as P
-from roadledger.functions.scalars import floor_divide
 from roadledger.schemas import RECORD_SCHEMAS, UNIT_KEY
 from roadledger.session import run_concurrently
 from roadledger.sources.stored_tables import BatchTable, KeyedTable
@@ -18,20 +16,15 @@ UNIT_PRECEDENCE = _DECIDING + [name for name in _SCHEMA.names if name not in UNI
 class CurrentUnits:
     """Repeated and amended `units` rows merged into one row per crash and unit number.
 
-    The winner depends only on the rows' content, so batches may come in any order or twice. Crash
-    ids are issued roughly in order of time; storing them in ranges of `crashes_per_shard` lets a
-    batch of recent filings leave the older ranges untouched. Keep that number fixed for a table.
+    The winner depends only on the rows' content, so batches may come in any order or twice. A merge
+    costs in proportion to its batch, whichever crashes that touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, crashes_per_shard: int = 10**9):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", _SCHEMA)
-        self._table = KeyedTable(
-            BatchTable(spark, f"{folder}/units", _SCHEMA),
-            keys=UNIT_KEY,
-            shard=floor_divide(F.col("crash_id"), crashes_per_shard),
-            precedence=UNIT_PRECEDENCE,
-        )
+        versions = BatchTable(spark, f"{folder}/units", _SCHEMA)
+        self._table = KeyedTable(versions, UNIT_KEY, UNIT_PRECEDENCE)
 
     def merge(self, filings: DataFrame, batch: int) -> None:
         """Merge a batch in and quarantine its rows with a null key; also fits `foreachBatch`.
@@ -49,6 +42,10 @@ class CurrentUnits:
         """The table as of the last complete merge."""
         return self._table.read()
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece, which pays before it is read many times."""
+        self._table.compact()
+
     def quarantine(self) -> DataFrame:
         """The filings that could not be merged for want of a key."""
         return self._quarantine.read()

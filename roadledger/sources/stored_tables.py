@@ -7,14 +7,12 @@ Finished folders are never changed or removed. A table has one writer at a time.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadledger.operators.aggregates import stack
-from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.ranking import top_per_group
 from roadledger.sources import storage
 from roadledger.sources.tables import empty_table
@@ -85,50 +83,66 @@ class KeyedTable:
     """A table with one current row per key.
 
     Of two rows with the same key, the one that is greater in the `precedence` columns wins, and
-    then the one merged later. `shard` is an integer expression over the keys that must stay the
-    same for the life of the table. A merge rewrites only the shards that it touches, so choose one
-    that puts the rows of a typical batch into a few of them.
+    then the one merged later. A merge writes only its own rows, as a layer, and readers pick the
+    winners across layers. Once the newer layers outweigh an older one they are folded into one, so
+    the layers, and the times that a row is rewritten, grow only with the logarithm of the table.
     """
 
     versions: BatchTable
     keys: Sequence[str]
-    shard: Column
     precedence: Sequence[str] = ()
-    max_shards: int = 256
-
-    def _shard_folders(self) -> list[tuple[int, str]]:
-        """The shard and folder of everything that was fully written, oldest first."""
-        finished = set(self.versions.batches())
-        folders = storage.find(self.versions.spark, self.versions.path, "batch=*/shard=*")
-        written = sorted((*_numbers(folder), folder) for folder in folders)
-        return [(shard, folder) for version, shard, folder in written if version in finished]
+    # Fewer layers than this are not worth folding.
+    least_to_fold: int = 4
+
+    def _layers(self) -> list[str]:
+        """The folders in use, oldest first. Each names the oldest version that it has taken in."""
+        finished, layers = set(self.versions.batches()), []
+        written = storage.find(self.versions.spark, self.versions.path, "batch=*/since=*")
+        for folder in sorted(written, key=_numbers):
+            version, since = _numbers(folder)
+            if version in finished:
+                layers = [*(each for each in layers if _numbers(each)[0] < since), folder]
+        return layers
+
+    def _winners(self, rows: DataFrame, *ties: str) -> DataFrame:
+        order = [F.desc_nulls_last(name) for name in (*self.precedence, *ties, *self.keys)]
+        return top_per_group(rows, self.keys, order).select(self.versions.schema.names)
+
+    def _read_layers(self, layers: Sequence[str]) -> DataFrame:
+        if len(layers) < 2:
+            return self.versions.read_folders(layers)
+        numbered = [
+            self.versions.read_folders([layer]).withColumn("_layer", F.lit(number))
+            for number, layer in enumerate(layers)
+        ]
+        return self._winners(stack(*numbered), "_layer")
+
+    def _write(self, rows: DataFrame, replaced: Sequence[str] = ()) -> None:
+        version = self.versions.next_batch()
+        since = _numbers(replaced[0])[1] if replaced else version
+        self.versions.write(rows.withColumn("since", F.lit(since)), version, ["since"])
 
     def read(self) -> DataFrame:
-        """The current rows: the newest finished copy of every shard."""
-        return self.versions.read_folders(list(dict(self._shard_folders()).values()))
+        """The current rows."""
+        return self._read_layers(self._layers())
 
     def superseded(self) -> list[str]:
         """Paths that no new reader will open, for a retention policy to remove."""
-        written = self._shard_folders()
-        current = set(dict(written).values())
-        in_use = set(map(dirname, current))
-        replaced = [folder for _, folder in written if folder not in current]
-        unused = {folder if dirname(folder) in in_use else dirname(folder) for folder in replaced}
-        return [f"{self.versions.path}/{folder}" for folder in sorted(unused)]
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Merge `changes` in, reading them twice. Readers see either all of them or none."""
-        shard = F.pmod(self.shard, F.lit(self.max_shards)).cast("int")
-        touched = changes.agg(F.collect_set(shard)).first()[0]
-        if not touched:
-            return
-        current = dict(self._shard_folders())
-        stored = self.versions.read_folders([current[each] for each in touched if each in current])
-        contenders = stack(stored, changes.withColumn("_incoming", F.lit(True)))
-        order = [F.desc_nulls_last(name) for name in (*self.precedence, "_incoming")]
-        merged = top_per_group(contenders, self.keys, order).withColumn("shard", shard)
-        self.versions.write(merged, self.versions.next_batch(), ["shard"])
-
-    def upsert_batch(self, changes: DataFrame, _batch: int) -> None:
-        """`upsert` for `foreachBatch`, whose batches may be computed only once."""
-        self.upsert(checkpoint(changes).frame)
+        in_use = {_numbers(layer)[0] for layer in self._layers()}
+        unused = [version for version in self.versions.batches()[:-1] if version not in in_use]
+        return [f"{self.versions.path}/batch={version}" for version in unused]
+
+    def upsert(self, changes: DataFrame, _batch: int | None = None) -> None:
+        """Merge `changes` in; also fits `foreachBatch`. Readers see either all of them or none."""
+        self._write(self._winners(changes))
+        layers, table = self._layers(), self.versions
+        sizes = [storage.folder_bytes(table.spark, f"{table.path}/{layer}") for layer in layers]
+        for oldest in range(len(layers) - self.least_to_fold + 1):
+            if sizes[oldest] <= sum(sizes[oldest + 1 :]):
+                self._write(self._read_layers(layers[oldest:]), layers[oldest:])
+                return
+
+    def compact(self) -> None:
+        """Fold all layers into one, which is then read without a shuffle."""
+        if len(layers := self._layers()) > 1:
+            self._write(self._read_layers(layers), layers)

@@ -1,53 +1,52 @@
 """Alerts on crashes with many dead, over a stream of `primary_person` rows."""
 
+from collections.abc import Iterator
+from heapq import nsmallest
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadledger.functions import predicates as P
-from roadledger.functions.scalars import floor_divide
-from roadledger.operators.aggregates import distinct_keys, group_count, stack
-from roadledger.operators.checkpoints import checkpoint
-from roadledger.operators.joins import lookup_join
-from roadledger.operators.ranking import top_per_group
-from roadledger.schemas import BIGINT, INSTANT, struct
 from roadledger.sources.stored_tables import BatchTable, KeyedTable
 from roadledger.streaming.jobs import StreamJob
 
-_REPORT_SCHEMA = struct(crash_id=BIGINT, received_ts=INSTANT)
-_ALERT_SCHEMA = struct(crash_id=BIGINT, killed_male_rows=BIGINT, reached_ts=INSTANT)
-_CRASHES_PER_SHARD = 10**9
-
-
-def _alerts(reports: DataFrame, more_than: int) -> DataFrame:
-    """The crashes with enough reports. A task passes on only a count and a few times per crash."""
-    earliest = top_per_group(reports.dropna(), ["crash_id"], [F.asc("received_ts")], more_than + 1)
-    return (
-        stack(group_count(reports, "crash_id"), earliest.where(F.col("place") > more_than))
-        .groupBy("crash_id")
-        .agg(F.sum("count").alias("killed_male_rows"), F.max("received_ts").alias("reached_ts"))
-        .where(F.col("killed_male_rows") > more_than)
-    )
+# Stands for a missing time, which then sorts last and leaves the column an exact integer in pandas.
+_NEVER = 2**63 - 1
 
 
 def male_fatality_alerts(people: DataFrame, folder: str, more_than: int = 2) -> StreamJob:
     """Flag a crash in the batch that takes its killed males past `more_than`, and keep its toll.
 
     `reached_ts` is when the row that crossed the line was received, and moves back if earlier rows
-    turn up late. The crash and arrival time of each killed male are kept in a table of their own,
-    from which the alerts of the crashes in a batch are worked out afresh.
+    turn up late. A crash's state is its toll and its few earliest times, and never expires. A batch
+    touches the state of its own crashes only.
     """
-    reports = BatchTable(people.sparkSession, f"{folder}/reports", _REPORT_SCHEMA)
-    alerts = KeyedTable(
-        BatchTable(people.sparkSession, f"{folder}/alerts", _ALERT_SCHEMA),
-        keys=["crash_id"],
-        shard=floor_divide(F.col("crash_id"), _CRASHES_PER_SHARD),
-    )
-
-    def store(batch: DataFrame, number: int) -> None:
-        reports.write_once(batch, number)
-        touched = checkpoint(distinct_keys(reports.read([number]), ["crash_id"]))
-        affected = lookup_join(reports.read(), touched, ["crash_id"], "left_semi")
-        alerts.upsert_batch(_alerts(affected, more_than), number)
 
-    killed = people.where(P.has_crash() & P.is_male() & P.is_killed())
-    return StreamJob(folder, killed.select(_REPORT_SCHEMA.names), "append", store, alerts)
+    def update(key: tuple, reports: Iterator[pd.DataFrame], state: GroupState):
+        toll, earliest = state.get if state.exists else (0, [])
+        for part in reports:
+            toll += len(part)
+            earliest = nsmallest(more_than + 1, [*earliest, *part["micros"].tolist()])
+        state.update((toll, earliest))
+        if toll > more_than:
+            yield pd.DataFrame({"crash_id": key, "killed_male_rows": toll, "micros": earliest[-1]})
+
+    tolls = (
+        people.where(P.has_crash() & P.is_male() & P.is_killed())
+        .select("crash_id", F.coalesce(F.unix_micros("received_ts"), F.lit(_NEVER)).alias("micros"))
+        .groupBy("crash_id")
+        .applyInPandasWithState(
+            update,
+            outputStructType="crash_id long, killed_male_rows long, micros long",
+            stateStructType="toll long, earliest array<long>",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+    reached = F.timestamp_micros(F.nullif("micros", F.lit(_NEVER)))
+    alerts = tolls.withColumn("reached_ts", reached).drop("micros")
+    versions = BatchTable(people.sparkSession, f"{folder}/alerts", alerts.schema)
+    table = KeyedTable(versions, keys=["crash_id"])
+    return StreamJob(folder, alerts, "update", table.upsert, table, large_state=True)

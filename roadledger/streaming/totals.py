@@ -1,5 +1,8 @@
 """Running totals over a stream of `units` rows."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from roadledger.sources.stored_tables import BatchTable, KeyedTable, SnapshotTab
 from roadledger.streaming.jobs import StreamJob
 
 _ZIP_COUNT_SCHEMA = struct(drvr_zip=TEXT, count=BIGINT)
+_LOOKUP_RANGES = 32
 
 
 def make_casualty_totals(units: DataFrame, folder: str) -> StreamJob:
@@ -35,28 +39,40 @@ def daily_casualty_totals(units: DataFrame, folder: str, late_after_hours: int =
         .agg(row_count("unit_rows"), *injuries_and_deaths(), F.count_if(late).alias("late_rows"))
     )
     versions = BatchTable(units.sparkSession, f"{folder}/days", days.schema)
-    table = KeyedTable(versions, keys=["crash_date"], shard=F.year("crash_date"))
-    return StreamJob(folder, days, "update", table.upsert_batch, table)
+    table = KeyedTable(versions, keys=["crash_date"])
+    return StreamJob(folder, days, "update", table.upsert, table)
+
+
+def in_ranges_of(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a table sorted by `key` that lie in a few ranges covering the `wanted` keys.
+
+    The ranges reach the Parquet reader, which skips the row groups and pages outside them.
+    """
+    slices = wanted.select(key).dropna().repartitionByRange(_LOOKUP_RANGES, key)
+    bounds = slices.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    inside = [F.col(key).between(low, high) for _, low, high in bounds]
+    return stored.where(reduce(or_, inside, F.lit(False)))
 
 
 def alcohol_zip_counts(units: DataFrame, people: DataFrame, folder: str) -> StreamJob:
-    """Keep the counts of analysis 8 current for every ZIP, looking vehicles up in stored `people`.
+    """Keep the counts of analysis 8 current for every ZIP, looking vehicles up in fixed `people`.
 
-    A stream cannot be counted before a join, and without that a repeated vehicle would multiply.
-    So each batch is joined as a batch, and its counts are added to the snapshot before it.
+    The first batch counts the people per vehicle and ZIP, and stores that in order of crash. Every
+    batch then reads only the stretches around its own crashes, and adds its counts to the snapshot
+    before it. Both sides are counted before the join, so repeated rows do not multiply.
     """
-    homes = people.where(F.col("drvr_zip").isNotNull()).select(*UNIT_KEY, "drvr_zip")
-    table = SnapshotTable(units.sparkSession, f"{folder}/counts", _ZIP_COUNT_SCHEMA)
+    spark = units.sparkSession
+    homes = group_count(people.select(*UNIT_KEY, "drvr_zip").dropna(), *UNIT_KEY, "drvr_zip")
+    stored_homes = BatchTable(spark, f"{folder}/homes", homes.schema)
+    table = SnapshotTable(spark, f"{folder}/counts", _ZIP_COUNT_SCHEMA)
 
     def add_batch(batch: DataFrame, number: int) -> None:
         if number < table.next_batch():
             return
-        arrived = checkpoint(group_count(batch, *UNIT_KEY, name="filings"))
-        occupants = homes
-        if arrived.fits_broadcast:
-            # Spares the stored people a shuffle for every batch.
-            occupants = homes.join(F.broadcast(arrived.frame), UNIT_KEY, "left_semi")
-        pairs = arrived.frame.join(group_count(occupants, *homes.columns), UNIT_KEY)
+        if not stored_homes.batches():
+            stored_homes.write(homes.orderBy(*UNIT_KEY, "drvr_zip"), 0)
+        arrived = checkpoint(group_count(batch, *UNIT_KEY, name="filings")).frame
+        pairs = arrived.join(in_ranges_of(stored_homes.read(), arrived, "crash_id"), UNIT_KEY)
         added = pairs.select("drvr_zip", (F.col("filings") * F.col("count")).alias("count"))
         table.write(group_sum(stack(added, table.read()), "drvr_zip", of="count"), number)
 

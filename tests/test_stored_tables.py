@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from roadledger.plans.marts.current_units import CurrentUnits
 from roadledger.schemas import BIGINT, RECORD_SCHEMAS, TEXT, struct
 from roadledger.sources import storage
 from roadledger.sources.stored_tables import BatchTable, KeyedTable, SnapshotTable
+from roadledger.sources.tables import read_table, replace_table
 from tests.support.compare import assert_rows
 from tests.support.tables import read_rows, write_table
 
@@ -23,7 +25,7 @@ def rows(spark, *values):
 
 
 def keyed(spark, folder):
-    return KeyedTable(BatchTable(spark, str(folder), SCHEMA), ["key"], F.floor(F.col("key") / 10))
+    return KeyedTable(BatchTable(spark, str(folder), SCHEMA), ["key"])
 
 
 def test_a_finished_batch_is_not_written_again(spark, tmp_path):
@@ -38,13 +40,27 @@ def test_a_finished_batch_is_not_written_again(spark, tmp_path):
     assert snapshots.superseded() == [f"{tmp_path}/batch=9"]
 
 
-def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
+def test_small_merges_are_folded_together_and_leave_the_bulk_alone(spark, tmp_path):
     table = keyed(spark, tmp_path)
-    table.upsert(rows(spark, (1, "old"), (2, "old"), (11, "old"), (-1, "old")))
-    table.upsert(rows(spark, (2, "new"), (3, "new")))
-    assert_rows(table.read(), [(-1, "old"), (1, "old"), (2, "new"), (3, "new"), (11, "old")])
-    assert [path.name for path in tmp_path.glob("batch=1/shard=*")] == ["shard=0"]
-    assert table.superseded() == [f"{tmp_path}/batch=0/shard=0"]
+    table.upsert(spark.range(50_000).select(F.col("id").alias("key"), F.lit("old").alias("note")))
+    for number in range(5):
+        table.upsert(rows(spark, (1, f"change {number}"), (-number, "new")))
+    changed = [(1, "change 4"), *[(-number, "new") for number in range(5)]]
+    assert_rows(table.read().where("note != 'old'"), changed)
+    assert table.superseded() == [f"{tmp_path}/batch={number}" for number in (1, 2, 3, 4)]
+
+    table.compact()
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
+    assert table.read().count() == 50_004
+
+
+def test_merging_one_vehicle_writes_one_row(spark, sample_dir, tmp_path):
+    units, current = read_table(spark, sample_dir, "units"), CurrentUnits(spark, str(tmp_path))
+    current.merge(units, 0)
+    before = set(tmp_path.rglob("*.parquet"))
+    current.merge(units.dropna().limit(1), 1)
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 1
 
 
 def test_an_unfinished_merge_leaves_the_last_table_readable(spark, tmp_path):
@@ -55,14 +71,14 @@ def test_an_unfinished_merge_leaves_the_last_table_readable(spark, tmp_path):
     assert_rows(table.read(), [(1, "old")])
     table.upsert(rows(spark, (2, "new")))
     assert_rows(table.read(), [(1, "old"), (2, "new")])
-    assert table.superseded() == [f"{tmp_path}/batch=0"]
+    assert table.superseded() == []
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 2, 1, 0)])
 def test_the_latest_filing_wins_in_any_order_of_batches(spark, messy_dir, tmp_path, order):
     filings = read_rows(messy_dir, "units")
     random.Random(len(order)).shuffle(filings)
-    current = CurrentUnits(spark, f"{tmp_path}/table", crashes_per_shard=200)
+    current = CurrentUnits(spark, f"{tmp_path}/table")
     for batch in order:
         write_table(tmp_path / f"{batch}.parquet", "units", filings[batch::3])
         current.merge(spark.read.parquet(f"{tmp_path}/{batch}.parquet"), batch)
@@ -77,6 +93,15 @@ def test_the_latest_filing_wins_in_any_order_of_batches(spark, messy_dir, tmp_pa
     assert_rows(current.quarantine(), [row.values() for row in keyless])
 
 
+def test_a_failed_rewrite_leaves_the_old_table(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    stored = replace_table(rows(spark, (1, "old")), path)
+    with pytest.raises(Exception, match="unreadable"):
+        replace_table(stored.withColumn("note", F.raise_error("unreadable").cast("string")), path)
+    assert [each.name for each in tmp_path.iterdir()] == ["table"]
+    assert_rows(replace_table(stored.withColumn("key", F.col("key") + 1), path), [(2, "old")])
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
     with storage.scratch_folder(spark, "test") as folder:
         assert folder.startswith(storage.shared_folder(spark)) and storage.exists(spark, folder)

@@ -151,6 +151,33 @@ def test_fatality_alerts_are_raised_and_revised(check_in_waves):
     check_in_waves(alerts.male_fatality_alerts, expected, "primary_person")
 
 
+def test_a_small_batch_of_deaths_touches_only_its_own_crash(spark, tmp_path):
+    death = {"prsn_gndr_id": "MALE", "prsn_injry_sev_id": "KILLED"}
+    for wave, crashes in enumerate([[*range(500)] * 3, [7]]):
+        rows = [{**death, "crash_id": crash} for crash in crashes]
+        write_table(tmp_path / "in" / f"{wave}.parquet", "primary_person", rows)
+        stream = read_arrivals(spark, f"{tmp_path}/in", "primary_person")
+        job = alerts.male_fatality_alerts(stream, f"{tmp_path}/job")
+        query = job.start(state_partitions=2)
+        query.awaitTermination()
+    assert [each.stateOperators[0].numRowsUpdated for each in query.recentProgress] == [1]
+    assert_rows(job.table.versions.read([1]).drop("since"), [(7, 4, None)])
+
+
+def test_rows_read_for_a_small_batch_do_not_grow_with_the_stored_table(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+
+    def rows_read(size):
+        spark.range(0, size, 1, 1).write.parquet(f"{tmp_path}/{size}")
+        wanted = spark.createDataFrame([(5,), (size - 1,), (None,)], "id long")
+        found = totals.in_ranges_of(spark.read.parquet(f"{tmp_path}/{size}"), wanted, "id")
+        assert sorted(row.id for row in found.collect()) == [5, size - 1]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(2_000_000) <= rows_read(200_000) < 50_000
+
+
 def test_delivered_files_are_validated_as_they_land(spark, messy_dir, tmp_path):
     lines = [row for row in read_rows(messy_dir, "csv_lines") if row["table_name"] == "charges"]
     lines.sort(key=lambda row: row["line_nbr"])
