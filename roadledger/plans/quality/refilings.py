@@ -24,7 +24,10 @@ from roadledger.sources.tables import TableSource, empty_table, read_table, repl
 
 
 def _without_refilings(rows: DataFrame, table: str) -> DataFrame:
-    """The latest filing of each vehicle or person with a whole key, or else each entry once."""
+    """The latest filing of each vehicle or person, or else each entry once.
+
+    A row without a whole key cannot be told to supersede another, so only its exact repeats go.
+    """
     if table == "units":
         keys, precedence = UNIT_KEY, UNIT_PRECEDENCE
     elif table == "primary_person":
@@ -32,7 +35,8 @@ def _without_refilings(rows: DataFrame, table: str) -> DataFrame:
     else:
         return rows.select([field.name for field in delivered_fields(table)]).distinct()
     order = [F.desc_nulls_last(name) for name in precedence]
-    return top_per_group(rows.dropna(subset=keys), keys, order)
+    latest = top_per_group(rows.dropna(subset=keys), keys, order).drop("place")
+    return latest.unionByName(rows.where(F.greatest(*map(F.isnull, keys))).distinct())
 
 
 def refiling_impact(

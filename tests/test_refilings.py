@@ -11,7 +11,8 @@ from tests.support.tables import read_rows, write_tables
 def latest(rows, keys, precedence):
     rows = sorted(rows, key=lambda row: [(row[name] is not None, row[name]) for name in precedence])
     by_key = {tuple(map(row.get, keys)): row for row in rows}
-    return [row for key, row in by_key.items() if None not in key]
+    keyless = {tuple(row.items()) for row in rows if None in map(row.get, keys)}
+    return [row for key, row in by_key.items() if None not in key] + list(map(dict, keyless))
 
 
 def once(rows):
@@ -37,3 +38,12 @@ def test_every_figure_is_given_both_ways(spark, messy_dir, tmp_path):
         refiling_impact(spark, messy_dir),
         [(*key, filed.get(key), cleaned.get(key)) for key in filed.keys() | cleaned.keys()],
     )
+
+
+def test_rows_without_a_whole_key_are_not_blamed_on_refiling(spark, tmp_path):
+    units = [
+        {"crash_id": crash, "unit_nbr": unit, "veh_body_styl_id": "MOTORCYCLE", "vin": vin}
+        for crash, unit, vin in [(1, 1, "A"), (None, 1, "B"), (None, 1, "C"), (2, None, "D")]
+    ]
+    impact = refiling_impact(spark, write_tables(tmp_path, units=units), "2")
+    assert_rows(impact, [(2, None, None, 4, 4)])
