@@ -1,54 +1,103 @@
 """A Poisson model that separates the effects of make, body style and alcohol on casualties."""
 
-from functools import partial
+import math
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions import predicates as P
 from roadledger.functions.measures import row_count
 from roadledger.functions.scalars import casualties
-from roadledger.models.fitting import Statistic, collect_parameters, positions, summed_over
-from roadledger.operators.aggregates import group_sum
+from roadledger.operators.aggregates import group_count, group_sum
 from roadledger.operators.checkpoints import checkpoint
+from roadledger.operators.joins import lookup_join
+from roadledger.operators.ranking import largest_first, top_k
 from roadledger.sources.tables import TableSource, read_table
 
 _EFFECTS = ["veh_make_id", "veh_body_styl_id", "alcohol"]
-_LEVEL_COLUMNS = [f"{effect}_level" for effect in _EFFECTS]
-MAX_LEVELS = 200_000
+_LEVELS = [f"{effect}_level" for effect in _EFFECTS]
+_POOLS = [f"{effect}_pool" for effect in _EFFECTS]
+# The commonest labels of each effect have a pool of their own, and all others share pool 0. That
+# bounds the totals that are fitted in memory. It changes how fast the fit settles, not where.
+OWN_POOLS = 300
 MAX_SWEEPS = 50_000
+# Sparse tables can have their optimum at infinity, and approach it only slowly.
+_TIGHT, _LOOSE, _TIGHT_SWEEPS = 1e-9, 5e-4, 200
 
 
 def _level(effect: str) -> Column:
-    """A name for the effect's value that is never null and differs from those of other effects."""
+    """A name for the effect's value that is never null."""
     return F.to_json(F.struct(effect), {"ignoreNullFields": "false"})
 
 
-def _expected_margins(levels: pa.ChunkedArray, cells: pa.Table) -> Statistic:
-    indexes = np.stack([positions(cells[column], levels) for column in _LEVEL_COLUMNS])
-    exposure = cells["unit_rows"].to_numpy()
+def _with_pools(cells: DataFrame) -> DataFrame:
+    pooled = cells
+    for level, pool in zip(_LEVELS, _POOLS):
+        order = largest_first("count", level)
+        commonest = top_k(group_sum(cells, level, of="unit_rows"), order, OWN_POOLS)
+        numbered = commonest.select(level, F.row_number().over(Window.orderBy(*order)).alias(pool))
+        pooled = pooled.join(F.broadcast(numbered), level, "left")
+    return pooled.fillna(0, _POOLS)
 
-    def margins(factors: np.ndarray) -> np.ndarray:
-        expected = exposure * factors[indexes].prod(axis=0)
-        return sum(np.bincount(index, expected, len(factors)) for index in indexes)
 
-    return margins
+def _margins(cells: DataFrame, *keys: str) -> DataFrame:
+    expected = F.sum(F.col("unit_rows") * F.col("fitted_rate")).alias("expected")
+    return cells.groupBy(*keys).agg(F.sum("casualties").alias("observed"), expected)
 
 
-def _fit(expected_margins: Statistic, observed: np.ndarray, effect_of: np.ndarray) -> np.ndarray:
-    """Iterative proportional fitting: rescale one effect at a time until all margins are met."""
-    factors = np.ones(len(observed))
+def _proportional_fit(pools: list, observed: np.ndarray, expected: np.ndarray) -> list[np.ndarray]:
+    """A factor for each pool of each effect: rescale one effect at a time until all margins hold."""
+    targets = [np.bincount(pool, observed, 1) for pool in pools]
+    factors = [np.ones(len(target)) for target in targets]
     for sweep in range(MAX_SWEEPS):
-        # Sparse tables can have their optimum at infinity, and approach it only slowly.
-        slack = 1e-9 if sweep < 200 else 5e-4
-        for effect in range(len(_EFFECTS)):
-            expected = expected_margins(factors)
-            if (np.abs(expected - observed) <= slack * np.maximum(observed, 10)).all():
-                return factors
-            rescaled = (effect_of == effect) & (expected > 0)
-            factors[rescaled] *= observed[rescaled] / expected[rescaled]
+        slack, settled = _TIGHT if sweep < _TIGHT_SWEEPS else _LOOSE, True
+        for pool, target, factor in zip(pools, targets, factors):
+            margin = np.bincount(pool, expected, 1)
+            if (np.abs(margin - target) > slack * np.maximum(target, 10)).any():
+                step = np.divide(target, margin, out=np.ones(len(target)), where=margin > 0)
+                factor *= step
+                expected, settled = expected * step[pool], False
+        if settled:
+            return factors
+    raise ArithmeticError(f"the casualty rates did not settle in {MAX_SWEEPS} sweeps")
+
+
+def _fit_pools(cells: DataFrame) -> DataFrame:
+    """Rescale the rates so that they reproduce the casualties of every pool."""
+    *pools, observed, expected = map(np.asarray, _margins(cells, *_POOLS).toArrow().columns)
+    factors = _proportional_fit(pools, observed, expected)
+    own = [F.lit(factor.tolist())[F.col(pool)] for pool, factor in zip(_POOLS, factors)]
+    return cells.withColumn("fitted_rate", math.prod(own, start=F.col("fitted_rate")))
+
+
+def _fit_labels(cells: DataFrame, level: str) -> DataFrame:
+    """Rescale the rates to the casualties of every label; `cells` itself if they already agree."""
+    observed, expected = F.col("observed"), F.col("expected")
+    is_off = F.abs(expected - observed) > _LOOSE * F.greatest(observed, F.lit(10))
+    margins = checkpoint(_margins(cells, level), off=F.count_if(is_off))
+    if not margins.metrics["off"]:
+        return cells
+    rate = F.col("fitted_rate") * F.coalesce(F.try_divide(observed, expected), F.lit(1))
+    rescaled = lookup_join(cells, margins, [level], spread_by=_LEVELS)
+    return checkpoint(rescaled.withColumn("fitted_rate", rate).select(cells.columns)).frame
+
+
+def _mark_lone_cells(cells: DataFrame, level: str) -> DataFrame:
+    """The only cell of a label is `alone`: it is fitted exactly, whatever the other factors are."""
+    sized = lookup_join(cells, checkpoint(group_count(cells, level)), [level], spread_by=_LEVELS)
+    alone = F.col("alone") | (F.col("count") == 1)
+    return checkpoint(sized.withColumn("alone", alone).drop("count")).frame
+
+
+def _fit(cells: DataFrame, crowded_levels: list[str]) -> DataFrame:
+    """Pools settle the interplay of the common labels at once; joins rescale all the others."""
+    for _ in range(MAX_SWEEPS):
+        fitted = _fit_pools(cells)
+        cells = reduce(_fit_labels, crowded_levels, fitted)
+        if cells is fitted:
+            return fitted
     raise ArithmeticError(f"the casualty rates did not settle in {MAX_SWEEPS} sweeps")
 
 
@@ -65,26 +114,12 @@ def casualty_rate_model(spark: SparkSession, source: TableSource) -> DataFrame:
         .withColumn("alcohol", F.coalesce(P.involves_alcohol(), F.lit(False)))
         .groupBy(*_EFFECTS)
         .agg(row_count("unit_rows"), F.sum(casualties()).alias("casualties"))
-        .withColumns(dict(zip(_LEVEL_COLUMNS, map(_level, _EFFECTS))))
-    )
-    by_level = cells.frame.select(
-        F.posexplode(F.array(*_LEVEL_COLUMNS)).alias("effect", "level"), "casualties"
+        .withColumns({"fitted_rate": F.lit(1.0), **dict(zip(_LEVELS, map(_level, _EFFECTS)))})
     )
-    margins = collect_parameters(
-        group_sum(by_level, "effect", "level", of="casualties", name="observed"), MAX_LEVELS
-    )
-    factors = _fit(
-        summed_over(cells, partial(_expected_margins, margins["level"])),
-        margins["observed"].to_numpy(),
-        margins["effect"].to_numpy(),
-    )
-
-    model = spark.createDataFrame(pa.table({"level": margins["level"], "factor": factors}))
-    fitted = cells.frame.withColumn("fitted_rate", F.lit(1.0))
-    for column in _LEVEL_COLUMNS:
-        fitted = (
-            fitted.join(F.broadcast(model.toDF(column, "factor")), column)
-            .withColumn("fitted_rate", F.col("fitted_rate") * F.col("factor"))
-            .drop(column, "factor")
-        )
-    return fitted
+    sharing = {level: F.count_if(F.col(pool) == 0) for level, pool in zip(_LEVELS, _POOLS)}
+    pooled = checkpoint(_with_pools(cells.frame), **sharing)
+    crowded = [level for level in _LEVELS if pooled.metrics[level]]
+    marked = reduce(_mark_lone_cells, crowded, pooled.frame.withColumn("alone", F.lit(False)))
+    exact = marked.where("alone").withColumn("fitted_rate", F.col("casualties") / F.col("unit_rows"))
+    fitted = _fit(marked.where(~F.col("alone")), crowded).unionByName(exact)
+    return fitted.select(*_EFFECTS, "unit_rows", "casualties", "fitted_rate")

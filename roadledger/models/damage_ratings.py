@@ -1,22 +1,33 @@
 """Rate makes by who comes off better in two-vehicle crashes."""
 
-from functools import partial
+import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions import predicates as P
 from roadledger.functions.measures import total
-from roadledger.functions.scalars import damage_level
-from roadledger.models.fitting import Statistic, collect_parameters, positions, summed_over
+from roadledger.functions.scalars import damage_level, floor_divide
 from roadledger.operators.aggregates import group_count
-from roadledger.operators.checkpoints import checkpoint
+from roadledger.operators.checkpoints import Checkpoint, checkpoint
+from roadledger.operators.joins import lookup_join
+from roadledger.operators.ranking import largest_first
+from roadledger.operators.sequences import global_row_number
 from roadledger.sources.tables import TableSource, read_table
 
-MAX_MAKES = 20_000
+# One task rates this many makes together, while the strengths of all others are held still.
+MAKES_PER_BLOCK = 400
 MAX_STEPS = 100_000
+# Opponents outside a block whose log strengths are this close count as one of their mean strength.
+# That bounds what a task holds, and moves an expected win by less than a millionth.
+_BIN_WIDTH = 0.005
+_SETTLED = 1e-6
+# After this many sweeps, blocks take half steps, in case they are overshooting one another.
+_FULL_SWEEPS = 8
 
 
 def damage_contests(units: DataFrame) -> DataFrame:
@@ -41,54 +52,106 @@ def damage_contests(units: DataFrame) -> DataFrame:
     return group_count(outcomes, "winner", "loser")
 
 
-def _real_exposure(makes: pa.ChunkedArray, contests: pa.Table) -> Statistic:
-    sides = [positions(contests[side], makes) for side in ("winner", "loser")]
-    count = contests["count"].to_numpy()
+def _binned(opponents: DataFrame, *keys: str) -> DataFrame:
+    """Merge the opponents (`strength`, `count`) of about equal strength."""
+    log, count = F.log("strength"), F.col("count")
+    mean = F.exp(F.sum(count * log) / F.sum(count)).alias("strength")
+    bins = opponents.groupBy(*keys, F.floor(log / _BIN_WIDTH).alias("bin"))
+    return bins.agg(mean, F.sum(count).alias("count")).drop("bin")
 
-    def exposure(strengths: np.ndarray) -> np.ndarray:
-        weight = count / (strengths[sides[0]] + strengths[sides[1]])
-        return sum(np.bincount(side, weight, len(strengths)) for side in sides)
 
-    return exposure
-
-
-def _prior_exposure(strengths: np.ndarray) -> np.ndarray:
-    """The exposure from one imagined, drawn contest against every other make."""
-    blocks = np.array_split(strengths, 1 + len(strengths) // 256)
-    with_itself = [(1 / np.add.outer(block, strengths)).sum(axis=1) for block in blocks]
-    return np.concatenate(with_itself) - 1 / (2 * strengths)
+def _rate_block(makes: pa.Table, met: pa.Table, everyone: pa.Table) -> np.ndarray:
+    """A block's strengths, by the minorise-maximise iteration of Hunter (Annals of Statistics, 2004).
 
+    `met` has each make's real opponents: a `fellow` of the block, or an outsider's strength.
+    `everyone` has the binned strengths of all makes, each of which is met in one imagined draw.
+    """
 
-def _fit(real_exposure: Statistic, wins: np.ndarray) -> np.ndarray:
-    """The minorise-maximise iteration of Hunter (Annals of Statistics, 2004)."""
-    credited = wins + (len(wins) - 1) / 2
-    strengths = credited / credited.sum()
+    def places(names: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(names, makes["veh_make_id"].combine_chunks()).to_numpy()
+
+    start, field = makes["strength"].to_numpy(), everyone["count"].to_numpy().sum()
+    credited = makes["wins"].to_numpy() + (field - 1) / 2
+    fellows, outsiders = met.drop_null(), met.filter(met["fellow"].is_null())
+    meetings = 1 - np.eye(len(start))
+    meetings[places(fellows["veh_make_id"]), places(fellows["fellow"])] += fellows["count"]
+    who = places(outsiders["veh_make_id"])
+    rival, times = outsiders["strength"].to_numpy(), outsiders["count"].to_numpy()
+    others = np.append(everyone["strength"], start)
+    draws = np.append(everyone["count"], -np.ones(len(start)))
+
+    def against_outsiders(own: np.ndarray) -> tuple[np.ndarray, float]:
+        """The expected wins, and how fast their sum grows with the log of all strengths."""
+        real, drawn = own[who] / (own[who] + rival), own[:, None] / np.add.outer(own, others)
+        slope = (times * real * (1 - real)).sum() + (draws * drawn * (1 - drawn)).sum()
+        return np.bincount(who, times * real, len(own)) + (draws * drawn).sum(axis=1), slope
+
+    strengths, outside = start, 0
     for _ in range(MAX_STEPS):
-        improved = credited / (real_exposure(strengths) + _prior_exposure(strengths))
-        improved /= improved.sum()
-        if np.allclose(improved, strengths, rtol=1e-12, atol=0):
-            return improved
-        strengths = improved
+        if len(start) < field:
+            # The block as a whole moves too slowly otherwise, if it mostly meets itself.
+            outside, slope = against_outsiders(strengths)
+            unexplained = credited.sum() - meetings.sum() / 2 - outside.sum()
+            strengths = strengths * np.exp(np.clip(unexplained / slope, -1, 1))
+            outside, _ = against_outsiders(strengths)
+        inside = strengths * (meetings / np.add.outer(strengths, strengths)).sum(axis=1)
+        step = credited / (inside + outside)
+        strengths = strengths * step
+        if np.allclose(step, 1, rtol=1e-12 if len(start) == field else _SETTLED / 100, atol=0):
+            # All blocks move at once, so each leaves its own share of a common shift to the others.
+            return strengths / np.exp(np.log(strengths / start).sum() / field)
     raise ArithmeticError(f"the ratings did not settle in {MAX_STEPS} steps")
 
 
+def _sweep(makes: Checkpoint, meetings: DataFrame, stride: float) -> Checkpoint:
+    """Rate every block afresh. `meetings` has the `count` for each `block`, make and `opponent`."""
+    everyone = _binned(makes.frame.withColumn("count", F.lit(1))).toArrow()
+    theirs = makes.frame.select("veh_make_id", "block", "strength")
+    theirs = replace(makes, frame=theirs.toDF("opponent", "their_block", "strength"))
+    met = lookup_join(meetings, theirs, ["opponent"], spread_by=["veh_make_id"])
+    fellow = F.when(F.col("their_block") == F.col("block"), F.col("opponent"))
+    met = _binned(met.withColumn("fellow", fellow), "block", "veh_make_id", "fellow")
+
+    def rate(block: pa.Table, opponents: pa.Table) -> pa.Table:
+        start = block["strength"].to_numpy()
+        change = np.log(_rate_block(block, opponents, everyone) / start)
+        results = {"strength": start * np.exp(stride * change), "change": change}
+        return pa.table(dict(zip(block.column_names, block.columns)) | results)
+
+    blocks = makes.frame.groupBy("block").cogroup(checkpoint(met).frame.groupBy("block"))
+    return checkpoint(
+        blocks.applyInArrow(rate, makes.frame.schema),
+        unsettled=F.max("change") - F.min("change"),
+        strength=F.sum("strength"),
+    )
+
+
 def make_damage_ratings(spark: SparkSession, source: TableSource) -> DataFrame:
     """Each make's contests, wins and Bradley-Terry `strength`, which allows for its opponents.
 
     Make i beats j with chance s_i / (s_i + s_j). Half a win each way is added for every two makes,
     so that a make that never won or never lost still gets a finite rating. Strengths add up to 1.
     """
-    contests = checkpoint(damage_contests(read_table(spark, source, "units")))
-    sides = contests.frame.select(
-        F.posexplode(F.array("winner", "loser")).alias("side", "veh_make_id"), "count"
-    )
-    makes = collect_parameters(
-        sides.groupBy("veh_make_id").agg(
-            total("count").alias("contests"),
-            total(F.when(F.col("side") == 0, F.col("count"))).alias("wins"),
-        ),
-        MAX_MAKES,
+    sides = damage_contests(read_table(spark, source, "units")).select(
+        F.stack(F.lit(2), "winner", "loser", "count", "loser", "winner", F.lit(0).cast("long")),
+        "count",
     )
-    exposure = summed_over(contests, partial(_real_exposure, makes["veh_make_id"]))
-    strengths = _fit(exposure, makes["wins"].to_numpy())
-    return spark.createDataFrame(makes.append_column("strength", pa.array(strengths)))
+    sides = checkpoint(sides.toDF("veh_make_id", "opponent", "wins", "count")).frame
+    start = {"block": F.lit(0).cast("long"), "strength": F.lit(1.0), "change": F.lit(0.0)}
+    makes = sides.groupBy("veh_make_id").agg(total("count").alias("contests"), total("wins"))
+    makes = checkpoint(makes.toDF("veh_make_id", "contests", "wins").withColumns(start))
+    blocks = math.ceil(makes.rows / MAKES_PER_BLOCK)
+    if blocks > 1:
+        # The busiest makes depend on one another most, so they share a block.
+        ranked = global_row_number(makes.frame, largest_first("contests", "veh_make_id"))
+        block = floor_divide((F.col("place") - 1) * blocks, makes.rows)
+        makes = checkpoint(ranked.withColumn("block", block).drop("place"))
+    homes = replace(makes, frame=makes.frame.select("veh_make_id", "block"))
+    meetings = checkpoint(lookup_join(sides.drop("wins"), homes, ["veh_make_id"])).frame
+
+    for sweep in range(MAX_STEPS):
+        makes = _sweep(makes, meetings, stride=1 if sweep < _FULL_SWEEPS else 0.5)
+        if blocks <= 1 or makes.metrics["unsettled"] < _SETTLED:
+            share = F.col("strength") / F.lit(makes.metrics["strength"])
+            return makes.frame.select("veh_make_id", "contests", "wins", share.alias("strength"))
+    raise ArithmeticError(f"the ratings did not settle in {MAX_STEPS} sweeps")

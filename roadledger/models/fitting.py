@@ -1,26 +1,17 @@
-"""What the models share: the hold-out rule, logistic regression, and fitting on grouped totals."""
+"""What the models share: the hold-out rule and logistic regression."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.operators.aggregates import group_sum
-from roadledger.operators.checkpoints import Checkpoint, checkpoint
+from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.joins import lookup_join
 
 HOLD_OUT_ONE_IN = 5
-# Totals up to this size are fitted in memory; see `summed_over`.
-LOCAL_CELL_BYTES = 16 * 1024**2
-
-# Takes a model's parameters and returns one sum over some cells for each parameter.
-Statistic = Callable[[np.ndarray], np.ndarray]
 
 
 def is_held_out() -> Column:
@@ -56,40 +47,3 @@ def with_chance(
     ).fit(weighted.where(F.col("count") > 0))
     scores = model.transform(encoded).select(*inputs, vector_to_array("probability")[1].alias(name))
     return lookup_join(units.frame, checkpoint(scores), inputs)
-
-
-def collect_parameters(rows: DataFrame, limit: int) -> pa.Table:
-    """Fetch one row per model parameter, and fail rather than fetch more than `limit`."""
-    parameters = rows.limit(limit + 1).toArrow()
-    if parameters.num_rows > limit:
-        raise ValueError(f"the model would need over {limit} parameters; are the labels free text?")
-    return parameters
-
-
-def positions(values: pa.Array, levels: pa.ChunkedArray) -> np.ndarray:
-    """The index of each value among `levels`; null is a level too."""
-    return np.asarray(pc.index_in(values, levels.combine_chunks(), skip_nulls=False))
-
-
-def summed_over(cells: Checkpoint, statistic_of: Callable[[pa.Table], Statistic]) -> Statistic:
-    """The statistic of all `cells`, given how to get the statistic of any part of them.
-
-    Cells are totals per combination of labels, so they are usually few however long the input was.
-    If their measured size is small they are fetched once, and an iteration costs no Spark job.
-    Otherwise every iteration is summed by the executors.
-    """
-    if cells.size <= LOCAL_CELL_BYTES:
-        return statistic_of(cells.frame.toArrow())
-
-    def statistic(parameters: np.ndarray) -> np.ndarray:
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(len(parameters))
-            for batch in batches:
-                sums += statistic_of(pa.table(batch))(parameters)
-            yield pa.record_batch({"index": np.arange(len(sums)), "part": sums})
-
-        parts = cells.frame.mapInArrow(partial_sums, "index long, part double")
-        sums = group_sum(parts, "index", of="part", name="sum").toArrow()
-        return sums.sort_by("index")["sum"].to_numpy()
-
-    return statistic
