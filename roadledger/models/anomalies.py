@@ -24,6 +24,10 @@ _FIGURES = {
     "charges": ((1, 2, 4), ("vehicles",)),
     "damaged_properties": ((1,), ("vehicles", "worst_damage")),
 }
+# The top band is open-ended. Within it, values thin out by a power law: this much per doubling.
+TAIL_BITS = 3
+# What a negative injury or death counter adds, in whichever filing it stands.
+IMPOSSIBLE_BITS = 30
 
 
 def crash_figures(spark: SparkSession, source: TableSource) -> DataFrame:
@@ -34,6 +38,7 @@ def crash_figures(spark: SparkSession, source: TableSource) -> DataFrame:
         worst_damage=F.greatest(*map(damage_level, DAMAGE_COLUMNS)),
         injuries=F.col("tot_injry_cnt"),
         deaths=F.col("death_cnt"),
+        negative_counter=F.least("tot_injry_cnt", "death_cnt") < 0,
     )
     people = read_table(spark, source, "primary_person").groupBy(*PERSON_KEY)
     charges = distinct_keys(read_table(spark, source, "charges"), [*PERSON_KEY, "charge"])
@@ -55,10 +60,12 @@ def crash_figures(spark: SparkSession, source: TableSource) -> DataFrame:
             F.count_if("killed").alias("killed_people"),
             F.count("charged").alias("charges"),
             F.count("property").alias("damaged_properties"),
+            any_row("negative_counter").alias("negative_counter"),
         )
     )
     return units.groupBy("crash_id").agg(
-        *[(F.max if name == "worst_damage" else total)(name).alias(name) for name in _FIGURES]
+        *[(F.max if name == "worst_damage" else total)(name).alias(name) for name in _FIGURES],
+        any_row("negative_counter").alias("negative_counter"),
     )
 
 
@@ -76,26 +83,39 @@ def _surprise(figure: str) -> Column:
     return -F.log2((agreeing + 0.5) / (alike + 0.5 * (len(starts) + 1)))
 
 
+def _tail_surprise(figure: str) -> Column:
+    """In bits: how far the figure lies beyond the start of its top band."""
+    starts, _ = _FIGURES[figure]
+    return TAIL_BITS * F.log2(F.greatest(F.col(figure) / starts[-1], F.lit(1)))
+
+
 def unusual_crash_records(spark: SparkSession, source: TableSource) -> DataFrame:
     """Every crash with its figures and a `score` for how implausible they are together.
 
     The score is the crash's surprise in bits under a small Bayesian network learned from all
-    crashes: deaths are surprising without damage, or killed people without a death counter.
-    `oddest_figure` contributed most. `tail_share` is the share of crashes that score at least as
-    high, so a filter on it gives a review queue of a chosen length.
+    crashes: deaths are surprising without damage, or killed people without a death counter. Huge
+    figures and negative counters add to it, and `oddest_figure` contributed most. `tail_share` is
+    the share of crashes that score at least as high, so a filter on it gives a review queue of a
+    chosen length.
     """
     bands = {f"{figure}_band": _band(figure) for figure in _FIGURES}
     crashes = checkpoint(crash_figures(spark, source).withColumns(bands)).frame
 
     # One row per combination of bands: at most 103,680, which bounds the windows and the broadcast.
-    surprises = {name: _surprise(name) for name in _FIGURES}
-    profiles = group_count(crashes, *bands).withColumns(surprises)
-    oddest = F.greatest(*[F.struct(F.col(name).alias("bits"), F.lit(name)) for name in _FIGURES])
-    at_least_as_odd = F.sum("count").over(Window.orderBy(F.desc("score")))
-    scores = profiles.withColumn("score", sum(map(F.col, _FIGURES))).select(
-        *bands,
-        "score",
+    surprises = [_surprise(name).alias(f"{name}_bits") for name in _FIGURES]
+    profiles = checkpoint(group_count(crashes, *bands).select(*bands, *surprises)).frame
+    bits = {name: F.col(f"{name}_bits") + _tail_surprise(name) for name in _FIGURES}
+    bits["negative_counter"] = F.col("negative_counter").cast("double") * IMPOSSIBLE_BITS
+    oddest = F.greatest(*[F.struct(own.alias("bits"), F.lit(name)) for name, own in bits.items()])
+    scored = crashes.join(F.broadcast(profiles), list(bands)).select(
+        "crash_id",
+        *bits,
+        F.round(sum(bits.values()), 2).alias("score"),
         oddest["col2"].alias("oddest_figure"),
-        (at_least_as_odd / F.sum("count").over(Window.partitionBy())).alias("tail_share"),
     )
-    return crashes.join(F.broadcast(scores), list(bands)).drop(*bands)
+
+    # Scores of bigint figures stay below 2,100 bits, so there are at most 210,000 different ones.
+    at_least_as_odd = F.sum("count").over(Window.orderBy(F.desc("score")))
+    share = (at_least_as_odd / F.sum("count").over(Window.partitionBy())).alias("tail_share")
+    shares = group_count(scored, "score").select("score", share)
+    return scored.join(F.broadcast(shares), "score").select(*scored.columns, "tail_share")

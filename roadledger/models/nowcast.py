@@ -21,7 +21,8 @@ def reporting_nowcast(
     Recent days always look safer, because their late reports are missing. `completeness` is the
     chance that a crash is first reported within the days that have passed. Long delays are
     themselves under-observed, so each delay is judged only by the dates old enough to have shown it
-    (Lawless, Canadian Journal of Statistics, 1994). `as_of` defaults to the latest crash date.
+    (Lawless, Canadian Journal of Statistics, 1994). `as_of` defaults to the day on which the last
+    crash came in, so that all crashes on file count. An earlier day gives a back-test.
     """
     # Crashes and not rows, or one huge file that trickles in for months would set everyone's delay.
     crashes = (
@@ -31,7 +32,7 @@ def reporting_nowcast(
         .agg(F.min("crash_ts").alias("crashed"), F.min("received_ts").alias("received"))
     )
     dates = group_count(crashes, *[utc_date(name).alias(name) for name in ("crashed", "received")])
-    dates = checkpoint(dates, latest=F.max("crashed").cast("string"))
+    dates = checkpoint(dates, latest=F.max("received").cast("string"))
     today = F.lit(as_of or dates.metrics["latest"]).cast("date")
     known = dates.frame.where(F.col("received") <= today)
 

@@ -5,7 +5,7 @@ WITH dated AS (
   WHERE crash_id IS NOT NULL AND received_ts >= crash_ts
   GROUP BY crash_id
 ), known AS (
-  SELECT *, max(crash_date) OVER () - crash_date AS age FROM dated QUALIFY delay <= age
+  SELECT *, max(crash_date + delay::INT) OVER () - crash_date AS age FROM dated
 ), hazards AS (
   SELECT delay,
     count(*) / (SELECT count(*) FROM known k WHERE d.delay BETWEEN k.delay AND k.age) AS hazard
