@@ -16,6 +16,6 @@ def words(text: Column | str, min_length: int = 3) -> Column:
 
 
 def trigrams(text: Column | str) -> Column:
-    """The different three-character pieces of the text, padded so that its ends count as well."""
+    """The three-character pieces of the text in order, padded so that its ends count as well."""
     padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1))
+    return F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."), 1)

@@ -11,67 +11,29 @@ from pyspark.sql import functions as F
 
 from roadledger import labels
 from roadledger.functions import predicates as P
-from roadledger.functions.measures import least_count, total
+from roadledger.functions.measures import row_count, total
 from roadledger.functions.scalars import stated_factors
-from roadledger.functions.text import trigrams, words
+from roadledger.functions.text import words
+from roadledger.models.wordings import LEAST_USES, most_used, trace_wordings
 from roadledger.operators.aggregates import distinct_keys, group_count, group_sum, stack
-from roadledger.operators.checkpoints import Checkpoint, checkpoint
+from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.joins import lookup_join, merge_join
 from roadledger.operators.ranking import largest_first, top_per_group
 from roadledger.schemas import UNIT_KEY
-from roadledger.session import shuffle_partitions
 from roadledger.sources.tables import TableSource, read_table
 
-# A standard wording holds at least this share of the charges, so there are at most 2,000 of them.
-# That bounds the windows over wordings below.
-STANDARD_SHARE = 0.0005
-STANDARD_ROWS = 3
-# A text contains a wording if it has this share of the wording's trigrams. Of a short wording it
-# may lack up to half, as long as two swapped letters can account for that.
-MIN_CONTAINMENT = 0.6
-TRIGRAMS_PER_SWAP = 4
 # A circumstance goes with a wording if it is more frequent there than among all charged vehicles,
 # by this share of the vehicles and by this many standard errors.
 MIN_EXCESS = 0.35
 MIN_STANDARD_ERRORS = 3
 
 
-def _texts(charges: DataFrame) -> Checkpoint:
-    """Each charge as written with its rows, and as `text` reduced to upper-case words."""
+def _traced_charges(charges: DataFrame) -> DataFrame:
+    """Each charge as written, with its rows and its `wording` in upper-case words."""
     text = F.trim(F.regexp_replace(F.upper("charge"), r"\P{L}+", " "))
-    counts = group_count(charges, "charge", name="charge_rows").withColumn("text", text)
-    return checkpoint(counts, charge_rows=total("charge_rows"))
-
-
-def _trace_wordings(texts: Checkpoint) -> DataFrame:
-    """Each charge with the standard `wording` that it most resembles, or null."""
-    least_rows = max(STANDARD_ROWS, least_count(STANDARD_SHARE, texts.metrics["charge_rows"]))
-    pieces = (
-        group_sum(texts.frame, "text", of="charge_rows", name="uses")
-        .where(F.col("uses") >= least_rows)
-        .select(
-            F.col("text").alias("wording"),
-            "uses",
-            F.size(trigrams("text")).alias("pieces"),
-            F.explode(trigrams("text")).alias("piece"),
-        )
-    )
-    # Digests stand in for the texts, which would otherwise be copied once per trigram.
-    digest = F.md5("text").alias("digest")
-    # Adaptive execution would size the tasks by the texts and not by their many trigrams.
-    spread = texts.frame.repartition(shuffle_partitions(texts.frame.sparkSession), "text")
-    piece = F.explode(trigrams("text")).alias("piece")
-    found = distinct_keys(spread, ["text"]).select(digest, piece)
-    shared, missing = F.col("count"), F.col("pieces") - F.col("count")
-    # The longest wording that is all there wins; frequency favours a wording over its common slips.
-    fit = shared - 2 * missing + 2 * F.log("uses")
-    one_swap = missing <= F.least(shared, F.lit(TRIGRAMS_PER_SWAP))
-    candidates = group_count(
-        lookup_join(found, checkpoint(pieces), ["piece"]), "digest", "wording", "uses", "pieces"
-    ).where((shared >= MIN_CONTAINMENT * F.col("pieces")) | one_swap)
-    best = top_per_group(candidates, ["digest"], [fit.desc(), F.asc("wording")])
-    traced = checkpoint(best.select("digest", "wording"))
-    return lookup_join(texts.frame.select("*", digest), traced, ["digest"], "left").drop("digest")
+    texts = checkpoint(group_count(charges, "charge", name="charge_rows").withColumn("text", text))
+    wordings = trace_wordings(group_sum(texts.frame, "text", of="charge_rows", name="uses"))
+    return checkpoint(lookup_join(texts.frame, checkpoint(wordings), ["text"]).drop("text")).frame
 
 
 def _circumstances(units: DataFrame) -> DataFrame:
@@ -88,18 +50,19 @@ def _circumstances(units: DataFrame) -> DataFrame:
 
 def _typical_circumstances(charges: DataFrame, traced: DataFrame, units: DataFrame) -> DataFrame:
     """The wordings that go with a circumstance, each with the one that stands out most."""
-    wordings = checkpoint(traced.select("charge", "wording").dropna())
+    wordings = checkpoint(traced.select("charge", "wording"))
     booked = lookup_join(charges.select(*UNIT_KEY, "charge"), wordings, ["charge"])
     booked = distinct_keys(booked, [*UNIT_KEY, "wording"])
     together = merge_join(booked, _circumstances(units), UNIT_KEY)
 
     # Stacked in, the booked vehicles are counted under a null circumstance.
-    counts = group_count(stack(together, booked), "wording", "circumstance")
     count = F.col("count")
     vehicles = F.sum(F.when(F.col("circumstance").isNull(), count))
-    size = vehicles.over(Window.partitionBy("wording"))
-    all_vehicles = vehicles.over(Window.partitionBy())
-    usual = F.sum(count).over(Window.partitionBy("circumstance")) / all_vehicles
+    counted = checkpoint(group_count(stack(together, booked), "wording", "circumstance"), n=vehicles)
+    sized = counted.frame.withColumn("size", vehicles.over(Window.partitionBy("wording")))
+    overall = checkpoint(group_sum(counted.frame, "circumstance", of=count, name="overall"))
+    counts = lookup_join(sized, overall, ["circumstance"], spread_by=["wording"])
+    size, usual = F.col("size"), F.col("overall") / F.lit(counted.metrics["n"])
     shares = counts.withColumns(
         {"excess": count / size - usual, "error": F.sqrt(usual * (1 - usual) / size)}
     )
@@ -111,10 +74,9 @@ def _typical_circumstances(charges: DataFrame, traced: DataFrame, units: DataFra
 def _key_words(wordings: DataFrame) -> DataFrame:
     """For paperwork offences, which no circumstance marks: a word that only such wordings share."""
     mentions = wordings.select("*", F.explode(words("wording", 5)).alias("key_word"))
-    word = Window.partitionBy("key_word")
-    shared = mentions.withColumns(
-        {"sharers": F.count("*").over(word), "marked": F.count("circumstance").over(word)}
-    ).where((F.col("sharers") > 1) & (F.col("marked") == 0))
+    counts = mentions.groupBy("key_word").agg(row_count("sharers"), F.count("circumstance").alias("n"))
+    telling = checkpoint(counts.where((F.col("sharers") > 1) & (F.col("n") == 0)))
+    shared = lookup_join(mentions, telling, ["key_word"], spread_by=["wording"])
     best = top_per_group(shared, ["wording"], largest_first("sharers", "key_word"))
     return best.select("wording", "key_word")
 
@@ -124,29 +86,30 @@ def charge_offence_families(spark: SparkSession, source: TableSource) -> DataFra
 
     A family is named after its most used wording, and `circumstance` is what holds it together. It
     is `speeding` if most of its charges mention speed, which carries the flag over to those that do
-    not. A text that resembles no standard wording is a family of its own. Join the result to
+    not. A wording that was used only once or twice is a family of its own. Join the result to
     `charges` on `charge`.
     """
     charges = read_table(spark, source, "charges").where(F.col("charge").isNotNull())
-    traced = checkpoint(_trace_wordings(_texts(charges))).frame
+    traced = _traced_charges(charges)
     typical = _typical_circumstances(charges, traced, read_table(spark, source, "units"))
-    uses = group_sum(traced.dropna(subset="wording"), "wording", of="charge_rows", name="uses")
-    wordings = checkpoint(uses.join(typical, "wording", "left")).frame
+    uses = group_sum(traced, "wording", of="charge_rows", name="uses")
+    standard = uses.where(F.col("uses") >= LEAST_USES)
+    wordings = checkpoint(merge_join(standard, typical, ["wording"], "left")).frame
 
     alone = F.when(F.coalesce("circumstance", "key_word").isNull(), F.col("wording"))
-    family = Window.partitionBy("circumstance", "key_word", alone)
-    about_speed = F.when(F.col("wording").contains(labels.SPEED), F.col("uses")).otherwise(0)
-    families = wordings.join(_key_words(wordings), "wording", "left").select(
-        "wording",
-        F.first("wording").over(family.orderBy(*largest_first("uses", "wording"))).alias("family"),
-        "circumstance",
-        (2 * F.sum(about_speed).over(family) > F.sum("uses").over(family)).alias("speeding"),
+    bond = F.to_json(F.struct("circumstance", "key_word", alone))
+    members = merge_join(wordings, _key_words(wordings), ["wording"], "left")
+    members = checkpoint(members.withColumn("bond", bond)).frame
+    about_speed = total(F.when(F.col("wording").contains(labels.SPEED), F.col("uses")))
+    families = members.groupBy("bond").agg(
+        most_used("wording").alias("family"), (2 * about_speed > F.sum("uses")).alias("speeding")
     )
-    return lookup_join(traced, checkpoint(families), ["wording"], "left").select(
+    named = checkpoint(lookup_join(members, checkpoint(families), ["bond"], spread_by=["wording"]))
+    return lookup_join(traced, named, ["wording"], "left").select(
         "charge",
         "charge_rows",
-        F.coalesce("wording", "text").alias("wording"),
-        F.coalesce("family", "text").alias("family"),
+        "wording",
+        F.coalesce("family", "wording").alias("family"),
         "circumstance",
-        F.coalesce("speeding", F.col("text").contains(labels.SPEED)).alias("speeding"),
+        F.coalesce("speeding", F.col("wording").contains(labels.SPEED)).alias("speeding"),
     )

@@ -148,16 +148,26 @@ def test_no_style_is_predicted_without_training_units(spark, tmp_path):
     assert_rows(body_style_imputation(spark, folder), [(5, 1, True, "VAN", None)])
 
 
+EFFECTS = ["veh_make_id", "veh_body_styl_id", "alcohol"]
+
+
 def assert_is_poisson_fit(cells: pd.DataFrame):
-    effects = ["veh_make_id", "veh_body_styl_id", "alcohol"]
+    assert_reproduces_margins(cells)
+    assert_is_product(cells)
+
+
+def assert_reproduces_margins(cells: pd.DataFrame):
     cells = cells.assign(expected=cells.unit_rows * cells.fitted_rate)
     assert (cells.fitted_rate >= 0).all()
-    for effect in effects:
+    for effect in EFFECTS:
         margins = cells.groupby(effect, dropna=False)[["expected", "casualties"]].sum()
         assert list(margins.expected) == pytest.approx(list(margins.casualties), rel=1e-3, abs=0.01)
+
+
+def assert_is_product(cells: pd.DataFrame):
     positive = cells[cells.fitted_rate > 0]
     if len(positive):
-        design = pd.get_dummies(positive[effects].map(repr)).to_numpy(float)
+        design = pd.get_dummies(positive[EFFECTS].map(repr)).to_numpy(float)
         logs = np.log(positive.fitted_rate)
         assert np.allclose(design @ np.linalg.lstsq(design, logs)[0], logs, atol=1e-6)
 
@@ -186,23 +196,35 @@ def test_casualty_rates_settle_when_the_optimum_is_at_infinity(spark, tmp_path):
     assert_is_poisson_fit(cells.toPandas())
 
 
-@pytest.mark.parametrize("model", [casualty_rate_model, make_damage_ratings])
-def test_large_tables_of_totals_are_fitted_by_the_executors(spark, tmp_path, monkeypatch, model):
-    units = units_with_casualties(("A", "X", 1), ("A", None, 5), (None, "X", 2), (None, None, 4))
-    units += [
-        {"crash_id": crash, "veh_make_id": make, "veh_dmag_scl_1_id": f"DAMAGED {level}"}
-        for crash, makes in enumerate(["AB", "AB", "BA"])
-        for level, make in enumerate(makes, 1)
-    ]
-    folder = write_tables(tmp_path, units=units)
-    in_memory = tuples(model(spark, folder))
-    monkeypatch.setattr(fitting, "LOCAL_CELL_BYTES", 0)
-    assert_rows(model(spark, folder), in_memory)
+def test_casualty_rates_fit_a_column_of_free_text(spark, sample_dir):
+    units = read_table(spark, sample_dir, "units")
+    typed = F.concat_ws(" ", F.monotonically_increasing_id(), "copy")
+    misfiled = units.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    misfiled = misfiled.withColumn("veh_make_id", typed).drop("copy")
+    cells = casualty_rate_model(spark, {"units": units.union(misfiled)}).toArrow().to_pandas()
+    assert cells.veh_make_id.nunique() > 200_000
+    assert_reproduces_margins(cells)
+    assert_is_product(cells[cells.duplicated("veh_make_id", keep=False)])
 
 
-def test_too_many_parameters_fail_instead_of_being_fetched(spark):
-    with pytest.raises(ValueError, match="over 10 parameters"):
-        fitting.collect_parameters(spark.range(11), 10)
+def test_damage_ratings_cover_any_number_of_makes(spark, tmp_path):
+    rng, count = np.random.default_rng(0), 20_400
+    common = np.sort(rng.integers(0, 5, (30_000, 2)))
+    rare = np.column_stack([np.arange(count), rng.zipf(1.5, count) % 50])
+    pairs = np.array([pair for pair in [*common, *rare] if pair[0] != pair[1]])
+    units = [
+        {"crash_id": crash, "veh_make_id": f"{make:05}", "veh_dmag_scl_1_id": f"DAMAGED {level}"}
+        for crash, pair in enumerate(pairs)
+        for level, make in enumerate(pair, 1)
+    ]
+    ratings = make_damage_ratings(spark, write_tables(tmp_path, units=units))
+    strengths = ratings.toArrow().sort_by("veh_make_id")["strength"].to_numpy()
+    assert len(strengths) == count and strengths.sum() == pytest.approx(1)
+    for make in [*range(10), *rng.integers(0, count, 100)]:
+        beaten, beaters = pairs[pairs[:, 0] == make, 1], pairs[pairs[:, 1] == make, 0]
+        opponents = strengths[np.concatenate([beaten, beaters, np.arange(count)])]
+        expected = (strengths[make] / (strengths[make] + opponents)).sum()
+        assert expected == pytest.approx(len(beaten) + count / 2, rel=1e-5)
 
 
 def test_damage_ratings_make_expected_wins_equal_actual_ones(result_of, data_dir):
@@ -271,6 +293,12 @@ def test_the_nowcast_foresees_the_reports_that_came_later(spark, sample_dir):
     assert abs(expected - final) < (final - reported) / 2
 
 
+def test_the_default_nowcast_counts_every_dated_crash_on_file(spark, sample_dir):
+    on_file = "SELECT count(DISTINCT crash_id) FROM units WHERE received_ts >= crash_ts"
+    counted = reporting_nowcast(spark, sample_dir).agg(F.sum("reported_crashes"))
+    assert_rows(counted, tuples(run_sql(sample_dir, on_file)))
+
+
 def test_every_crash_gets_an_anomaly_score(result_of, data_dir):
     crashes = result_of(unusual_crash_records).to_pandas().sort_values("score")
     ids = " UNION ".join(f"SELECT crash_id FROM {table}" for table in RECORD_TABLES[:4])
@@ -289,19 +317,25 @@ def test_planted_entry_errors_head_the_review_queue(spark, sample_dir, tmp_path)
             {**key, "crash_id": 1, **carnage},
             {**key, "crash_id": 2},
             {**key, "crash_id": 3},
+            {**key, "crash_id": 4, "tot_injry_cnt": 4},
+            {**key, "crash_id": 5, "tot_injry_cnt": 4000},
+            {**key, "crash_id": 6, "tot_injry_cnt": 1},
+            {**key, "crash_id": 6, "tot_injry_cnt": -1, "unit_nbr": 2},
         ],
         primary_person=[
             {**key, "crash_id": 1, "prsn_nbr": 1},
             *[{**key, "crash_id": 2, "prsn_nbr": n, "prsn_injry_sev_id": "KILLED"} for n in (1, 2)],
-            {**key, "crash_id": 3, "prsn_nbr": 1},
+            *[{**key, "crash_id": crash, "prsn_nbr": 1} for crash in (3, 4, 5, 6)],
         ],
     )
     tables = {
         name: read_table(spark, sample_dir, name).union(read_table(spark, planted, name))
         for name in RECORD_TABLES
     }
-    scored = unusual_crash_records(spark, tables).where("crash_id <= 3").orderBy("crash_id")
-    unharmed_wreck, uncounted_dead, ordinary = scored.collect()
+    scored = unusual_crash_records(spark, tables).where("crash_id <= 6").orderBy("crash_id")
+    unharmed_wreck, uncounted_dead, ordinary, four, thousands, negative = scored.collect()
+    assert thousands.score > four.score + 20 and thousands.tail_share < 0.005
+    assert negative.oddest_figure == "negative_counter" and negative.tail_share < 0.01
     assert max(unharmed_wreck.tail_share, uncounted_dead.tail_share) < 0.01
     assert uncounted_dead.oddest_figure == "killed_people"
     assert ordinary.tail_share > 0.1
@@ -316,16 +350,20 @@ def test_every_charge_text_gets_one_family(result_of, data_dir):
 
 def test_families_join_synonyms_slips_and_remarks(spark, tmp_path):
     # Made-up offences: the factor that goes with each, its usual wordings, and one-off variants.
+    wrong_side = "WRONG SIDE OF DIVIDER"
+    # Holds nearly all trigrams of another wording, but scattered.
+    narrative = "SPEEDING " + " and so on and on ".join(["KING", "WORK", "KNOT WAS", "LAMP NOD"])
     offences = [
         (
             "OVER POSTED SPEED",
             ["SPEEDING", "SPEEDING", "EXCESS VELOCITY"],
-            ["excess velocty 80 in 50", "SPEEIDNG"],
+            ["excess velocty 80 in 50", "SPEEIDNG", narrative],
         ),
         ("HAD BEEN DRINKING", ["OPEN BOTTLE", "DROVE WHILE DRUNK"], ["OPEN BOTLE, ON ELM RD"]),
         ("DRUG IMPAIRMENT", ["DROVE WHILE DRUGGED"], ["NOTE " * 900 + "DROVE WHILE DRUGGED"]),
         ("NONE", ["NO LICENCE HELD", "LICENCE OUT OF DATE"], [" No  Licence held"]),
-        ("NONE", ["LAMP NOT WORKING"], []),
+        ("NONE", ["LAMP NOT WORKING"] * 200, []),
+        ("NONE", [], [*[wrong_side] * 3, "WROGN SIDE OF DIVIDER", f"{wrong_side} ON ELM RD"]),
         ("NONE", [], ["KEPT A GOAT"]),
     ]
     booked = [(factor, text) for factor, usual, rare in offences for text in usual * 40 + rare]
