@@ -11,6 +11,7 @@ from roadledger.plans.standard.registry import requested_analyses
 from roadledger.plans.standard.reports import run_reports
 from roadledger.schemas import RECORD_TABLES
 from roadledger.session import session_builder
+from roadledger.sources.archive import YearArchive
 from roadledger.sources.catalog import load_catalog
 from roadledger.sources.record_store import RecordStore
 from roadledger.sources.tables import replace_table
@@ -37,6 +38,14 @@ def _load(args: argparse.Namespace) -> None:
     print(f"{RecordStore(spark, args.store).append(lines)} new files loaded")
 
 
+def _close(args: argparse.Namespace) -> None:
+    """Move the crashes of a year and of all before it from the live tables to the archive."""
+    archive = YearArchive(session_builder().getOrCreate(), args.archive)
+    if args.tables:
+        archive.seed(args.tables)
+    archive.close(args.year)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one batch job, and store or preview its result."""
     job = batch_jobs().get(args.job)
@@ -84,6 +93,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--files", required=True, help="file or folder of deliveries for that table")
     load.add_argument("--store", required=True, help="folder of the record store")
 
+    close = command("close", _close)
+    close.add_argument("year", type=int)
+    close.add_argument("--archive", required=True, help="folder of the live and archived tables")
+    close.add_argument("--tables", help="folder of Parquet tables that a new archive starts from")
+
     run = command("run", _run)
     run.add_argument("job")
     source = run.add_mutually_exclusive_group(required=True)

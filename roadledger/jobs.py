@@ -11,7 +11,7 @@ from roadledger.sources.tables import TableSource
 
 Job = Callable[[SparkSession, TableSource], DataFrame]
 
-_JOB_PACKAGES = ["roadledger.models", "roadledger.plans", "roadledger.sources"]
+JOB_PACKAGES = ["roadledger.models", "roadledger.plans", "roadledger.sources"]
 
 
 def _is_job(function: Callable) -> bool:
@@ -24,7 +24,7 @@ def batch_jobs() -> dict[str, Job]:
     """All batch jobs on crash records, module by module."""
     modules = [
         found.name
-        for package in _JOB_PACKAGES
+        for package in JOB_PACKAGES
         for found in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}.")
     ]
     return {

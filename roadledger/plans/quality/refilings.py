@@ -23,7 +23,7 @@ from roadledger.sources import storage
 from roadledger.sources.tables import TableSource, empty_table, read_table, replace_table
 
 
-def _without_refilings(rows: DataFrame, table: str) -> DataFrame:
+def without_refilings(rows: DataFrame, table: str) -> DataFrame:
     """The latest filing of each vehicle or person, or else each entry once.
 
     A row without a whole key cannot be told to supersede another, so only its exact repeats go.
@@ -51,7 +51,7 @@ def refiling_impact(
     columns, folder = columns_read(chosen), storage.session_folder(spark, "without-refilings")
 
     def clean(table: str) -> DataFrame:
-        rows = _without_refilings(read_table(spark, source, table), table)
+        rows = without_refilings(read_table(spark, source, table), table)
         return replace_table(rows.select(sorted(columns[table])), f"{folder}/{table}")
 
     versions = {"as_filed": source, "without_refilings": map_concurrently(spark, clean, columns)}

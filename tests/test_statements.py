@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import roadledger
-from roadledger.jobs import batch_jobs
+from roadledger.jobs import JOB_PACKAGES, batch_jobs
 from roadledger.plans.statements import statement_for
 from tests.support.compare import assert_matches_sql
 
@@ -18,5 +18,6 @@ def test_job_matches_its_statement(result_of, data_dir, job):
 
 
 def test_every_statement_belongs_to_a_job():
-    files = Path(roadledger.__file__).parent.rglob("*.sql")
+    root = Path(roadledger.__file__).parent.parent
+    files = [path for name in JOB_PACKAGES for path in root.joinpath(*name.split(".")).rglob("*.sql")]
     assert sorted(path.stem for path in files) == sorted(job.__name__ for job in JOBS)

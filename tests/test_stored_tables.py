@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from roadledger.plans.marts.current_units import CurrentUnits
 from roadledger.schemas import BIGINT, RECORD_SCHEMAS, TEXT, struct
 from roadledger.sources import storage
+from roadledger.sources.archive import YearArchive
 from roadledger.sources.stored_tables import BatchTable, KeyedTable, SnapshotTable
 from roadledger.sources.tables import read_table, replace_table
 from tests.support.compare import assert_rows
-from tests.support.tables import read_rows, write_table
+from tests.support.tables import instant, read_rows, write_table, write_tables
 
 SCHEMA = struct(key=BIGINT, note=TEXT)
 
@@ -93,6 +94,19 @@ def test_the_latest_filing_wins_in_any_order_of_batches(spark, messy_dir, tmp_pa
     assert_rows(current.quarantine(), [row.values() for row in keyless])
 
 
+def test_a_stopped_closing_moves_nothing_until_it_is_run_again(spark, tmp_path):
+    times = [(1, "2022-12-31T23:59:00"), (1, "2024-01-01T00:00:00"), (2, "2023-01-01T00:00:00")]
+    units = [{"crash_id": crash, "crash_ts": instant(time)} for crash, time in times]
+    archive = YearArchive(spark, f"{tmp_path}/archive")
+    archive.seed(write_tables(tmp_path / "given", units=units, damages=[*units, {"crash_id": 3}]))
+    archive.close(2022)
+    (tmp_path / "archive" / "closings" / "batch=1" / "_SUCCESS").unlink()
+    assert (archive.live("damages").count(), archive.archived("damages").count()) == (4, 0)
+    archive.close(2022)
+    assert_rows(archive.archived("damages", 2022), [(1, None)] * 2)
+    assert_rows(archive.live("damages"), [(2, None), (3, None)])
+
+
 def test_a_failed_rewrite_leaves_the_old_table(spark, tmp_path):
     path = f"{tmp_path}/table"
     stored = replace_table(rows(spark, (1, "old")), path)
