@@ -24,6 +24,23 @@ def valid_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(whole_text(column))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers alive, with all they hold."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Table], pa.Table]:
+    """`function` with its further arguments, for `applyInArrow`."""
+
+    def apply(rows: pa.Table) -> pa.Table:
+        result = function(rows, *settings)
+        release_memory()
+        return result
+
+    return apply
+
+
 def _lengths(values: pa.Array) -> pa.Array:
     if pa.types.is_struct(values.type):
         return _lengths(values.field(0))
@@ -37,6 +54,7 @@ def cut_into_blocks(arrays: Iterable[pa.Array], limit: int = BLOCK_BYTES) -> Ite
         starts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(values)]):
             yield values[start:stop]
+        release_memory()
 
 
 def map_blocks(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:

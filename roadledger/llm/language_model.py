@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import total
 from roadledger.llm import bloom_counts
-from roadledger.llm.blocks import Words, cut_into_blocks, extend_hashes, map_blocks, valid_text
+from roadledger.llm.blocks import (
+    Words,
+    cut_into_blocks,
+    extend_hashes,
+    map_blocks,
+    per_group,
+    valid_text,
+)
 from roadledger.llm.bloom_counts import LogFrequencyFilter, expected_counts, join_shards
 from roadledger.llm.corpus import saved_table
 from roadledger.llm.vocabulary import COUNTING_BYTES, Vocabulary, tokens_of
@@ -118,7 +125,7 @@ class BloomLanguageModel:
             "shard long, keys binary, counts binary",
         )
         shards = tallies.groupBy("shard").applyInArrow(
-            lambda rows: bloom_counts.build_shard(rows, least_level), "shard long, bits binary"
+            per_group(bloom_counts.build_shard, least_level), "shard long, bits binary"
         )
         return cls(checkpoint(shards), count, vocabulary, order, least_level)
 

@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.llm.blocks import Words, cut_into_blocks, extend_hashes, map_blocks, valid_text
+from roadledger.llm.blocks import (
+    Words,
+    cut_into_blocks,
+    extend_hashes,
+    map_blocks,
+    per_group,
+    valid_text,
+)
 from roadledger.operators.checkpoints import checkpoint
 
 # The kinds of feature, as distances back from a word to the others in its phrase: single words,
@@ -154,7 +161,7 @@ class ToxicityModel:
         parts = math.ceil(examples.size / settings.part_bytes)
         dealt = examples.frame.withColumn("part", F.pmod(F.hash("doc_id", "text"), F.lit(parts)))
         learnt = dealt.groupBy("part").applyInArrow(
-            lambda part: learn_weights(part, settings), "feature int, weight double"
+            per_group(learn_weights, settings), "feature int, weight double"
         )
         mean = learnt.groupBy("feature").agg((F.sum("weight") / parts).alias("weight")).toArrow()
         return cls(mean["feature"].to_numpy(), mean["weight"].to_numpy())
