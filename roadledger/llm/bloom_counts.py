@@ -40,7 +40,7 @@ def tally(keys: np.ndarray, shards: int) -> pa.RecordBatch:
     bounds = bounds_of(sizes)
     return pa.record_batch(
         {
-            "shard": shard,
+            "shard": shard.astype(np.int32),
             "keys": split_bytes(distinct.astype("<u4"), bounds),
             "counts": split_bytes(counts.astype("<u4"), bounds),
         }

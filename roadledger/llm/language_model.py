@@ -29,6 +29,7 @@ from roadledger.llm.bloom_counts import LogFrequencyFilter, expected_counts, joi
 from roadledger.llm.corpus import saved_table
 from roadledger.llm.vocabulary import COUNTING_BYTES, Vocabulary, tokens_of
 from roadledger.operators.checkpoints import Checkpoint, checkpoint
+from roadledger.session import shuffle_partitions
 
 ORDER = 3
 # An n-gram of two or more words is stored once it was seen this often, which is a power of two.
@@ -122,10 +123,12 @@ class BloomLanguageModel:
         count = order * vocabulary.tokens // ngrams_per_shard + 1
         tallies = docs.select(valid_text()).mapInArrow(
             partial(_tally_ngrams, order=order, shards=count),
-            "shard long, keys binary, counts binary",
+            "shard int, keys binary, counts binary",
         )
-        shards = tallies.groupBy("shard").applyInArrow(
-            per_group(bloom_counts.build_shard, least_level), "shard long, bits binary"
+        # Dealt in turn, because hashing would pile several of the equally large shards on one task.
+        dealt = tallies.repartitionById(min(count, shuffle_partitions(docs.sparkSession)), "shard")
+        shards = dealt.groupBy("shard").applyInArrow(
+            per_group(bloom_counts.build_shard, least_level), "shard int, bits binary"
         )
         return cls(checkpoint(shards), count, vocabulary, order, least_level)
 
@@ -188,11 +191,11 @@ class BloomLanguageModel:
         answers = (
             texts()
             .groupBy("request")
-            .applyInArrow(ask, "shard long, keys binary, request long")
+            .applyInArrow(ask, "shard int, keys binary, request long")
             .withColumn("lane", F.pmod(F.hash("request"), F.lit(lanes)))
             .groupBy("shard", "lane")
             .cogroup(copies.groupBy("shard", "lane"))
-            .applyInArrow(answer, "request long, shard long, levels binary")
+            .applyInArrow(answer, "request long, shard int, levels binary")
         )
         together = texts().groupBy("request").cogroup(answers.groupBy("request"))
         scored = together.applyInArrow(conclude, "serial long, score double")
