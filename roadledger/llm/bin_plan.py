@@ -73,7 +73,7 @@ class _Basis:
         self.amounts = demands + np.random.default_rng(0).uniform(0, 1e-4, len(demands))
 
     def enter(self, kinds: list[int]) -> int:
-        """Use a new configuration until an old one is no longer needed, and return that one's place."""
+        """Use a new configuration until an old one drops out, and return that one's place."""
         change = self.inverse[:, kinds].sum(axis=1)
         shrinking = np.flatnonzero(change > 1e-7)
         place = shrinking[np.argmin(self.amounts[shrinking] / change[shrinking])]
@@ -115,7 +115,7 @@ def optimise_configurations(
 
 
 def _substitute(count: int, groups: list[np.ndarray]) -> list[Bins]:
-    """Fill `count` bins with one actual item from each of `groups`, taking the items out of them."""
+    """Fill `count` bins with one actual item from each of `groups`, which lose those items."""
     filled = [Bins(count, ())]
     for stock in groups:
         waiting, filled = deque(filled), []
@@ -158,7 +158,7 @@ def best_fit(started: list[Bins], counts: np.ndarray, capacity: int) -> list[Bin
 
 
 def plan_bins(counts: np.ndarray, groups: int = GROUPS) -> list[Bins]:
-    """Bins for `counts[n]` items of each length `n`, from 1 up to the capacity `len(counts) - 1`."""
+    """Bins for `counts[n]` items of each length `n`, from 1 to the capacity `len(counts) - 1`."""
     capacity, lengths = len(counts) - 1, np.arange(len(counts))
     is_large = (lengths * LARGE_FRACTION > capacity) & (lengths < capacity)
     rounded = linear_groups(counts * is_large, groups)

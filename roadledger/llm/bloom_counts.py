@@ -34,7 +34,7 @@ def shard_of(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
 
 
 def tally(keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Count `keys`, as one row per `shard` with the packed lower halves `keys` and their `counts`."""
+    """Count `keys`, as one row per `shard` with packed lower halves `keys` and their `counts`."""
     distinct, counts = np.unique(keys, return_counts=True)
     shard, sizes = np.unique(shard_of(distinct, shards), return_counts=True)
     bounds = bounds_of(sizes)

@@ -37,7 +37,7 @@ def byte_table() -> list[str]:
 
 
 def definition_from_ranks(path: str | os.PathLike) -> str:
-    """The tokenizer for a rank file, as JSON. Any two tokens that spell a third merge at its rank."""
+    """The tokenizer for a rank file, as JSON. Two tokens that spell a third merge at its rank."""
     table, ranks = byte_table(), {}
     for token, rank in map(bytes.split, Path(path).read_bytes().splitlines()):
         ranks["".join(table[byte] for byte in base64.b64decode(token))] = int(rank)

@@ -100,7 +100,7 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` and `length`, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence: its `ids`, its `length`, and its pieces' `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))

@@ -32,7 +32,7 @@ MIXED_CASE_ENCODINGS = [
 # What a symbol of language adds to the sum of squared scores, at the least. Camel-case identifiers,
 # the most random-looking kind, add about 1.
 LANGUAGE_DEPARTURE = 0.8
-# Character codes shifted by this many bits fall into three classes: digits, capitals, small letters.
+# Shifted by this many bits, characters fall into three classes: digits, capitals, small letters.
 _CLASS_SHIFT = 5
 
 

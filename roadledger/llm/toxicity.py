@@ -141,7 +141,7 @@ class ToxicityModel:
         settings: Ftrl = Ftrl(),
         max_examples: int = MAX_EXAMPLES,
     ) -> "ToxicityModel":
-        """Learn from the whole texts of up to `max_examples` ids that `labels` marks as `toxic` or not.
+        """Learn from the whole texts of up to `max_examples` ids that have a `toxic` label.
 
         Labels with a null id or value are ignored, and an id that is marked both ways is toxic.
         Repeated rows are one example. Without examples, nothing is taken for toxic.

@@ -93,7 +93,7 @@ class Vocabulary:
     def score(self, docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
         """Every row of `docs` less its text, with `n_tokens`, `n_known` and `base_score`.
 
-        `n_known` tokens were counted at least once, and `base_score` is the text's log10 probability
+        `n_known` tokens were counted at least once, and `base_score` is the log10 probability
         under add-one smoothing. Both are exact for whole texts; a null or empty one is the end
         token alone. Ids are not read, so they may be missing or repeated, and an empty table stays
         empty. Columns with the names of the results are replaced.

@@ -27,7 +27,7 @@ ODD_ROWS = [
     (4, "one"),
     (5, "One  TWO"),
     (6, "one\ntwo"),
-    (7, "İstanbul ÉCOLE naïve 😀 漢字 x y\x85z \x00 \x1f"),
+    (7, "İstanbul ÉCOLE naïve 😀 漢字\u00a0x\u2028y\x85z \x00 \x1f"),
     (8, "the same row twice"),
     (8, "the same row twice"),
     (9, "one id, two texts"),

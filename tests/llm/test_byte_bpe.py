@@ -18,7 +18,7 @@ from tests.llm.support import ODD_ROWS, documents, table_rows
 from tests.support.compare import assert_rows
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*"  \n\t\r\x0b\x1c\x85\xa0   　asé’漢😀1.'", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000asé’漢😀1.'", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -68,14 +68,15 @@ def test_odd_rows_have_the_offsets_of_the_library(spark, tokenizer, ranks_file,
         starts, ends = ([pair[side] for pair in encoding.offsets] for side in (0, 1))
         expected.append((doc_id, encoding.ids, starts, ends, text or ""))
     encoded = tokenizer.encode(documents(spark, ODD_ROWS))
-    assert_rows(encoded.select("doc_id", "tokens.*", tokenizer.decode(F.col("tokens.ids"))), expected)
+    decoded = tokenizer.decode(F.col("tokens.ids"))
+    assert_rows(encoded.select("doc_id", "tokens.*", decoded), expected)
 
 
 def test_a_character_cut_by_the_list_is_replaced(spark, tokenizer, plain_encode):
     ids = plain_encode("ok😀")
     lists = spark.createDataFrame([(ids,), (ids[:-1],), (None,), ([None],)], "ids array<int>")
     decoded = lists.select(tokenizer.decode(F.col("ids")))
-    assert_rows(decoded, [("ok😀",), ("ok�",), ("",), ("",)])
+    assert_rows(decoded, [("ok😀",), ("ok\ufffd",), ("",), ("",)])
 
 
 def test_unknown_ids_and_other_kinds_of_tokenizer_are_refused(spark, codec, ranks_file):

@@ -25,8 +25,8 @@ def plain_pieces(rows):
 
 
 def count_gapless_sequences(placed):
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(tuples(placed.select("sequence_id", "offset", "length"))):
+    filled, spots = defaultdict(int), tuples(placed.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(spots):
         assert offset == filled[sequence] and offset + length <= 2048
         filled[sequence] += length
     return len(filled)

@@ -32,7 +32,8 @@ def components(nodes, edges):
 
 
 def components_of_all_pairs(prints, distance=3):
-    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     return components(prints, close)
 
 
