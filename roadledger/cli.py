@@ -55,7 +55,7 @@ def _run(args: argparse.Namespace) -> None:
     takes_folder = {"folder", "outputs"} & inspect.signature(job).parameters.keys()
     folder = args.folder or (args.output and f"{args.output.rstrip('/')}-files")
     if takes_folder and not folder:
-        raise ValueError(f"no place for the files that {args.job} writes; give --folder or --output")
+        raise ValueError(f"no place for the files of {args.job}; give --folder or --output")
     spark = session_builder().getOrCreate()
     if args.store:
         source = RecordStore(spark, args.store).tables()

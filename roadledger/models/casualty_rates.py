@@ -48,7 +48,7 @@ def _margins(cells: DataFrame, *keys: str) -> DataFrame:
 
 
 def _proportional_fit(pools: list, observed: np.ndarray, expected: np.ndarray) -> list[np.ndarray]:
-    """A factor for each pool of each effect: rescale one effect at a time until all margins hold."""
+    """A factor for each pool of each effect: rescale the effects in turn until all margins hold."""
     targets = [np.bincount(pool, observed, 1) for pool in pools]
     factors = [np.ones(len(target)) for target in targets]
     for sweep in range(MAX_SWEEPS):
@@ -120,6 +120,7 @@ def casualty_rate_model(spark: SparkSession, source: TableSource) -> DataFrame:
     pooled = checkpoint(_with_pools(cells.frame), **sharing)
     crowded = [level for level in _LEVELS if pooled.metrics[level]]
     marked = reduce(_mark_lone_cells, crowded, pooled.frame.withColumn("alone", F.lit(False)))
-    exact = marked.where("alone").withColumn("fitted_rate", F.col("casualties") / F.col("unit_rows"))
+    own_rate = F.col("casualties") / F.col("unit_rows")
+    exact = marked.where("alone").withColumn("fitted_rate", own_rate)
     fitted = _fit(marked.where(~F.col("alone")), crowded).unionByName(exact)
     return fitted.select(*_EFFECTS, "unit_rows", "casualties", "fitted_rate")

@@ -61,7 +61,7 @@ def _binned(opponents: DataFrame, *keys: str) -> DataFrame:
 
 
 def _rate_block(makes: pa.Table, met: pa.Table, everyone: pa.Table) -> np.ndarray:
-    """A block's strengths, by the minorise-maximise iteration of Hunter (Annals of Statistics, 2004).
+    """A block's strengths, by the minorise-maximise iteration of Hunter (Ann. Statist., 2004).
 
     `met` has each make's real opponents: a `fellow` of the block, or an outsider's strength.
     `everyone` has the binned strengths of all makes, each of which is met in one imagined draw.

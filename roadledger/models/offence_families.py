@@ -58,11 +58,12 @@ def _typical_circumstances(charges: DataFrame, traced: DataFrame, units: DataFra
     # Stacked in, the booked vehicles are counted under a null circumstance.
     count = F.col("count")
     vehicles = F.sum(F.when(F.col("circumstance").isNull(), count))
-    counted = checkpoint(group_count(stack(together, booked), "wording", "circumstance"), n=vehicles)
+    cells = group_count(stack(together, booked), "wording", "circumstance")
+    counted = checkpoint(cells, vehicles=vehicles)
     sized = counted.frame.withColumn("size", vehicles.over(Window.partitionBy("wording")))
     overall = checkpoint(group_sum(counted.frame, "circumstance", of=count, name="overall"))
     counts = lookup_join(sized, overall, ["circumstance"], spread_by=["wording"])
-    size, usual = F.col("size"), F.col("overall") / F.lit(counted.metrics["n"])
+    size, usual = F.col("size"), F.col("overall") / F.lit(counted.metrics["vehicles"])
     shares = counts.withColumns(
         {"excess": count / size - usual, "error": F.sqrt(usual * (1 - usual) / size)}
     )
@@ -74,8 +75,9 @@ def _typical_circumstances(charges: DataFrame, traced: DataFrame, units: DataFra
 def _key_words(wordings: DataFrame) -> DataFrame:
     """For paperwork offences, which no circumstance marks: a word that only such wordings share."""
     mentions = wordings.select("*", F.explode(words("wording", 5)).alias("key_word"))
-    counts = mentions.groupBy("key_word").agg(row_count("sharers"), F.count("circumstance").alias("n"))
-    telling = checkpoint(counts.where((F.col("sharers") > 1) & (F.col("n") == 0)))
+    marked = F.count("circumstance").alias("marked")
+    counts = mentions.groupBy("key_word").agg(row_count("sharers"), marked)
+    telling = checkpoint(counts.where((F.col("sharers") > 1) & (F.col("marked") == 0)))
     shared = lookup_join(mentions, telling, ["key_word"], spread_by=["wording"])
     best = top_per_group(shared, ["wording"], largest_first("sharers", "key_word"))
     return best.select("wording", "key_word")

@@ -1,7 +1,7 @@
 """Trace hand-typed texts to the wording that was meant, give or take slips and added remarks.
 
-The common wordings are few, so every text is searched for all of them. Whatever that leaves, however
-rare, is grouped by shared keys, which never compares texts in pairs.
+The common wordings are few, so every text is searched for all of them. Whatever that leaves,
+however rare, is grouped by shared keys, which never compares texts in pairs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -93,7 +93,7 @@ def _group_slips(texts: DataFrame) -> DataFrame:
 
 
 def _rare_wordings(texts: DataFrame) -> DataFrame:
-    """Each `text` with the `wording` of its group of slips, or of a more used one that it quotes."""
+    """Each `text` with the `wording` of its group of slips, or a more used one that it quotes."""
     grouped = checkpoint(_group_slips(texts)).frame
     quotable = grouped.where(F.col("group_uses") >= LEAST_USES)
     quotable = quotable.select("node", "wording", "group_uses").toDF("phrase", "quoted", "weight")

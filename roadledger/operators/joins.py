@@ -44,7 +44,7 @@ def counted_join(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
 
 
 def weighted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each of `rows` with each different matching row of `other`, and that one's count as `matches`.
+    """Each of `rows` with each different matching row of `other`, and its count as `matches`.
 
     Counting one side is enough to keep repeats from multiplying. `rows` is shuffled once at most:
     adaptive execution broadcasts the counts if they measure small, and otherwise splits a hot key.

@@ -19,12 +19,12 @@ _COPIED = ["prsn_type_id", "prsn_injry_sev_id", "prsn_airbag_id", "prsn_rest_id"
 
 
 def _with_blur_levels(kinds: DataFrame, least_alike: int) -> DataFrame:
-    """For each combination of `traits`: the first level at which enough of those left look alike."""
+    """For each set of `traits`: the first level at which enough of those left look alike."""
     kinds = kinds.withColumn("blur_level", F.lit(None).cast("int"))
     for level in range(len(_BLANKED_IN_TURN) + 1):
         shown = [f"traits.{name}" for name in _TRAITS if name not in _BLANKED_IN_TURN[:level]]
-        alike = F.sum(F.when(F.isnull("blur_level"), F.col("count"))).over(Window.partitionBy(shown))
-        reached = F.when(alike >= least_alike, level)
+        left = F.when(F.isnull("blur_level"), F.col("count"))
+        reached = F.when(F.sum(left).over(Window.partitionBy(shown)) >= least_alike, level)
         kinds = kinds.withColumn("blur_level", F.coalesce("blur_level", reached))
     return kinds
 

@@ -38,8 +38,8 @@ def _motorists_per_unit(people: DataFrame, charges: DataFrame) -> DataFrame:
 def charge_rate_disparity(spark: SparkSession, source: TableSource) -> DataFrame:
     """For each ethnic group and gender: the drivers charged, against the number to be expected.
 
-    Each distinct driver is expected to be charged as often as all drivers whose vehicle has the same
-    set of contributing factors and the same hit-and-run flag. This is indirect standardisation, so
+    Each distinct driver is expected to be charged as often as all drivers whose vehicle has the
+    same set of contributing factors and hit-and-run flag. This is indirect standardisation, so
     a `charge_ratio` above 1 is an excess that the recorded circumstances do not explain.
     """
     circumstances = (

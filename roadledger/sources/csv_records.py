@@ -24,7 +24,7 @@ _LONGEST_RECORD = 2**31
 
 
 def _pinned_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines whose blocks and `line_id` stay the same in every pass, even if executors come or go."""
+    """Lines whose blocks and `line_id` stay the same in every pass, even if executors are lost."""
     scan = read_blocks(spark.read, path)._jdf
     pinned = DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
     return pinned.withColumns(
@@ -34,7 +34,7 @@ def _pinned_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _single_block_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ends = [pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("file_id", "block")]
+        ends = [pc.run_end_encode(batch[key]).run_ends.to_pylist() for key in ("file_id", "block")]
         for start, stop in pairwise(sorted({0}.union(*ends))):
             yield batch.slice(start, stop - start)
 

@@ -19,5 +19,6 @@ def test_job_matches_its_statement(result_of, data_dir, job):
 
 def test_every_statement_belongs_to_a_job():
     root = Path(roadledger.__file__).parent.parent
-    files = [path for name in JOB_PACKAGES for path in root.joinpath(*name.split(".")).rglob("*.sql")]
+    folders = [root.joinpath(*package.split(".")) for package in JOB_PACKAGES]
+    files = [path for folder in folders for path in folder.rglob("*.sql")]
     assert sorted(path.stem for path in files) == sorted(job.__name__ for job in JOBS)
