@@ -26,8 +26,9 @@ _LONGEST_RECORD = 2**31
 def _pinned_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines whose blocks and `line_id` stay the same in every pass, even if executors are lost."""
     scan = read_blocks(spark.read, path)._jdf
-    pinned = DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
-    return pinned.withColumns(
+    planned = scan.queryExecution().toRdd()
+    pinned = spark._jsparkSession.internalCreateDataFrame(planned, scan.schema(), False)
+    return DataFrame(pinned, spark).withColumns(
         {"line_id": F.monotonically_increasing_id(), "odd": has_odd_quotes(F.col("line_text"))}
     )
 
