@@ -6,7 +6,7 @@ into parts that are learnt side by side, and the weights are averaged (Mann and
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -28,12 +28,15 @@ from roadledger.operators.checkpoints import checkpoint
 # The kinds of feature, as distances back from a word to the others in its phrase: single words,
 # bigrams, and skip-grams that jump one or two words.
 PHRASES = [(), (1,), (2,), (3,)]
+# Single words also count by their first so many letters. This stems in any language, so that the
+# rare forms of an insult share what is learnt about each.
+STEM_LETTERS = [4, 6]
 # Each kind is hashed into a range of its own, so that the many rare phrases do not blur the words.
 HASH_BITS = 20
-BIAS = len(PHRASES) << HASH_BITS
+BIAS = (len(PHRASES) + len(STEM_LETTERS)) << HASH_BITS
 # A feature counts once in a text however often it occurs, so that length alone is no evidence.
 # These are its values, by kind and then for the bias. A smaller one needs more examples to matter.
-VALUES = np.array([1, 0.25, 0.25, 0.25, 2], np.float32)
+VALUES = np.array([1, 0.25, 0.25, 0.25, 0.5, 0.5, 2], np.float32)
 # The most labelled documents to learn from. Beyond that they are chosen by a hash of their id.
 MAX_EXAMPLES = 50_000
 THRESHOLD = 0.5
@@ -63,15 +66,23 @@ def _split_words(texts: pa.Array) -> Words:
     return Words.split(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " "))
 
 
+def _numbered(hashes: np.ndarray, kind: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32) + (kind << HASH_BITS)
+
+
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind: the feature that ends at each word, and whether it lies within one text."""
+    """For each kind: the feature at each word, and whether its text or word has room for it."""
     hashes, positions = words.distinct_hashes()[words.index], words.positions()
     for kind, distances in enumerate(PHRASES):
         phrase = hashes
         for distance in distances:
             phrase = extend_hashes(phrase, np.roll(hashes, distance))
-        feature = (phrase >> np.uint64(64 - HASH_BITS)).astype(np.int32) + (kind << HASH_BITS)
-        yield feature, positions >= max(distances, default=0)
+        yield _numbered(phrase, kind), positions >= max(distances, default=0)
+    lengths = pc.utf8_length(words.distinct).to_numpy()
+    for kind, letters in enumerate(STEM_LETTERS, len(PHRASES)):
+        stems = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode()
+        features = _numbered(replace(words, distinct=stems.dictionary).distinct_hashes(), kind)
+        yield features[stems.indices.to_numpy()][words.index], (lengths >= letters)[words.index]
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -41,6 +41,13 @@ def test_skip_grams_are_learnt_in_several_parts_and_odd_rows_are_scored(spark, a
     assert_rows(clean.select("doc_id"), [(row[0],) for row in scored if not row[2]])
 
 
+def test_unseen_forms_of_an_insult_are_caught_by_their_stem(spark):
+    rows = [(n, f"{prose(n, 8)} {'grübel' if TOXIC[n] else 'gentle'}{n}") for n in TOXIC]
+    model = ToxicityModel.fit(documents(spark, rows), labels(spark, list(TOXIC.items())[:1200]))
+    unseen = model.score(documents(spark, rows[1200:]))
+    assert_rows(unseen.select("doc_id", "predicted"), list(TOXIC.items())[1200:])
+
+
 def test_held_out_documents_of_the_sample_are_mostly_right(spark, sample_dir):
     truth = dict(table_rows(sample_dir, "labels", ["doc_id", "toxic"]))
     rows = tuples(toxicity_scores(spark, sample_dir))
