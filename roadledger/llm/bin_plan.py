@@ -11,8 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# An item is large if fewer than this many of its length fit a bin.
-LARGE_FRACTION = 16
+# An item is large if it is longer than one such fraction of a bin. Each is tried: the first suits
+# awkward mixes of lengths, and the second rounds less where small items can fill the gaps.
+LARGE_FRACTIONS = (16, 3)
 # The number of groups of large items. Rounding wastes about 1 / (2 * GROUPS) of a bin per item.
 GROUPS = 512
 # The search for configurations ends within this share of the fewest bins, or after so many steps.
@@ -157,10 +158,9 @@ def best_fit(started: list[Bins], counts: np.ndarray, capacity: int) -> list[Bin
     return [bins for shelf in by_room[:capacity] for bins in shelf]
 
 
-def plan_bins(counts: np.ndarray, groups: int = GROUPS) -> list[Bins]:
-    """Bins for `counts[n]` items of each length `n`, from 1 to the capacity `len(counts) - 1`."""
+def _grouped_plan(counts: np.ndarray, groups: int, large_fraction: int) -> list[Bins]:
     capacity, lengths = len(counts) - 1, np.arange(len(counts))
-    is_large = (lengths * LARGE_FRACTION > capacity) & (lengths < capacity)
+    is_large = (lengths * large_fraction > capacity) & (lengths < capacity)
     rounded = linear_groups(counts * is_large, groups)
     sizes, stocks = np.array(list(rounded), int), list(rounded.values())
     demands = np.array([stock.sum() for stock in stocks])
@@ -173,6 +173,12 @@ def plan_bins(counts: np.ndarray, groups: int = GROUPS) -> list[Bins]:
     return best_fit(started, sum(stocks, counts * ~is_large), capacity)
 
 
+def plan_bins(counts: np.ndarray, groups: int = GROUPS) -> list[Bins]:
+    """Bins for `counts[n]` items of each length `n`, from 1 to the capacity `len(counts) - 1`."""
+    plans = [_grouped_plan(counts, groups, fraction) for fraction in LARGE_FRACTIONS]
+    return min(plans, key=lambda plan: sum(bins.count for bins in plan))
+
+
 class Slots(NamedTuple):
     """`count` places for items of one length: `copies` in each of a range of bins."""
 

@@ -86,6 +86,11 @@ def test_configurations_find_the_optimum_that_best_fit_misses():
     assert (bins_for(lengths, 100, 5), sum(bins.count for bins in greedy)) == (900, 1100)
 
 
+def test_rounding_wastes_next_to_nothing_where_small_items_abound():
+    lengths = np.random.default_rng(0).lognormal(6.2, 1, 20_000).astype(int) % 2048 + 1
+    assert bins_for(lengths.tolist(), 2048, bin_plan.GROUPS) < 1.0005 * lengths.sum() / 2048
+
+
 def test_groups_have_equal_cardinality_and_are_rounded_up():
     groups = bin_plan.linear_groups(np.bincount([3, 4, 4, 4, 5, 7, 8, 9, 9]), 3)
     members = {size: np.repeat(np.arange(10), own).tolist() for size, own in groups.items()}
