@@ -3,6 +3,8 @@
 A paragraph is a line. A section ends at a blank line, or after a paragraph whose hash says so;
 boundaries that depend on content keep an insertion from shifting all later sections. Each level is
 hashed under its own tag and sections include the line breaks, so equal roots mean equal texts.
+
+A paragraph also lists short hashes of its sentences, which tell how much of it an edit has left.
 """
 
 from collections.abc import Sequence
@@ -17,13 +19,21 @@ from roadledger.llm.corpus import whole_text
 _LINE = r"[^\r\n]++[\r\n]*+|[\r\n]++"
 # A paragraph whose hash sorts before this digit, one in eight, ends its section.
 _SECTION_END_BELOW = "2"
-_HASH_DIGITS = 64
+# A sentence. One under 16 characters runs on into the next, which bounds their number.
+_SENTENCE = r"(?s)\S.{0,14}+[^.!?。]*+[.!?。]*+"
 
 
 def _hash(tag: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(tag), content), 256).alias("hash")
 
 
+def _sentences(paragraph: Column) -> Column:
+    """Each one's hash and its length with a separator, as `hash:length`."""
+    # As text, because Spark intersects arrays of structs in quadratic time.
+    found = F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0)
+    return F.transform(found, lambda each: F.concat_ws(":", F.xxhash64(each), F.length(each) + 1))
+
+
 def _paragraphs(lines: Column) -> Column:
     def paragraph(line: Column, reach: Column) -> Column:
         body = F.rtrim(line, F.lit("\r\n"))
@@ -33,6 +43,7 @@ def _paragraphs(lines: Column) -> Column:
             start.alias("start"),
             (start + F.length(body)).alias("end"),
             F.substr(line, F.length(body) + 1).alias("breaks"),
+            _sentences(body).alias("sentences"),
         )
 
     return F.zip_with(lines, running(F.transform(lines, lambda line: F.length(line))), paragraph)
@@ -60,7 +71,8 @@ def _sections(paragraphs: Column) -> Column:
 def merkle_tree(text: Column | str = "text") -> Column:
     """A text's tree: its root `hash` and `sections`, each with a `hash` and `paragraphs`.
 
-    A paragraph has a `hash`, its `start` and `end` in code points, and the `breaks` that follow it.
+    A paragraph has a `hash`, its `start` and `end` in code points, the `breaks` that follow it, and
+    its `sentences`.
     """
 
     def root(sections: Column) -> Column:
@@ -71,24 +83,22 @@ def merkle_tree(text: Column | str = "text") -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """How alike two trees are, from 0 to 1: the Jaccard index of their paragraphs, by length.
+    """How alike two trees are, from 0 to 1: the Jaccard index of their sentences, by length.
 
-    Equal roots give 1 at once. So do texts that only order or repeat their paragraphs differently.
+    Equal roots give 1 at once. Texts that only order or repeat their sentences differently give 1
+    too, and different texts of nothing but white space give 0.
     """
 
     def leaves(tree: Column) -> Column:
-        # As text, because Spark intersects arrays of structs in quadratic time.
-        return F.transform(
-            F.flatten(tree["sections"]["paragraphs"]),
-            lambda each: F.concat(each["hash"], (each["end"] - each["start"] + 1).cast("string")),
-        )
+        return F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
 
     def weight(found: Column) -> Column:
-        return array_sum(found, lambda leaf: F.substr(leaf, F.lit(_HASH_DIGITS + 1)).cast("int"))
+        return array_sum(found, lambda leaf: F.substring_index(leaf, ":", -1).cast("int"))
 
     shared = weight(F.array_intersect(leaves(one), leaves(other)))
     in_all = weight(F.array_union(leaves(one), leaves(other)))
-    return F.when(one["hash"] == other["hash"], 1.0).otherwise(shared / in_all)
+    overlap = shared / F.greatest(in_all, F.lit(1.0))
+    return F.when(one["hash"] == other["hash"], 1.0).otherwise(overlap)
 
 
 def fingerprint_texts(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:

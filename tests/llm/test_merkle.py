@@ -50,6 +50,18 @@ def test_likeness_is_the_shared_length_of_paragraphs(spark):
     assert_rows(result.select("new_fingerprint", "near_new"), expected)
 
 
+def test_an_edit_inside_a_paragraph_leaves_its_other_sentences_alike(spark):
+    first, second, third = (f"This is sentence {n}." for n in range(3))
+    cases = {
+        (f"{first} {second}", f"{first} {third}"): 1 / 3,
+        (f"{first} {second}", f"{second}\n{first}"): 1.0,
+        (f"{first} {second} {third}", f"{second} {third}"): 2 / 3,
+        (" ", "\n"): 0.0,
+    }
+    result = fingerprint_texts(versions(spark, cases), ["new"])
+    assert_rows(result.select("doc_id", "near_new"), enumerate(cases.values()))
+
+
 def test_edits_are_located_in_both_versions(spark):
     lines = [f"😀{n} " + prose(n, 6).replace("\n", " ") for n in range(300)]
     edited = [*lines[:10], "inserted", *lines[10:100], "rewritten", *lines[101:250], *lines[251:]]
