@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default of 100 is less than one run of the reports compiles.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM only interprets a longer method, so Spark should split such a stage's code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One application serves one user. Isolation would only slow the compiling of generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

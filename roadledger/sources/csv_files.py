@@ -69,19 +69,20 @@ def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     if first.fields is None:
         raise ValueError(f"{first.file_id}: a quote is stray or never closed in the header")
 
-    def fail(problem: str) -> Column:
-        excerpt = F.left("record", F.lit(_QUOTED_IN_ERRORS))
-        return F.raise_error(F.concat("file_id", F.lit(f": {problem}: "), excerpt))
-
     def spelled(names: Column) -> Column:
         return F.lower(F.array_join(names, '","'))
 
+    problem = (
+        F.when(fields.isNull(), "a quote is stray or never closed")
+        .when(F.col("is_first"), "the header differs")
+        .otherwise(f"a record does not have {len(first.fields)} fields")
+    )
+    # One error for all problems keeps the generated code short enough for the JVM to compile it.
+    message = F.concat_ws(": ", "file_id", problem, F.substring("record", 1, _QUOTED_IN_ERRORS))
     is_data = (
-        F.when(fields.isNull(), fail("a quote is stray or never closed"))
-        .when(~F.col("is_first") & (F.size(fields) == len(first.fields)), True)
-        .when(~F.col("is_first"), fail(f"a record does not have {len(first.fields)} fields"))
-        .when(spelled(fields) != spelled(F.lit(first.fields)), fail("the header differs"))
-        .otherwise(False)
+        F.when(~F.col("is_first") & (F.size(fields) == len(first.fields)), True)
+        .when(F.col("is_first") & (spelled(fields) == spelled(F.lit(first.fields))), False)
+        .otherwise(F.raise_error(message))
     )
     names = _column_names([name.replace('""', '"') for name in first.fields])
     values = [field_value(F.get(fields, place)).alias(name) for place, name in enumerate(names)]
