@@ -1,8 +1,9 @@
 """What one URL is, which rule fits it, and where its page says that it really lives."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import urljoin
 
@@ -46,23 +47,36 @@ def _ascii_lower(text: str) -> str:
     return text.encode().lower().decode()
 
 
+def _domains(host: str) -> Iterator[str]:
+    """The domains that a host lies in, from the top-level one down to the host itself."""
+    dot = len(host)
+    while dot >= 0:
+        dot = host.rfind(".", 0, dot)
+        yield host[dot + 1 :]
+
+
 def index_rules(rules: Iterable[Rule]) -> dict[str, list[tuple[str, str]]]:
-    """The paths and verdicts for each host, as `best_rule` needs them."""
+    """The paths and verdicts for each host, as `best_rule` needs them.
+
+    The domains above a host are entered too, so that a search can stop at the first unknown one,
+    however many labels its own host has.
+    """
     index = {}
     for verdict, host, path in rules:
         if verdict not in (ALLOW, BLOCK) or not host:
             raise ValueError(f"a rule must allow or block a host: {verdict} {host}{path}")
-        index.setdefault(_ascii_lower(host), []).append((path, verdict))
+        for domain in _domains(_ascii_lower(host)):
+            index.setdefault(domain, [])
+        index[_ascii_lower(host)].append((path, verdict))
     return index
 
 
 def best_rule(url: Url, index: dict[str, list[tuple[str, str]]]) -> Rule | None:
     """The longest rule that fits; of equally long ones, one that allows."""
-    domains = [url.host, *(url.host[dot.end() :] for dot in re.finditer(r"\.", url.host))]
     fitting = [
         Rule(verdict, domain, path)
-        for domain in domains
-        for path, verdict in index.get(domain, ())
+        for domain in takewhile(lambda domain: domain in index, _domains(url.host))
+        for path, verdict in index[domain]
         if url.path.startswith(path)
     ]
     return min(fitting, key=lambda rule: (-len(rule.host + rule.path), rule), default=None)

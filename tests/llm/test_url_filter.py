@@ -1,6 +1,8 @@
 """All sites in this module are made up for the tests."""
 
 import re
+import tracemalloc
+from itertools import product
 
 import pytest
 
@@ -97,3 +99,20 @@ def test_allow_wins_a_tie_and_unknown_verdicts_are_refused():
 
 def test_an_empty_table_gives_no_rows(spark):
     assert filter_urls(pages(spark, []), []).count() == 0
+
+
+def test_every_short_host_gets_the_rule_that_plain_matching_finds():
+    index, labels = index_rules(URL_RULES), ["", "www", "example", "com", "net", "x"]
+    hosts = [".".join(chosen) for size in range(5) for chosen in product(labels, repeat=size)]
+    for host, path in product(hosts, ["", "/", "/en/", "/fr/x"]):
+        url = f"https://{host}{path}"
+        rule = best_rule(Url.parse(url), index)
+        assert (rule and rule.host + rule.path) == plain_verdict(url)[2], url
+
+
+def test_a_host_with_very_many_labels_takes_no_more_memory_than_itself():
+    url, index = Url("a." * 10_000 + "bad.example", "/"), index_rules(RULES)
+    tracemalloc.start()
+    rule, (_, peak) = best_rule(url, index), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rule.verdict == BLOCK and peak < len(url.host)
