@@ -60,10 +60,8 @@ def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     and a file with another header are errors that name the file.
     """
     text, fields = without_carriage_return(F.col("record")), F.col("fields")
-    # The generator keeps Spark from splitting a record again for the check and for every column.
-    split = F.explode(F.array(split_record(text))).alias("fields")
-    records = read_records(spark, path).where(F.col("is_first") | (text != "")).select("*", split)
-    first = records.where("is_first").first()
+    records, headers = read_records(spark, path)
+    first = headers.select("file_id", split_record(text).alias("fields")).first()
     if first is None:
         raise FileNotFoundError(f"no CSV file at {path}")
     if first.fields is None:
@@ -86,7 +84,10 @@ def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     )
     names = _column_names([name.replace('""', '"') for name in first.fields])
     values = [field_value(F.get(fields, place)).alias(name) for place, name in enumerate(names)]
-    return records.where(is_data).select(values)
+    # The generator keeps Spark from splitting a record again for the check and for every column.
+    split = F.explode(F.array(split_record(text))).alias("fields")
+    filled = records.where(F.col("is_first") | (text != ""))
+    return filled.select("*", split).where(is_data).select(values)
 
 
 def read_csv_file(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,14 @@ from roadledger.sources.text_files import read_blocks
 _LONGEST_RECORD = 2**31
 
 
+class Records(NamedTuple):
+    """Rows of a `record`, its `file_id` and whether it `is_first` there."""
+
+    every: DataFrame
+    # Only the first of each file. Unless one of them spans lines, no lines are joined to get them.
+    headers: DataFrame
+
+
 def _pinned_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines whose blocks and `line_id` stay the same in every pass, even if executors are lost."""
     scan = read_blocks(spark.read, path)._jdf
@@ -70,19 +79,23 @@ def _join_lines(
             yield joined(held[0], [0, rest], block if began is None else began)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each `record` of the files at `path`, with its `file_id` and whether it `is_first` there."""
+def read_records(spark: SparkSession, path: str) -> Records:
+    """The records of the files at `path`. A quote that is never closed fails here."""
     lines = _pinned_lines(spark, path)
     # One small row per block at most, and Spark itself keeps a list of all blocks.
     blocks = (
         lines.groupBy("file_id", "block")
-        .agg(F.count_if("odd").alias("odd_lines"), F.min("line_id").alias("first_line"))
+        .agg(
+            F.count_if("odd").alias("odd_lines"),
+            F.min("line_id").alias("first_line"),
+            F.min_by("odd", "line_id").alias("first_is_odd"),
+        )
         .where((F.col("block") == 0) | (F.col("odd_lines") > 0))
         .collect()
     )
     # For each file, in turn: a block where a record begins that it does not end, and where it ends.
     crossings = defaultdict(list)
-    for file_id, block, odd_lines, _ in sorted(blocks):
+    for file_id, block, odd_lines, *_ in sorted(blocks):
         closes = min(len(crossings[file_id]) % 2, odd_lines)
         crossings[file_id] += [block] * (closes + (odd_lines - closes) % 2)
     for file_id, own in crossings.items():
@@ -104,6 +117,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         )
         records = records.where(F.isnull("began")).drop("block").unionByName(crossing)
 
-    first_lines = ", ".join(str(block.first_line) for block in blocks if block.block == 0)
+    openings = [block for block in blocks if block.block == 0]
+    first_lines = ", ".join(str(block.first_line) for block in openings)
     is_first = F.expr(f"line_id IN ({first_lines or -1})").alias("is_first")
-    return records.select("file_id", is_first, F.col("line_text").alias("record"))
+    columns = ["file_id", is_first, F.col("line_text").alias("record")]
+    headers = records if any(block.first_is_odd for block in openings) else lines
+    return Records(records.select(columns), headers.select(columns).where("is_first"))

@@ -96,6 +96,24 @@ def test_an_outsized_file_is_read_by_many_tasks(spark, tmp_path, small_blocks, b
     assert_rows(table, rows)
 
 
+def test_line_breaks_in_fields_add_no_pass_to_opening_a_file(spark, tmp_path, small_blocks):
+    def jobs_to_open(name, field):
+        path = written(tmp_path / name, "CRASH_ID,DAMAGED_PROPERTY\n" + f'7,"{field}"\n' * 10)
+        spark.sparkContext.setJobGroup(path, "")
+        read_csv(spark, path, RECORD_SCHEMAS["damages"])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+
+    assert jobs_to_open("broken.csv", "GATE\n" * 1000) == jobs_to_open("whole.csv", "GATE " * 1000)
+
+
+@pytest.mark.parametrize("name_lines", [1, 5000])
+def test_a_header_may_span_lines_and_blocks(spark, tmp_path, small_blocks, name_lines):
+    name = "NOTE\n" * name_lines
+    path = written(tmp_path / "d.csv", f'CRASH_ID,"{name}",DAMAGED_PROPERTY\n7,x,FENCE\n')
+    assert_rows(read_csv(spark, path, RECORD_SCHEMAS["damages"]), [(7, "FENCE")])
+
+
 @pytest.mark.parametrize("block_size", ["128m", "40k", "2k"])
 @pytest.mark.parametrize(
     ("lines", "outcome"),
