@@ -1,12 +1,12 @@
 """Rankings. Ties are always broken by a key, so results never depend on partitioning."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.scalars import lenient_int_cast
-from roadledger.operators.aggregates import group_count
+from roadledger.operators.aggregates import group_count, group_sum
 from roadledger.operators.checkpoints import checkpoint
 
 
@@ -43,14 +43,30 @@ def most_frequent(frame: DataFrame, column: str, k: int, name: str = "count") ->
     return top_k(group_count(frame, column, name=name), largest_first(name, column), k)
 
 
+def _domain(counts: DataFrame, column: str, k: int) -> DataFrame:
+    order = largest_first("count", column)
+    ranked = top_k(counts, order, k).withColumn("place", F.row_number().over(Window.orderBy(order)))
+    return ranked.where(F.col(column).isNotNull() & lenient_int_cast(F.col(column)).isNull())
+
+
 def top_k_domain(frame: DataFrame, column: str, k: int) -> DataFrame:
     """The `k` most frequent values with `count` and `place`, less null and numeric codes.
 
     Codes are removed after the ranking and are not replaced, so places can have gaps.
     """
-    place = F.row_number().over(Window.orderBy(*largest_first("count", column)))
-    ranked = most_frequent(frame, column, k).withColumn("place", place)
-    return ranked.where(F.col(column).isNotNull() & lenient_int_cast(F.col(column)).isNull())
+    return _domain(group_count(frame, column), column, k)
+
+
+def top_k_domains(frame: DataFrame, sizes: Mapping[str, int]) -> dict[str, DataFrame]:
+    """The `top_k_domain` of several columns, each with its own `k`.
+
+    All start from the counts of the columns' combinations, so one query reads `frame` once for all.
+    """
+    together = group_count(frame, *sizes)
+    return {
+        column: _domain(group_sum(together, column, of=F.col("count"), name="count"), column, k)
+        for column, k in sizes.items()
+    }
 
 
 def with_standing(groups: DataFrame, measure: str) -> DataFrame:

@@ -24,7 +24,7 @@ from roadledger.operators.ranking import (
     most_frequent,
     rank_slice,
     top_k,
-    top_k_domain,
+    top_k_domains,
     top_per_group,
 )
 from roadledger.plans.unit_facts import facts, marked, per_unit
@@ -127,10 +127,10 @@ def ordinary_looking_units(
 ) -> DataFrame:
     """Vehicle rows whose plate state and colour are both among the commonest of all vehicles."""
     units = read_table(spark, source, "units")
-    admitted = units
-    for column, k in (("veh_lic_state_id", states), ("veh_color_id", colours)):
-        admitted = semi_join_domain(admitted, top_k_domain(units, column, k), column)
-    return admitted.select(*UNIT_KEY, "veh_make_id", "veh_lic_state_id", "veh_color_id")
+    domains = top_k_domains(units, {"veh_lic_state_id": states, "veh_color_id": colours})
+    for column, domain in domains.items():
+        units = semi_join_domain(units, domain, column)
+    return units.select(*UNIT_KEY, "veh_make_id", "veh_lic_state_id", "veh_color_id")
 
 
 def speeding_makes(

@@ -100,6 +100,14 @@ def test_filters_reach_the_scans(spark, sample_dir, settings):
     assert "StringContains(charge,SPEED)" in plan and "In(drvr_lic_type_id" in plan
 
 
+def test_states_and_colours_are_ranked_in_one_pass(spark, sample_dir, settings):
+    settings({**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "10000"})
+    result = analyses.speeding_makes(spark, sample_dir)
+    result.collect()
+    executed = plan_of(result).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan.*/units\.parquet", executed)) == 2
+
+
 def test_a_hot_key_in_the_person_vehicle_join_is_split(spark, sample_dir, settings, monkeypatch):
     settings(SKEW_SHOWS)
     people, units = (read_table(spark, sample_dir, name) for name in ("primary_person", "units"))
