@@ -1,8 +1,7 @@
 """Score texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
 Each order is interpolated with the one below, down to add-one unigrams, and a context is trusted
-more the more often it was seen. The model is slightly deficient: the share of the n-grams that are
-too rare to store is not handed on to the lower orders.
+more the more often it was seen. By default every n-gram is stored, even if it was seen only once.
 """
 
 import math
@@ -33,7 +32,8 @@ from roadledger.session import shuffle_partitions
 
 ORDER = 3
 # An n-gram of two or more words is stored once it was seen this often, which is a power of two.
-MIN_COUNT = 2
+# Above 1 the model is deficient: the share of the rarer ones is not handed on to the lower orders.
+MIN_COUNT = 1
 # A context seen c times has the weight MAX_TRUST * c / (c + PRIOR_COUNT) against the shorter one.
 MAX_TRUST, PRIOR_COUNT = 0.4, 200.0
 # About the most n-grams that one task adds up.

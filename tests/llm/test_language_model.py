@@ -41,7 +41,7 @@ def trigram_scorer(texts, whole):
 
     def stored(gram):
         count = counts[gram]
-        return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count >= min(len(gram), 2) else 0
+        return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count else 0
 
     def chance(word, *longer):
         result = (stored(word) + 1) / whole
@@ -73,6 +73,15 @@ def test_the_query_matches_plain_counting(spark, sample_dir):
     assert sum(row[6] for row in unseen) > sum(row[5] for row in unseen)
 
 
+def test_ngrams_seen_once_count_towards_the_score(spark):
+    text = " ".join(f"word{n}" for n in range(200))
+    *_, whole = unigram_scorer([text])
+    docs = documents(spark, [(1, text)])
+    model = BloomLanguageModel.fit(docs)
+    for scored in (model.score(docs), model.score(docs, broadcast_bytes=0)):
+        assert scored.first()["score"] == pytest.approx(trigram_scorer([text], whole)(text), abs=1)
+
+
 def test_unigram_scores_are_exact_whichever_words_are_broadcast(spark, as_if_large):
     base, *_ = unigram_scorer(text for _, text in ROWS[::2])
     vocabulary = Vocabulary.count(documents(spark, ROWS[::2]))
