@@ -23,6 +23,17 @@ RANDOM = "random"
 KINDS = [*(shape[0] for shape in SHAPES), RANDOM]
 # The tokens that are tested for randomness. Shorter ones cannot be told from language.
 TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+"
+# No encoding has both kinds of separator, so a token that does, such as a path, is tested in parts:
+# those without separators, and those with one kind, less any plain words at their ends.
+_SEPARATORS, _WORD = ("+/", "_-"), "[a-z]{3,15}"
+_PARTS = [
+    r"[A-Za-z0-9]{16,}+",
+    *(
+        rf"(?<![A-Za-z0-9])(?!{_WORD}[{own}])[A-Za-z0-9{own}]{{16,}}"
+        rf"(?![A-Za-z0-9])(?<![{own}]{_WORD})"
+        for own in _SEPARATORS
+    ),
+]
 FALSE_DISCOVERY_RATE = 0.05
 PLACEHOLDER = "[SECRET]"
 
@@ -55,6 +66,18 @@ def _known_spans(text: Column, kind: str, pattern: str, group: int, least: int)
     return F.filter(spans, lambda each: each["end"] - each["start"] >= least)
 
 
+def _encodable(match: Column) -> Column:
+    """The match alone, or its distinct parts if it mixes separators. Parts may overlap."""
+    token = match["value"]
+
+    def parts(start: Column) -> Column:
+        found = F.array_distinct(F.concat(*[_matches(token, pattern) for pattern in _PARTS]))
+        return F.transform(found, lambda part: part.withField("end", start + part["end"]))
+
+    one, other = (token.rlike(f"[{own}]") for own in _SEPARATORS)
+    return F.when(one & other, let(match["end"] - F.length(token), parts)).otherwise(F.array(match))
+
+
 def _tested(match: Column) -> Column:
     return F.struct(
         (match["end"] - F.length(match["value"])).alias("start"),
@@ -63,6 +86,24 @@ def _tested(match: Column) -> Column:
     )
 
 
+def _outermost(tokens: Column) -> Column:
+    """The tokens that do not lie within another, so that a key and its parts count once."""
+
+    def widest_first(token: Column) -> Column:
+        start, end = token["start"], token["end"]
+        return F.struct(start.alias("start"), (-end).alias("order"), end.alias("end"))
+
+    def select(ordered: Column, reach: Column) -> Column:
+        return F.filter(
+            ordered, lambda token, at: token["end"] > F.coalesce(F.get(reach, at - 1), F.lit(0))
+        )
+
+    return let(
+        F.sort_array(F.transform(tokens, widest_first)),
+        lambda ts: let(running(ts["end"], F.greatest), lambda reach: select(ts, reach)),
+    )
+
+
 def _named(span: Column) -> Column:
     kind = F.lit(KINDS)[span["rank"]]
     return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
@@ -85,8 +126,10 @@ def find_secrets(
     # Built in steps, because Spark's analyzer gives up on lambdas that are nested too deeply.
     return (
         docs.withColumn(output, _matches(text, TOKEN))
+        .withColumn(output, F.flatten(F.transform(so_far, _encodable)))
         .withColumn(output, F.transform(so_far, _tested))
         .withColumn(output, discoveries(so_far, false_discovery_rate))
+        .withColumn(output, _outermost(so_far))
         .withColumn(output, F.transform(F.sort_array(F.concat(*known, random)), _named))
     )
 
