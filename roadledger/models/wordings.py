@@ -1,7 +1,7 @@
 """Trace hand-typed texts to the wording that was meant, give or take slips and added remarks.
 
-The common wordings are few, so every text is searched for all of them. Whatever that leaves,
-however rare, is grouped by shared keys, which never compares texts in pairs.
+The common wordings are few, so every text is searched for all of them. Whatever that leaves is
+grouped into slips of one another, and then searched in the same way for those groups' wordings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,37 +13,33 @@ from roadledger.operators.aggregates import group_count
 from roadledger.operators.checkpoints import Checkpoint, checkpoint
 from roadledger.operators.graphs import connected_components
 from roadledger.operators.joins import lookup_join, merge_join
-from roadledger.operators.ranking import largest_first, top_per_group
+from roadledger.operators.ranking import top_per_group
 from roadledger.session import shuffle_partitions
 
 # A wording has at least this many uses. It is common with this share, so at most 2,000 are.
 LEAST_USES = 3
 COMMON_SHARE = 0.0005
-# A text contains a common wording if it has this share of the wording's trigrams, in order. Of a
+# A text contains a wording if it has this share of the wording's trigrams, in order. Of a
 # short wording it may lack up to half, as long as two swapped letters can account for that.
 MIN_CONTAINMENT = 0.6
 TRIGRAMS_PER_SWAP = 4
 # Trigrams are in order if all are shifted alike, give or take this many lost or added letters.
 SHIFT_SLACK = 4
-# Texts of these lengths can be slips of one another. In a shorter one a letter changes the meaning,
-# and a longer one is a narrative, which is searched for phrases of up to this many words instead.
-SLIP_LENGTHS = (8, 120)
-PHRASE_WORDS = 12
+# Texts this long can be grouped as slips of each other. In shorter ones a letter changes the sense.
+LEAST_SLIP_LENGTH = 8
 
 
-def _common_wordings(texts: Checkpoint) -> DataFrame:
-    """The `node` of each text that contains a common wording, with the one that fits best."""
-    least_uses = max(LEAST_USES, least_count(COMMON_SHARE, texts.metrics["uses"]))
+def _contained_wordings(texts: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each text's `node` with every `wording` in it, and the trigrams `shared` and `missing`."""
     # Only a trigram's first place in a wording counts, or repetitive texts would multiply.
     pieces = (
-        texts.frame.where(F.col("uses") >= least_uses)
-        .withColumn("pieces", F.size(F.array_distinct(trigrams("text"))))
-        .select("*", F.posexplode(trigrams("text")).alias("place", "piece"))
-        .groupBy(F.col("text").alias("wording"), "uses", "pieces", "piece")
+        wordings.withColumn("pieces", F.size(F.array_distinct(trigrams("wording"))))
+        .select("*", F.posexplode(trigrams("wording")).alias("place", "piece"))
+        .groupBy("wording", "uses", "pieces", "piece")
         .agg(F.min("place").alias("own_place"))
     )
     # Adaptive execution would size the tasks by the texts and not by their many trigrams.
-    spread = texts.frame.repartition(shuffle_partitions(texts.frame.sparkSession), "node")
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "node")
     found = spread.select("node", F.posexplode(trigrams("text")).alias("place", "piece"))
     # Each shift counts in two overlapping bands, so that close shifts always share one.
     band = F.floor((F.col("place") - F.col("own_place")) / SHIFT_SLACK)
@@ -52,17 +48,31 @@ def _common_wordings(texts: Checkpoint) -> DataFrame:
 
     shared = F.least("count", "pieces")
     missing = F.col("pieces") - shared
-    # The longest wording that is all there wins; frequency favours a wording over its common slips.
-    # The further into a text, the more places there were for a likeness by chance.
-    fit = shared - 2 * missing + 2 * F.log("uses") - 3 * F.log(F.greatest("band", F.lit(1)))
     one_swap = missing <= F.least(shared, F.lit(TRIGRAMS_PER_SWAP))
     candidates = group_count(hits, "node", "wording", "uses", "pieces", "band").where(
         (shared >= MIN_CONTAINMENT * F.col("pieces")) | one_swap
     )
+    return candidates.withColumns({"shared": shared, "missing": missing})
+
+
+def _best_wordings(texts: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The `node` of each text that contains one of the wordings, with the one that fits best."""
+    shared, missing = F.col("shared"), F.col("missing")
+    # The longest wording that is all there wins; frequency favours a wording over its common slips.
+    # The further into a text, the more places there were for a likeness by chance.
+    fit = shared - 2 * missing + 2 * F.log("uses") - 3 * F.log(F.greatest("band", F.lit(1)))
+    candidates = _contained_wordings(texts, wordings)
     best = top_per_group(candidates, ["node"], [fit.desc(), F.asc("band"), F.asc("wording")])
     return best.select("node", "wording")
 
 
+def _common_wordings(texts: Checkpoint) -> DataFrame:
+    """The `node` of each text that contains a common wording, with the one that fits best."""
+    least_uses = max(LEAST_USES, least_count(COMMON_SHARE, texts.metrics["uses"]))
+    common = texts.frame.where(F.col("uses") >= least_uses).withColumnRenamed("text", "wording")
+    return _best_wordings(texts.frame, common)
+
+
 def most_used(text: str, uses: str = "uses") -> Column:
     """An aggregate: the text with the most uses, and of several the least."""
     return F.min(F.struct(-F.col(uses), text))[text]
@@ -77,7 +87,7 @@ def _group_slips(texts: DataFrame) -> DataFrame:
     variants = F.transform(
         F.sequence(F.lit(1), length + 1), lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, 1))
     )
-    keys = texts.where(length.between(*SLIP_LENGTHS)).select(
+    keys = texts.where(length >= LEAST_SLIP_LENGTH).select(
         "node", F.explode(F.array_distinct(variants)).alias("variant")
     )
     sharers = keys.groupBy("variant").agg(F.min("node").alias("hub"), row_count())
@@ -92,27 +102,36 @@ def _group_slips(texts: DataFrame) -> DataFrame:
     return lookup_join(members, checkpoint(groups), ["group"])
 
 
+def _without_remarks(wordings: DataFrame) -> DataFrame:
+    """Each `wording` with its `uses`, unless it only adds words to a more used one.
+
+    One swap at most may set them apart, or different offences with similar names would merge.
+    """
+
+    def word_count(text: str) -> Column:
+        return F.size(F.split(text, " "))
+
+    texts = wordings.select("node", "wording", "uses").toDF("node", "text", "own_uses")
+    slack = F.when(F.length("wording") >= LEAST_SLIP_LENGTH, TRIGRAMS_PER_SWAP).otherwise(0)
+    remarked = merge_join(_contained_wordings(texts, wordings), texts, ["node"]).where(
+        (F.col("uses") > F.col("own_uses"))
+        & (word_count("text") > word_count("wording"))
+        & (F.col("missing") <= slack)
+        & (F.col("shared") >= MIN_CONTAINMENT * F.col("pieces"))
+    )
+    return merge_join(wordings, remarked.select("node"), ["node"], "left_anti").drop("node")
+
+
 def _rare_wordings(texts: DataFrame) -> DataFrame:
-    """Each `text` with the `wording` of its group of slips, or a more used one that it quotes."""
+    """Each `text` with the rare `wording` that it contains, or else that of its group of slips."""
     grouped = checkpoint(_group_slips(texts)).frame
-    quotable = grouped.where(F.col("group_uses") >= LEAST_USES)
-    quotable = quotable.select("node", "wording", "group_uses").toDF("phrase", "quoted", "weight")
-    words, start = F.col("words"), F.col("start")
-    longest = F.least(F.size(words) - start + 1, F.lit(PHRASE_WORDS))
-    from_start = F.transform(
-        F.sequence(F.lit(1), longest),
-        lambda count: F.xxhash64(F.array_join(F.slice(words, start, count), " ")),
-    )
-    phrases = (
-        grouped.select("node", "group_uses", F.split("text", " ").alias("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words))))
-        .select("node", "group_uses", F.explode(from_start).alias("phrase"))
-    )
-    quotes = lookup_join(phrases, checkpoint(quotable), ["phrase"])
-    quotes = quotes.where(F.col("weight") > F.col("group_uses")).select("node", "quoted", "weight")
-    best = top_per_group(quotes, ["node"], largest_first("weight", "quoted"))
+    used = grouped.where((F.col("text") == F.col("wording")) & (F.col("group_uses") >= LEAST_USES))
+    used = used.select("node", "wording", F.col("group_uses").alias("uses"))
+    wordings = checkpoint(_without_remarks(used))
+    untraced = lookup_join(grouped, wordings, ["wording"], "left_anti", spread_by=["node"])
+    best = _best_wordings(untraced, wordings.frame).toDF("node", "contained")
     traced = merge_join(grouped, best, ["node"], "left")
-    return traced.select("text", F.coalesce("quoted", "wording").alias("wording"))
+    return traced.select("text", F.coalesce("contained", "wording").alias("wording"))
 
 
 def trace_wordings(uses: DataFrame) -> DataFrame:

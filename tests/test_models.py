@@ -19,6 +19,7 @@ from roadledger.models.classifiers import alcohol_from_charges_model, injury_ris
 from roadledger.models.damage_ratings import make_damage_ratings
 from roadledger.models.nowcast import reporting_nowcast
 from roadledger.models.offence_families import charge_offence_families
+from roadledger.models.wordings import trace_wordings
 from roadledger.models.zip_segments import zip_risk_segments, zip_risk_shares
 from roadledger.schemas import FACTOR_COLUMNS, RECORD_TABLES, UNIT_KEY
 from roadledger.sources.tables import read_table
@@ -377,3 +378,37 @@ def test_families_join_synonyms_slips_and_remarks(spark, tmp_path):
         families.groupBy("family", "speeding").agg(members).drop("family"),
         [("SPEED" in factor, sorted({*usual, *rare})) for factor, usual, rare in offences],
     )
+
+
+def test_rare_wordings_are_traced_through_slips_and_remarks_at_any_length(spark):
+    # Made-up offences: each wording with its uses, and its variants with theirs.
+    long = (
+        "CARRIED A LOAD OF LOOSE GRAVEL WITHOUT ANY COVER OVER THE BRIDGE DURING HOURS WHEN "
+        "HEAVY GOODS VEHICLES ARE BARRED FROM CROSSING IT"
+    )
+    story = " AND THEN ".join(["HONKED AT SHEEP", "WAVED", "SANG", "REVVED", "SLEPT"] * 2)
+    wordings = {
+        "SPEEDING": (100_000, {"SPEEIDNG ON VELBY RD": 1}),
+        "WRONG SIDE OF DIVIDER": (
+            9,
+            {
+                "WRONG SDIE OF DIVIDER ON VELBY RD": 1,
+                "WRONG SIDE OF DIVIDER ON ELM RD": 3,
+                "WRONG SIDE OF DIVIDER ON ELM RD AT DUSK": 1,
+                "WRONG SIDE OF DIVDIER NEAR SCHOOL": 3,
+                "NOTE " * 100 + "WROGN SIDE OF DIVIDER": 1,
+            },
+        ),
+        long: (3, {long.replace("GRAVEL", "GRAEVL"): 1, f"{long} ON ELM RD": 1}),
+        story: (1, {story.replace("SANG", "SNAG", 1): 1}),
+        "PARKED ON FOOTPATH": (5, {}),
+        "PARKED ON FOOTBRIDGE": (4, {"PARKED ON FOOTBRIGDE ALL DAY": 1}),
+        "KEPT A GOAT": (1, {}),
+    }
+    rows = [
+        (text, count, wording)
+        for wording, (uses, variants) in wordings.items()
+        for text, count in {wording: uses, **variants}.items()
+    ]
+    texts = spark.createDataFrame(rows, "text string, uses long, meant string")
+    assert_rows(trace_wordings(texts.drop("meant")), tuples(texts.drop("uses")))
