@@ -1,27 +1,24 @@
 """Cut CSV files into records, with many tasks to a file even if its fields hold line breaks.
 
-A line break ends a record if an even number of quotes came before it in the file. So a first pass
-only counts the lines with an odd number in each block, and then every block can be cut on its own.
+A line break ends a record if an even number of quotes came before it in the file. So the lines with
+an odd number are counted within each block, and only the blocks' totals are added up per file.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby, pairwise
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.csv_fields import has_odd_quotes
+from roadledger.operators.checkpoints import Checkpoint, checkpoint
+from roadledger.operators.joins import lookup_join
+from roadledger.session import shuffle_partitions
 from roadledger.sources.text_files import read_blocks
 
 # No Spark string is longer, so quotes that lie further apart cannot belong together.
 _LONGEST_RECORD = 2**31
+_BLOCK_KEY = ["file_id", "block"]
+_RECORD_COLUMNS = ["file_id", "is_first", "record"]
 
 
 class Records(NamedTuple):
@@ -32,94 +29,63 @@ class Records(NamedTuple):
     headers: DataFrame
 
 
-def _pinned_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines whose blocks and `line_id` stay the same in every pass, even if executors are lost."""
-    scan = read_blocks(spark.read, path)._jdf
-    planned = scan.queryExecution().toRdd()
-    pinned = spark._jsparkSession.internalCreateDataFrame(planned, scan.schema(), False)
-    return DataFrame(pinned, spark).withColumns(
-        {"line_id": F.monotonically_increasing_id(), "odd": has_odd_quotes(F.col("line_text"))}
-    )
-
-
-def _single_block_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ends = [pc.run_end_encode(batch[key]).run_ends.to_pylist() for key in ("file_id", "block")]
-        for start, stop in pairwise(sorted({0}.union(*ends))):
-            yield batch.slice(start, stop - start)
-
-
-def _join_lines(
-    batches: Iterator[pa.RecordBatch], crossings: dict[str, list[int]]
-) -> Iterator[pa.RecordBatch]:
-    """Join the lines of each record. A piece of one that crosses blocks says where it `began`."""
-
-    def joined(lines: pa.RecordBatch, bounds, began: int | None) -> pa.RecordBatch:
-        groups = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines["line_text"])
-        firsts = lines.select(["file_id", "block", "line_id"]).take(bounds[:-1])
-        firsts = firsts.append_column("began", pa.repeat(pa.scalar(began, pa.int64()), len(firsts)))
-        return firsts.append_column("line_text", pc.binary_join(groups, "\n"))
-
-    def block_of(part: pa.RecordBatch) -> tuple[str, int]:
-        return part["file_id"][0].as_py(), part["block"][0].as_py()
-
-    for (file_id, block), parts in groupby(_single_block_parts(batches), block_of):
-        earlier = bisect_left(crossings.get(file_id, []), block)
-        began, held = crossings[file_id][earlier - 1] if earlier % 2 else None, []
-        for part in parts:
-            lines = pa.concat_batches([*held, part])
-            odd = lines["odd"].to_numpy(zero_copy_only=False)
-            bounds = np.append(0, np.flatnonzero(np.cumsum(odd) % 2 == (began is not None)) + 1)
-            if began is not None and len(bounds) > 1:
-                yield joined(lines, bounds[:2], began)
-                began, bounds = None, bounds[1:]
-            yield joined(lines, bounds, None)
-            held = [lines.slice(bounds[-1])]
-        if rest := len(held[0]):
-            yield joined(held[0], [0, rest], block if began is None else began)
-
-
-def read_records(spark: SparkSession, path: str) -> Records:
-    """The records of the files at `path`. A quote that is never closed fails here."""
-    lines = _pinned_lines(spark, path)
-    # One small row per block at most, and Spark itself keeps a list of all blocks.
-    blocks = (
-        lines.groupBy("file_id", "block")
+def _block_totals(lines: DataFrame) -> Checkpoint:
+    """Each block with its `first_line`, and the file's odd lines before it as `odd_before`."""
+    block, odd_lines, odd_before = F.col("block"), F.col("odd_lines"), F.col("odd_before")
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opened_in = F.max(F.when(odd_lines > 0, block)).over(earlier)
+    too_long = (odd_before % 2 == 1) & (block - opened_in > _LONGEST_RECORD)
+    left_open = F.lead("block").over(in_file).isNull() & ((odd_before + odd_lines) % 2 == 1)
+    totals = (
+        lines.groupBy(_BLOCK_KEY)
         .agg(
             F.count_if("odd").alias("odd_lines"),
             F.min("line_id").alias("first_line"),
             F.min_by("odd", "line_id").alias("first_is_odd"),
         )
-        .where((F.col("block") == 0) | (F.col("odd_lines") > 0))
-        .collect()
+        .withColumn("odd_before", F.sum(odd_lines).over(in_file) - odd_lines)
+        .withColumn("broken", too_long | left_open)
+    )
+    return checkpoint(
+        totals,
+        broken_file=F.min(F.when(F.col("broken"), F.col("file_id"))),
+        odd_lines=F.sum(odd_lines),
+        odd_headers=F.count_if((block == 0) & F.col("first_is_odd")),
     )
-    # For each file, in turn: a block where a record begins that it does not end, and where it ends.
-    crossings = defaultdict(list)
-    for file_id, block, odd_lines, *_ in sorted(blocks):
-        closes = min(len(crossings[file_id]) % 2, odd_lines)
-        crossings[file_id] += [block] * (closes + (odd_lines - closes) % 2)
-    for file_id, own in crossings.items():
-        if len(own) % 2 or any(b - a > _LONGEST_RECORD for a, b in zip(own[::2], own[1::2])):
-            raise ValueError(f"{file_id}: a quote is stray or never closed")
 
-    records = lines
-    if any(block.odd_lines for block in blocks):
-        records = lines.mapInArrow(
-            partial(_join_lines, crossings={name: own for name, own in crossings.items() if own}),
-            "file_id string, block long, line_id long, began long, line_text string",
-        )
-    if any(crossings.values()):
-        pieces = F.sort_array(F.collect_list(F.struct("block", "line_text")))["line_text"]
-        crossing = records.dropna(subset="began").groupBy("file_id", "began")
-        crossing = crossing.agg(
-            F.min_by("line_id", "block").alias("line_id"),
-            F.array_join(pieces, "\n").alias("line_text"),
-        )
-        records = records.where(F.isnull("began")).drop("block").unionByName(crossing)
 
-    openings = [block for block in blocks if block.block == 0]
-    first_lines = ", ".join(str(block.first_line) for block in openings)
-    is_first = F.expr(f"line_id IN ({first_lines or -1})").alias("is_first")
-    columns = ["file_id", is_first, F.col("line_text").alias("record")]
-    headers = records if any(block.first_is_odd for block in openings) else lines
-    return Records(records.select(columns), headers.select(columns).where("is_first"))
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The records of `lines`. A file's odd lines take turns to begin and to end a longer one."""
+    in_block = Window.partitionBy(_BLOCK_KEY).orderBy("line_id")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Adaptive execution would size the tasks by compressed bytes and not by the work of parsing.
+    spread = lines.repartition(shuffle_partitions(lines.sparkSession), *_BLOCK_KEY)
+    counted = spread.withColumn("odd_so_far", F.col("odd_before") + F.count_if("odd").over(so_far))
+    is_piece = F.col("odd") | (F.col("odd_so_far") % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line_id", "record")))["record"]
+    joined = (
+        counted.where(is_piece)
+        .groupBy("file_id", F.ceil(F.col("odd_so_far") / 2))
+        .agg(F.bool_or("is_first").alias("is_first"), F.array_join(pieces, "\n").alias("record"))
+    )
+    return counted.where(~is_piece).select(_RECORD_COLUMNS).union(joined.select(_RECORD_COLUMNS))
+
+
+def read_records(spark: SparkSession, path: str) -> Records:
+    """The records of the files at `path`. A quote that is never closed fails here."""
+    scan = read_blocks(spark.read, path).withColumnRenamed("line_text", "record")
+    marks = {"line_id": F.monotonically_increasing_id(), "odd": has_odd_quotes(F.col("record"))}
+    # Blocks and ids depend on how the scan is planned, so they are fixed before further use.
+    saved = checkpoint(scan.withColumns(marks)).frame
+    blocks = _block_totals(saved)
+    if broken_file := blocks.metrics["broken_file"]:
+        raise ValueError(f"{broken_file}: a quote is stray or never closed")
+
+    is_first = (F.col("block") == 0) & (F.col("line_id") == F.col("first_line"))
+    lines = lookup_join(saved, blocks, _BLOCK_KEY, spread_by=["line_id"])
+    lines = lines.withColumn("is_first", is_first)
+    unjoined = lines.select(_RECORD_COLUMNS)
+    records = _join_lines(lines) if blocks.metrics["odd_lines"] else unjoined
+    headers = records if blocks.metrics["odd_headers"] else unjoined
+    return Records(records, headers.where("is_first"))

@@ -107,6 +107,22 @@ def test_line_breaks_in_fields_add_no_pass_to_opening_a_file(spark, tmp_path, sm
     assert jobs_to_open("broken.csv", "GATE\n" * 1000) == jobs_to_open("whole.csv", "GATE " * 1000)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_lines_are_joined_without_python(
+    spark, tmp_path, small_blocks, settings, capsys, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = [(1, "GATE\n" * 5000), (2, "FENCE"), (3, 'A\n\n"B"\nC'), (4, "D\nE")]
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([DAMAGES["damages"], *rows])
+    table = read_csv(spark, str(tmp_path), RECORD_SCHEMAS["damages"])
+    assert_rows(table, rows * 2)
+    table.explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "InArrow" not in plan and "EvalPython" not in plan
+
+
 @pytest.mark.parametrize("name_lines", [1, 5000])
 def test_a_header_may_span_lines_and_blocks(spark, tmp_path, small_blocks, name_lines):
     name = "NOTE\n" * name_lines
