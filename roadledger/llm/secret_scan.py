@@ -57,13 +57,18 @@ def _span(kind: str, start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"))
 
 
-def _known_spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
+def _known_spans(
+    text: Column, kind: str, pattern: str, group: int, least: int, whole_matches: bool
+) -> Column:
+    def secret(match: Column) -> Column:
+        return F.regexp_extract(match["value"], pattern, group)
+
     def span(match: Column) -> Column:
-        secret = F.regexp_extract(match["value"], pattern, group)
-        return _span(kind, match["end"] - F.length(secret), match["end"])
+        covered = match["value"] if whole_matches else secret(match)
+        return _span(kind, match["end"] - F.length(covered), match["end"])
 
-    spans = F.transform(_matches(text, pattern), span)
-    return F.filter(spans, lambda each: each["end"] - each["start"] >= least)
+    long_enough = F.filter(_matches(text, pattern), lambda match: F.length(secret(match)) >= least)
+    return F.transform(long_enough, span)
 
 
 def _encodable(match: Column) -> Column:
@@ -110,18 +115,23 @@ def _named(span: Column) -> Column:
 
 
 def find_secrets(
-    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, output: str = "secrets"
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    output: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Every row of `docs` with `output`: the spans (`kind`, `start`, `end`) of its text's secrets.
 
     Spans count code points, exclude their end, are sorted by start and may overlap. A null or empty
     text has none, and long texts are searched whole. Each row is judged on its own, so ids, ties
     and repeats do not matter, and an empty table stays empty. A column called `output` is replaced.
+
+    The span of an assignment is its value, or with `whole_matches` all of it from the keyword on.
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("the false-discovery rate must lie between 0 and 1")
     text, so_far = whole_text(), F.col(output)
-    known = [_known_spans(text, *shape) for shape in SHAPES]
+    known = [_known_spans(text, *shape, whole_matches) for shape in SHAPES]
     random = F.transform(so_far, lambda token: _span(RANDOM, token["start"], token["end"]))
     # Built in steps, because Spark's analyzer gives up on lambdas that are nested too deeply.
     return (
