@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.measures import exact_total, or_overflow
-from roadledger.operators.aggregates import group_count
+from roadledger.operators.aggregates import group_count, stack
 from roadledger.operators.checkpoints import Checkpoint
 from roadledger.schemas import UNIT_KEY
 from roadledger.session import broadcast_limit, estimated_size, shuffle_partitions
@@ -17,6 +17,10 @@ ROWS_PER_LANE = 10_000
 # The number of salted keys, which bounds their broadcast. Any other key is still joined in full,
 # and holds at most a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
+# A key sets its bits in one 64-bit word of a Bloom filter. About 0.5% of other keys then pass.
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 5
+# The number of words, which bounds a filter's broadcast. A fuller filter only lets more rows pass.
+MAX_FILTER_WORDS = 1 << 20
 
 
 def merge_join(
@@ -96,6 +100,28 @@ def semi_join_domain(frame: DataFrame, domain: DataFrame, column: str) -> DataFr
     return frame.join(F.broadcast(domain.select(column)), column, "left_semi")
 
 
+def _digest(facts: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal keys must hash alike even if one side holds them in a wider type.
+    return F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+
+
+def sift(facts: DataFrame, lookup: Checkpoint, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The facts that may have a match in `lookup`, and all others, which certainly have none.
+
+    They are told apart by a broadcast Bloom filter of the keys, so `facts` is not shuffled.
+    """
+    digest, one = _digest(facts, keys), F.lit(1).cast("long")
+    size = min(lookup.rows // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.pmod(F.shiftright(digest, 32), F.lit(size)).alias("_word")
+    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    singles = [F.call_function("shiftleft", one, place) for place in places]
+    bits = reduce(lambda some, more: some.bitwiseOR(more), singles)
+    words = lookup.frame.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = facts.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(facts.columns), probed.where(~passes).select(facts.columns)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -115,9 +141,7 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     most_lanes = 4 * shuffle_partitions(facts.sparkSession)
-    # Equal keys must hash alike even if one side holds them in a wider type.
-    alike = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
-    digest = F.xxhash64(*alike).alias("_digest")
+    digest = _digest(facts, keys).alias("_digest")
     lanes_needed = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most_lanes))
     hot_keys = (
         group_count(facts, digest)
@@ -144,8 +168,17 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    sparse: bool = False,
 ) -> DataFrame:
-    """Broadcast `lookup` if its measured size allows; otherwise fall back to `salted_join`."""
+    """Broadcast `lookup` if its measured size allows; otherwise fall back to `salted_join`.
+
+    Say `sparse` where most facts have no match: those then stay out of the shuffle. The result is
+    the same either way.
+    """
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.frame), list(keys), how)
-    return salted_join(facts, lookup.frame, keys, how, spread_by)
+    if not sparse:
+        return salted_join(facts, lookup.frame, keys, how, spread_by)
+    likely, unmatched = sift(facts, lookup, keys)
+    joined = salted_join(likely, lookup.frame, keys, how, spread_by)
+    return stack(joined, unmatched) if how in ("left", "left_anti") else joined

@@ -80,7 +80,7 @@ def unit_key_conflicts(spark: SparkSession, source: TableSource) -> DataFrame:
     units = read_table(spark, source, "units").where(P.has_unit_key())
     repeated = group_count(units, *UNIT_KEY, name="row_count").where(F.col("row_count") > 1)
     return (
-        lookup_join(units.select(*UNIT_KEY, *compared), checkpoint(repeated), UNIT_KEY)
+        lookup_join(units.select(*UNIT_KEY, *compared), checkpoint(repeated), UNIT_KEY, sparse=True)
         .distinct()
         .groupBy(*UNIT_KEY, "row_count")
         .agg(

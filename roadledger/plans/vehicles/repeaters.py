@@ -16,4 +16,4 @@ def rows_of_repeaters(units: DataFrame, *columns: Column | str) -> DataFrame:
         .agg(F.min("crash_id").alias("first_crash"), F.max("crash_id").alias("last_crash"))
         .where(F.col("first_crash") < F.col("last_crash"))
     )
-    return lookup_join(rows, checkpoint(repeaters.drop("last_crash")), ["vin"])
+    return lookup_join(rows, checkpoint(repeaters.drop("last_crash")), ["vin"], sparse=True)

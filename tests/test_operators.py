@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.measures import exact_total
 from roadledger.functions.scalars import floor_divide, lenient_int_cast
+from roadledger.operators import joins
 from roadledger.operators.checkpoints import checkpoint
 from roadledger.operators.graphs import connected_components
 from roadledger.operators.joins import counted_join, lookup_join, salted_join
@@ -68,6 +69,16 @@ def test_salting_does_not_change_a_join(spark, skewed, how):
     assert_rows(salted, tuples(skewed.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("filter_words", [4, joins.MAX_FILTER_WORDS])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sifting_does_not_change_a_join(spark, skewed, monkeypatch, how, filter_words):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    notes = [(0, "a"), (None, "b"), *[(key, "c") for key in range(0, 2000, 20)]]
+    lookup = spark.createDataFrame(notes, "key int, note string")
+    sifted = lookup_join(skewed, checkpoint(lookup), ["key"], how, sparse=True)
+    assert_rows(sifted, tuples(skewed.join(lookup, "key", how)))
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed):
     joined = salted_join(skewed, spark.range(997).toDF("key"), ["key"], "left", rows_per_lane=100)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from roadledger.plans.followups import questions
 from roadledger.plans.marts import wide_tables
+from roadledger.plans.quality.consistency import unit_key_conflicts
 from roadledger.plans.standard import analyses
 from roadledger.plans.standard.registry import ANALYSES
 from roadledger.plans.statements import statement_for
-from roadledger.schemas import UNIT_KEY
+from roadledger.schemas import RECORD_SCHEMAS, UNIT_KEY
 from roadledger.sources.deliveries import accepted_rows, check_lines
 from roadledger.sources.tables import read_table
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.fixtures import AS_IF_LARGE
+from tests.support.shuffles import shuffled_bytes
 
 # The analyses that join people to vehicles, each with the table that is not counted first.
 UNIT_JOINS = {
@@ -124,3 +126,16 @@ def test_one_tables_deliveries_are_picked_out_at_the_scan(spark, sample_dir, set
     checked = check_lines(read_table(spark, sample_dir, "csv_lines"))
     (scan,) = re.findall("FileScan.*line_text:string", plan_of(accepted_rows(checked, "damages")))
     assert "EqualTo(table_name,damages)" in scan
+
+
+def test_only_the_keys_of_vehicles_filed_once_are_shuffled(spark, settings):
+    settings(AS_IF_LARGE)
+    count, width = 5_000, 1_000
+    filings = spark.range(count).select(
+        (F.col("id") % (count - 20)).alias("crash_id"),
+        F.lit(1).alias("unit_nbr"),
+        F.lpad(F.col("id").cast("string"), width, "0").alias("vin"),
+    )
+    conflicts = unit_key_conflicts(spark, {"units": filings.to(RECORD_SCHEMAS["units"])})
+    assert shuffled_bytes(conflicts) < count * width / 4
+    assert_rows(conflicts, [(crash, 1, 2, 2, ["vin"]) for crash in range(20)])
