@@ -1,23 +1,25 @@
 """Cut CSV files into records, with many tasks to a file even if its fields hold line breaks.
 
 A line break ends a record if an even number of quotes came before it in the file. So the lines with
-an odd number are counted within each block, and only the blocks' totals are added up per file.
+an odd number are noted as one bit each, in stripes of 64 lines. The stripes are added up per block
+and the blocks per file. Of the lines, only those of records that span several need a shuffle.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.csv_fields import has_odd_quotes
 from roadledger.operators.checkpoints import Checkpoint, checkpoint
-from roadledger.operators.joins import lookup_join
-from roadledger.session import shuffle_partitions
+from roadledger.operators.joins import lookup_join, merge_join
 from roadledger.sources.text_files import read_blocks
 
 # No Spark string is longer, so quotes that lie further apart cannot belong together.
 _LONGEST_RECORD = 2**31
+_STRIPE_LINES = 64
 _BLOCK_KEY = ["file_id", "block"]
+_STRIPE_KEY = [*_BLOCK_KEY, "stripe"]
 _RECORD_COLUMNS = ["file_id", "is_first", "record"]
 
 
@@ -29,7 +31,12 @@ class Records(NamedTuple):
     headers: DataFrame
 
 
-def _block_totals(lines: DataFrame) -> Checkpoint:
+def _place(line_id: str) -> Column:
+    """Where a line stands in its stripe."""
+    return (F.col(line_id) % _STRIPE_LINES).cast("int")
+
+
+def _block_totals(stripes: DataFrame) -> DataFrame:
     """Each block with its `first_line`, and the file's odd lines before it as `odd_before`."""
     block, odd_lines, odd_before = F.col("block"), F.col("odd_lines"), F.col("odd_before")
     in_file = Window.partitionBy("file_id").orderBy("block")
@@ -37,32 +44,47 @@ def _block_totals(lines: DataFrame) -> Checkpoint:
     opened_in = F.max(F.when(odd_lines > 0, block)).over(earlier)
     too_long = (odd_before % 2 == 1) & (block - opened_in > _LONGEST_RECORD)
     left_open = F.lead("block").over(in_file).isNull() & ((odd_before + odd_lines) % 2 == 1)
-    totals = (
-        lines.groupBy(_BLOCK_KEY)
-        .agg(
-            F.count_if("odd").alias("odd_lines"),
-            F.min("line_id").alias("first_line"),
-            F.min_by("odd", "line_id").alias("first_is_odd"),
-        )
+    return (
+        stripes.groupBy(_BLOCK_KEY)
+        .agg(F.sum(F.bit_count("odd_bits")).alias("odd_lines"), F.min("start").alias("first_line"))
         .withColumn("odd_before", F.sum(odd_lines).over(in_file) - odd_lines)
         .withColumn("broken", too_long | left_open)
     )
+
+
+def _special_stripes(lines: DataFrame) -> Checkpoint:
+    """The stripes that hold a `header_line` or any part of a record of several lines.
+
+    Each has its odd lines as `odd_bits`, and the number of those before it as `odd_before`.
+    """
+    own_bit = F.call_function("shiftleft", F.col("odd").cast("long"), _place("line_id"))
+    stripes = lines.groupBy(_STRIPE_KEY).agg(
+        F.bit_or(own_bit).alias("odd_bits"), F.min("line_id").alias("start")
+    )
+    odd_lines, odd_before = F.bit_count("odd_bits"), F.col("odd_before")
+    in_block = Window.partitionBy(_BLOCK_KEY).orderBy("stripe")
+    opens_file = (F.col("block") == 0) & (F.col("start") == F.col("first_line"))
+    counted = merge_join(stripes, _block_totals(stripes), _BLOCK_KEY).select(
+        *_STRIPE_KEY,
+        "broken",
+        "odd_bits",
+        (odd_before + F.sum(odd_lines).over(in_block) - odd_lines).alias("odd_before"),
+        F.when(opens_file, F.col("start")).alias("header_line"),
+    )
     return checkpoint(
-        totals,
+        counted.where(F.col("header_line").isNotNull() | (odd_lines > 0) | (odd_before % 2 == 1)),
         broken_file=F.min(F.when(F.col("broken"), F.col("file_id"))),
         odd_lines=F.sum(odd_lines),
-        odd_headers=F.count_if((block == 0) & F.col("first_is_odd")),
+        odd_headers=F.count_if(F.getbit("odd_bits", _place("header_line")) == 1),
     )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     """The records of `lines`. A file's odd lines take turns to begin and to end a longer one."""
-    in_block = Window.partitionBy(_BLOCK_KEY).orderBy("line_id")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Adaptive execution would size the tasks by compressed bytes and not by the work of parsing.
-    spread = lines.repartition(shuffle_partitions(lines.sparkSession), *_BLOCK_KEY)
-    counted = spread.withColumn("odd_so_far", F.col("odd_before") + F.count_if("odd").over(so_far))
-    is_piece = F.col("odd") | (F.col("odd_so_far") % 2 == 1)
+    later_lines = _STRIPE_LINES - 1 - _place("line_id")
+    bits_so_far = F.call_function("shiftleft", F.col("odd_bits"), later_lines)
+    counted = lines.withColumn("odd_so_far", F.col("odd_before") + F.bit_count(bits_so_far))
+    is_piece = F.col("odd_bits").isNotNull() & (F.col("odd") | (F.col("odd_so_far") % 2 == 1))
     pieces = F.sort_array(F.collect_list(F.struct("block", "line_id", "record")))["record"]
     joined = (
         counted.where(is_piece)
@@ -78,14 +100,14 @@ def read_records(spark: SparkSession, path: str) -> Records:
     marks = {"line_id": F.monotonically_increasing_id(), "odd": has_odd_quotes(F.col("record"))}
     # Blocks and ids depend on how the scan is planned, so they are fixed before further use.
     saved = checkpoint(scan.withColumns(marks)).frame
-    blocks = _block_totals(saved)
-    if broken_file := blocks.metrics["broken_file"]:
+    striped = saved.withColumn("stripe", F.col("line_id") - _place("line_id"))
+    stripes = _special_stripes(striped)
+    if broken_file := stripes.metrics["broken_file"]:
         raise ValueError(f"{broken_file}: a quote is stray or never closed")
 
-    is_first = (F.col("block") == 0) & (F.col("line_id") == F.col("first_line"))
-    lines = lookup_join(saved, blocks, _BLOCK_KEY, spread_by=["line_id"])
-    lines = lines.withColumn("is_first", is_first)
+    lines = lookup_join(striped, stripes, _STRIPE_KEY, "left", spread_by=["line_id"], sparse=True)
+    lines = lines.withColumn("is_first", F.col("line_id").eqNullSafe(F.col("header_line")))
     unjoined = lines.select(_RECORD_COLUMNS)
-    records = _join_lines(lines) if blocks.metrics["odd_lines"] else unjoined
-    headers = records if blocks.metrics["odd_headers"] else unjoined
+    records = _join_lines(lines) if stripes.metrics["odd_lines"] else unjoined
+    headers = records if stripes.metrics["odd_headers"] else unjoined
     return Records(records, headers.where("is_first"))

@@ -14,6 +14,7 @@ from roadledger.sources.csv_files import read_csv, scan_csv, write_csv
 from roadledger.sources.tables import read_table
 from tests.support.brute_force import as_after_csv
 from tests.support.compare import assert_rows
+from tests.support.shuffles import shuffled_bytes
 from tests.support.tables import instant, read_rows, write_tables
 
 DAMAGES = {"damages": RECORD_SCHEMAS["damages"].names}
@@ -123,6 +124,18 @@ def test_lines_are_joined_without_python(
     assert "Physical Plan" in plan and "InArrow" not in plan and "EvalPython" not in plan
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_few_line_breaks_do_not_shuffle_a_whole_file(spark, tmp_path, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = [(n, "GATE\n\nPOST" if 5_000 <= n < 5_070 else "FENCE " * 20) for n in range(20_000)]
+    path = tmp_path / "d.csv"
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([DAMAGES["damages"], *rows])
+    table = read_csv(spark, str(path), RECORD_SCHEMAS["damages"])
+    assert shuffled_bytes(table) < path.stat().st_size / 4
+    assert_rows(table, rows)
+
+
 @pytest.mark.parametrize("name_lines", [1, 5000])
 def test_a_header_may_span_lines_and_blocks(spark, tmp_path, small_blocks, name_lines):
     name = "NOTE\n" * name_lines
