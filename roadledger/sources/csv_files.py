@@ -23,6 +23,8 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
+# A gzip file cannot be split, so each is kept short. That also bounds the rows of a reading task.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 50_000}
 
 # Types that `scan_csv` can give a column, narrowest first, with the kinds of value each one holds.
 _INFERRED_TYPES = {
@@ -164,14 +166,18 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
+def write_csv(
+    rows: DataFrame, path: str, header: Sequence[str] | None = None, compressed: bool = False
+) -> None:
     """Write `rows` in parallel as a folder of CSV files, in place of an earlier export.
 
     No text is trimmed or changed. The header defaults to the column names in upper case.
+    With `compressed` the files are `.csv.gz`, which the readers here open like any others.
     """
+    options = _WRITE_OPTIONS | (_GZIP_OPTIONS if compressed else {})
     named = rows.toDF(*(header or [name.upper() for name in rows.columns]))
     with storage.replacement_folder(rows.sparkSession, path) as incoming:
-        named.write.options(**_WRITE_OPTIONS).csv(incoming)
+        named.write.options(**options).csv(incoming)
 
 
 def write_csv_file(
