@@ -129,6 +129,7 @@ def salted_join(
     how: str = "inner",
     spread_by: Sequence[str] = (),
     rows_per_lane: int = ROWS_PER_LANE,
+    hashed: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of `facts` over many tasks.
 
@@ -137,6 +138,9 @@ def salted_join(
     partition it comes from, which spreads exact copies too but stops later filters from moving
     below the join. Either way a retried task picks the same lanes. `facts` is read twice, so it
     should be a scan or a checkpoint.
+
+    With `hashed`, each task holds its part of `lookup` in memory, which spares wide facts a sort.
+    Nor can Spark then broadcast `lookup` on a mere guess of its size.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -159,6 +163,8 @@ def salted_join(
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     spread = with_lanes(facts).select(*facts.columns, own_lane.alias("_lane"))
     copied = with_lanes(lookup).select(*lookup.columns, every_lane.alias("_lane"))
+    if hashed:
+        copied = copied.hint("shuffle_hash")
     return spread.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
@@ -169,6 +175,7 @@ def lookup_join(
     how: str = "inner",
     spread_by: Sequence[str] = (),
     sparse: bool = False,
+    hashed: bool = False,
 ) -> DataFrame:
     """Broadcast `lookup` if its measured size allows; otherwise fall back to `salted_join`.
 
@@ -178,7 +185,7 @@ def lookup_join(
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.frame), list(keys), how)
     if not sparse:
-        return salted_join(facts, lookup.frame, keys, how, spread_by)
+        return salted_join(facts, lookup.frame, keys, how, spread_by, hashed=hashed)
     likely, unmatched = sift(facts, lookup, keys)
-    joined = salted_join(likely, lookup.frame, keys, how, spread_by)
+    joined = salted_join(likely, lookup.frame, keys, how, spread_by, hashed=hashed)
     return stack(joined, unmatched) if how in ("left", "left_anti") else joined

@@ -1,14 +1,15 @@
 """The six record tables, with the crashes of closed years moved to a yearly archive."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.scalars import utc_date
 from roadledger.operators.aggregates import group_count, stack
-from roadledger.operators.checkpoints import checkpoint
-from roadledger.operators.joins import lookup_join, merge_join
+from roadledger.operators.checkpoints import Checkpoint, checkpoint
+from roadledger.operators.joins import lookup_join, sift
 from roadledger.schemas import INT, RECORD_SCHEMAS, struct
 from roadledger.session import map_concurrently
 from roadledger.sources import storage
@@ -16,47 +17,91 @@ from roadledger.sources.stored_tables import BatchTable
 from roadledger.sources.tables import TableSource, read_table
 
 _LIVE = "live"
+# Follows the year in the name of a shelf whose rows are still live.
+_OPEN = f"-{_LIVE}"
+_CODEC = "zstd"
+# A year with this share of the crashes is worth a scan of its own, which spares its vehicles the
+# shuffle. Those of all other years are joined like the rows of any table.
+_OWN_SCAN_SHARE = 0.05
+
+# A table's part in a step: rows that each name their `shelf`, and further rows by their shelf.
+_Shelving = tuple[DataFrame, Mapping[str, DataFrame]]
+
+
+def _filed_year() -> Column:
+    """The UTC year of a row's own `crash_ts`; null if the row belongs to no crash."""
+    return F.when(F.col("crash_id").isNotNull(), F.year(utc_date("crash_ts")))
 
 
 def crash_years(units: DataFrame) -> DataFrame:
-    """Each dated crash with its `crash_year`: the UTC year of the earliest time on file."""
-    times = units.select("crash_id", "crash_ts").dropna().groupBy("crash_id")
-    earliest = times.agg(F.min("crash_ts").alias("earliest"))
-    return earliest.select("crash_id", F.year(utc_date("earliest")).alias("crash_year"))
+    """Each dated crash with its `crash_year`: the UTC year of the earliest time on file.
+
+    It is `disputed` if any of its rows gives another year or none.
+    """
+    crashes = units.select("crash_id", _filed_year().alias("year")).groupBy("crash_id")
+    disputed = (F.count("year") < F.count("*")) | (F.min("year") < F.max("year"))
+    return crashes.agg(F.min("year").alias("crash_year"), disputed.alias("disputed")).dropna()
+
+
+def _self_dated(
+    units: DataFrame, years: Checkpoint, wanted: Sequence[int]
+) -> tuple[dict[int, DataFrame], DataFrame]:
+    """By `wanted` year, vehicles whose own time surely gives their crash's year; and all others."""
+    doubtful, sure = sift(units, checkpoint(years.frame.where("disputed")), ["crash_id"])
+    unwanted = sure.where(_filed_year().isNull() | ~_filed_year().isin(*wanted))
+    return {year: sure.where(_filed_year() == year) for year in wanted}, stack(doubtful, unwanted)
 
 
 class YearArchive:
     """Live and archived rows under one folder. A crash is always wholly in one of the two.
 
-    Each closing writes, for every table, the rows that stay live and a folder per archived year.
-    All of that counts only once the closing is logged, so a stopped one can simply be run again.
+    The first closing dates all rows and writes a folder, or shelf, per table and year, whether that
+    year is closed or not. So a later one shuffles nothing, and leaves the years that stay alone.
+    What a closing writes counts only once it is logged, so a stopped one can simply be run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._log = BatchTable(spark, f"{folder}/closings", struct(year=INT))
         self._tables = {
-            name: BatchTable(spark, f"{folder}/{name}", schema)
+            name: BatchTable(spark, f"{folder}/{name}", schema, _CODEC)
             for name, schema in RECORD_SCHEMAS.items()
         }
 
+    def _folders(self, table: str, steps: list[int], shelf: str) -> list[str]:
+        path = self._tables[table].path
+        found = (storage.find(self._spark, path, f"batch={n}/shelf={shelf}") for n in steps)
+        return [folder for folders in found for folder in folders]
+
     def _read(self, table: str, steps: list[int], shelf: str) -> DataFrame:
-        stored = self._tables[table]
-        found = (storage.find(self._spark, stored.path, f"batch={n}/shelf={shelf}") for n in steps)
-        return stored.read_folders([folder for folders in found for folder in folders])
+        return self._tables[table].read_folders(self._folders(table, steps, shelf))
+
+    def _open_years(self, steps: list[int]) -> list[int]:
+        """The years that have live shelves of their own and have not been archived since."""
+        shelves = {folder.rpartition("=")[2] for folder in self._folders("units", steps, "*")}
+        return sorted(map(int, {shelf.removesuffix(_OPEN) for shelf in shelves} - shelves))
 
-    def _commit(self, tables: Mapping[str, DataFrame], shelf: Column, year: int | None) -> None:
+    def _commit(self, shelving: Callable[[str], _Shelving], year: int | None) -> None:
         step = self._log.next_batch()
 
         def write(name: str) -> None:
-            self._tables[name].write(tables[name].withColumn("shelf", shelf), step, ["shelf"])
-
-        map_concurrently(self._spark, write, tables)
+            table, (mixed, by_shelf) = self._tables[name], shelving(name)
+            # This comes first, as it takes the place of all that a stopped attempt has written.
+            table.write(mixed, step, ["shelf"])
+            for shelf, rows in by_shelf.items():
+                folder = f"{table.path}/batch={step}/shelf={shelf}"
+                rows.write.parquet(folder, mode="append", compression=table.compression)
+
+        map_concurrently(self._spark, write, self._tables)
         self._log.write(self._spark.range(1).select(F.lit(year).cast(INT).alias("year")), step)
 
     def live(self, table: str) -> DataFrame:
         """The rows of a table that have not been archived."""
-        return self._read(table, self._log.batches()[-1:], _LIVE)
+        steps = self._log.batches()
+        folders = self._folders(table, steps[-1:], _LIVE)
+        for year in self._open_years(steps):
+            folders += self._folders(table, steps, f"{year}{_OPEN}")
+        return self._tables[table].read_folders(folders)
 
     def archived(self, table: str, year: int | None = None) -> DataFrame:
         """The archived rows of a table. With a `year`, only that year's files are opened."""
@@ -64,28 +109,55 @@ class YearArchive:
 
     def seed(self, source: TableSource) -> None:
         """Start the live tables as copies of those of `source`, unless that was done before."""
+
+        def shelving(name: str) -> _Shelving:
+            return read_table(self._spark, source, name).withColumn("shelf", F.lit(_LIVE)), {}
+
         if not self._log.batches():
-            tables = {name: read_table(self._spark, source, name) for name in self._tables}
-            self._commit(tables, F.lit(_LIVE), None)
+            self._commit(shelving, None)
 
     def close(self, year: int) -> None:
         """Archive all rows of the crashes of `year` or earlier. Undated crashes stay live."""
-        due = checkpoint(crash_years(self.live("units")).where(F.col("crash_year") <= year))
-        if due.rows:
-            dated = {n: lookup_join(self.live(n), due, ["crash_id"], "left") for n in self._tables}
-            self._commit(dated, F.coalesce(F.col("crash_year").cast("string"), F.lit(_LIVE)), year)
+        steps = self._log.batches()
+        due = [each for each in self._open_years(steps) if each <= year]
+        years = checkpoint(crash_years(self._read("units", steps[-1:], _LIVE)))
+        crashes = dict(group_count(years.frame, "crash_year").collect())
+        common = [each for each, count in crashes.items() if count >= _OWN_SCAN_SHARE * years.rows]
+        ending = F.when(F.col("crash_year") > year, _OPEN).otherwise("")
+        shelf = F.coalesce(F.concat(F.col("crash_year").cast("string"), ending), F.lit(_LIVE))
+
+        def shelving(name: str) -> _Shelving:
+            undated = self._read(name, steps[-1:], _LIVE)
+            by_year = {each: self._read(name, steps, f"{each}{_OPEN}") for each in due}
+            if name == "units" and common:
+                dated, undated = _self_dated(undated, years, common)
+                by_year |= dated
+            mixed = lookup_join(undated, years, ["crash_id"], "left", hashed=True)
+            by_shelf = {f"{n}{_OPEN if n > year else ''}": rows for n, rows in by_year.items()}
+            return mixed.withColumn("shelf", shelf), by_shelf
+
+        if due or any(each <= year for each in crashes):
+            self._commit(shelving, year)
 
     def summary(self) -> DataFrame:
-        """The rows and crashes that each table holds, live and archived, by `crash_year`."""
-        stored = [
-            read(name).select(F.lit(name), F.lit(store), "crash_id")
-            for name in self._tables
-            for store, read in ((_LIVE, self.live), ("archive", self.archived))
-        ]
-        rows = stack(*[frame.toDF("table_name", "store", "crash_id") for frame in stored])
-        years = crash_years(stack(self.live("units"), self.archived("units")))
+        """The rows and crashes that each table holds, live and archived, by `crash_year`.
+
+        The rows of all tables are counted and dated together, per crash, which needs no join.
+        """
+        readers = {_LIVE: self.live, "archive": self.archived}
+        stored, counts = [], []
+        for place, (name, store) in enumerate(product(self._tables, readers)):
+            times = ["crash_ts"] if name == "units" else []
+            rows = readers[store](name)
+            stored.append(rows.select(F.lit(place).alias("place"), "crash_id", *times))
+            labels = F.lit(name).alias("table_name"), F.lit(store).alias("store")
+            counts.append(F.struct(*labels, F.count_if(F.col("place") == place).alias("count")))
         return (
-            merge_join(group_count(rows, *rows.columns), years, ["crash_id"], "left")
+            stack(*stored)
+            .groupBy("crash_id")
+            .agg(F.min("crash_ts").alias("crash_ts"), F.array(*counts).alias("counts"))
+            .select("crash_id", _filed_year().alias("crash_year"), F.inline("counts"))
+            .where(F.col("count") > 0)
             .groupBy("table_name", "store", "crash_year")
             .agg(F.sum("count").alias("row_count"), F.count("crash_id").alias("crashes"))
         )

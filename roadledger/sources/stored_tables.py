@@ -29,6 +29,8 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType
+    # A Parquet codec in place of the session's.
+    compression: str | None = None
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in ascending order."""
@@ -43,7 +45,7 @@ class BatchTable:
         writer = rows.select(*self.schema.names, *partition_by).write.partitionBy(*partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}", compression=self.compression)
 
     def write_once(self, rows: DataFrame, batch: int) -> None:
         """Write a batch unless it is already finished, as it may be when a stream replays it."""

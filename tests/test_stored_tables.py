@@ -107,6 +107,32 @@ def test_a_stopped_closing_moves_nothing_until_it_is_run_again(spark, tmp_path):
     assert_rows(archive.live("damages"), [(2, None), (3, None)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_later_closing_leaves_the_open_years_alone(spark, tmp_path, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    # Crash 1 is filed under two years and without a time. Crash 2 is the only one of its year.
+    filed = [(crash, 2022 + crash % 3) for crash in range(3, 93)]
+    filed += [(1, 2023), (1, 2024), (2, 1999), (None, 2022)]
+    units = [{"crash_id": n, "crash_ts": instant(f"{year}-06-01T00:00:00")} for n, year in filed]
+    units.append({"crash_id": 1})
+    archive = YearArchive(spark, f"{tmp_path}/archive")
+    archive.seed(write_tables(tmp_path / "given", units=units, damages=units))
+    archive.close(2022)
+    before = set(tmp_path.rglob("shelf=*/*.parquet"))
+    archive.close(2023)
+    (tmp_path / "archive" / "closings" / "batch=2" / "_SUCCESS").unlink()
+    assert (archive.live("units").count(), archive.archived("units").count()) == (64, 31)
+    archive.close(2023)
+
+    shelves = {1999: [2], 2022: range(3, 93, 3), 2023: [1, 1, 1, *range(4, 93, 3)]}
+    for table in ("units", "damages"):
+        assert_rows(archive.live(table).select("crash_id"), zip([None, *range(5, 93, 3)]))
+        for year, crashes in shelves.items():
+            assert_rows(archive.archived(table, year).select("crash_id"), zip(crashes))
+    written = set(tmp_path.rglob("shelf=*/*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 2 * (len(shelves[2023]) + 1)
+
+
 def test_a_failed_rewrite_leaves_the_old_table(spark, tmp_path):
     path = f"{tmp_path}/table"
     stored = replace_table(rows(spark, (1, "old")), path)
