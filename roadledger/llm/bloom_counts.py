@@ -8,7 +8,8 @@ Keys are 64-bit hashes. The upper half picks the shard, and only the lower half
 whose lowest bit is set is stored only from a given level on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,38 @@ def unpack(column: pa.ChunkedArray) -> np.ndarray:
     return joined_bytes(column.combine_chunks())[0].view("<u4").astype(np.uint64)
 
 
+def _compress(numbers: np.ndarray) -> bytes:
+    # One frame for each byte position, as the upper bytes of small numbers shrink the most.
+    planes = numbers.view(np.uint8).reshape(len(numbers), -1).T
+    frames = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+    return b"".join([numbers.nbytes.to_bytes(4, "little"), *frames])
+
+
+def _decompress(packed: bytes, kind: str) -> np.ndarray:
+    data = pa.decompress(packed[4:], int.from_bytes(packed[:4], "little"), "zstd")
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.stack(planes, axis=1).view(kind).ravel()
+
+
+def addresses_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Each key's shard above its lower half, which is all that its level depends on."""
+    return (shard_of(keys, shards).view(np.uint64) << _HALF) | (keys & _LOWER)
+
+
+def questions(addresses: np.ndarray) -> pa.Table:
+    """Sorted `addresses` as one row per `shard`, with the compressed `gaps` between them."""
+    shard, sizes = np.unique(addresses >> _HALF, return_counts=True)
+    own = (addresses[start:stop].astype("<u4") for start, stop in pairwise(bounds_of(sizes)))
+    gaps = [_compress(np.diff(keys, prepend=np.uint32(0))) for keys in own]
+    return pa.table({"shard": shard.astype(np.int32), "gaps": pa.array(gaps, pa.binary())})
+
+
+def answered_levels(answers: pa.Table) -> np.ndarray:
+    """The level of each address given to `questions`, from the `levels` of each `shard`."""
+    levels = (_decompress(each, "u1") for each in answers.sort_by("shard")["levels"].to_pylist())
+    return np.concatenate([np.zeros(0, np.uint8), *levels])
+
+
 def _bit_patterns() -> np.ndarray:
     draws = mix(np.arange(1, _PATTERNS + 1, dtype=np.uint64))
     places = [(draws >> np.uint64(6 * n)) & np.uint64(63) for n in range(BITS_SET)]
@@ -87,9 +120,13 @@ def build_shard(tallies: pa.Table, least_level: int) -> pa.Table:
     return pa.table({"shard": tallies["shard"][:1], "bits": [words.tobytes()]})
 
 
-def join_shards(bits: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def join_shards(bits: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The words of consecutive shards end to end, and the bounds between the shards."""
-    return np.frombuffer(b"".join(bits), "<u8"), bounds_of([len(each) // 8 for each in bits])
+    joined, sizes = bytearray(), []
+    for each in bits:
+        joined += each
+        sizes.append(len(each) // 8)
+    return np.frombuffer(joined, "<u8"), bounds_of(sizes)
 
 
 class LogFrequencyFilter:
@@ -112,3 +149,7 @@ class LogFrequencyFilter:
             found[asking] = level
             level += 1
         return found
+
+    def answer(self, gaps: bytes) -> bytes:
+        """The compressed levels for one row of `questions`, from the filter of that row's shard."""
+        return _compress(self.levels(np.cumsum(_decompress(gaps, "<u4"), dtype=np.uint64)))

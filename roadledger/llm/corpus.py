@@ -1,10 +1,13 @@
 """Reading corpus tables, and the row handling that several operators share."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.measures import any_row, row_count
 from roadledger.operators.checkpoints import checkpoint
+from roadledger.session import short_lived_shuffles, shuffle_partitions
 from roadledger.sources import storage
 
 
@@ -31,6 +34,23 @@ def saved_table(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def bucketed_table(frame: DataFrame, key: str, purpose: str) -> DataFrame:
+    """A `saved_table` that can be grouped and joined on `key` without a shuffle.
+
+    Each task writes a file for every bucket that it has rows of, so it should hold few keys.
+    """
+    spark, name = frame.sparkSession, f"spark_catalog.default.roadledger_{uuid.uuid4().hex}"
+    path = f"{storage.session_folder(spark, purpose)}/rows"
+    writer = frame.write.bucketBy(shuffle_partitions(spark), key)
+    with short_lived_shuffles(spark):
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        # Only the name goes. The files are external, and the frame already knows their buckets.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def row_identity() -> list[Column]:
     """`doc_id` and `text_hash`, which tell rows apart even where ids are missing or repeated."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]

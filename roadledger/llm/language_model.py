@@ -5,30 +5,33 @@ more the more often it was seen. By default every n-gram is stored, even if it w
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from roadledger.functions.measures import total
+from roadledger.functions.measures import row_count, total
 from roadledger.llm import bloom_counts
 from roadledger.llm.blocks import (
     Words,
+    bounds_of,
     cut_into_blocks,
     extend_hashes,
     map_blocks,
     per_group,
+    release_memory,
     valid_text,
 )
 from roadledger.llm.bloom_counts import LogFrequencyFilter, expected_counts, join_shards
-from roadledger.llm.corpus import saved_table
+from roadledger.llm.corpus import bucketed_table, whole_text
 from roadledger.llm.vocabulary import COUNTING_BYTES, Vocabulary, tokens_of
 from roadledger.operators.checkpoints import Checkpoint, checkpoint
-from roadledger.session import shuffle_partitions
+from roadledger.session import short_lived_shuffles, shuffle_partitions
 
 ORDER = 3
 # An n-gram of two or more words is stored once it was seen this often, which is a power of two.
@@ -38,10 +41,12 @@ MIN_COUNT = 1
 MAX_TRUST, PRIOR_COUNT = 0.4, 200.0
 # About the most n-grams that one task adds up.
 NGRAMS_PER_SHARD = 4_000_000
-# A filter up to this size is broadcast. A larger one stays in its shards and gives the same scores.
+# About this much of a filter is broadcast. Its other shards are asked, which gives the same scores.
 BROADCAST_BYTES = 128 << 20
-# The texts that ask the shards together when the filter is not broadcast.
-_TEXTS_PER_REQUEST = 500
+# The shards to broadcast are collected in portions, since collecting copies them several times.
+_PORTION_BYTES = 16 << 20
+# Texts ask the shards in requests of `COUNTING_BYTES`, in which each counts at least this much.
+_LEAST_TEXT_BYTES = 256
 
 _LONGER = np.uint64(1)
 
@@ -94,6 +99,23 @@ def _log_probabilities(
     return pa.array(tokens.sum_per_text(np.log10(chance)))
 
 
+def _number_requests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    before = 0
+    for sizes in batches:
+        bounds = before + bounds_of(np.maximum(sizes.to_numpy(), _LEAST_TEXT_BYTES))
+        before = bounds[-1]
+        yield pa.array(bounds[:-1] // COUNTING_BYTES)
+
+
+def _saved_in_requests(docs: DataFrame) -> DataFrame:
+    """Each `row` with its text's `size`, its `request`, and a `serial` that is gapless in there."""
+    sized = docs.select(F.struct("*").alias("row"), F.octet_length(whole_text()).alias("size"))
+    number = F.arrow_udf(_number_requests, "long").asNondeterministic()("size")
+    request = F.shiftleft(F.spark_partition_id().cast("long"), 32) + number
+    numbered = sized.withColumns({"request": request, "serial": F.monotonically_increasing_id()})
+    return bucketed_table(numbered, "request", "texts-to-score")
+
+
 @dataclass(frozen=True)
 class BloomLanguageModel:
     """The filter's `shards` (`shard`, `bits`), and the exact `vocabulary` of the same corpus."""
@@ -130,7 +152,9 @@ class BloomLanguageModel:
         shards = dealt.groupBy("shard").applyInArrow(
             per_group(bloom_counts.build_shard, least_level), "shard int, bits binary"
         )
-        return cls(checkpoint(shards), count, vocabulary, order, least_level)
+        saved = bucketed_table(shards, "shard", "filter")
+        rows, size = saved.agg(row_count(), total(F.octet_length("bits"))).first()
+        return cls(Checkpoint(saved, rows, size, {}), count, vocabulary, order, least_level)
 
     def score(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Every row of `docs` with `score`, the log10 probability of its whole text and its end.
@@ -141,62 +165,105 @@ class BloomLanguageModel:
         scores = partial(
             _log_probabilities, order=self.order, smoothed_total=self.vocabulary.smoothed_total
         )
-        if self.shards.size > broadcast_bytes:
-            return self._score_at_shards(docs.drop("score"), scores)
+        room = max(broadcast_bytes, 0)
+        if self.shards.size > room:
+            # Hashing makes the shards about equally large.
+            near = int(self.shard_count * room // self.shards.size)
+            return self._score_at_shards(docs.drop("score"), scores, near)
 
-        bits, least_level = dict(self.shards.frame.collect()), self.least_level
-        whole = join_shards([bits.pop(shard, bytes(8)) for shard in range(self.shard_count)])
-        shared = docs.sparkSession.sparkContext.broadcast(whole)
+        shared, least_level = self._broadcast(self.shard_count), self.least_level
 
         def score_block(texts: pa.Array) -> pa.Array:
             return scores(tokens_of(texts), LogFrequencyFilter(*shared.value, least_level).levels)
 
         return docs.withColumn("score", map_blocks(score_block, valid_text(), "double"))
 
-    def _score_at_shards(self, docs: DataFrame, scores: Callable[..., pa.Array]) -> DataFrame:
-        """Send the distinct keys of each few texts to the shards, and the levels back."""
+    def _broadcast(self, near: int) -> Broadcast:
+        """The filter with its first `near` shards, and the others left empty."""
+        frame = self.shards.frame
+        portion = self.shard_count * _PORTION_BYTES // max(self.shards.size, 1) + 1
+
+        def each_shard() -> Iterator[bytes]:
+            for first in range(0, near, portion):
+                wanted = range(first, min(first + portion, near))
+                bits = dict(frame.where(F.col("shard").between(first, wanted[-1])).collect())
+                yield from (bits.pop(shard, bytes(8)) for shard in wanted)
+            yield from [bytes(8)] * (self.shard_count - near)
+
+        return frame.sparkSession.sparkContext.broadcast(join_shards(each_shard()))
+
+    def _score_at_shards(
+        self, docs: DataFrame, scores: Callable[..., pa.Array], near: int
+    ) -> DataFrame:
+        """Broadcast `near` shards; send the others each request's distinct keys, and get levels.
+
+        Texts and shards stay in their buckets, so only keys, levels and scores are shuffled.
+        """
         order, shard_count, least_level = self.order, self.shard_count, self.least_level
+        rows, shared = _saved_in_requests(docs), self._broadcast(near)
+
+        def blocks_of(texts: pa.Table) -> Iterator[Words]:
+            return map(tokens_of, cut_into_blocks([texts["text"].combine_chunks()]))
+
+        def far_addresses(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            is_far = bloom_counts.shard_of(keys, shard_count) >= near
+            return bloom_counts.addresses_of(keys.compress(is_far), shard_count), is_far
+
+        def asked_for(blocks: Iterable[Words]) -> np.ndarray:
+            own = np.concatenate([far_addresses(_all_keys(each, order))[0] for each in blocks])
+            own.sort()
+            return np.append(own[:1], own[1:][own[1:] != own[:-1]])
 
         def ask(texts: pa.Table) -> pa.Table:
-            keys = _all_keys(tokens_of(texts["text"].combine_chunks()), order)
-            asked = pa.table(bloom_counts.tally(keys, shard_count)).drop_columns("counts")
+            asked = bloom_counts.questions(asked_for(blocks_of(texts)))
             return asked.append_column("request", pa.repeat(texts["request"][0], len(asked)))
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             bits = shard["bits"].to_pylist() or [bytes(8)]
             own = LogFrequencyFilter(*join_shards(bits), least_level)
-            keys = (bloom_counts.unpack(asked["keys"][n : n + 1]) for n in range(len(asked)))
-            levels = pa.array([own.levels(each).tobytes() for each in keys], pa.binary())
+            levels = pa.array([own.answer(gaps.as_py()) for gaps in asked["gaps"]], pa.binary())
             return asked.select(["request", "shard"]).append_column("levels", levels)
 
         def conclude(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens = tokens_of(texts["text"].combine_chunks())
-            # Shards are ranges of keys, so their answers line up with the sorted keys.
-            asked = np.unique(_all_keys(tokens, order))
-            levels = np.frombuffer(b"".join(answers.sort_by("shard")["levels"].to_pylist()), "u1")
-            score = scores(tokens, lambda keys: levels[np.searchsorted(asked, keys)])
-            return pa.table({"serial": texts["serial"], "score": score})
-
-        serial = F.monotonically_increasing_id().alias("serial")
-        rows = saved_table(docs.select(F.struct("*").alias("row"), serial), "texts-to-score")
-        request = (F.col("serial") - F.col("serial") % _TEXTS_PER_REQUEST).alias("request")
-
-        def texts() -> DataFrame:
-            return rows.select(request, "serial", valid_text("row.text").alias("text"))
+            texts = texts.sort_by("serial")
+            blocks, own = list(blocks_of(texts)), LogFrequencyFilter(*shared.value, least_level)
+            asked, answered = asked_for(blocks), bloom_counts.answered_levels(answers)
+
+            def levels_of(keys: np.ndarray) -> np.ndarray:
+                levels, (addresses, is_far) = np.zeros(len(keys), np.uint8), far_addresses(keys)
+                here, there = np.flatnonzero(~is_far), np.flatnonzero(is_far)
+                levels[here] = own.levels(keys[here])
+                # Searching in rising order stays within the processor's cache.
+                rising = np.argsort(addresses)
+                levels[there[rising]] = answered[np.searchsorted(asked, addresses[rising])]
+                return levels
+
+            found = pa.concat_arrays([scores(tokens, levels_of) for tokens in blocks])
+            release_memory()
+            request, first = texts["request"][:1], texts["serial"][:1]
+            return pa.table({"request": request, "first": first, "scores": [found.to_numpy()]})
+
+        def requests() -> GroupedData:
+            texts = rows.select("request", "serial", valid_text("row.text").alias("text"))
+            return texts.groupBy("request")
 
         # A corpus far larger than the one learnt from is answered by several copies of each shard.
-        most_ngrams = order * texts().agg(total(F.octet_length("text") / 2 + 1)).first()[0]
+        most_ngrams = order * rows.agg(total(F.col("size") / 2 + 1)).first()[0]
         lanes = max(math.ceil(most_ngrams / shard_count / (4 * NGRAMS_PER_SHARD)), 1)
-        copies = self.shards.frame.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+        far = self.shards.frame.where(F.col("shard") >= near)
+        copies = far.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+        meeting = ["shard", "lane"] if lanes > 1 else ["shard"]
         answers = (
-            texts()
-            .groupBy("request")
-            .applyInArrow(ask, "shard int, keys binary, request long")
+            requests()
+            .applyInArrow(per_group(ask), "shard int, gaps binary, request long")
             .withColumn("lane", F.pmod(F.hash("request"), F.lit(lanes)))
-            .groupBy("shard", "lane")
-            .cogroup(copies.groupBy("shard", "lane"))
+            .groupBy(meeting)
+            .cogroup(copies.groupBy(meeting))
             .applyInArrow(answer, "request long, shard int, levels binary")
         )
-        together = texts().groupBy("request").cogroup(answers.groupBy("request"))
-        scored = together.applyInArrow(conclude, "serial long, score double")
-        return rows.join(scored.hint("shuffle_hash"), "serial").select("row.*", "score")
+        together = requests().cogroup(answers.groupBy("request"))
+        scored = together.applyInArrow(conclude, "request long, first long, scores array<double>")
+        with short_lived_shuffles(docs.sparkSession):
+            scored = checkpoint(scored).frame
+        score = F.col("scores")[(F.col("serial") - F.col("first")).cast("int")].alias("score")
+        return rows.join(scored.hint("shuffle_hash"), "request").select("row.*", score)

@@ -21,6 +21,7 @@ from roadledger.llm.blocks import (
 )
 from roadledger.llm.corpus import saved_table
 from roadledger.operators.aggregates import group_sum
+from roadledger.session import short_lived_shuffles
 
 # The token that closes every text. No word is empty, so none can be mistaken for it.
 END = ""
@@ -72,7 +73,8 @@ class Vocabulary:
     def count(cls, docs: DataFrame) -> "Vocabulary":
         """Count the tokens of all whole texts. A null or empty text is the end token alone."""
         partial = docs.select(valid_text()).mapInArrow(_count_words, "word string, count long")
-        counts = saved_table(group_sum(partial, "word", of="count"), "vocabulary")
+        with short_lived_shuffles(docs.sparkSession):
+            counts = saved_table(group_sum(partial, "word", of="count"), "vocabulary")
         return cls(counts, *counts.agg(total("count"), row_count()).first())
 
     @property

@@ -1,4 +1,5 @@
 import math
+import time
 import zlib
 from collections import Counter
 
@@ -6,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadledger.llm import bloom_counts
+from roadledger.llm import bloom_counts, language_model
 from roadledger.llm.language_model import MAX_TRUST, PRIOR_COUNT, BloomLanguageModel
 from roadledger.llm.queries import language_model_scores
 from roadledger.llm.vocabulary import Vocabulary
 from tests.llm.support import ODD_ROWS, ascii_words, documents, prose, table_rows
 from tests.support.compare import assert_rows, tuples
+from tests.support.shuffles import shuffle_files, shuffled_bytes
 
 ROWS = ODD_ROWS + [(100 + n, prose(n, 40) + f" rare{n // 2}") for n in range(30)]
 
@@ -99,6 +101,60 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, as_if_larg
     assert all(-math.inf < score < 0 for (score,) in tuples(broadcast.select("score")))
 
 
+@pytest.mark.parametrize("share", [0.5, 0.99])
+def test_a_partly_broadcast_filter_gives_the_same_scores(spark, monkeypatch, share):
+    model = BloomLanguageModel.fit(documents(spark, ROWS[::2]), ngrams_per_shard=20_000)
+    # One partition holds several requests, and another a text with hardly anything to ask.
+    many = documents(spark, ROWS + [(n, prose(n, n % 5)) for n in range(70_000)], partitions=1)
+    docs = many.union(documents(spark, [(0, None)], partitions=2))
+    # Small enough for several copies of each shard to answer.
+    monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 20_000)
+    whole = model.score(docs)
+    partly = model.score(docs, broadcast_bytes=int(share * model.shards.size))
+    assert Counter(tuples(partly.to(whole.schema))) == Counter(tuples(whole))
+
+
+def test_asking_the_shards_does_not_shuffle_the_texts(spark, as_if_large):
+    docs = documents(spark, ROWS)
+    scored = BloomLanguageModel.fit(docs).score(docs, broadcast_bytes=0)
+    assert shuffled_bytes(scored) < sum(len(text or "") for _, text in ROWS) / 100
+
+
+def test_counted_and_asked_keys_do_not_stay_on_disk(spark):
+    docs = documents(spark, ROWS)
+    files, tables, settings = shuffle_files(spark), spark.catalog.listTables(), spark.conf.getAll
+
+    def bytes_left():
+        return sum(size for name, size in shuffle_files(spark).items() if name not in files)
+
+    scored = BloomLanguageModel.fit(docs).score(docs, broadcast_bytes=0)
+    assert len(scored.collect()) == len(ROWS)
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 10
+    while bytes_left() > 20_000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert bytes_left() <= 20_000
+    assert (spark.catalog.listTables(), spark.conf.getAll) == (tables, settings)
+
+
+def test_questions_and_answers_are_compact_and_lose_nothing():
+    draw = np.random.default_rng(0)
+    keys = np.append(draw.integers(0, 2**64, 60_000, np.uint64), np.uint64([0, 2**64 - 1]))
+    seen = np.repeat(keys, draw.geometric(0.5, len(keys)) - 1)
+    tallies = pa.table(bloom_counts.tally(seen, 3))
+    bits = [bloom_counts.build_shard(tallies.take([n]), 1)["bits"][0].as_py() for n in range(3)]
+
+    def filter_of(shards):
+        return bloom_counts.LogFrequencyFilter(*bloom_counts.join_shards(shards), 1)
+
+    addresses, places = np.unique(bloom_counts.addresses_of(keys, 3), return_inverse=True)
+    gaps = bloom_counts.questions(addresses)["gaps"].to_pylist()
+    levels = [filter_of([own]).answer(asked) for own, asked in zip(bits, gaps)]
+    answered = bloom_counts.answered_levels(pa.table({"shard": [2, 1, 0], "levels": levels[::-1]}))
+    assert np.array_equal(answered[places], filter_of(bits).levels(keys))
+    assert sum(map(len, gaps + levels)) < 3 * len(keys)
+
+
 def test_levels_are_never_too_low_and_seldom_too_high():
     draw = np.random.default_rng(0)
     keys = draw.integers(0, 2**63, 40_000, np.uint64) * np.uint64(2)
@@ -118,3 +174,13 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     scored = model.vocabulary.score(model.score(documents(spark, [(1, "two words")])))
     assert_rows(scored.select("n_tokens", "n_known", "base_score", "score"), [(3, 0, 0.0, 0.0)])
     assert model.vocabulary.score(model.score(nothing)).count() == 0
+
+
+def test_nothing_to_ask_the_shards(spark):
+    model = BloomLanguageModel.fit(documents(spark, [(1, "two words")]), ngrams_per_shard=1)
+    assert model.score(documents(spark, []), broadcast_bytes=0).count() == 0
+    # Most of these shards are empty, and some limits leave the text no key to ask for.
+    docs = documents(spark, [(1, None)])
+    expected = model.score(docs).first()["score"]
+    for limit in (0, model.shards.size - 1):
+        assert model.score(docs, broadcast_bytes=limit).first()["score"] == expected

@@ -1,8 +1,9 @@
 """What a frame sends through shuffles when it is computed."""
 
 import io
+import os
 import re
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 
 _UNITS = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20, "GiB": 1 << 30}
 
@@ -15,3 +16,14 @@ def shuffled_bytes(frame) -> float:
     sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w+)", plan.getvalue())
     assert sizes, plan.getvalue()
     return sum(float(number) * _UNITS[unit] for number, unit in sizes)
+
+
+def shuffle_files(spark) -> dict[str, int]:
+    """The size of each shuffle file that a local session has on disk."""
+    sizes = {}
+    for top in spark.sparkContext._jsc.env().blockManager().diskBlockManager().localDirsString():
+        for folder, _, names in os.walk(top):
+            for name in filter(re.compile(r"shuffle_.*\.data").fullmatch, names):
+                with suppress(FileNotFoundError):
+                    sizes[name] = os.path.getsize(f"{folder}/{name}")
+    return sizes
