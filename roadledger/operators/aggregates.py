@@ -6,12 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.measures import any_row, row_count
+from roadledger.functions.measures import any_row, row_count, total
 
 
-def count_rows(frame: DataFrame) -> DataFrame:
-    """One row whose `value` is the number of rows. Unlike `DataFrame.count` it is lazy."""
-    return frame.agg(row_count("value"))
+def count_rows(frame: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row whose `value` is the number of rows. Unlike `DataFrame.count` it is lazy.
+
+    `weight` names a column that says how many rows each one stands for.
+    """
+    return frame.agg(total(weight).alias("value") if weight else row_count("value"))
 
 
 def group_count(frame: DataFrame, *keys: Column | str, name: str = "count") -> DataFrame:

@@ -38,9 +38,20 @@ def top_per_group(
     return frame.withColumn("place", place).where(F.col("place") <= n)
 
 
-def most_frequent(frame: DataFrame, column: str, k: int, name: str = "count") -> DataFrame:
-    """The `k` values of `column` that are on the most rows, with their counts."""
-    return top_k(group_count(frame, column, name=name), largest_first(name, column), k)
+def _counts(frame: DataFrame, keys: Sequence[str], name: str, weight: str | None) -> DataFrame:
+    if weight:
+        return group_sum(frame, *keys, of=weight, name=name)
+    return group_count(frame, *keys, name=name)
+
+
+def most_frequent(
+    frame: DataFrame, column: str, k: int, name: str = "count", weight: str | None = None
+) -> DataFrame:
+    """The `k` values of `column` that are on the most rows, with their counts.
+
+    `weight` names a column that says how many rows each one stands for.
+    """
+    return top_k(_counts(frame, [column], name, weight), largest_first(name, column), k)
 
 
 def _domain(counts: DataFrame, column: str, k: int) -> DataFrame:
@@ -57,12 +68,15 @@ def top_k_domain(frame: DataFrame, column: str, k: int) -> DataFrame:
     return _domain(group_count(frame, column), column, k)
 
 
-def top_k_domains(frame: DataFrame, sizes: Mapping[str, int]) -> dict[str, DataFrame]:
+def top_k_domains(
+    frame: DataFrame, sizes: Mapping[str, int], weight: str | None = None
+) -> dict[str, DataFrame]:
     """The `top_k_domain` of several columns, each with its own `k`.
 
     All start from the counts of the columns' combinations, so one query reads `frame` once for all.
+    `weight` is as in `most_frequent`.
     """
-    together = group_count(frame, *sizes)
+    together = _counts(frame, list(sizes), "count", weight)
     return {
         column: _domain(group_sum(together, column, of=F.col("count"), name="count"), column, k)
         for column, k in sizes.items()

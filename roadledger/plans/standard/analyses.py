@@ -27,6 +27,7 @@ from roadledger.operators.ranking import (
     top_k_domains,
     top_per_group,
 )
+from roadledger.plans.standard.tallies import tally_or_table
 from roadledger.plans.unit_facts import facts, marked, per_unit
 from roadledger.schemas import UNIT_KEY
 from roadledger.sources.tables import TableSource, read_table
@@ -39,18 +40,20 @@ def male_fatality_crashes(
     spark: SparkSession, source: TableSource, more_than: int = 2
 ) -> DataFrame:
     """Analysis 1: the number of crashes with more than `more_than` killed males on file."""
-    people = read_table(spark, source, "primary_person")
+    people, _ = tally_or_table(spark, source, "primary_person", by="fate")
     return count_groups_having(people.where(P.is_male() & P.is_killed()), "crash_id", more_than)
 
 
 def two_wheelers(spark: SparkSession, source: TableSource) -> DataFrame:
     """Analysis 2: the number of vehicle rows with a motorcycle body style."""
-    return count_rows(read_table(spark, source, "units").where(P.is_two_wheeler()))
+    units, weight = tally_or_table(spark, source, "units", by="kind")
+    return count_rows(units.where(P.is_two_wheeler()), weight)
 
 
 def no_airbag_fatal_makes(spark: SparkSession, source: TableSource, k: int = 5) -> DataFrame:
     """Analysis 3: the makes in which most drivers died with an airbag that did not deploy."""
-    deaths = read_table(spark, source, "primary_person").where(P.died_at_wheel_without_airbag())
+    people, _ = tally_or_table(spark, source, "primary_person", by="fate")
+    deaths = people.where(P.died_at_wheel_without_airbag())
     units = read_table(spark, source, "units").where(P.has_known_make())
     makes = count_matches(units, deaths, UNIT_KEY, "veh_make_id")
     return top_k(makes, largest_first("count", "veh_make_id"), k)
@@ -66,16 +69,18 @@ def licensed_hit_and_run(spark: SparkSession, source: TableSource) -> DataFrame:
 
 def top_non_female_state(spark: SparkSession, source: TableSource, k: int = 1) -> DataFrame:
     """Analysis 5: the licence state with the most people whose recorded gender is not female."""
-    people = read_table(spark, source, "primary_person").where(
+    people, weight = tally_or_table(spark, source, "primary_person", by="fate")
+    people = people.where(
         (F.col("prsn_gndr_id") != labels.FEMALE)
         & (F.col("drvr_lic_state_id") != labels.OTHER_STATE)
     )
-    return most_frequent(people, "drvr_lic_state_id", k)
+    return most_frequent(people, "drvr_lic_state_id", k, weight=weight)
 
 
 def casualties_by_make(spark: SparkSession, source: TableSource) -> DataFrame:
     """Injuries plus deaths for each known make. A row that lacks either counter adds nothing."""
-    units = read_table(spark, source, "units").where(P.has_known_make())
+    units, _ = tally_or_table(spark, source, "units", by="kind")
+    units = units.where(P.has_known_make())
     return group_sum(units, "veh_make_id", of=casualties(), name="total_injry_and_death_sum")
 
 
@@ -127,7 +132,8 @@ def ordinary_looking_units(
 ) -> DataFrame:
     """Vehicle rows whose plate state and colour are both among the commonest of all vehicles."""
     units = read_table(spark, source, "units")
-    domains = top_k_domains(units, {"veh_lic_state_id": states, "veh_color_id": colours})
+    counted, weight = tally_or_table(spark, source, "units", by="looks")
+    domains = top_k_domains(counted, {"veh_lic_state_id": states, "veh_color_id": colours}, weight)
     for column, domain in domains.items():
         units = semi_join_domain(units, domain, column)
     return units.select(*UNIT_KEY, "veh_make_id", "veh_lic_state_id", "veh_color_id")

@@ -18,6 +18,7 @@ from roadledger.plans.standard.registry import (
     columns_read,
     requested_analyses,
 )
+from roadledger.plans.standard.tallies import with_tallies
 from roadledger.schemas import BIGINT, INT, RECORD_SCHEMAS, TEXT, struct
 from roadledger.session import map_concurrently, run_concurrently
 from roadledger.sources import storage
@@ -109,6 +110,8 @@ def _parse_once_and_report(
             return replace_table(tables[name].select(sorted(columns[name])), f"{scratch}/{name}")
 
         parsed = map_concurrently(spark, parse, columns)
+        if len(chosen) == len(ANALYSES):
+            parsed = with_tallies(spark, parsed)
         return write_reports(spark, parsed, outputs, [analysis.number for analysis in chosen])
 
 

@@ -15,6 +15,7 @@ from roadledger.sources.csv_files import write_csv
 from roadledger.sources.tables import read_table
 from tests.support.brute_force import accepted_tables, as_after_csv, judge_lines, report_rows
 from tests.support.compare import assert_rows
+from tests.support.stages import rows_read
 from tests.support.tables import read_rows, write_tables
 
 HEADERS = {
@@ -70,6 +71,30 @@ def test_a_partial_run_opens_and_replaces_only_what_it_needs(spark, inputs, expe
     assert_rows(reports.read_reports(spark, tmp_path), [r for r in expected if r[0] in (5, 6, 7)])
 
 
+def test_a_full_run_shares_scans_and_still_counts_every_row(spark, messy_dir, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Besides the messy rows, some that count come three times, and again with each value missing.
+    killed = {"prsn_type_id": "DRIVER", "prsn_injry_sev_id": "KILLED", "prsn_gndr_id": "MALE"}
+    bike = {"veh_body_styl_id": "MOTORCYCLE", "veh_make_id": "HONDA"}
+    added = {
+        "primary_person": killed | {"prsn_airbag_id": "NOT DEPLOYED", "drvr_lic_state_id": "Ohio"},
+        "units": bike | {"tot_injry_cnt": 2, "death_cnt": 1},
+    }
+    tables = {name: read_rows(messy_dir, name) for name in RECORD_TABLES}
+    for name, values in added.items():
+        row = values | {"crash_id": 1, "unit_nbr": 1}
+        tables[name] += [row, *(row | {column: None} for column in row)] * 3
+    given = write_tables(tmp_path / "given", **{n: as_after_csv(r) for n, r in tables.items()})
+    manifest = {name: f"{tmp_path}/{name}" for name in tables}
+    for name, path in manifest.items():
+        write_csv(read_table(spark, given, name), path)
+
+    read = rows_read(spark, lambda: reports.run_reports(spark, manifest, tmp_path / "out"))
+    assert_rows(reports.read_reports(spark, tmp_path / "out"), report_rows(given))
+    scans = {"units": 8, "primary_person": 6, "charges": 2, "damages": 2}
+    assert read < 1.05 * sum(scans.get(name, 1) * len(rows) for name, rows in tables.items())
+
+
 def test_a_full_run_needs_the_licence_tables_too(spark, inputs, tmp_path):
     without = {name: path for name, path in inputs.items() if name != "endorsements"}
     for manifest, complaint in (
