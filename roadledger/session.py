@@ -30,6 +30,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_UNSORTED_WRITES = {
+    # A write then decides on sorting as it starts, so these may safely change after it is planned.
+    "spark.sql.optimizer.plannedWrite.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
+}
 
 
 def session_builder(app_name: str = "roadledger") -> SparkSession.Builder:
@@ -57,6 +62,23 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Have partitioned writes in the block keep a file open per folder instead of sorting rows.
+
+    A task that has opened 24 files still sorts the rest of its rows.
+    """
+    before = {name: spark.conf.get(name) for name in _UNSORTED_WRITES}
+    changed = [name for name, value in _UNSORTED_WRITES.items() if before[name] != value]
+    for name in changed:
+        spark.conf.set(name, _UNSORTED_WRITES[name])
+    try:
+        yield
+    finally:
+        for name in reversed(changed):
+            spark.conf.set(name, before[name])
+
+
 def _bytes_setting(spark: SparkSession, name: str) -> int:
     setting = spark.conf.get(name).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -1,6 +1,6 @@
 """The six record tables, with the crashes of closed years moved to a yearly archive."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from roadledger.operators.aggregates import group_count, stack
 from roadledger.operators.checkpoints import Checkpoint, checkpoint
 from roadledger.operators.joins import lookup_join, sift
 from roadledger.schemas import INT, RECORD_SCHEMAS, struct
-from roadledger.session import map_concurrently
+from roadledger.session import map_concurrently, unsorted_writes
 from roadledger.sources import storage
 from roadledger.sources.stored_tables import BatchTable
 from roadledger.sources.tables import TableSource, read_table
@@ -20,12 +20,9 @@ _LIVE = "live"
 # Follows the year in the name of a shelf whose rows are still live.
 _OPEN = f"-{_LIVE}"
 _CODEC = "zstd"
-# A year with this share of the crashes is worth a scan of its own, which spares its vehicles the
-# shuffle. Those of all other years are joined like the rows of any table.
-_OWN_SCAN_SHARE = 0.05
-
-# A table's part in a step: rows that each name their `shelf`, and further rows by their shelf.
-_Shelving = tuple[DataFrame, Mapping[str, DataFrame]]
+# The vehicles of a year with this share of the crashes are spared the shuffle. Such years are few
+# enough for a task to keep a file open for each. All others are joined like the rows of any table.
+_COMMON_SHARE = 0.05
 
 
 def _filed_year() -> Column:
@@ -43,13 +40,17 @@ def crash_years(units: DataFrame) -> DataFrame:
     return crashes.agg(F.min("year").alias("crash_year"), disputed.alias("disputed")).dropna()
 
 
-def _self_dated(
-    units: DataFrame, years: Checkpoint, wanted: Sequence[int]
-) -> tuple[dict[int, DataFrame], DataFrame]:
-    """By `wanted` year, vehicles whose own time surely gives their crash's year; and all others."""
-    doubtful, sure = sift(units, checkpoint(years.frame.where("disputed")), ["crash_id"])
-    unwanted = sure.where(_filed_year().isNull() | ~_filed_year().isin(*wanted))
-    return {year: sure.where(_filed_year() == year) for year in wanted}, stack(doubtful, unwanted)
+def _dated(rows: DataFrame, years: Checkpoint) -> DataFrame:
+    """`rows` with their `crash_year`, which is null for a crash that is not in `years`."""
+    return lookup_join(rows, years, ["crash_id"], "left", hashed=True)
+
+
+def _self_dated(units: DataFrame, years: Checkpoint, wanted: Sequence[int]) -> DataFrame:
+    """`_dated` for vehicles. In an undisputed crash of a `wanted` year their own time will do."""
+    others = checkpoint(years.frame.where(F.col("disputed") | ~F.col("crash_year").isin(*wanted)))
+    doubtful, sure = sift(units, others, ["crash_id"])
+    rows = stack(_dated(doubtful, others), sure)
+    return rows.withColumn("crash_year", F.coalesce("crash_year", _filed_year()))
 
 
 class YearArchive:
@@ -81,18 +82,14 @@ class YearArchive:
         shelves = {folder.rpartition("=")[2] for folder in self._folders("units", steps, "*")}
         return sorted(map(int, {shelf.removesuffix(_OPEN) for shelf in shelves} - shelves))
 
-    def _commit(self, shelving: Callable[[str], _Shelving], year: int | None) -> None:
+    def _commit(self, shelving: Callable[[str], DataFrame], year: int | None) -> None:
         step = self._log.next_batch()
 
         def write(name: str) -> None:
-            table, (mixed, by_shelf) = self._tables[name], shelving(name)
-            # This comes first, as it takes the place of all that a stopped attempt has written.
-            table.write(mixed, step, ["shelf"])
-            for shelf, rows in by_shelf.items():
-                folder = f"{table.path}/batch={step}/shelf={shelf}"
-                rows.write.parquet(folder, mode="append", compression=table.compression)
-
-        map_concurrently(self._spark, write, self._tables)
+            self._tables[name].write(shelving(name), step, ["shelf"])
+
+        with unsorted_writes(self._spark):
+            map_concurrently(self._spark, write, self._tables)
         self._log.write(self._spark.range(1).select(F.lit(year).cast(INT).alias("year")), step)
 
     def live(self, table: str) -> DataFrame:
@@ -110,8 +107,8 @@ class YearArchive:
     def seed(self, source: TableSource) -> None:
         """Start the live tables as copies of those of `source`, unless that was done before."""
 
-        def shelving(name: str) -> _Shelving:
-            return read_table(self._spark, source, name).withColumn("shelf", F.lit(_LIVE)), {}
+        def shelving(name: str) -> DataFrame:
+            return read_table(self._spark, source, name).withColumn("shelf", F.lit(_LIVE))
 
         if not self._log.batches():
             self._commit(shelving, None)
@@ -122,19 +119,21 @@ class YearArchive:
         due = [each for each in self._open_years(steps) if each <= year]
         years = checkpoint(crash_years(self._read("units", steps[-1:], _LIVE)))
         crashes = dict(group_count(years.frame, "crash_year").collect())
-        common = [each for each, count in crashes.items() if count >= _OWN_SCAN_SHARE * years.rows]
+        common = [each for each, count in crashes.items() if count >= _COMMON_SHARE * years.rows]
         ending = F.when(F.col("crash_year") > year, _OPEN).otherwise("")
         shelf = F.coalesce(F.concat(F.col("crash_year").cast("string"), ending), F.lit(_LIVE))
 
-        def shelving(name: str) -> _Shelving:
+        def shelving(name: str) -> DataFrame:
             undated = self._read(name, steps[-1:], _LIVE)
-            by_year = {each: self._read(name, steps, f"{each}{_OPEN}") for each in due}
             if name == "units" and common:
-                dated, undated = _self_dated(undated, years, common)
-                by_year |= dated
-            mixed = lookup_join(undated, years, ["crash_id"], "left", hashed=True)
-            by_shelf = {f"{n}{_OPEN if n > year else ''}": rows for n, rows in by_year.items()}
-            return mixed.withColumn("shelf", shelf), by_shelf
+                dated = _self_dated(undated, years, common)
+            else:
+                dated = _dated(undated, years)
+            closing = [
+                self._read(name, steps, f"{each}{_OPEN}").withColumn("shelf", F.lit(str(each)))
+                for each in due
+            ]
+            return stack(dated.withColumn("shelf", shelf), *closing)
 
         if due or any(each <= year for each in crashes):
             self._commit(shelving, year)

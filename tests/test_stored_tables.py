@@ -16,6 +16,7 @@ from roadledger.sources.archive import YearArchive
 from roadledger.sources.stored_tables import BatchTable, KeyedTable, SnapshotTable
 from roadledger.sources.tables import read_table, replace_table
 from tests.support.compare import assert_rows
+from tests.support.stages import rows_read
 from tests.support.tables import instant, read_rows, write_table, write_tables
 
 SCHEMA = struct(key=BIGINT, note=TEXT)
@@ -133,6 +134,35 @@ def test_a_later_closing_leaves_the_open_years_alone(spark, tmp_path, settings,
     assert sum(pq.read_metadata(path).num_rows for path in written) == 2 * (len(shelves[2023]) + 1)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_closing_does_not_scan_the_vehicles_for_every_year(
+    spark, tmp_path, settings, monkeypatch, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    # An overfull Bloom filter also sends many vehicles to the join that find no match there.
+    monkeypatch.setattr("roadledger.operators.joins.MAX_FILTER_WORDS", 1)
+    # Ten common years, and more rare ones than a task keeps files open for. All rows come twice.
+    years = {n: 2015 + n % 10 for n in range(1000)} | {n: n for n in range(1900, 1930)}
+    filed = [*years.items(), (0, 2024), (None, 2015)]
+    units = [{"crash_id": n, "crash_ts": instant(f"{y}-06-01T00:00:00")} for n, y in filed]
+    units = [*units, {"crash_id": 1}, {"crash_id": -1}, {}] * 2
+    archive = YearArchive(spark, f"{tmp_path}/archive")
+    archive.seed(write_tables(tmp_path / "given", units=units))
+
+    scans = rows_read(spark, lambda: archive.close(2016)) // len(units)
+    assert 1 <= scans <= 4
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert spark.conf.get("spark.sql.optimizer.plannedWrite.enabled") == "true"
+
+    def crashes(wanted):
+        return [(row.get("crash_id"),) for row in units if years.get(row.get("crash_id")) in wanted]
+
+    assert_rows(archive.live("units").select("crash_id"), crashes([None, *range(2017, 2025)]))
+    assert_rows(archive.archived("units").select("crash_id"), crashes(range(1900, 2017)))
+    for year in (1900, 1929, 2015, 2016):
+        assert_rows(archive.archived("units", year).select("crash_id"), crashes([year]))
+
+
 def test_a_failed_rewrite_leaves_the_old_table(spark, tmp_path):
     path = f"{tmp_path}/table"
     stored = replace_table(rows(spark, (1, "old")), path)
