units_latest_upsert: rank layers only by the columns a reader needs

Symptom: Reading seven columns of the current vehicles scanned, shuffled and sorted all nineteen once more.
Evidence: On 0.05 GB the final read made 273 of the 543 MB of shuffle, because every column breaks ties and so Spark could prune none.
Fix: read() takes the wanted columns and stops breaking ties once they are all decided. Merges still rank and store whole rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 835 s, shuffle 5.51 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.38 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4110 -> 3382 s, shuffle 33.07 -> 20.08 GB, spill 14.97 -> 0.00 GB, read 23.47 -> 20.45 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 891 -> 875 s, shuffle 4.67 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -38,9 +38,9 @@ class CurrentUnits:
             lambda: self._table.upsert(filings.where(P.has_unit_key())),
         )
 
-    def read(self) -> DataFrame:
-        """The table as of the last complete merge."""
-        return self._table.read()
+    def read(self, *columns: str) -> DataFrame:
+        """The table as of the last complete merge. Naming `columns` can make that much cheaper."""
+        return self._table.read(*columns)
 
     def compact(self) -> None:
         """Rewrite the table in one piece, which pays before it is read many times."""

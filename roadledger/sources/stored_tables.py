@@ -106,27 +106,34 @@ class KeyedTable:
                 layers = [*(each for each in layers if _numbers(each)[0] < since), folder]
         return layers
 
-    def _winners(self, rows: DataFrame, *ties: str) -> DataFrame:
-        order = [F.desc_nulls_last(name) for name in (*self.precedence, *ties, *self.keys)]
-        return top_per_group(rows, self.keys, order).select(self.versions.schema.names)
-
-    def _read_layers(self, layers: Sequence[str]) -> DataFrame:
+    def _winners(self, rows: DataFrame, *ties: str, columns: Sequence[str] = ()) -> DataFrame:
+        columns, deciding = columns or self.versions.schema.names, [*self.precedence, *ties]
+        # Rows that tie in all the wanted columns look the same, whichever of them wins.
+        while deciding and set(columns) <= {*self.keys, *deciding[:-1]}:
+            deciding.pop()
+        order = [F.desc_nulls_last(name) for name in (*deciding, *self.keys)]
+        return top_per_group(rows, self.keys, order).select(*columns)
+
+    def _read_layers(self, layers: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
         if len(layers) < 2:
-            return self.versions.read_folders(layers)
+            return self.versions.read_folders(layers).select(*columns or self.versions.schema.names)
         numbered = [
             self.versions.read_folders([layer]).withColumn("_layer", F.lit(number))
             for number, layer in enumerate(layers)
         ]
-        return self._winners(stack(*numbered), "_layer")
+        return self._winners(stack(*numbered), "_layer", columns=columns)
 
     def _write(self, rows: DataFrame, replaced: Sequence[str] = ()) -> None:
         version = self.versions.next_batch()
         since = _numbers(replaced[0])[1] if replaced else version
         self.versions.write(rows.withColumn("since", F.lit(since)), version, ["since"])
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read_layers(self._layers())
+    def read(self, *columns: str) -> DataFrame:
+        """The current rows, by default with all columns.
+
+        Naming `columns` is cheaper than a later `select`, which still reads all of `precedence`.
+        """
+        return self._read_layers(self._layers(), columns)
 
     def superseded(self) -> list[str]:
         """Paths that no new reader will open, for a retention policy to remove."""

@@ -15,7 +15,8 @@ from roadledger.sources import storage
 from roadledger.sources.archive import YearArchive
 from roadledger.sources.stored_tables import BatchTable, KeyedTable, SnapshotTable
 from roadledger.sources.tables import read_table, replace_table
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, tuples
+from tests.support.shuffles import shuffled_bytes
 from tests.support.stages import rows_read
 from tests.support.tables import instant, read_rows, write_table, write_tables
 
@@ -95,6 +96,22 @@ def test_the_latest_filing_wins_in_any_order_of_batches(spark, messy_dir, tmp_pa
     assert_rows(current.quarantine(), [row.values() for row in keyless])
 
 
+def test_reading_some_columns_gives_the_same_winners_for_less(spark, messy_dir, tmp_path):
+    units, current = read_table(spark, messy_dir, "units"), CurrentUnits(spark, str(tmp_path))
+    leading = ["crash_id", "unit_nbr", "received_ts", "death_cnt"]
+    assert_rows(current.read(*leading), [])
+    current.merge(units, 0)
+    assert_rows(current.read(*leading), tuples(current.read().select(leading)))
+
+    # Later layers tie with the first one in time, and differ from it in nulls or not at all.
+    current.merge(units.withColumn("death_cnt", F.lit(None).cast("int")), 1)
+    current.merge(units.withColumn("vin", F.lit(None).cast("string")), 2)
+    for columns in (leading, ["veh_make_id"], ["vin", "crash_id"], ["unit_nbr"]):
+        assert_rows(current.read(*columns), tuples(current.read().select(columns)))
+    whole = shuffled_bytes(current.read().select(leading))
+    assert shuffled_bytes(current.read(*leading)) < whole / 3
+
+
 def test_a_stopped_closing_moves_nothing_until_it_is_run_again(spark, tmp_path):
     times = [(1, "2022-12-31T23:59:00"), (1, "2024-01-01T00:00:00"), (2, "2023-01-01T00:00:00")]
     units = [{"crash_id": crash, "crash_ts": instant(time)} for crash, time in times]
